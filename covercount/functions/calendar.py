@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,16 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """Months since January 1970, for counting and stepping through months."""
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def numbered_month(number: Column) -> Column:
+    """The first day of the month with that ``month_number``."""
+    return F.add_months(F.lit(date(1970, 1, 1)), number)
+
+
 def month_label(day: Column | str) -> Column:
     """A label such as ``2024-01``."""
     return F.date_format(day, "yyyy-MM")

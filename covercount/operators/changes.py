@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covercount.functions.status import has_status
+
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
 # The order in which the changes of one row happened, whatever the order of their arrival.
@@ -16,6 +18,11 @@ def is_op(*ops: str) -> Column:
     return F.col("op").isin(*ops)
 
 
+def leaves_status(status: str) -> Column:
+    """Whether the row exists after the change and has the given status."""
+    return ~is_op(DELETE) & has_status(status)
+
+
 def signed_rows(replacements: DataFrame, *kept: str) -> DataFrame:
     """Turn pairs of a new ``row`` and the one it ``replaced`` into rows with a ``sign`` of 1 or -1.
 

@@ -65,11 +65,6 @@ def running_sum(value: Column | str) -> Running:
     return Running(_column(value), lambda near, far: F.coalesce(near + far, near, far), F.sum)
 
 
-def max_before(value: Column | str) -> Running:
-    """The greatest value among the earlier rows."""
-    return Running(_column(value), F.greatest, F.max, includes_row=False)
-
-
 def min_after(value: Column | str) -> Running:
     """The smallest value among the later rows."""
     return Running(_column(value), F.least, F.min, includes_row=False, backward=True)

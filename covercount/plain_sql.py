@@ -12,6 +12,11 @@ from string import Template
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether there is such a statement; estimates and learned models have none."""
+    return name in _FILES
+
+
 def plain_sql(name: str) -> str:
     """The self-contained statement in ``<name>.sql``."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

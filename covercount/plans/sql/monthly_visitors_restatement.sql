@@ -4,9 +4,10 @@ states AS (
         changed_at, change_id
     FROM changes
     UNION ALL
-    SELECT reservation_id, reservation_date, party_size, status, '-infinity', 0 FROM reservations
+    SELECT reservation_id, reservation_date, party_size, status, TIMESTAMP '-infinity', 0
+    FROM reservations
 ), periods AS (
-    SELECT *, lead(changed_at, 1, 'infinity')
+    SELECT *, lead(changed_at, 1, TIMESTAMP 'infinity')
         OVER (PARTITION BY reservation_id ORDER BY changed_at, change_id) AS ended_at
     FROM states
 ), totals AS (

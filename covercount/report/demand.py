@@ -19,6 +19,7 @@ from covercount.functions.status import SOLD_OUT, has_status
 
 TALLY_COUNTERS = ("slots", "rated_slots", "sold_out_slots", "spare_minutes", "seats_taken")
 SUMMED_COUNTERS = ("slots", "rated_slots", "sold_out_slots", "spare_minutes", "occupancy_sum")
+ALL_MEASURES = ("avg_occupancy", "sold_out_rate", "speed_score", "preference_score")
 PUBLISHED_MEASURES = ("avg_occupancy", "sold_out_rate", "preference_score")
 
 
@@ -78,9 +79,8 @@ def with_measures(summed: DataFrame) -> DataFrame:
 
 def demand_by(slots: DataFrame, *keys: str) -> DataFrame:
     """The number of slots and all four measures for each combination of ``keys``."""
-    return with_measures(add_up(tally_slots(slots, keys).groupBy(*keys))).select(
-        *keys, "slots", "avg_occupancy", "sold_out_rate", "speed_score", "preference_score"
-    )
+    summed = add_up(tally_slots(slots, keys).groupBy(*keys))
+    return with_measures(summed).select(*keys, "slots", *ALL_MEASURES)
 
 
 def with_weekday(slots: DataFrame) -> DataFrame:

@@ -41,11 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:
-    """``materialize`` the rows and evaluate one aggregate over them in the same pass."""
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows and evaluate the named aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
 @contextmanager

@@ -133,18 +133,14 @@ class KeyedTable(VersionedTable):
         self._change_schema = {**schema, _VERSION: "bigint", _REMOVED: "boolean"}
 
     def upsert(
-        self, rows: DataFrame, remove: DataFrame | None = None, version: int | None = None
+        self, rows: DataFrame, version: int | None = None, remove_if: Column | bool = False
     ) -> None:
-        """Insert or replace ``rows`` and drop the other keys in ``remove``, all at once."""
+        """Insert or replace ``rows`` in one step; those that meet ``remove_if`` drop their key."""
         version = self.next_version() if version is None else version
+        changes = rows.withColumns({_VERSION: F.lit(version), _REMOVED: F.lit(remove_if)})
         if not self._live_writes(before=version):
-            self.replace(rows, version)
+            self.replace(changes.where(~F.col(_REMOVED)), version)
             return
-        changes = rows.select(*self.schema).withColumn(_REMOVED, F.lit(False))
-        if remove is not None:
-            removals = remove.select(*self.keys).withColumn(_REMOVED, F.lit(True))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn(_VERSION, F.lit(version))
         self._write(changes, self._change_schema, _CHANGES, version)
         if len(self._live_writes()) > self._compact_after:
             self.replace(self.read(before=version + 1), version)
@@ -178,7 +174,7 @@ class KeyedTable(VersionedTable):
     def _newest(self, stored: DataFrame) -> DataFrame:
         """Each key's last row unless it was removed. Rows of a full copy carry no version."""
         is_kept = ~F.col(_REMOVED).eqNullSafe(True)
-        newest = F.max_by(F.when(is_kept, F.struct(*self.schema)), F.struct(_VERSION, is_kept))
+        newest = F.max_by(F.when(is_kept, F.struct(*self.schema)), F.struct(_VERSION))
         return (
             stored.groupBy(*self.keys)
             .agg(newest.alias("_row"))
