@@ -1,9 +1,10 @@
-"""Small expressions that spell out how nulls and empty groups are treated."""
+"""Small general-purpose expressions."""
 
 from __future__ import annotations
 
+import json
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -31,6 +32,11 @@ def sums(*names: str) -> list[Column]:
     return [sum_or_zero(name).alias(name) for name in names]
 
 
+def constant_array(values: Iterable[float]) -> Column:
+    """An array of doubles. As JSON it reaches Spark in one call; ``lit`` makes several per item."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
 def median_of_sorted(values: Column) -> Column:
     """The median of a sorted array: the mean of the middle two if even, null if empty."""
     size = F.size(values)

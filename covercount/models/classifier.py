@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covercount.functions.basics import sum_or_zero
+from covercount.functions.basics import constant_array, sum_or_zero
 from covercount.operators.joins import lookup
 from covercount.storage.scratch import materialize
 
 FOLDS = 5
-HASH_BUCKETS = 1024
 
 # A track record starts as if it had this many rows at the overall rate.
 PRIOR_ROWS = 10
@@ -27,15 +24,23 @@ PRIOR_ROWS = 10
 class Features:
     """What a classifier may look at.
 
-    ``numbers`` must never be null. ``categories`` have few values and are one-hot encoded. Each of
-    ``track_records`` names id columns, and stands for how often their training rows were positive.
+    ``numbers`` must never be null, and ``categories`` come from ``one_hot``. Each of the
+    ``track_records`` names id columns and stands for how often their training rows were positive.
     """
 
-    numbers: Mapping[str, Column]
-    categories: Mapping[str, Column]
+    numbers: Sequence[Column]
+    categories: Sequence[Column]
     track_records: Sequence[Sequence[str]]
 
 
+def one_hot(code: Column, size: int) -> Column:
+    """``size`` indicators for a whole number, taken modulo ``size``. Null sets none of them."""
+    place = F.pmod(code, F.lit(size)).cast("int")
+    zeros = F.lit(0.0)
+    marked = F.array_insert(F.array_repeat(zeros, size - 1), place + 1, F.lit(1.0))
+    return F.coalesce(marked, F.array_repeat(zeros, size))
+
+
 def fit_and_score(
     rows: DataFrame, kept: Sequence[str], label: str, is_training: Column, features: Features
 ) -> DataFrame:
@@ -44,54 +49,54 @@ def fit_and_score(
     ``kept`` are the columns to return beside those two, the row's id first. Rows that are scored
     have no influence on the model. Without both labels to learn from, all get the overall rate.
     """
-    fold = F.when(is_training, F.pmod(F.xxhash64(kept[0]), F.lit(FOLDS))).otherwise(FOLDS)
-    rows = rows.withColumns({"_fold": fold.cast("int"), "_label": F.col(label).cast("double")})
-    in_training = F.col("_fold") < FOLDS
     total, positives = rows.where(is_training).agg(F.count("*"), F.count_if(label)).first()
     base_rate = (positives + 1) / (total + 2)
     if positives in (0, total):
-        return rows.where(~in_training).select(*kept, label, F.lit(base_rate).alias("probability"))
+        return rows.where(~is_training).select(*kept, label, F.lit(base_rate).alias("probability"))
 
-    numbers = dict(features.numbers)
-    described = rows
+    fold = F.when(is_training, F.pmod(F.hash(kept[0]), F.lit(FOLDS))).otherwise(FOLDS)
+    folded = rows.withColumn("_fold", fold)
+    described, numbers = folded, list(features.numbers)
     for keys in features.track_records:
-        name = "_".join(["record", *keys])
-        records = _track_records(rows.where(is_training), keys, base_rate, name)
-        described = lookup(described, records, keys).withColumn(name, F.get(name, F.col("_fold")))
-        numbers[name] = _log_odds(F.coalesce(name, F.lit(base_rate)))
-    categories = {name: value.cast("string") for name, value in features.categories.items()}
-    examples = materialize(
-        described.withColumns({**numbers, **categories}).select(
-            *kept, label, "_fold", "_label", *numbers, *categories
-        )
-    )
-    model = _regression(list(numbers), list(categories)).fit(examples.where(in_training))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(examples.where(~in_training)).select(*kept, label, probability)
+        name = "_".join(["_record", *keys])
+        records = _track_records(folded.where(is_training), keys, label, base_rate)
+        rate = F.coalesce(F.get("_rates", F.col("_fold")), F.lit(base_rate))
+        described = lookup(described, records, keys).withColumn(name, rate).drop("_rates")
+        numbers.append(F.log(F.col(name) / (1 - F.col(name))))
+    values = F.concat(F.array(*numbers).cast("array<double>"), *features.categories)
+    examples = materialize(described.select(*kept, label, "_fold", values.alias("_values")))
 
+    model = _fit(examples.where(F.col("_fold") < FOLDS), label)
+    scored = examples.where(F.col("_fold") == FOLDS)
+    return scored.select(*kept, label, _probability(model).alias("probability"))
 
-def _track_records(training: DataFrame, keys: Sequence[str], base_rate: float, name: str) -> DataFrame:
-    """Per key, an array of its smoothed rate without each fold and, last, with all of them.
+
+def _track_records(
+    training: DataFrame, keys: Sequence[str], label: str, base_rate: float
+) -> DataFrame:
+    """Per key, its smoothed ``_rates`` without each fold in turn and, last, with all of them.
 
     A training row is given the rate without its own fold, or it would see its own label.
     """
 
     def rate_without(fold: int) -> Column:
-        label = F.when(F.col("_fold") != fold, F.col("_label"))
-        return (sum_or_zero(label) + PRIOR_ROWS * base_rate) / (F.count(label) + PRIOR_ROWS)
+        outcome = F.when(F.col("_fold") != fold, F.col(label).cast("int"))
+        return (sum_or_zero(outcome) + PRIOR_ROWS * base_rate) / (F.count(outcome) + PRIOR_ROWS)
 
-    return training.groupBy(*keys).agg(F.array(*map(rate_without, range(FOLDS + 1))).alias(name))
+    rates = F.array(*map(rate_without, range(FOLDS + 1)))
+    return training.groupBy(*keys).agg(rates.alias("_rates"))
 
 
-def _log_odds(rate: Column) -> Column:
-    return F.log(rate / (1 - rate))
+def _fit(training: DataFrame, label: str) -> LogisticRegressionModel:
+    labelled = training.select(
+        array_to_vector(F.col("_values")).alias("features"),
+        F.col(label).cast("double").alias("label"),
+    )
+    return LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(labelled)
 
 
-def _regression(numbers: list[str], categories: list[str]) -> Pipeline:
-    return Pipeline(
-        stages=[
-            FeatureHasher(inputCols=categories, outputCol="_hashed", numFeatures=HASH_BUCKETS),
-            VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features"),
-            LogisticRegression(labelCol="_label", regParam=0.01, maxIter=30, tol=1e-5),
-        ]
-    )
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression. Its ``transform`` fails in sessions that have used ``observe``."""
+    terms = F.zip_with("_values", constant_array(model.coefficients.toArray()), lambda x, w: x * w)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-log_odds))

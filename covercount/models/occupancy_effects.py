@@ -2,116 +2,127 @@
 
 This is a ridge regression with one effect per venue, weekday and time. Venues are too many for a
 coefficient vector, but given the calendar effects each venue's effect has a closed form. So only
-the calendar effects are solved for, by conjugate gradients; each step is one distributed pass over
-the venues, and the vector is no longer than the week and the clock allow.
+the calendar effects are solved for, by conjugate gradients. Each step is one distributed pass over
+the venues, and the vectors are no longer than the week and the clock allow.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercount.functions.basics import known, sums
+from covercount.functions.basics import constant_array, known, sums
 from covercount.functions.scores import occupancy
 from covercount.report.demand import with_weekday
 from covercount.storage.scratch import cached, materialize
 
 TOLERANCE = 1e-9
 
+_SEATING = ["weekday", "reservation_time"]
+
 
 def occupancy_effects(slots: DataFrame, penalty: float = 1.0) -> DataFrame:
     """For each ``factor`` and ``level``: its ``slots`` and the overall mean plus its effect.
 
     The effects minimise the squared errors plus ``penalty`` times their own squares.
     """
-    margins = materialize(_margins(slots))
-    number = F.row_number().over(Window.orderBy("factor", "level")) - 1
-    totals = margins.groupBy("factor", "level").agg(*sums("slots", "occupancy"))
-    levels = materialize(totals.withColumn("number", number))
-    known_levels = levels.toArrow().sort_by("number")
-    level_slots, level_sums = (known_levels[name].to_numpy() for name in ("slots", "occupancy"))
-    mean = float(level_sums.sum() / max(level_slots.sum(), 1))
+    cells = materialize(
+        with_weekday(slots)
+        .withColumn("occupancy", occupancy())
+        .where(known("occupancy", "venue_id", *_SEATING))
+        .groupBy("venue_id", *_SEATING)
+        .agg(F.count("*").alias("slots"), *sums("occupancy"))
+    )
+    week = _Week(cells)
 
-    with cached(_venues(margins, levels, mean, penalty)) as venues:
-        diagonal = level_slots + penalty
+    with cached(_venues(cells, week, penalty)) as venues:
 
         def apply_system(effects: np.ndarray) -> np.ndarray:
-            absorbed = _per_level(_with_pull(venues, effects), "pull", len(effects))
-            return diagonal * effects - absorbed
+            per_seating = week.combine(effects)
+            absorbed = _absorbed(_with_pull(venues, per_seating), "pull")
+            return week.per_level(week.slots * per_seating - absorbed) + penalty * effects
 
-        unexplained = level_sums - mean * level_slots - _per_level(venues, "excess", len(diagonal))
+        unexplained = week.per_level(week.excess - _absorbed(venues, "excess"))
+        diagonal = week.per_level(week.slots) + penalty
         effects = _conjugate_gradients(apply_system, unexplained, diagonal)
 
-    venue_rows = _with_pull(venues, effects).selectExpr(
+    venue_rows = _with_pull(venues, week.combine(effects)).selectExpr(
         "'venue' AS factor", "venue_id AS level", "slots", "(excess - pull) * shrinkage AS effect"
     )
-    calendar_rows = _with_vector(levels, effects).selectExpr(
-        "factor", "level", "slots", "effects[number] AS effect"
-    )
-    return venue_rows.union(calendar_rows).select(
-        "factor", "level", "slots", (F.col("effect") + mean).alias("adjusted_occupancy")
+    return venue_rows.unionByName(week.level_rows(slots.sparkSession, effects)).select(
+        "factor", "level", "slots", (F.col("effect") + week.mean).alias("adjusted_occupancy")
     )
 
 
-def _margins(slots: DataFrame) -> DataFrame:
-    """Each venue's number of slots and their summed occupancy, per weekday and per time."""
-    rated = slots.withColumn("occupancy", occupancy()).where(
-        known("occupancy", "venue_id", "reservation_date", "reservation_time")
-    )
-    return (
-        with_weekday(rated)
-        .withColumnRenamed("reservation_time", "time")
-        .unpivot(["venue_id", "occupancy"], ["weekday", "time"], "factor", "level")
-        .groupBy("venue_id", "factor", "level")
-        .agg(F.count("*").alias("slots"), *sums("occupancy"))
-    )
-
-
-def _venues(margins: DataFrame, levels: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """One row per venue: its ``cells`` of slots per calendar level and its ``excess`` occupancy.
+class _Week:
+    """Totals over all venues for each seating, that is, each pair of a weekday and a time.
 
-    ``levels`` has a row per weekday and distinct time of day, so it is safe to broadcast.
+    A vector over levels lists the weekdays and then the times.
     """
-    once_per_slot = F.col("factor") == "weekday"
-    excess = F.col("occupancy") - F.col("slots") * mean
+
+    def __init__(self, cells: DataFrame) -> None:
+        totals = cells.groupBy(*_SEATING).agg(*sums("slots", "occupancy")).toArrow()
+        weekdays, times, self.slots, occupancy_sums = (part.to_numpy() for part in totals.columns)
+        self.mean = float(occupancy_sums.sum() / max(self.slots.sum(), 1))
+        self.excess = occupancy_sums - self.mean * self.slots
+        self.numbered = totals.select(_SEATING).append_column("seating", [np.arange(len(totals))])
+        self._weekdays, self._weekday_of = np.unique(weekdays, return_inverse=True)
+        self._times, self._time_of = np.unique(times, return_inverse=True)
+
+    def combine(self, effects: np.ndarray) -> np.ndarray:
+        """For each seating, the effect of its weekday plus that of its time."""
+        return effects[self._weekday_of] + effects[len(self._weekdays) + self._time_of]
+
+    def per_level(self, amounts: np.ndarray) -> np.ndarray:
+        """For each level, the sum of its seatings' amounts."""
+        return np.concatenate([np.bincount(of, amounts) for of in (self._weekday_of, self._time_of)])
+
+    def level_rows(self, spark: SparkSession, effects: np.ndarray) -> DataFrame:
+        """A row for each level, with its effect."""
+        columns = {
+            "factor": np.repeat(["weekday", "time"], [len(self._weekdays), len(self._times)]),
+            "level": np.concatenate([self._weekdays, self._times]),
+            "slots": self.per_level(self.slots).astype("int64"),
+            "effect": effects,
+        }
+        return spark.createDataFrame(pa.table(columns))
+
+
+def _venues(cells: DataFrame, week: _Week, penalty: float) -> DataFrame:
+    """One row per venue: the slots at each of its ``seatings`` and its ``excess`` occupancy."""
+    numbered = cells.sparkSession.createDataFrame(week.numbered)
     return (
-        margins.join(F.broadcast(levels.select("factor", "level", "number")), ["factor", "level"])
+        cells.join(F.broadcast(numbered), _SEATING)
         .groupBy("venue_id")
         .agg(
-            F.collect_list(F.struct("number", F.col("slots").alias("count"))).alias("cells"),
-            F.sum(F.when(once_per_slot, F.col("slots"))).alias("slots"),
-            F.sum(F.when(once_per_slot, excess)).alias("excess"),
+            F.collect_list(F.struct("seating", "slots")).alias("seatings"),
+            *sums("slots", "occupancy"),
         )
+        .withColumn("excess", F.col("occupancy") - F.col("slots") * week.mean)
         .withColumn("shrinkage", 1 / (F.col("slots") + penalty))
     )
 
 
-def _with_vector(rows: DataFrame, effects: np.ndarray) -> DataFrame:
-    """Add the constant array ``effects``; as JSON it reaches Spark in one call, not one per item."""
-    return rows.withColumn("effects", F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>"))
-
-
-def _with_pull(venues: DataFrame, effects: np.ndarray) -> DataFrame:
+def _with_pull(venues: DataFrame, per_seating: np.ndarray) -> DataFrame:
     """Add ``pull``: the calendar effects summed over the venue's slots."""
-    return _with_vector(venues, effects).selectExpr(
-        "*", "aggregate(cells, 0D, (pull, cell) -> pull + cell.count * effects[cell.number]) AS pull"
+    return venues.withColumn("effects", constant_array(per_seating)).selectExpr(
+        "*", "aggregate(seatings, 0D, (pull, s) -> pull + s.slots * effects[s.seating]) AS pull"
     )
 
 
-def _per_level(venues: DataFrame, amount: str, size: int) -> np.ndarray:
-    """Spread each venue's ``amount`` over its slots, shrunk, and sum that per calendar level."""
-    shares = venues.selectExpr("cells", f"{amount} * shrinkage AS per_slot")
+def _absorbed(venues: DataFrame, amount: str) -> np.ndarray:
+    """For each seating, how much of the venues' ``amount`` their own effects take up there."""
     totals = (
-        shares.selectExpr("per_slot", "inline(cells)")
-        .groupBy("number")
-        .agg(F.expr("sum(count * per_slot) AS total"))
-        .toArrow()
+        venues.selectExpr(f"{amount} * shrinkage AS per_slot", "seatings")
+        .selectExpr("per_slot", "inline(seatings)")
+        .groupBy("seating")
+        .agg(F.expr("sum(slots * per_slot) AS total"))
     )
-    return np.bincount(totals["number"].to_numpy(), totals["total"].to_numpy(), size)
+    return totals.toArrow().sort_by("seating")["total"].to_numpy()
 
 
 def _conjugate_gradients(

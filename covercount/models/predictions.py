@@ -12,25 +12,26 @@ from pyspark.sql import functions as F
 
 from covercount.analytics.demand_patterns import with_day_kind
 from covercount.functions.basics import known
-from covercount.functions.calendar import iso_weekday, lead_days
+from covercount.functions.calendar import hour_of, lead_days
 from covercount.functions.status import CANCELLED, SOLD_OUT, SUCCESS, has_status
-from covercount.models.classifier import Features, fit_and_score
+from covercount.models.classifier import Features, fit_and_score, one_hot
 
 
 def predict_sellouts(slots: DataFrame, holidays: DataFrame, cutoff: date) -> DataFrame:
     """The probability of selling out, from nothing but what is known when a slot opens."""
+    capacity = F.col("max_capacity")
     features = Features(
-        numbers={
-            "log_capacity": F.log1p(_clamp(F.col("max_capacity"), 200)),
-            "has_seats": _clamp(F.col("max_capacity"), 1),
-            "days_open": _clamp(lead_days(), 60),
-        },
-        categories={
-            "weekday": iso_weekday("reservation_date"),
-            "season": F.month("reservation_date"),
-            "half_hour": F.floor(F.col("reservation_time") / 1800),
-            "day_kind": F.col("day_kind"),
-        },
+        numbers=[
+            _clamp(capacity, 1),
+            F.log1p(_clamp(capacity, 200)),
+            _clamp(lead_days(), 60),
+            *((F.col("day_kind") == kind).cast("int") for kind in ("holiday", "eve")),
+        ],
+        categories=[
+            one_hot(F.weekday("reservation_date"), 7),
+            one_hot(F.month("reservation_date"), 12),
+            one_hot(hour_of(F.col("reservation_time")), 24),
+        ],
         track_records=[["venue_id"], ["venue_id", "reservation_time"]],
     )
     dated = with_day_kind(slots.where(known("reservation_date")), holidays)
@@ -46,16 +47,13 @@ def predict_sellouts(slots: DataFrame, holidays: DataFrame, cutoff: date) -> Dat
 def predict_cancellations(reservations: DataFrame, cutoff: date) -> DataFrame:
     """The probability that an accepted booking is cancelled, from what is known when it is made."""
     features = Features(
-        numbers={
-            "days_ahead": _clamp(lead_days(), 60),
-            "persons": _clamp(F.col("party_size"), 8),
-        },
-        categories={
-            "channel": F.col("channel"),
-            "weekday": iso_weekday("reservation_date"),
-            "is_rebooking": known("rebooked_from"),
-            "has_booking_time": known("created_at"),
-        },
+        numbers=[
+            _clamp(lead_days(), 60),
+            _clamp(F.col("party_size"), 8),
+            known("created_at").cast("int"),
+            known("rebooked_from").cast("int"),
+        ],
+        categories=[one_hot(F.weekday("reservation_date"), 7), one_hot(F.hash("channel"), 23)],
         track_records=[["user_id"], ["venue_id"]],
     )
     is_accepted = F.col("status").isin(SUCCESS, CANCELLED) & known("reservation_date")

@@ -46,7 +46,8 @@ def customer_segments(reservations: DataFrame, segments: int = 5, seed: int = 0)
         return habits.withColumn("segment", F.lit(0))
 
     points = habits.withColumn("features", F.array(*scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = F.get(numbers, F.col("prediction"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercount.operators.joins import stack
-from covercount.storage.scratch import materialize, materialize_measured
+from covercount.storage.scratch import materialize
 
 
 def find_roots(pointers: DataFrame) -> DataFrame:
@@ -32,12 +32,9 @@ def find_roots(pointers: DataFrame) -> DataFrame:
             "ancestor", "further_ancestor", "further_hops", "further_is_finished"
         )
         finished.append(latest.where(is_finished))
-        latest, counts = materialize_measured(
-            latest.where(~is_finished).join(reached, "ancestor", "left").select(*jump),
-            finished=F.count_if(is_finished),
-            unfinished=F.count_if(~is_finished),
-        )
-        if not (counts["finished"] and counts["unfinished"]):
+        jumped = latest.where(~is_finished).join(reached, "ancestor", "left").select(*jump)
+        latest = materialize(jumped)
+        if latest.where(~is_finished).isEmpty() or latest.where(is_finished).isEmpty():
             break
     return stack(latest, *finished).select(
         "node",

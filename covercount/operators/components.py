@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercount.operators.joins import lookup
-from covercount.storage.scratch import materialize, materialize_measured
+from covercount.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. Direction and repeats do not matter.
     """
-    edges, remaining = _store_edges(links)
+    edges = _store_edges(links)
     merges: list[DataFrame] = []
-    while remaining or not merges:
+    while not (merges and edges.isEmpty()):
         leaders = materialize(_choose_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        edges, remaining = _store_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
+        edges = _store_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
 
     members = merges.pop()
     for earlier in reversed(merges):
@@ -36,10 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(members, components, ["leader"]).drop("leader")
 
 
-def _store_edges(links: DataFrame) -> tuple[DataFrame, int]:
-    edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, measured = materialize_measured(edges, edges=F.count("*"))
-    return stored, measured["edges"]
+def _store_edges(links: DataFrame) -> DataFrame:
+    edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(edges.distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

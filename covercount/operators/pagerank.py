@@ -5,49 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercount.functions.basics import sum_or_zero
-from covercount.storage.scratch import materialize_measured
+from covercount.functions.basics import sum_or_zero, sums
+from covercount.storage.scratch import materialize
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4
 ) -> DataFrame:
     """Each ``node`` with its ``weight_in``, ``weight_out`` and ``score``. Scores add up to 1.
 
-    ``edges`` has a ``source``, a ``target`` and a ``weight``; it is read in every step and should be
-    materialized. A node without outgoing edges shares its score among all nodes.
+    ``edges`` has a ``source``, a ``target`` and a ``weight``. It is read in every step and should
+    be materialized. A node without outgoing edges shares its score among all nodes.
 
     Every node gets the same base score in a step. Once no score moves by more than a fraction of
     that base, each is within twice that fraction of its limit, which is what ``tolerance`` bounds.
     """
-    scores, sizes = materialize_measured(
-        _with_weights(nodes, edges).withColumn("score", F.lit(1.0)),
-        nodes=F.count("*"),
-        stranded=F.count_if(F.col("weight_out") == 0),
-    )
-    node_count, stranded = sizes["nodes"], sizes["stranded"]
-    progress = {
-        "movement": F.max(F.abs(F.col("score") - F.col("earlier"))),
-        "stranded": sum_or_zero(F.when(F.col("weight_out") == 0, F.col("score"))),
-    }
+    scores = materialize(_with_weights(nodes, edges).withColumn("score", F.lit(1.0)))
+    stranded_score = sum_or_zero(F.when(F.col("weight_out") == 0, F.col("score")))
+    largest_move = F.max(F.abs(F.col("score") - F.col("earlier")))
+    node_count, stranded = scores.agg(F.count("*"), stranded_score).first()
     while node_count:
         base = 1 - damping + damping * stranded / node_count
-        scores, measured = materialize_measured(_step(scores, edges, base, damping), **progress)
-        stranded = measured["stranded"]
-        if measured["movement"] <= base * tolerance / 2:
+        scores = materialize(_step(scores, edges, base, damping))
+        moved, stranded = scores.agg(largest_move, stranded_score).first()
+        if moved <= base * tolerance / 2:
             break
-    return scores.select("node", "weight_in", "weight_out", (F.col("score") / node_count).alias("score"))
+    return scores.drop("earlier").withColumn("score", F.try_divide("score", F.lit(node_count)))
 
 
 def _with_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr(
         "stack(2, target, weight, 0L, source, 0L, weight) AS (node, weight_in, weight_out)"
     )
-    return (
-        ends.union(nodes.selectExpr("node", "0L", "0L"))
-        .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
-    )
+    every_node = ends.union(nodes.selectExpr("node", "0L", "0L"))
+    return every_node.groupBy("node").agg(*sums("weight_in", "weight_out"))
 
 
 def _step(scores: DataFrame, edges: DataFrame, base: float, damping: float) -> DataFrame:
@@ -59,9 +50,8 @@ def _step(scores: DataFrame, edges: DataFrame, base: float, damping: float) -> D
         scores.unionByName(passed, allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            F.expr("max(weight_in) AS weight_in"),
-            F.expr("max(weight_out) AS weight_out"),
-            F.expr("max(score) AS earlier"),
+            *sums("weight_in", "weight_out"),
+            F.sum("score").alias("earlier"),
             (sum_or_zero("received") * damping + base).alias("score"),
         )
     )

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import inspect
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from covercount.plain_sql import plain_sql
@@ -54,13 +53,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
-def queries_of(module: ModuleType) -> list[Callable]:
-    """The public functions that a ``queries`` module defines."""
-    return [
-        function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows, except that computing ``column`` fails inside a task with "simulated outage"."""
+    outage = F.raise_error(F.concat(F.lit("simulated outage at "), F.col(column).cast("string")))
+    return rows.withColumn(column, F.when(F.col(column).isNotNull(), outage).otherwise(F.col(column)))
+
+
+def file_contents(folder: Path) -> dict[str, bytes]:
+    """Every file under the folder, by relative path."""
+    files = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -72,8 +74,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the named SQL file, in any row order."""
-    expected = run_sql(plain_sql(name), data_dir)
+    """The result equals that of the named SQL file."""
+    assert_same_rows(result, run_sql(plain_sql(name), data_dir))
+
+
+def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+    """Both have the same columns, types and rows, in any row order."""
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString(), expected_schema
     found, wanted = _sorted_rows(result.toArrow()), _sorted_rows(expected)
