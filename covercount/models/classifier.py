@@ -24,23 +24,16 @@ PRIOR_ROWS = 10
 class Features:
     """What a classifier may look at.
 
-    ``numbers`` must never be null, and ``categories`` come from ``one_hot``. Each of the
-    ``track_records`` names id columns and stands for how often their training rows were positive.
+    ``numbers`` must never be null. ``categories`` pair a whole number with how many categories it
+    stands for, modulo that. Each of the ``track_records`` names id columns and stands for how often
+    their training rows were positive.
     """
 
     numbers: Sequence[Column]
-    categories: Sequence[Column]
+    categories: Sequence[tuple[Column, int]]
     track_records: Sequence[Sequence[str]]
 
 
-def one_hot(code: Column, size: int) -> Column:
-    """``size`` indicators for a whole number, taken modulo ``size``. Null sets none of them."""
-    place = F.pmod(code, F.lit(size)).cast("int")
-    zeros = F.lit(0.0)
-    marked = F.array_insert(F.array_repeat(zeros, size - 1), place + 1, F.lit(1.0))
-    return F.coalesce(marked, F.array_repeat(zeros, size))
-
-
 def fit_and_score(
     rows: DataFrame, kept: Sequence[str], label: str, is_training: Column, features: Features
 ) -> DataFrame:
@@ -63,14 +56,29 @@ def fit_and_score(
         rate = F.coalesce(F.get("_rates", F.col("_fold")), F.lit(base_rate))
         described = lookup(described, records, keys).withColumn(name, rate).drop("_rates")
         numbers.append(F.log(F.col(name) / (1 - F.col(name))))
-    values = F.concat(F.array(*numbers).cast("array<double>"), *features.categories)
-    examples = materialize(described.select(*kept, label, "_fold", values.alias("_values")))
+    compact = described.select(
+        *kept,
+        label,
+        "_fold",
+        F.array(*numbers).cast("array<double>").alias("_numbers"),
+        F.array(*(F.pmod(code, F.lit(size)) for code, size in features.categories)).alias("_codes"),
+    )
+    indicators = (
+        _one_hot(F.get("_codes", place), size) for place, (_, size) in enumerate(features.categories)
+    )
+    examples = materialize(compact).withColumn("_values", F.concat("_numbers", *indicators))
 
     model = _fit(examples.where(F.col("_fold") < FOLDS), label)
     scored = examples.where(F.col("_fold") == FOLDS)
     return scored.select(*kept, label, _probability(model).alias("probability"))
 
 
+def _one_hot(code: Column, size: int) -> Column:
+    """``size`` zeros with a one at place ``code``; only zeros for null."""
+    marked = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), code + 1, F.lit(1.0))
+    return F.coalesce(marked, F.array_repeat(F.lit(0.0), size))
+
+
 def _track_records(
     training: DataFrame, keys: Sequence[str], label: str, base_rate: float
 ) -> DataFrame:

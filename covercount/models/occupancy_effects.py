@@ -96,7 +96,7 @@ def _venues(cells: DataFrame, week: _Week, penalty: float) -> DataFrame:
     """One row per venue: the slots at each of its ``seatings`` and its ``excess`` occupancy."""
     numbered = cells.sparkSession.createDataFrame(week.numbered)
     return (
-        cells.join(F.broadcast(numbered), _SEATING)
+        cells.join(numbered, _SEATING)
         .groupBy("venue_id")
         .agg(
             F.collect_list(F.struct("seating", "slots")).alias("seatings"),

@@ -14,7 +14,7 @@ from covercount.analytics.demand_patterns import with_day_kind
 from covercount.functions.basics import known
 from covercount.functions.calendar import hour_of, lead_days
 from covercount.functions.status import CANCELLED, SOLD_OUT, SUCCESS, has_status
-from covercount.models.classifier import Features, fit_and_score, one_hot
+from covercount.models.classifier import Features, fit_and_score
 
 
 def predict_sellouts(slots: DataFrame, holidays: DataFrame, cutoff: date) -> DataFrame:
@@ -28,9 +28,9 @@ def predict_sellouts(slots: DataFrame, holidays: DataFrame, cutoff: date) -> Dat
             *((F.col("day_kind") == kind).cast("int") for kind in ("holiday", "eve")),
         ],
         categories=[
-            one_hot(F.weekday("reservation_date"), 7),
-            one_hot(F.month("reservation_date"), 12),
-            one_hot(hour_of(F.col("reservation_time")), 24),
+            (F.weekday("reservation_date"), 7),
+            (F.month("reservation_date"), 12),
+            (hour_of(F.col("reservation_time")), 24),
         ],
         track_records=[["venue_id"], ["venue_id", "reservation_time"]],
     )
@@ -53,7 +53,7 @@ def predict_cancellations(reservations: DataFrame, cutoff: date) -> DataFrame:
             known("created_at").cast("int"),
             known("rebooked_from").cast("int"),
         ],
-        categories=[one_hot(F.weekday("reservation_date"), 7), one_hot(F.hash("channel"), 23)],
+        categories=[(F.weekday("reservation_date"), 7), (F.hash("channel"), 23)],
         track_records=[["user_id"], ["venue_id"]],
     )
     is_accepted = F.col("status").isin(SUCCESS, CANCELLED) & known("reservation_date")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from covercount.functions import parsing
 from covercount.operators.joins import stack
 from covercount.sources.schemas import SCHEMAS
+from covercount.storage.scratch import materialize
 from covercount.storage.tables import KeyedTable
 
 NULL_MARKER = "\\N"
@@ -75,10 +76,15 @@ class SlotDumps:
         )
 
     def load(self, lines: DataFrame) -> None:
-        """Store each line in one of the two tables, unless an earlier load has done so."""
-        parsed = parse_lines(lines)
-        self.slots.insert_missing(parsed.where(F.col("reject_reason").isNull()))
-        self.quarantine.insert_missing(parsed.where(F.col("reject_reason").isNotNull()))
+        """Store each line in one of the two tables, unless an earlier load has done so.
+
+        The lines are parsed once beforehand; a filter on the verdict would repeat all its parsing.
+        """
+        is_rejected = F.col("reject_reason").isNotNull()
+        text_if_rejected = F.when(is_rejected, F.col("raw_line"))
+        parsed = materialize(parse_lines(lines).withColumn("raw_line", text_if_rejected))
+        self.slots.insert_missing(parsed.where(~is_rejected))
+        self.quarantine.insert_missing(parsed.where(is_rejected))
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far, with either its typed fields or its ``reject_reason``."""

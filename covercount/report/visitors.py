@@ -38,24 +38,22 @@ def monthly_totals_of(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def party_size_shares_of(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``count`` and ``ratio`` per size. Unknown sizes are a group of their own, shown as 0."""
-    sizes = counted.groupBy(*by, "party_size").agg(F.sum("bookings").alias("count"))
+    """``count`` and ``ratio`` per ``known_size``. Null is a size too, with a ``party_size`` of 0."""
+    sizes = counted.groupBy(*by, F.col("party_size").alias("known_size"))
     total = F.sum("count").over(Window.partitionBy(*by))
-    return sizes.select(
-        *by,
-        F.coalesce("party_size", F.lit(0)).cast("bigint").alias("party_size"),
-        "count",
-        round_fraction(F.col("count") * 100, total).alias("ratio"),
+    return sizes.agg(F.sum("bookings").alias("count")).withColumns(
+        {
+            "party_size": F.coalesce("known_size", F.lit(0)).cast("bigint"),
+            "ratio": round_fraction(F.col("count") * 100, total),
+        }
     )
 
 
-def mean_party_size_of(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``avg_party_size`` over the known sizes, to one decimal; 0 if there are none."""
-    mean = round_fraction(
-        F.sum(F.col("party_size") * F.col("bookings")),
-        F.sum(F.when(known("party_size"), F.col("bookings"))),
-    )
-    return counted.groupBy(*by).agg(F.coalesce(mean, F.lit(0.0)).alias("avg_party_size"))
+def mean_party_size(size: str, bookings: str) -> Column:
+    """Aggregate ``avg_party_size`` over the known sizes, to one decimal; 0 if there are none."""
+    persons = F.sum(F.col(size) * F.col(bookings))
+    parties = F.sum(F.when(known(size), F.col(bookings)))
+    return F.coalesce(round_fraction(persons, parties), F.lit(0.0)).alias("avg_party_size")
 
 
 def monthly_visitors(reservations: DataFrame) -> DataFrame:
@@ -66,12 +64,13 @@ def monthly_visitors(reservations: DataFrame) -> DataFrame:
 def party_size_distribution(reservations: DataFrame) -> DataFrame:
     """Bookings per party size, numbered from the most common; the smaller size wins a tie."""
     position = F.row_number().over(Window.orderBy(F.desc("count"), "party_size"))
-    return party_size_shares_of(_counted(reservations)).select(position.alias("position"), "*")
+    shares = party_size_shares_of(_counted(reservations))
+    return shares.select(position.alias("position"), "party_size", "count", "ratio")
 
 
 def avg_party_size(reservations: DataFrame) -> DataFrame:
     """The mean party size, as exactly one row."""
-    return mean_party_size_of(_counted(reservations))
+    return _counted(reservations).agg(mean_party_size("party_size", "bookings"))
 
 
 def _counted(reservations: DataFrame, ignore_case: bool = False) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there goes when the application ends."""
-    return f"{_application_folder(shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    folder = Folder(spark, shared_folder(spark)).new_temporary_folder("covercount")
+    return f"{folder}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,8 +47,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@cache
-def _application_folder(shared: str) -> str:
-    return Folder(SparkSession.active(), shared).new_temporary_folder("covercount")

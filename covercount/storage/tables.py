@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercount.operators.joins import lookup
+from covercount.operators.joins import lookup, stack
 from covercount.sources.schemas import Schema, ddl
 from covercount.storage.files import Folder
 
@@ -157,19 +157,16 @@ class KeyedTable(VersionedTable):
         if not upserts:
             return base
         changes = self._scan(upserts, self._change_schema)
-        untouched = lookup(base, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(self._newest(changes))
+        key = self.keys[0]
+        is_near = _is_in_range(key, changes) | F.col(key).isNull()
+        untouched = lookup(base.where(is_near), changes.select(*self.keys), self.keys, "left_anti")
+        return stack(base.where(~is_near), untouched, self._newest(changes))
 
     def read_matching(self, wanted: DataFrame, column: str, before: int | None = None) -> DataFrame:
-        """The rows whose ``column``, one of the keys, has a value that occurs in ``wanted``.
-
-        Changes cluster on recent ids, so their range lets the scan skip most of a large table.
-        """
-        values = wanted.select(column)
-        lowest, highest = values.agg(F.min(column), F.max(column)).first()
+        """The rows whose ``column``, one of the keys, has a value that occurs in ``wanted``."""
         stored = self._scan(self._live_writes(before), self._change_schema)
-        in_range = stored.where(F.col(column).between(lowest, highest))
-        return self._newest(lookup(in_range, values.distinct(), [column], "left_semi"))
+        near = stored.where(_is_in_range(column, wanted))
+        return self._newest(lookup(near, wanted.select(column).distinct(), [column], "left_semi"))
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         """Each key's last row unless it was removed. Rows of a full copy carry no version."""
@@ -181,3 +178,13 @@ class KeyedTable(VersionedTable):
             .where(F.col("_row").isNotNull())
             .select("_row.*")
         )
+
+
+def _is_in_range(column: str, rows: DataFrame) -> Column:
+    """Whether ``column`` lies within the range that it has in ``rows``.
+
+    Changes cluster on recent ids, so this keeps most of a large table out of the joins. The
+    condition reaches the Parquet scan, which then skips whole row groups.
+    """
+    lowest, highest = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    return F.col(column).between(lowest, highest)

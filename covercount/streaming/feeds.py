@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from covercount.sources.schemas import SCHEMAS, ddl
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Without a watermark state is never dropped, so it belongs on disk and is saved incrementally.
 STATE_SETTINGS = {
-    _STATE_STORE: _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def read_feed(
@@ -56,11 +57,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = Non
     ``STATE_SETTINGS`` apply to this job alone, and only where the session has not chosen otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in defaults:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        return writer.trigger(**trigger).start()
-    finally:
-        for name in defaults:
-            spark.conf.unset(name)
+    with _STARTING:
+        defaults = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in defaults:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            return writer.trigger(**trigger).start()
+        finally:
+            for name in defaults:
+                spark.conf.unset(name)

@@ -1,5 +1,7 @@
 """Every query that can be stated exactly returns what its plain SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from covercount.cli import named_queries
@@ -10,5 +12,10 @@ QUERIES = {name: query for name, query in named_queries().items() if has_plain_s
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_sql(spark, name, any_dir):
-    assert_matches_sql(QUERIES[name](spark, any_dir), name, any_dir)
+def test_query_matches_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    # Such small jobs mostly wait for one another's stages, so the extracts run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, (sample_dir, awkward_dir, empty_dir)))
