@@ -1,7 +1,9 @@
-"""What becomes of bookings that are cancelled or moved."""
+"""What becomes of bookings that are refused, cancelled or moved."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def lead_band() -> Column:
 
 def outcomes_by_lead_time(reservations: DataFrame) -> DataFrame:
     """Outcomes per channel and lead band. ``cancel_rate`` is a percent of the accepted bookings."""
-    held, cancelled, failed = (F.count_if(has_status(name)) for name in (SUCCESS, CANCELLED, FAILED))
+    held, cancelled, failed = map(F.count_if, map(has_status, (SUCCESS, CANCELLED, FAILED)))
     return reservations.groupBy("channel", lead_band().alias("lead_band")).agg(
         held.alias("successful"),
         cancelled.alias("cancelled"),
@@ -40,9 +42,10 @@ def outcomes_by_lead_time(reservations: DataFrame) -> DataFrame:
 def seat_resale(reservations: DataFrame) -> DataFrame:
     """Each cancellation with the next successful booking of the same slot, if there was one."""
     cancellations = reservations.where(has_status(CANCELLED) & known("slot_id", "updated_at"))
+    bookings = successful(reservations)
     resold = join_next(
         cancellations.select("reservation_id", "slot_id", F.col("updated_at").alias("at")),
-        successful(reservations).select("reservation_id", "slot_id", F.col("created_at").alias("at")),
+        bookings.select("reservation_id", "slot_id", F.col("created_at").alias("at")),
         key="slot_id",
         time="at",
         tie="reservation_id",
@@ -56,6 +59,28 @@ def seat_resale(reservations: DataFrame) -> DataFrame:
     )
 
 
+def refusal_recovery(reservations: DataFrame, within: timedelta = timedelta(days=1)) -> DataFrame:
+    """Per venue, whether refused users soon got a table there, got one elsewhere or were lost.
+
+    A refusal is judged by the user's next successful booking, if it was made ``within`` that time.
+    """
+    tries = reservations.where(known("user_id", "venue_id", "created_at"))
+    columns = ["user_id", "created_at", "reservation_id", "venue_id"]
+    refusals, bookings = (tries.where(has_status(s)).select(*columns) for s in (FAILED, SUCCESS))
+    is_soon = F.col("match.created_at") - F.col("created_at") <= F.lit(within)
+    is_same_venue = F.col("match.venue_id") == F.col("venue_id")
+    return (
+        join_next(refusals, bookings, key="user_id", time="created_at", tie="reservation_id")
+        .groupBy("venue_id")
+        .agg(
+            F.count("*").alias("refusals"),
+            F.count_if(is_soon & is_same_venue).alias("kept"),
+            F.count_if(is_soon & ~is_same_venue).alias("went_elsewhere"),
+            (F.count("*") - F.count_if(is_soon)).alias("lost"),
+        )
+    )
+
+
 def rebooking_chains(reservations: DataFrame) -> DataFrame:
     """Each moved booking with the oldest booking that it goes back to, unless the trail loops.
 
@@ -71,8 +96,8 @@ def rebooking_chains(reservations: DataFrame) -> DataFrame:
         F.nvl2("node", "root", "reservation_id").alias("root_id"),
         F.nvl2("node", "hops", F.lit(0)).cast("int").alias("moves"),
     )
-    root_dates = reservations.selectExpr("reservation_id AS root_id", "reservation_date AS root_date")
-    return traced.join(root_dates, "root_id", "left").select(
+    dates = reservations.selectExpr("reservation_id AS root_id", "reservation_date AS root_date")
+    return traced.join(dates, "root_id", "left").select(
         "reservation_id",
         "root_id",
         "moves",

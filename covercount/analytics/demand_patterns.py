@@ -33,12 +33,13 @@ def demand_cube(slots: DataFrame) -> DataFrame:
 
 
 def venue_best_times(slots: DataFrame, count: int = 3, min_slots: int = 5) -> DataFrame:
-    """Each venue's best-scoring weekly seatings, among those offered at least ``min_slots`` times."""
+    """Each venue's best-scoring weekly seatings, among those with ``min_slots`` or more slots."""
     scheduled = slots.where(known("venue_id", "reservation_date", "reservation_time"))
     seating = ["weekday", "reservation_time"]
     seatings = demand.demand_by(demand.with_weekday(scheduled), "venue_id", *seating)
     best_first = [F.desc("preference_score"), F.desc("slots"), *seating]
-    best = top_per_group(seatings.where(F.col("slots") >= min_slots), ["venue_id"], best_first, count)
+    regular = seatings.where(F.col("slots") >= min_slots)
+    best = top_per_group(regular, ["venue_id"], best_first, count)
     return best.select("venue_id", "rank", *seating, "slots", *demand.PUBLISHED_MEASURES)
 
 
@@ -60,7 +61,7 @@ def with_day_kind(rows: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def holiday_demand(slots: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Unrounded demand per weekday and kind of day, and its lift over that weekday's ordinary days."""
+    """Unrounded demand per weekday and kind of day, and its lift over the ordinary days."""
     daily = demand.tally_slots(slots.where(known("reservation_date")), ["reservation_date"])
     kinds = demand.with_weekday(with_day_kind(daily, holidays)).groupBy("weekday", "day_kind")
     measured = demand.add_up(kinds).select(

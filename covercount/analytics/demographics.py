@@ -43,7 +43,7 @@ def visitor_demographics(users: DataFrame, reservations: DataFrame) -> DataFrame
 def segment_hour_preference(
     reservations: DataFrame, users: DataFrame, slots: DataFrame
 ) -> DataFrame:
-    """Each hour's ``share`` of a segment's bookings, and its ``lift`` over that among all guests."""
+    """Each hour's ``share`` of a segment's bookings, and its ``lift`` over the overall share."""
     hours = slots.where(known("reservation_time")).select(
         "slot_id", hour_of(F.col("reservation_time")).alias("hour")
     )

@@ -18,12 +18,12 @@ MERGE_GROUPS = 256
 def distinct_guests(reservations: DataFrame) -> DataFrame:
     """Estimated guests per venue and month, per venue, per month and overall.
 
-    The bookings are sketched once, with a standard error of about 1.6%; wider levels merge sketches.
+    Bookings are sketched once, with a standard error under 1%; the wider levels merge sketches.
     """
     sketches = (
         successful(reservations, "user_id", "venue_id", "reservation_date")
         .groupBy("venue_id", calendar.month_start("reservation_date").alias("month"))
-        .agg(F.count("*").alias("bookings"), F.hll_sketch_agg("user_id", 12).alias("sketch"))
+        .agg(F.count("*").alias("bookings"), F.hll_sketch_agg("user_id", 14).alias("sketch"))
     )
     level = F.get(F.lit(["venue_month", "venue", "month", "total"]), F.grouping_id().cast("int"))
     guests = F.hll_sketch_estimate(F.hll_union_agg("sketch"))

@@ -15,7 +15,7 @@ from covercount.storage.scratch import materialize
 
 
 def venue_affinity(reservations: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Pairs of venues with at least ``min_shared`` guests in common, and their Jaccard similarity."""
+    """Venue pairs with at least ``min_shared`` guests in common, and their Jaccard similarity."""
     visits = successful(reservations, "user_id", "venue_id")
     guests = materialize(visits.selectExpr("venue_id AS set_id", "user_id AS member").distinct())
     sizes = guests.groupBy("set_id").count()

@@ -84,6 +84,11 @@ def cancelled_seat_resale(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.seat_resale(read_table(spark, data_dir, "reservations"))
 
 
+def refusal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the users that a venue refused booked there after all, elsewhere or not at all."""
+    return cancellations.refusal_recovery(read_table(spark, data_dir, "reservations"))
+
+
 def rebooking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moved booking traced back to its original."""
     return cancellations.rebooking_chains(read_table(spark, data_dir, "reservations"))

@@ -80,4 +80,5 @@ def peak_seats(all_visits: DataFrame) -> DataFrame:
 
 def _movements(stays: DataFrame) -> DataFrame:
     """Two rows per visit: the ``moment`` of its arrival and that of its departure."""
-    return stays.selectExpr("*", "stack(2, starts_at, true, ends_at, false) AS (moment, is_arrival)")
+    both_ends = "stack(2, starts_at, true, ends_at, false) AS (moment, is_arrival)"
+    return stays.selectExpr("*", both_ends)

@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT user_id, reservation_date, min(reservation_date) OVER (PARTITION BY user_id) AS first_visit,
+    SELECT user_id, reservation_date,
+        min(reservation_date) OVER (PARTITION BY user_id) AS first_visit,
         strftime(first_visit, '%Y-%m') AS cohort
     FROM reservations
     WHERE status = 'SUCCESS' AND user_id IS NOT NULL AND reservation_date IS NOT NULL

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT user_id, reservation_date, sum(coalesce(party_size, 0)) AS n,
-        reservation_date - lag(reservation_date) OVER (PARTITION BY user_id ORDER BY reservation_date)
+        reservation_date - lag(reservation_date)
+            OVER (PARTITION BY user_id ORDER BY reservation_date)
             AS gap
     FROM reservations
     WHERE status = 'SUCCESS' AND user_id IS NOT NULL AND reservation_date < '2025-07-01'
@@ -11,7 +12,9 @@ WITH days AS (
     FROM days GROUP BY user_id
 )
 SELECT *,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS recency_score,
-    (1 + 5 * (rank() OVER (ORDER BY visit_days) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER
+        AS recency_score,
+    (1 + 5 * (rank() OVER (ORDER BY visit_days) - 1) // count(*) OVER ())::INTEGER
+        AS frequency_score,
     (1 + 5 * (rank() OVER (ORDER BY visitors) - 1) // count(*) OVER ())::INTEGER AS volume_score
 FROM guests

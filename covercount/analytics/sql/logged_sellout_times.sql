@@ -6,7 +6,8 @@ spells AS (
             AND (e.changed_at, e.change_id) > (s.changed_at, s.change_id)
     ) AS ended
     FROM states s WHERE is_full AND NOT was_full
-), openings AS (SELECT slot_id, min(changed_at) AS opened_at FROM states WHERE op = 'I' GROUP BY ALL)
+), openings AS (SELECT slot_id, min(changed_at) AS opened_at FROM states WHERE op = 'I'
+    GROUP BY ALL)
 SELECT slot_id, opened_at, min(began) AS first_sold_out_at, count(*) AS spells,
     (coalesce(sum(epoch_us(ended) - epoch_us(began)), 0) // 1000000)::BIGINT AS ended_spell_seconds,
     greatest(0, 100 * (540 - date_sub('minute', opened_at, min(began))) / 540) AS speed_score

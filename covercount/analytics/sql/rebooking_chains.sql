@@ -2,7 +2,8 @@ WITH RECURSIVE walks AS (
     SELECT reservation_id, [reservation_id] AS path, rebooked_from, reservation_date
     FROM reservations WHERE rebooked_from IS NOT NULL
     UNION ALL
-    SELECT w.reservation_id, list_append(path, r.reservation_id), r.rebooked_from, r.reservation_date
+    SELECT w.reservation_id, list_append(path, r.reservation_id), r.rebooked_from,
+        r.reservation_date
     FROM walks w JOIN reservations r ON r.reservation_id = w.rebooked_from
     WHERE NOT list_contains(path, r.reservation_id)
 ), ends AS (SELECT w.* FROM walks w ANTI JOIN reservations r ON r.reservation_id = w.rebooked_from)

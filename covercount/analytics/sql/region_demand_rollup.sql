@@ -11,7 +11,8 @@ WITH per_venue AS (
 )
 SELECT CASE grouping(region, category) WHEN 0 THEN 'category' WHEN 1 THEN 'region' ELSE 'total' END
         AS level,
-    region, category, count(*) AS venue_count, sum(n)::BIGINT AS slots, sum(offered)::BIGINT AS seats,
+    region, category, count(*) AS venue_count, sum(n)::BIGINT AS slots,
+        sum(offered)::BIGINT AS seats,
     sum(booked)::BIGINT AS visitors, sum(refused)::BIGINT AS turned_away,
     100 * sum(booked) / nullif(sum(offered), 0) AS fill_rate
 FROM per_venue GROUP BY ROLLUP (region, category) HAVING count(*) > 0

@@ -4,7 +4,8 @@ WITH RECURSIVE full_dates AS (
     GROUP BY ALL HAVING count(*) = count(*) FILTER (status = 'SOLD_OUT')
 ), runs AS (
     SELECT venue_id, reservation_time, day AS first_date, day FROM full_dates
-    ANTI JOIN (SELECT * REPLACE (day + 7 AS day) FROM full_dates) USING (venue_id, reservation_time, day)
+    ANTI JOIN (SELECT * REPLACE (day + 7 AS day) FROM full_dates)
+        USING (venue_id, reservation_time, day)
     UNION ALL
     SELECT venue_id, reservation_time, first_date, day
     FROM (SELECT * REPLACE (day + 7 AS day) FROM runs)

@@ -1,5 +1,6 @@
 WITH grouped_slots AS (
-    SELECT {'venue': venue_id, 'weekday': isodow(reservation_date), 'time': reservation_time} AS grp, *
+    SELECT {'venue': venue_id, 'weekday': isodow(reservation_date), 'time': reservation_time}
+        AS grp, *
     FROM reservation_slots
     WHERE venue_id IS NOT NULL AND reservation_date IS NOT NULL AND reservation_time IS NOT NULL
 )

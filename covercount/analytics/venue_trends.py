@@ -47,7 +47,7 @@ def booking_pace(reservations: DataFrame, before: date, horizon_days: int = 30)
 
 
 def monthly_growth(reservations: DataFrame) -> DataFrame:
-    """Each venue's gapless months, with growth in percent and the rank among that month's venues."""
+    """Each venue's gapless months, with growth in percent and its rank in each month."""
     totals = (
         successful(reservations, "venue_id", "reservation_date")
         .groupBy("venue_id", month_number("reservation_date").alias("month"))

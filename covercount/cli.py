@@ -94,8 +94,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the daily report; print its file name and summary."""
-    name = run_daily_report(_source(spark, args.source), args.output, args.run_time, args.ignore_case)
-    published = ReportArchive(spark, args.output).read(args.run_time.date(), args.run_time.date())
+    source, run_date = _source(spark, args.source), args.run_time.date()
+    name = run_daily_report(source, args.output, args.run_time, args.ignore_case)
+    published = ReportArchive(spark, args.output).read(run_date, run_date)
     print(name, published.select("report.insight").first()[0], sep="\n")
 
 

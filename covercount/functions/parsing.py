@@ -53,14 +53,18 @@ def parse_time_of_day(text: Column) -> Column:
     return F.when(is_valid, clock_seconds(F.substring_index(text, " ", -1)))
 
 
-def float_or_default(text: Column, default: float = 0.0) -> Column:
-    """A finite decimal number, ignoring white space around it; else ``default``."""
-    bare = F.btrim(text, F.lit(string.whitespace))
+def float_or_default(value: Column, default: float = 0.0) -> Column:
+    """A finite number, given as such or as text with white space around it; else ``default``."""
+    bare = _bare_text(value)
     number = bare.try_cast("double")
     return F.when(matches(bare, _DECIMAL) & (F.abs(number) < math.inf), number).otherwise(default)
 
 
-def int_or_default(text: Column, default: int = 0) -> Column:
-    """A 64-bit integer, ignoring white space around it; else ``default``, also for ``4.0``."""
-    bare = F.btrim(text, F.lit(string.whitespace))
-    return F.coalesce(parse_integer(bare, "bigint"), F.lit(default))
+def int_or_default(value: Column, default: int = 0) -> Column:
+    """A 64-bit integer, else ``default``. Numbers are truncated; text such as ``4.0`` is not."""
+    from_text = F.when(F.typeof(value) == "string", parse_integer(_bare_text(value), "bigint"))
+    return F.coalesce(from_text.otherwise(value.try_cast("bigint")), F.lit(default))
+
+
+def _bare_text(value: Column) -> Column:
+    return F.btrim(value.cast("string"), F.lit(string.whitespace))

@@ -63,9 +63,8 @@ def fit_and_score(
         F.array(*numbers).cast("array<double>").alias("_numbers"),
         F.array(*(F.pmod(code, F.lit(size)) for code, size in features.categories)).alias("_codes"),
     )
-    indicators = (
-        _one_hot(F.get("_codes", place), size) for place, (_, size) in enumerate(features.categories)
-    )
+    sizes = [size for _, size in features.categories]
+    indicators = [_one_hot(F.get("_codes", place), size) for place, size in enumerate(sizes)]
     examples = materialize(compact).withColumn("_values", F.concat("_numbers", *indicators))
 
     model = _fit(examples.where(F.col("_fold") < FOLDS), label)
@@ -104,7 +103,7 @@ def _fit(training: DataFrame, label: str) -> LogisticRegressionModel:
 
 
 def _probability(model: LogisticRegressionModel) -> Column:
-    """The model as an expression. Its ``transform`` fails in sessions that have used ``observe``."""
+    """The model as an expression. Its ``transform`` fails once a session has used ``observe``."""
     terms = F.zip_with("_values", constant_array(model.coefficients.toArray()), lambda x, w: x * w)
     log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(-log_odds))

@@ -21,7 +21,8 @@ HISTORY_WEEKS = 13
 def daily_visitors(reservations: DataFrame) -> DataFrame:
     """``visitors`` per venue and ``reservation_date``, for the days that have any."""
     parties = successful(reservations, "venue_id", "reservation_date").where("party_size > 0")
-    return parties.groupBy("venue_id", "reservation_date").agg(F.sum("party_size").alias("visitors"))
+    visitors = F.sum("party_size").alias("visitors")
+    return parties.groupBy("venue_id", "reservation_date").agg(visitors)
 
 
 def forecast_visitors(
@@ -31,7 +32,8 @@ def forecast_visitors(
     past = daily_visitors(reservations).where(F.col("reservation_date") < first_day)
     day_factor = _day_kind_factor(past, holidays)
     offset = F.datediff("reservation_date", F.lit(first_day))
-    if_recent = F.when(offset >= -7 * HISTORY_WEEKS, F.struct(offset, F.col("visitors") / day_factor))
+    as_if_ordinary = F.try_divide("visitors", day_factor)
+    if_recent = F.when(offset >= -7 * HISTORY_WEEKS, F.struct(offset, as_if_ordinary))
     venues = (
         with_day_kind(past, holidays)
         .groupBy("venue_id")
@@ -60,7 +62,9 @@ def forecast_visitors(
     )
 
 
-def backtest(reservations: DataFrame, holidays: DataFrame, first_day: date, days: int = 28) -> DataFrame:
+def backtest(
+    reservations: DataFrame, holidays: DataFrame, first_day: date, days: int = 28
+) -> DataFrame:
     """The forecast for each ``visit_date`` beside the ``actual`` visitors of that day."""
     actual = daily_visitors(reservations).where(F.col("reservation_date") >= first_day)
     return (

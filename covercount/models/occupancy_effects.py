@@ -79,7 +79,8 @@ class _Week:
 
     def per_level(self, amounts: np.ndarray) -> np.ndarray:
         """For each level, the sum of its seatings' amounts."""
-        return np.concatenate([np.bincount(of, amounts) for of in (self._weekday_of, self._time_of)])
+        per_weekday = np.bincount(self._weekday_of, amounts)
+        return np.concatenate([per_weekday, np.bincount(self._time_of, amounts)])
 
     def level_rows(self, spark: SparkSession, effects: np.ndarray) -> DataFrame:
         """A row for each level, with its effect."""

@@ -92,6 +92,6 @@ def _places_to_read(acquaintances: DataFrame, count: int) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("venue_id").alias("known"), F.collect_list("favourite").alias("favourites"))
     )
-    return guests.withColumn("favourite", F.explode(F.array_append("favourites", None))).select(
-        "user_id", "favourite", F.explode(F.sequence(F.lit(1), F.col("known") + count)).alias("place")
-    )
+    lists = guests.withColumn("favourite", F.explode(F.array_append("favourites", None)))
+    places = F.sequence(F.lit(1), F.col("known") + count)
+    return lists.select("user_id", "favourite", F.explode(places).alias("place"))

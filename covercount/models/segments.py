@@ -33,7 +33,8 @@ def customer_segments(reservations: DataFrame, segments: int = 5, seed: int = 0)
     an agency account does not become a segment of its own.
     """
     habits = materialize(booking_habits(reservations))
-    traits = [F.log("bookings"), *map(F.col, ("mean_party_size", "mean_lead_days", "weekend_share"))]
+    averages = map(F.col, ("mean_party_size", "mean_lead_days", "weekend_share"))
+    traits = [F.log("bookings"), *averages]
     means, deviations = habits.agg(
         F.array(*map(F.avg, traits)), F.array(*map(F.stddev_pop, traits))
     ).first()

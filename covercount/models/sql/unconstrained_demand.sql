@@ -4,7 +4,8 @@ WITH parties AS (
     FROM reservations WHERE status IN ('SUCCESS', 'FAILED') AND party_size > 0
     GROUP BY slot_id, coalesce('user ' || user_id, 'try ' || reservation_id)
 ), demands AS (
-    SELECT slot_id, venue_id, isodow(reservation_date)::INTEGER AS weekday, reservation_time, status,
+    SELECT slot_id, venue_id, isodow(reservation_date)::INTEGER AS weekday, reservation_time,
+        status,
         max_capacity, coalesce(sum(booked), 0) AS seats, coalesce(sum(asked), 0)::BIGINT AS demand
     FROM reservation_slots LEFT JOIN parties USING (slot_id)
     WHERE reservation_date < '2025-07-01' AND max_capacity > 0 AND status IS DISTINCT FROM 'CLOSED'

@@ -30,17 +30,17 @@ def seats_asked(reservations: DataFrame) -> DataFrame:
         F.sum(F.when(has_status(SUCCESS), F.col("party_size"))).alias("booked"),
         F.max("party_size").alias("largest"),
     )
-    refused = F.when(F.col("booked").isNull(), F.col("largest"))
-    return parties.groupBy("slot_id").agg(*sums("booked"), sum_or_zero(refused).alias("turned_away"))
+    refused = sum_or_zero(F.when(F.col("booked").isNull(), F.col("largest")))
+    return parties.groupBy("slot_id").agg(*sums("booked"), refused.alias("turned_away"))
 
 
 def suggest_capacities(
     slots: DataFrame, reservations: DataFrame, before: date, service_percent: int = 90
 ) -> DataFrame:
-    """Demand for each weekly seating, with the capacity that meets it on ``service_percent`` of days.
+    """Demand per weekly seating, and the capacity that meets it on ``service_percent`` of days.
 
     A slot's demand is its seats booked plus those turned away. ``sold_out_demand`` is the mean over
-    the sold-out slots. Closed slots and those dated from ``before`` on, still filling, are left out.
+    the sold-out slots. Closed slots are left out, as are those still filling, from ``before`` on.
     """
     seating = ["venue_id", "weekday", "reservation_time"]
     is_over = F.col("reservation_date") < before

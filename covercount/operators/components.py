@@ -15,7 +15,7 @@ from covercount.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` linked to another, its ``component`` (the smallest node in it) and ``size``.
+    """Each ``node`` linked to another, with its ``component``'s smallest node and its ``size``.
 
     ``links`` has the columns ``a`` and ``b``. Direction and repeats do not matter.
     """

@@ -54,10 +54,11 @@ def proposers(memberships: DataFrame, minimum: int) -> DataFrame:
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     shareable = lookup(memberships, degrees.where(F.col("degree") > 1), ["member"], "inner")
     place = F.struct("degree", "member")
+    aside = F.sort_array(F.collect_list(place))["member"]
     busiest = (
         top_per_group(shareable, ["set_id"], [F.desc("degree"), F.desc("member")], minimum - 1)
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(place))["member"].alias("aside"), F.min(place).alias("cut"))
+        .agg(aside.alias("aside"), F.min(place).alias("cut"))
     )
     return lookup(shareable, busiest, ["set_id"], "inner").where(place < F.col("cut"))
 

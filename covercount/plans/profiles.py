@@ -36,9 +36,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     profile, second = F.get("envelope.items", 0), F.get("envelope.items", 1)
-    is_valid = (
-        F.col("envelope.malformed").isNull() & profile.isNotNull() & second["_seal"].eqNullSafe(seal)
-    )
+    is_sealed = F.col("envelope.malformed").isNull() & second["_seal"].eqNullSafe(seal)
+    is_valid = is_sealed & profile.isNotNull()
     return (
         messages.withColumn("envelope", F.from_json(sealed, _ENVELOPE_SCHEMA, _STRICT_JSON))
         .withColumns({"is_valid": is_valid, **{name: profile[name] for name in _PROFILE}})
@@ -75,7 +74,9 @@ class ProfileHistory:
     """The ``history`` table and the ``quarantine`` of invalid messages, under ``output``."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._parsed = KeyedTable(spark, f"{output}/parsed_messages", _PARSED_SCHEMA, ["message_id"])
+        self._parsed = KeyedTable(
+            spark, f"{output}/parsed_messages", _PARSED_SCHEMA, ["message_id"]
+        )
         self.history = VersionedTable(spark, f"{output}/profile_history", _HISTORY_SCHEMA)
         self.quarantine = VersionedTable(
             spark, f"{output}/invalid_messages", SCHEMAS["profile_updates"]

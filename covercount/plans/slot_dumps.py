@@ -67,7 +67,7 @@ def capacity_numbers(lines: DataFrame) -> DataFrame:
 
 
 class SlotDumps:
-    """The ``slots`` loaded from dumps and the ``quarantine`` of rejected lines, under ``output``."""
+    """The loaded ``slots`` and the ``quarantine`` of rejected lines, under ``output``."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.slots = KeyedTable(spark, f"{output}/dumped_slots", _SLOT_SCHEMA, ["line_id"])

@@ -9,5 +9,6 @@ WITH fields AS (
 SELECT line_id, field, raw_value,
     if(regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
         AND isfinite(try_cast(text AS DOUBLE)), try_cast(text AS DOUBLE), 0) AS as_float,
-    coalesce(if(regexp_full_match(text, '[+-]?[0-9]+'), try_cast(text AS BIGINT), NULL), 0) AS as_int
+    coalesce(if(regexp_full_match(text, '[+-]?[0-9]+'), try_cast(text AS BIGINT), NULL), 0)
+        AS as_int
 FROM bare

@@ -3,7 +3,8 @@ WITH split AS (
     SELECT line_id, venue_id, string_split(regexp_replace(raw_line, '\r\z', ''), chr(9)) AS f,
         [if(len(x) = 19 AND try_cast(x AS TIMESTAMP)::VARCHAR = x, try_cast(x AS TIMESTAMP), NULL)
             FOR x IN f] AS moments,
-        [if(regexp_full_match(x, '[+-]?[0-9]+'), try_cast(x AS INTEGER), NULL) FOR x IN f] AS numbers
+        [if(regexp_full_match(x, '[+-]?[0-9]+'), try_cast(x AS INTEGER), NULL) FOR x IN f]
+            AS numbers
     FROM slot_dump_lines
 ), typed AS (
     SELECT *,

@@ -14,7 +14,7 @@ from covercount.operators.joins import stack
 from covercount.report.visitors import successful
 from covercount.storage.replica import Replica
 from covercount.storage.scratch import cached
-from covercount.storage.tables import KeyedTable
+from covercount.storage.tables import KeyedTable, VersionedTable
 
 _TOTALS_SCHEMA = {"month": "string", "bookings": "bigint", "total_visitors": "bigint"}
 _RESTATEMENTS_SCHEMA = {
@@ -36,9 +36,7 @@ class VisitorLedger:
         counted = ["reservation_date", "party_size", "status"]
         self._reservations = Replica(spark, f"{output}/counted_bookings", "reservations", counted)
         self._totals = KeyedTable(spark, f"{output}/monthly_visitors", _TOTALS_SCHEMA, ["month"])
-        self.restatements = KeyedTable(
-            spark, f"{output}/restatements", _RESTATEMENTS_SCHEMA, ["change_date", "month"]
-        )
+        self.restatements = VersionedTable(spark, f"{output}/restatements", _RESTATEMENTS_SCHEMA)
 
     def start_from(self, reservations: DataFrame) -> None:
         """Store the totals of an extract, unless an earlier run has done so."""
@@ -68,8 +66,8 @@ class VisitorLedger:
         )
         with cached(daily):
             effect = _net_effect(signed_rows(daily, "change_date"), "change_date")
-            self._record(effect, version)
             self._add(effect, version)
+            self._record(effect, version)
             self._reservations.table.upsert(daily.where("is_last").select("row.*"), version=version)
 
     def _add(self, effect: DataFrame, version: int) -> None:
@@ -83,17 +81,19 @@ class VisitorLedger:
     def _record(self, effect: DataFrame, version: int) -> None:
         """Rewrite the log, a row per day and month, so that a late change lands on its own day.
 
-        The starting totals have no date and sort first in the running sum.
+        A day's total is the present one less all later changes. The present totals have no date.
         """
-        starting = self._totals.read(before=1)
-        moves = stack(starting, effect).withColumnRenamed("total_visitors", "change")
-        so_far = Window.partitionBy("month").orderBy("change_date")
+        moves = effect.withColumnRenamed("total_visitors", "change")
+        month = Window.partitionBy("month")
+        since_day_start = F.sum("change").over(month.orderBy(F.desc("change_date")))
+        at_day_end = F.sum("total_visitors").over(month) - since_day_start + F.col("change")
+        logged = self.restatements.read(before=version).drop("total_visitors")
         log = (
-            stack(self.restatements.read(before=version), moves)
+            stack(logged, moves, self._totals.read())
             .groupBy("change_date", "month")
-            .agg(*sums("change"))
-            .withColumn("total_visitors", F.sum("change").over(so_far))
-            .where(F.col("change_date").isNotNull() & (F.col("change") != 0))
+            .agg(*sums("change", "total_visitors"))
+            .withColumn("total_visitors", at_day_end)
+            .where(F.col("change") != 0)
         )
         self.restatements.replace(log, version)
 

@@ -7,7 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercount.functions.calendar import seconds_between
+from covercount.functions.basics import known, sum_or_zero
+from covercount.functions.calendar import month_label, month_start, seconds_between
+from covercount.functions.labels import strip_white_space
+from covercount.functions.status import SUCCESS, has_status, ignoring_case
 from covercount.operators.joins import lookup
 from covercount.operators.ordered import OrderedGroups, latest, previous, running_sum
 from covercount.report.visitors import successful
@@ -57,7 +60,8 @@ def overbooked_reservations(reservations: DataFrame, slots: DataFrame) -> DataFr
         .withColumn("is_undated", F.col("created_at").isNull())
         .select("slot_id", *order, "party_size", "capacity")
     )
-    seated = OrderedGroups.of(queues, ["slot_id"], order).scan(seats_so_far=running_sum("party_size"))
+    first_come = OrderedGroups.of(queues, ["slot_id"], order)
+    seated = first_come.scan(seats_so_far=running_sum("party_size"))
     excess = F.col("seats_so_far") - F.col("capacity")
     return seated.rows.where(excess > 0).select(
         "reservation_id",
@@ -65,3 +69,27 @@ def overbooked_reservations(reservations: DataFrame, slots: DataFrame) -> DataFr
         "seats_so_far",
         F.least("party_size", excess).alias("seats_over"),
     )
+
+
+def corrected_monthly_visitors(reservations: DataFrame) -> DataFrame:
+    """Each month's published visitors, what three known faults add or take, and the result.
+
+    ``double_submits`` and ``negative_sizes`` undo bookings that the report counts but should not.
+    ``misspelt_status`` adds those that it misses over the case, accents or padding of the status.
+    """
+    repeats = double_submits(reservations).select("reservation_id", "original_id")
+    size, is_counted = F.col("party_size").cast("bigint"), has_status(SUCCESS)
+    means_success = ignoring_case(strip_white_space(F.col("status"))) == SUCCESS
+    parts = {
+        "published": F.when(is_counted, size),
+        "double_submits": F.when(known("original_id") & (size > 0), -size),
+        "negative_sizes": F.when(is_counted & (size < 0), -size),
+        "misspelt_status": F.when(~is_counted & (size > 0), size),
+    }
+    return (
+        reservations.where(is_counted | means_success)
+        .join(repeats, "reservation_id", "left")
+        .groupBy(month_start("reservation_date").alias("month"))
+        .agg(*(sum_or_zero(visitors).alias(name) for name, visitors in parts.items()))
+        .withColumns({"month": month_label("month"), "corrected": sum(map(F.col, parts))})
+    )

@@ -1,14 +1,18 @@
-"""How late, how often and how far out of order a change feed delivers."""
+"""How late, how far out of order and how completely the change feeds deliver."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercount.functions.calendar import seconds_between
-from covercount.operators.changes import CHANGE_ORDER
+from covercount.functions.basics import names_of_true
+from covercount.functions.calendar import seconds_between, wall_clock
+from covercount.operators.changes import CHANGE_ORDER, DELETE, is_op
 from covercount.operators.joins import stack
 from covercount.operators.ordered import OrderedGroups, min_after
+from covercount.sources.schemas import SCHEMAS, id_column
 from covercount.storage.scratch import materialize
 
 
@@ -38,6 +42,35 @@ def feed_lateness(reservation_changes: DataFrame, slot_changes: DataFrame) -> Da
     )
 
 
+def feed_gaps(rows: DataFrame, changes: DataFrame, table: str, extracted_at: datetime) -> DataFrame:
+    """Rows for which the feed, replayed up to ``extracted_at``, does not arrive at the extract.
+
+    Each points to a change that the feed lost, which no streaming job can know of. ``problem`` is
+    ``lost_delete``, ``lost_insert`` or ``lost_update``; an update lists its ``differing_columns``.
+    """
+    key = id_column(table)
+    compared = [name for name in SCHEMAS[table] if name not in (key, "updated_at")]
+    state = F.when(~is_op(DELETE), F.struct(*compared))
+    replayed = (
+        changes.where(F.col("changed_at") < wall_clock(extracted_at))
+        .groupBy(key)
+        .agg(F.max_by(state, F.struct(*CHANGE_ORDER)).alias("fed"))
+    )
+    fed, stored = F.col("fed"), F.col("stored")
+    problem = F.when(stored.isNull(), "lost_delete").when(fed.isNull(), "lost_insert")
+    differing = names_of_true({name: ~fed[name].eqNullSafe(stored[name]) for name in compared})
+    return (
+        replayed.join(rows.select(key, F.struct(*compared).alias("stored")), key, "left")
+        .where(~fed.eqNullSafe(stored))
+        .select(
+            F.lit(table).alias("source_table"),
+            F.col(key).alias("row_id"),
+            problem.otherwise("lost_update").alias("problem"),
+            F.when(problem.isNull(), F.array_join(differing, ", ")).alias("differing_columns"),
+        )
+    )
+
+
 def _deliveries(changes: DataFrame, feed: str, key: str) -> DataFrame:
     return changes.select(
         F.lit(feed).alias("feed"), F.col(key).alias("row_id"), *CHANGE_ORDER, "received_at"

@@ -51,7 +51,7 @@ def label_rounding_audit(users: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame, table: str) -> DataFrame:
     """Exact null counts and estimated distinct counts of all plain columns, in one scan.
 
-    The estimates come from HyperLogLog sketches with a standard error of about 1.6%.
+    The estimates come from HyperLogLog sketches with a standard error under 1%.
     """
     names = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     profiles = rows.agg(F.array(*map(_profile, names)).alias("profiles"))
@@ -65,5 +65,5 @@ def _profile(name: str) -> Column:
         F.lit(name).alias("column_name"),
         F.count("*").alias("total_rows"),
         F.count_if(F.col(name).isNull()).alias("null_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, 12)).alias("distinct_values"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, 14)).alias("distinct_values"),
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covercount.operators.joins import stack
 from covercount.quality import bookings, consistency, feeds, profiling, validation
-from covercount.sources.extract import Extract, read_table, read_tables
+from covercount.sources.extract import EXTRACTED_AT, Extract, read_table, read_tables
 from covercount.storage.scratch import scratch_path
 
+_FEEDS = {"reservation_slots": "slot_changes", "reservations": "reservation_changes"}
 _LABEL_COLUMNS = {
     "reservation_slots": ("status",),
     "reservations": ("status", "channel"),
@@ -47,11 +48,27 @@ def overbooking_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.overbooked_reservations(reservations, slots)
 
 
+def corrected_monthly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far double submits, negative sizes and misspelt statuses distort each monthly total."""
+    return bookings.corrected_monthly_visitors(read_table(spark, data_dir, "reservations"))
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay, repetition and disorder in both change feeds, day by day."""
     return feeds.feed_lateness(*read_tables(spark, data_dir, "reservation_changes", "slot_changes"))
 
 
+def feed_gaps(
+    spark: SparkSession, data_dir: str, extracted_at: datetime = EXTRACTED_AT
+) -> DataFrame:
+    """Slots and reservations on which the extract and the change feed disagree."""
+    gaps = (
+        feeds.feed_gaps(*read_tables(spark, data_dir, table, feed), table, extracted_at)
+        for table, feed in _FEEDS.items()
+    )
+    return stack(*gaps)
+
+
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling in the label columns, with its share of the table."""
     shares = (

@@ -6,7 +6,8 @@ WITH changes AS (
     SELECT 'slot_changes', slot_id, change_id, changed_at, received_at, count(*)
     FROM slot_changes GROUP BY ALL
 )
-SELECT feed, changed_at::DATE AS change_date, sum(copies)::BIGINT AS deliveries, count(*) AS changes,
+SELECT feed, changed_at::DATE AS change_date, sum(copies)::BIGINT AS deliveries,
+    count(*) AS changes,
     max(date_sub('second', changed_at, received_at)) AS max_delay_seconds,
     count(*) FILTER (received_at::DATE > changed_at::DATE) AS missed_day,
     count(*) FILTER (EXISTS (

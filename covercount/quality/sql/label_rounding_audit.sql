@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT 'age_group' AS attribute, ${age_label} AS label, count(*) AS n FROM users GROUP BY age_group
+    SELECT 'age_group' AS attribute, ${age_label} AS label, count(*) AS n FROM users
+    GROUP BY age_group
     UNION ALL
     SELECT 'gender', ${gender_label}, count(*) FROM users GROUP BY gender
 ), shares AS (

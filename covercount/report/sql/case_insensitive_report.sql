@@ -6,7 +6,8 @@ WITH texts AS (
     UNION SELECT status FROM reservation_slots
 ), folded AS (
     SELECT raw, replace(strip_accents(lower(translate(
-        raw, '０１２３４５６７８９ＦＭ' || chr(160) || chr(12288), '0123456789FM  '))), 'ß', 'ss') AS key
+        raw, '０１２３４５６７８９ＦＭ' || chr(160) || chr(12288), '0123456789FM  '))), 'ß', 'ss')
+            AS key
     FROM texts
 ), audiences AS (
     SELECT 0 AS audience, '2025-07-01 00:00:00' AS generated_at

@@ -13,7 +13,8 @@ FROM (
             coalesce(sum(greatest(540 - date_sub('minute', created_at, updated_at), 0))
                 FILTER (status = 'SOLD_OUT'), 0) AS spare
         FROM (
-            SELECT *, if(max_capacity > 0, max_capacity::HUGEINT - remaining_capacity, NULL) AS taken
+            SELECT *, if(max_capacity > 0, max_capacity::HUGEINT - remaining_capacity, NULL)
+                AS taken
             FROM grouped_slots
         )
         GROUP BY grp

@@ -20,8 +20,10 @@ WITH grouped_slots AS (
         sum(coalesce(party_size, 0)) AS visitors
     FROM booked GROUP BY ALL
 ), parties AS (
-    SELECT audience, coalesce(party_size, 0) AS size, n, sum(n) OVER (PARTITION BY audience) AS total,
-        row_number() OVER (PARTITION BY audience ORDER BY n DESC, coalesce(party_size, 0)) AS position
+    SELECT audience, coalesce(party_size, 0) AS size, n,
+        sum(n) OVER (PARTITION BY audience) AS total,
+        row_number() OVER (PARTITION BY audience ORDER BY n DESC, coalesce(party_size, 0))
+            AS position
     FROM (SELECT audience, party_size, count(*) AS n FROM booked GROUP BY ALL)
 ), spellings AS (
     SELECT audience, 'age_group' AS section, ${age_label} AS label, n
@@ -56,7 +58,8 @@ WITH grouped_slots AS (
         unnest([avg_occupancy, sold_out_rate, preference_score])
     FROM demand
     UNION ALL
-    SELECT audience, 'monthly', row_number() OVER (PARTITION BY audience ORDER BY label NULLS FIRST),
+    SELECT audience, 'monthly',
+        row_number() OVER (PARTITION BY audience ORDER BY label NULLS FIRST),
         label, 'total_visitors', visitors
     FROM months
     UNION ALL

@@ -38,7 +38,7 @@ def monthly_totals_of(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def party_size_shares_of(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``count`` and ``ratio`` per ``known_size``. Null is a size too, with a ``party_size`` of 0."""
+    """``count`` and ``ratio`` per ``known_size``. Null is one too, with ``party_size`` 0."""
     sizes = counted.groupBy(*by, F.col("party_size").alias("known_size"))
     total = F.sum("count").over(Window.partitionBy(*by))
     return sizes.agg(F.sum("bookings").alias("count")).withColumns(

@@ -38,7 +38,7 @@ class Replica:
     def start_from(self, rows: DataFrame) -> None:
         """Store an extract of the table as version 0, unless an earlier run has done so."""
         if not self.is_started:
-            self.table.replace(rows.withColumns({"change_id": F.lit(None), "deleted": F.lit(False)}))
+            self.table.replace(rows.selectExpr("*", "NULL AS change_id", "false AS deleted"))
 
     def read(self) -> DataFrame:
         """The rows that exist now."""

@@ -51,7 +51,9 @@ def with_checkpoint(writer: DataStreamWriter, output: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{output}/checkpoint")
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, every: str | None = None
+) -> StreamingQuery:
     """Start a job that polls ``every`` so often, or else ends when it has caught up.
 
     ``STATE_SETTINGS`` apply to this job alone, and only where the session has not chosen otherwise.

@@ -30,13 +30,18 @@ class StreamJob:
     starts_from: str | None = None
 
     def start(
-        self, changes: DataFrame, output: str, source: Source | None = None, every: str | None = None
+        self,
+        changes: DataFrame,
+        output: str,
+        source: Source | None = None,
+        every: str | None = None,
     ) -> StreamingQuery:
         """Start or resume the job in ``output``, a folder of its own."""
         if self.starts_from and source is None:
             raise ValueError(f"missing setting: a source to read {self.starts_from} from")
         tables = [source.read(self.starts_from)] if self.starts_from else []
-        return feeds.start(changes.sparkSession, self.module.writer(changes, output, *tables), every)
+        writer = self.module.writer(changes, output, *tables)
+        return feeds.start(changes.sparkSession, writer, every)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The job's result after its last finished batch."""

@@ -64,11 +64,12 @@ def _affected_stretch(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """Each slot's changes from its oldest new one on, each once, and the one change before them."""
     position = F.struct(*CHANGE_ORDER)
     oldest_new = batch.groupBy("slot_id").agg(F.min(position).alias("oldest_new"))
+    affected_id = F.when(position >= F.col("oldest_new"), F.col("change_id"))
     return (
         lookup(stack(earlier, batch), oldest_new, ["slot_id"])
-        .groupBy("slot_id", F.when(position >= F.col("oldest_new"), F.col("change_id")).alias("own"))
+        .groupBy("slot_id", affected_id.alias("affected_id"))
         .agg(F.max_by(F.struct(*_LOG_SCHEMA), position).alias("change"))
-        .select("change.*", F.col("own").isNotNull().alias("is_affected"))
+        .select("change.*", F.col("affected_id").isNotNull().alias("is_affected"))
     )
 
 

@@ -3,7 +3,8 @@ WITH marked AS (
         > lag(changed_at) OVER (PARTITION BY user_id ORDER BY changed_at, change_id) AS is_new
     FROM (SELECT DISTINCT * FROM reservation_changes WHERE op = 'I' AND user_id IS NOT NULL)
 ), numbered AS (
-    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY user_id ORDER BY changed_at, change_id) AS number
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY user_id ORDER BY changed_at, change_id)
+        AS number
     FROM marked
 )
 SELECT user_id, min(changed_at) AS session_start, max(changed_at) AS session_end, count(*) AS tries,

@@ -121,7 +121,8 @@ class _Maker:
             op, changed_at = self.pick("IIIUUUUUDX"), self.moment()
             change = {"change_id": change_id, "op": op, key: self.mostly_first(changed_ids)}
             times = {"changed_at": changed_at, "received_at": self.after(changed_at)}
-            changes.append({**change, **times, **(self.pick([{}, make()]) if op == "D" else make())})
+            row = self.pick([{}, make()]) if op == "D" else make()
+            changes.append({**change, **times, **row})
         return self.delivered(changes)
 
     def payload(self):

@@ -55,8 +55,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def failing(rows: DataFrame, column: str) -> DataFrame:
     """The rows, except that computing ``column`` fails inside a task with "simulated outage"."""
-    outage = F.raise_error(F.concat(F.lit("simulated outage at "), F.col(column).cast("string")))
-    return rows.withColumn(column, F.when(F.col(column).isNotNull(), outage).otherwise(F.col(column)))
+    value = F.col(column)
+    outage = F.raise_error(F.concat(F.lit("simulated outage at "), value.cast("string")))
+    return rows.withColumn(column, F.when(value.isNotNull(), outage).otherwise(value))
 
 
 def file_contents(folder: Path) -> dict[str, bytes]:

@@ -88,6 +88,12 @@ def test_numbers_fall_back_to_the_default(spark):
     assert_maps(spark, parsing.int_or_default, {**dict.fromkeys(unreadable, 0), **integers})
 
 
+def test_numbers_that_are_not_text_are_converted_too(spark):
+    numbers = [3.7, -3.7, math.nan, math.inf, None]
+    assert evaluate(spark, parsing.float_or_default, numbers) == [3.7, -3.7, 0.0, 0.0, 0.0]
+    assert evaluate(spark, parsing.int_or_default, numbers) == [3, -3, 0, 0, 0]
+
+
 def test_times_of_day(spark):
     rejected = ["18:30", "18:60:00", "100:00:00", "18:30:00\n", "2023-02-30 18:30:00"]
     accepted = {"25:30:00": 91800, "99:59:59": 359999, "2023-03-12 02:30:01": 9001}
@@ -97,7 +103,8 @@ def test_times_of_day(spark):
 
 
 def test_calendar_labels(spark):
-    assert_maps(spark, calendar.hour_label, {32400: "09시", 66600: "18시", 91800: "25시", None: None})
+    hours = {32400: "09시", 66600: "18시", 91800: "25시", 360000: "100시", None: None}
+    assert_maps(spark, calendar.hour_label, hours)
     assert_maps(spark, calendar.weekday_label, {1: "월", 7: "일", None: None})
 
 

@@ -51,7 +51,8 @@ def test_pagerank_with_dead_ends_and_a_lone_node(spark):
     weights = np.zeros((6, 6))
     for source, target, weight in edges:
         weights[source, target] = weight
-    ranked = pagerank(spark.range(6).toDF("node"), table(spark, edges, "source", "target", "weight"))
+    nodes = spark.range(6).toDF("node")
+    ranked = pagerank(nodes, table(spark, edges, "source", "target", "weight"))
     expected = np.column_stack([range(6), weights.sum(0), weights.sum(1), exact_pagerank(weights)])
     np.testing.assert_allclose(tuples(ranked), expected, rtol=1e-3)
 
@@ -82,7 +83,8 @@ def test_overlapping_sets_equal_brute_force(spark, monkeypatch, minimum):
     monkeypatch.setattr(overlap, "BLOCK_SIZE", 4)
     chance = random.Random(minimum)
     sets = [
-        {member for member in range(40) if chance.random() < 1.5 / (member + 1.5)} for _ in range(60)
+        {member for member in range(40) if chance.random() < 1.5 / (member + 1.5)}
+        for _ in range(60)
     ]
     rows = [(number, member) for number, members in enumerate(sets) for member in members]
     shared = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(range(60), 2)]

@@ -22,8 +22,9 @@ from tests.support import assert_matches_sql, failing, frame, tuples
 def test_dump_lines_are_typed_or_quarantined_once(spark, tmp_path):
     # Made-up lines: a sound one, a header, an impossible date, a bad number and a missing line.
     sound = '2023-05-07\t25:30:00\t+8\t\\N\t"OPEN\t2023-03-12 02:30:00\t\\N\r'
-    texts = [sound, "\t".join("abcdefg"), sound.replace("05-07", "02-29"), sound.replace("+8", "8.0")]
-    lines = frame(spark, "slot_dump_lines", [{"venue_id": 1, "raw_line": t} for t in [*texts, None]])
+    header = "\t".join("abcdefg")
+    texts = [sound, header, sound.replace("05-07", "02-29"), sound.replace("+8", "8.0"), None]
+    lines = frame(spark, "slot_dump_lines", [{"venue_id": 1, "raw_line": text} for text in texts])
     dumps = SlotDumps(spark, str(tmp_path))
     for _ in range(2):
         dumps.load(lines)
@@ -70,7 +71,7 @@ def test_profile_history_is_the_same_however_the_messages_are_split(spark, awkwa
     assert tuples(profiles.quarantine.read()) == tuples(invalid) != []
 
 
-def test_a_stopped_merge_leaves_the_table_readable_and_can_be_repeated(spark, awkward_dir, tmp_path):
+def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, awkward_dir, tmp_path):
     reservations, changes = read_tables(spark, awkward_dir, "reservations", "reservation_changes")
     with pytest.raises(Exception, match="simulated outage"):
         merge_reservations(reservations, failing(changes, "status"), str(tmp_path))
@@ -106,7 +107,8 @@ def test_validation_quarantines_each_broken_rule(spark, tmp_path):
     tables["users"] = frame(spark, "users", [{"age_group": "20s", "gender": "f"}, {"gender": "x"}])
     quarantine = quarantine_table(spark, str(tmp_path))
     counts = validate_sources(tables, quarantine)
-    assert tuples(quarantine.read()) == [("users", 2, "unknown_age"), ("users", 2, "unknown_gender")]
+    broken = [("users", 2, "unknown_age"), ("users", 2, "unknown_gender")]
+    assert tuples(quarantine.read()) == broken
     assert tuples(counts, "failed_rows", "total_rows") == [(0, 0)] * 9 + [(1, 2)] * 2
 
 

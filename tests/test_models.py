@@ -27,6 +27,10 @@ def area_under_curve(scored: pd.DataFrame, label: str) -> float:
     return (positive_ranks.mean() - (positives + 1) / 2) / (len(finished) - positives)
 
 
+def probabilities(scored):
+    return dict(tuples(scored, scored.columns[0], "probability"))
+
+
 def altered_from(rows, first_day, **columns):
     """The rows with other values in the given columns from ``first_day`` on."""
     is_later = F.col("reservation_date") >= first_day
@@ -52,7 +56,7 @@ def test_sellout_prediction_scores_every_later_slot_without_seeing_its_outcome(s
         slots, TRAINING_CUTOFF, status="CLOSED", remaining_capacity=1, updated_at=None
     )
     usual, other = (
-        dict(tuples(predictions.predict_sellouts(rows, holidays, TRAINING_CUTOFF), "slot_id", "probability"))
+        probabilities(predictions.predict_sellouts(rows, holidays, TRAINING_CUTOFF))
         for rows in (slots, altered)
     )
     assert len(usual) == slots.where(F.col("reservation_date") >= TRAINING_CUTOFF).count()
@@ -64,7 +68,7 @@ def test_cancellation_prediction_ignores_the_other_later_bookings(spark, awkward
     reservations = read_table(spark, awkward_dir, "reservations")
     fewer = reservations.where("reservation_date < '2025-05-01' OR status = 'CANCELLED'")
     usual, other = (
-        dict(tuples(predictions.predict_cancellations(rows, TRAINING_CUTOFF), "reservation_id", "probability"))
+        probabilities(predictions.predict_cancellations(rows, TRAINING_CUTOFF))
         for rows in (reservations, altered_from(fewer, TRAINING_CUTOFF, status="SUCCESS"))
     )
     assert 0 < len(other) < len(usual)
@@ -114,7 +118,8 @@ def test_forecast_follows_weekdays_holidays_and_a_late_opening(spark):
         for day, size in zip(mondays, (10, 10, 20, 10))
     ]
     holidays = frame(spark, "holidays", [{"holiday_date": mondays[week]} for week in (2, 5)])
-    coming = forecast.forecast_visitors(frame(spark, "reservations", visits), holidays, mondays[4], 14)
+    reservations = frame(spark, "reservations", visits)
+    coming = forecast.forecast_visitors(reservations, holidays, mondays[4], 14)
     assert coming.count() == 14
     assert tuples(coming.where("forecast > 0")) == [(1, mondays[4], 10.0), (1, mondays[5], 20.0)]
 

@@ -16,7 +16,7 @@ QUERIES = named_queries()
 
 
 def scanned_columns(plan):
-    return sorted(re.sub(r"#\d+L?", "", scan) for scan in re.findall(r"FileScan parquet (\S+)", plan))
+    return sorted(re.findall(r"FileScan parquet (\S+)", re.sub(r"#\d+L?", "", plan)))
 
 
 def test_the_document_scans_each_table_once_and_only_what_it_needs(spark, sample_dir):
@@ -50,13 +50,16 @@ def test_totals_and_subtotals_need_no_second_scan(spark, sample_dir, name, table
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["slot_scores", "slot_calendar_keys", "clean_users", "safe_numeric"])
+@pytest.mark.parametrize(
+    "name", ["slot_scores", "slot_calendar_keys", "clean_users", "safe_numeric"]
+)
 def test_row_by_row_queries_do_not_shuffle(spark, awkward_dir, name):
     assert not re.search("Exchange|Python", final_plan(QUERIES[name](spark, awkward_dir)))
 
 
 def test_top_seatings_are_cut_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(QUERIES["venue_best_times"](spark, sample_dir)))
+    plan = final_plan(QUERIES["venue_best_times"](spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_joins_split_a_slot_that_holds_a_third_of_the_bookings(spark, sample_dir, as_if_large):

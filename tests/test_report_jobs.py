@@ -58,7 +58,8 @@ def test_a_rerun_replaces_its_own_day_and_a_failed_run_nothing(source, tmp_path)
     with pytest.raises(Exception, match="simulated outage"):
         run_daily_report(broken, str(tmp_path), JULY_FIRST.replace(hour=21))
     assert file_contents(tmp_path) == published
-    assert tuples(ReportArchive(source.spark, str(tmp_path)).read(), "run_date", "generated_at") == [
+    stored = ReportArchive(source.spark, str(tmp_path)).read()
+    assert tuples(stored, "run_date", "generated_at") == [
         (date(2025, 6, 30), "2025-06-30 00:00:00"),
         (date(2025, 7, 1), "2025-07-01 18:00:00"),
     ]
@@ -113,7 +114,8 @@ def test_history_keeps_the_retention_period_and_touches_nothing(spark, tmp_path)
     folder.mkdir()
     for day, months in totals.items():
         monthly = [{"month": month, "total_visitors": total} for month, total in months.items()]
-        (folder / f"analysis_2025-{day}.json").write_text(json.dumps({"monthly": monthly}, indent=2))
+        text = json.dumps({"monthly": monthly}, indent=2)
+        (folder / f"analysis_2025-{day}.json").write_text(text)
     # Made-up damaged files, which must not be opened.
     (folder / "analysis_2025-07-01.json").write_text('{"monthly": [')
     (folder / "analysis_2025-05-01.json.bak").write_text("?")

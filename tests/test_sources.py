@@ -20,7 +20,8 @@ STATEMENTS = [
         slot_id BIGINT, reservation_date DATE, reservation_time TIME, max_capacity SMALLINT,
         status VARCHAR(20), created_at TIMESTAMP, remark VARCHAR(20))""",
     """INSERT INTO reservation_slots VALUES
-        (-9000000000000000000, '2024-03-10', '18:30:00', 8, ' 매진🎂 ', '2024-03-10 02:30:00.25', ''),
+        (-9000000000000000000, '2024-03-10', '18:30:00', 8, ' 매진🎂 ',
+            '2024-03-10 02:30:00.25', ''),
         (7, NULL, NULL, NULL, '', NULL, NULL),
         (9000000000000000000, NULL, NULL, NULL, NULL, NULL, NULL)""",
     "CREATE TABLE reservations (reservation_date DATE, party_size INT, status VARCHAR(20))",

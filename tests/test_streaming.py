@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from covercount.sources.extract import Extract
 from covercount.storage.tables import VersionedTable
-from covercount.streaming.feeds import STATE_SETTINGS, read_feed, replay_feed, start, with_checkpoint
+from covercount.streaming import feeds
 from covercount.streaming.jobs import JOBS
 from tests.support import assert_matches_sql
 
@@ -18,7 +18,7 @@ def test_a_job_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path,
     landing.mkdir()
 
     def run():
-        changes = read_feed(spark, str(landing), job.feed)
+        changes = feeds.read_feed(spark, str(landing), job.feed)
         job.start(changes, output, Extract(spark, awkward_dir)).awaitTermination()
 
     pq.write_table(shuffled[:350], landing / "first.parquet")
@@ -42,9 +42,10 @@ def test_a_job_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path,
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, sample_dir, tmp_path):
     recorded = Extract(spark, sample_dir).read("slot_changes")
-    changes = replay_feed(recorded, str(tmp_path / "landing"), "slot_changes", batches=4)
-    query = start(spark, with_checkpoint(changes.writeStream.format("noop"), str(tmp_path)))
+    changes = feeds.replay_feed(recorded, str(tmp_path / "landing"), "slot_changes", batches=4)
+    writer = feeds.with_checkpoint(changes.writeStream.format("noop"), str(tmp_path))
+    query = feeds.start(spark, writer)
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) == recorded.count()
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert all(spark.conf.get(name, None) is None for name in feeds.STATE_SETTINGS)
