@@ -28,6 +28,11 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def upper_case(text: Column) -> Column:
+    """Upper-case by Unicode's default rules; ``upper`` alone follows each machine's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def age_label(raw: Column) -> Column:
     """A decade such as ``20대`` if the first two adjacent digits end in 0, else the stripped text.
 
@@ -40,7 +45,7 @@ def age_label(raw: Column) -> Column:
 
 def gender_label(raw: Column) -> Column:
     """``남성`` or ``여성`` for a known spelling, else the stripped and upper-cased text."""
-    spelling = F.upper(strip_white_space(raw))
+    spelling = upper_case(strip_white_space(raw))
     return (
         F.when(spelling.isin(*MALE_SPELLINGS), MALE)
         .when(spelling.isin(*FEMALE_SPELLINGS), FEMALE)

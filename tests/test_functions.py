@@ -75,6 +75,16 @@ def test_gender_labels(spark):
     assert_maps(spark, labels.gender_label, {label: label for label in expected.values()})
 
 
+def test_gender_labels_ignore_the_machines_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert_maps(spark, labels.gender_label, {"nonbinary": "NONBINARY"})
+    finally:
+        locales.setDefault(usual)
+
+
 def test_white_space_is_complete():
     spaces = {character for character in map(chr, range(sys.maxunicode)) if character.isspace()}
     assert set(labels.WHITE_SPACE) == spaces - set("\x1c\x1d\x1e\x1f")
