@@ -10,9 +10,9 @@ from covercount.functions.calendar import hour_of, month_label, month_start
 from covercount.functions.labels import age_label
 from covercount.operators.asof import join_latest
 from covercount.operators.joins import with_total
-from covercount.plans.profiles import parse_messages, saved_profiles
 from covercount.report.customers import ATTRIBUTES, clean_users
 from covercount.report.visitors import successful
+from covercount.sources.profile_messages import parse_messages, saved_profiles
 from covercount.storage.scratch import materialize
 
 

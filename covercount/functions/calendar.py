@@ -61,7 +61,8 @@ def hour_of(seconds: Column) -> Column:
 
 def hour_label(seconds: Column) -> Column:
     """A label such as ``09시`` or ``25시``."""
-    return F.when(seconds.isNotNull(), F.format_string("%02d시", hour_of(seconds)))
+    hour = hour_of(seconds)
+    return F.concat(F.when(hour.between(0, 9), "0").otherwise(""), hour, F.lit("시"))
 
 
 def slot_start() -> Column:

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most ids that are ever broadcast: about 100 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-key ``facts`` onto ``rows``, whose keys may be hot. A null key matches a null key.
@@ -21,6 +24,16 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark rows of ids for broadcast if counting shows that they are few; else leave them be.
+
+    This spares a huge table its shuffle well beyond the size that Spark would broadcast unasked.
+    """
+    has_fixed_width = all(data_type == "bigint" for _, data_type in ids.dtypes)
+    is_few = has_fixed_width and ids.count() * len(ids.columns) <= MAX_BROADCAST_IDS
+    return F.broadcast(ids) if is_few else ids
+
+
 def with_total(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the sum of ``value`` over the row's ``by`` group, or over all rows, as ``name``.
 

@@ -6,59 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercount.operators.ordered import OrderedGroups, following, previous, running_sum
-from covercount.sources.schemas import SCHEMAS, ddl
+from covercount.sources.profile_messages import PROFILE, parse_messages, saved_profiles
+from covercount.sources.schemas import SCHEMAS
 from covercount.storage.tables import KeyedTable, VersionedTable
 
-_PROFILE = {"age_group": "string", "gender": "string"}
-_PARSED_SCHEMA = {**SCHEMAS["profile_updates"], "is_valid": "boolean", **_PROFILE}
+_PARSED_SCHEMA = {**SCHEMAS["profile_updates"], "is_valid": "boolean", **PROFILE}
 _HISTORY_SCHEMA = {
     "user_id": "bigint",
     "version": "int",
-    **_PROFILE,
+    **PROFILE,
     "valid_from": "timestamp_ntz",
     "valid_to": "timestamp_ntz",
 }
 
-_ENVELOPE_SCHEMA = f"items array<struct<{ddl(_PROFILE)}, _seal string>>, malformed string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-
-
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``is_valid``, whether the payload is exactly one JSON object, and the profile in it.
-
-    Spark's parser ignores whatever follows the first value. So the payload is parsed inside a list,
-    ahead of a seal that it cannot imitate: it is one whole value only if the seal comes second.
-    """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    profile, second = F.get("envelope.items", 0), F.get("envelope.items", 1)
-    is_sealed = F.col("envelope.malformed").isNull() & second["_seal"].eqNullSafe(seal)
-    is_valid = is_sealed & profile.isNotNull()
-    return (
-        messages.withColumn("envelope", F.from_json(sealed, _ENVELOPE_SCHEMA, _STRICT_JSON))
-        .withColumns({"is_valid": is_valid, **{name: profile[name] for name in _PROFILE}})
-        .drop("envelope")
-    )
-
-
-def saved_profiles(parsed: DataFrame) -> DataFrame:
-    """Each user's profile at each ``saved_at``, from the last valid message of that moment."""
-    last_valid = F.max_by(F.struct(*_PROFILE), F.when(F.col("is_valid"), F.col("message_id")))
-    return (
-        parsed.groupBy("user_id", "saved_at")
-        .agg(last_valid.alias("profile"))
-        .where(F.col("profile").isNotNull())
-        .select("user_id", "saved_at", "profile.*")
-    )
-
 
 def profile_versions(profiles: DataFrame) -> DataFrame:
     """One row per change of a user's profile, valid until the next; the last has no end."""
-    saves = profiles.withColumn("profile", F.struct(*_PROFILE))
+    saves = profiles.withColumn("profile", F.struct(*PROFILE))
     versions = (
         OrderedGroups.of(saves, ["user_id"], ["saved_at"])
         .scan(earlier=previous("profile"))

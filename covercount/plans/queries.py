@@ -13,11 +13,12 @@ from covercount.plans.backfill import backfill_reports
 from covercount.plans.daily_report import run_daily_report
 from covercount.plans.profiles import ProfileHistory
 from covercount.plans.reservation_tables import merge_reservations, publish_successful
-from covercount.plans.slot_dumps import SlotDumps, capacity_numbers
+from covercount.plans.slot_dumps import SlotDumps
 from covercount.plans.venue_reports import publish_venue_reports
 from covercount.plans.visitor_ledger import restate_monthly_visitors
 from covercount.report.archive import RETENTION_DAYS, ReportArchive
 from covercount.report.layout import document_rows
+from covercount.sources.dump_lines import capacity_numbers
 from covercount.sources.extract import EXTRACTED_AT, EXTRACTED_ON, Extract, read_table, read_tables
 from covercount.storage.scratch import scratch_path
 

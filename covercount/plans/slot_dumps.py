@@ -5,25 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercount.functions import parsing
 from covercount.operators.joins import stack
+from covercount.sources.dump_lines import FIELD_PARSERS, parse_lines
 from covercount.sources.schemas import SCHEMAS
 from covercount.storage.scratch import materialize
 from covercount.storage.tables import KeyedTable
 
-NULL_MARKER = "\\N"
-
-# The tab-separated fields of a line, in order, and how each is read.
-FIELD_PARSERS = {
-    "reservation_date": parsing.parse_date,
-    "reservation_time": parsing.parse_time_of_day,
-    "max_capacity": parsing.parse_integer,
-    "remaining_capacity": parsing.parse_integer,
-    "status": lambda text: text,
-    "created_at": parsing.parse_timestamp,
-    "updated_at": parsing.parse_timestamp,
-}
-
 _SLOT_SCHEMA = {
     "line_id": "bigint",
     "venue_id": "bigint",
@@ -32,40 +19,6 @@ _SLOT_SCHEMA = {
 _QUARANTINE_SCHEMA = {**SCHEMAS["slot_dump_lines"], "reject_reason": "string"}
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields and ``reject_reason``: ``field_count``, the first bad field, or null.
-
-    Dumps know no quoting or escaping, which rules out Spark's CSV reader. Nothing is trimmed except
-    one final carriage return.
-    """
-    pieces = F.split(F.regexp_replace("raw_line", r"\r\z", ""), "\t")
-    texts = {name: F.get("pieces", place) for place, name in enumerate(FIELD_PARSERS)}
-    values = {
-        name: F.when(text != NULL_MARKER, FIELD_PARSERS[name](text)) for name, text in texts.items()
-    }
-    reason = F.when(~F.size("pieces").eqNullSafe(len(FIELD_PARSERS)), "field_count")
-    for name, text in texts.items():
-        reason = reason.when(F.col(name).isNull() & (text != NULL_MARKER), name)
-    parsed = lines.withColumn("pieces", pieces).withColumns(values)
-    return parsed.withColumn("reject_reason", reason).drop("pieces")
-
-
-def capacity_numbers(lines: DataFrame) -> DataFrame:
-    """Both capacity fields of every line as numbers, with 0 for whatever cannot be read.
-
-    Far more lenient than the load: it shows what could still be had from rejected lines.
-    """
-    places = {name: place for place, name in enumerate(FIELD_PARSERS) if name.endswith("capacity")}
-    pieces = F.split("raw_line", "\t")
-    fields = lines.select("line_id", *(F.get(pieces, places[name]).alias(name) for name in places))
-    return fields.unpivot("line_id", list(places), "field", "raw_value").withColumns(
-        {
-            "as_float": parsing.float_or_default(F.col("raw_value")),
-            "as_int": parsing.int_or_default(F.col("raw_value")),
-        }
-    )
-
-
 class SlotDumps:
     """The loaded ``slots`` and the ``quarantine`` of rejected lines, under ``output``."""
 

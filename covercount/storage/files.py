@@ -25,6 +25,10 @@ class Folder:
         """Whether the relative path exists."""
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes stored under a relative path."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a relative glob pattern, sorted."""
         found = self._files.globStatus(self._child(pattern)) or []

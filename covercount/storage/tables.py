@@ -11,32 +11,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercount.operators.joins import lookup, stack
+from covercount.operators.joins import broadcast_if_few, lookup, stack
 from covercount.sources.schemas import Schema, ddl
 from covercount.storage.files import Folder
 
-_FULL, _CHANGES = "full", "changes"
+# Upserts are folded into a new full copy once they reach this share of the old copy's size.
+REWRITE_AT_SHARE = 0.25
+
 _VERSION, _REMOVED = "_version", "_removed"
 
 
 class _Write(NamedTuple):
-    """One subfolder. Of several attempts at a version, the last finished one counts."""
+    """One subfolder: a full copy, or the changes made ``after`` an earlier version.
+
+    Of several attempts at a version, the last finished one counts.
+    """
 
     version: int
     attempt: int
-    kind: str
+    after: int | None
 
     @classmethod
     def parse(cls, name: str) -> _Write:
-        version, attempt, kind = name.removeprefix("v").split("-")
-        return cls(int(version), int(attempt), kind)
+        version, attempt, content = name.removeprefix("v").split("-")
+        after = None if content == "full" else int(content.removeprefix("after"))
+        return cls(int(version), int(attempt), after)
 
     @property
     def name(self) -> str:
-        return f"v{self.version:08d}-{self.attempt}-{self.kind}"
+        content = "full" if self.after is None else f"after{self.after}"
+        return f"v{self.version:08d}-{self.attempt}-{content}"
 
 
 class VersionedTable:
@@ -64,7 +71,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content. Naming the ``version`` makes a retry harmless."""
-        self._write(rows, self.schema, _FULL, version)
+        self._write(rows, self.schema, self.next_version() if version is None else version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a version; empty if there are none yet."""
@@ -72,29 +79,31 @@ class VersionedTable:
 
     def superseded_paths(self) -> list[str]:
         """Subfolders that neither a reader nor a retry of the last version needs any more."""
-        needed = self._live_writes(before=self.next_version() - 1)
-        older = [write for write in self._all_writes() if needed and write < needed[-1]]
-        return [f"{self.path}/{write.name}" for write in older]
+        last = self.next_version() - 1
+        needed = {*self._live_writes(), *self._live_writes(before=last)}
+        older = (write for write in self._all_writes() if write.version < last)
+        return [f"{self.path}/{write.name}" for write in older if write not in needed]
 
     def _all_writes(self) -> list[_Write]:
         return sorted(map(_Write.parse, self._folder.names("v[0-9]*-*-*")), reverse=True)
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:
-        """Finished writes from the newest back to the last full one."""
+        """The finished writes that make up the table, from the newest back to a full copy."""
         live: list[_Write] = []
         for write in self._all_writes():
             is_due = before is None or write.version < before
             if is_due and self._folder.contains(f"{write.name}/_SUCCESS"):
                 live.append(write)
-                before = write.version
-                if write.kind == _FULL:
+                if write.after is None:
                     break
+                before = write.after + 1
         return live
 
-    def _write(self, rows: DataFrame, schema: Schema, kind: str, version: int | None) -> None:
-        version = self.next_version() if version is None else version
+    def _write(
+        self, rows: DataFrame, schema: Schema, version: int, after: int | None = None
+    ) -> None:
         attempts = [write.attempt for write in self._all_writes() if write.version == version]
-        write = _Write(version, max(attempts, default=0) + 1, kind)
+        write = _Write(version, max(attempts, default=0) + 1, after)
         (
             rows.selectExpr(*(f"CAST(`{name}` AS {schema[name]}) AS `{name}`" for name in schema))
             .write.format(self._file_format)
@@ -115,8 +124,8 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table with one row per key that takes upserts at the cost of the changed rows alone.
 
-    Reading lays the upserts over the last full copy. After ``compact_after`` upserts they are
-    folded into a new full copy, so raise it for a table that is huge beside its changes.
+    Reading lays the upserts over the last full copy. When ``compact_after`` of them have piled up,
+    they are folded into one; the full copy is rewritten only when that is worth its cost.
     """
 
     def __init__(
@@ -125,7 +134,7 @@ class KeyedTable(VersionedTable):
         path: str,
         schema: Schema,
         keys: Sequence[str],
-        compact_after: int = 100,
+        compact_after: int = 30,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
@@ -138,12 +147,13 @@ class KeyedTable(VersionedTable):
         """Insert or replace ``rows`` in one step; those that meet ``remove_if`` drop their key."""
         version = self.next_version() if version is None else version
         changes = rows.withColumns({_VERSION: F.lit(version), _REMOVED: F.lit(remove_if)})
-        if not self._live_writes(before=version):
-            self.replace(changes.where(~F.col(_REMOVED)), version)
+        earlier = self._live_writes(before=version)
+        if not earlier:
+            self.replace(self._existing(changes), version)
             return
-        self._write(changes, self._change_schema, _CHANGES, version)
-        if len(self._live_writes()) > self._compact_after:
-            self.replace(self.read(before=version + 1), version)
+        self._write(changes, self._change_schema, version, earlier[0].version)
+        if len(earlier) >= self._compact_after:
+            self._compact(version)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of ``rows`` whose keys are not stored yet."""
@@ -152,32 +162,39 @@ class KeyedTable(VersionedTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a version; empty if there are none yet."""
         live = self._live_writes(before)
-        base = self._scan([write for write in live if write.kind == _FULL], self.schema)
-        upserts = [write for write in live if write.kind == _CHANGES]
-        if not upserts:
+        base = self._scan(live[-1:], self.schema)
+        if len(live) < 2:
             return base
-        changes = self._scan(upserts, self._change_schema)
-        key = self.keys[0]
-        is_near = _is_in_range(key, changes) | F.col(key).isNull()
-        untouched = lookup(base.where(is_near), changes.select(*self.keys), self.keys, "left_anti")
-        return stack(base.where(~is_near), untouched, self._newest(changes))
+        changes = self._scan(live[:-1], self._change_schema)
+        is_near = _is_in_range(self.keys[0], changes) | F.col(self.keys[0]).isNull()
+        near, far = base.where(is_near), base.where(~is_near.eqNullSafe(True))
+        changed_keys = broadcast_if_few(changes.select(*self.keys))
+        untouched = lookup(near, changed_keys, self.keys, "left_anti")
+        return stack(far, untouched, self._existing(self._newest(changes)))
 
     def read_matching(self, wanted: DataFrame, column: str, before: int | None = None) -> DataFrame:
         """The rows whose ``column``, one of the keys, has a value that occurs in ``wanted``."""
         stored = self._scan(self._live_writes(before), self._change_schema)
-        near = stored.where(_is_in_range(column, wanted))
-        return self._newest(lookup(near, wanted.select(column).distinct(), [column], "left_semi"))
+        values = broadcast_if_few(wanted.select(column).distinct())
+        found = lookup(stored.where(_is_in_range(column, wanted)), values, [column], "left_semi")
+        return self._existing(self._newest(found))
+
+    def _compact(self, version: int) -> None:
+        *upserts, base = self._live_writes(before=version + 1)
+        upserted_bytes = sum(self._folder.size(write.name) for write in upserts)
+        if upserted_bytes >= self._folder.size(base.name) * REWRITE_AT_SHARE:
+            self.replace(self.read(before=version + 1), version)
+        else:
+            folded = self._newest(self._scan(upserts, self._change_schema))
+            self._write(folded, self._change_schema, version, base.version)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
-        """Each key's last row unless it was removed. Rows of a full copy carry no version."""
-        is_kept = ~F.col(_REMOVED).eqNullSafe(True)
-        newest = F.max_by(F.when(is_kept, F.struct(*self.schema)), F.struct(_VERSION))
-        return (
-            stored.groupBy(*self.keys)
-            .agg(newest.alias("_row"))
-            .where(F.col("_row").isNotNull())
-            .select("_row.*")
-        )
+        """Each key's last row. Rows of a full copy have a null version, which sorts first."""
+        newest = F.max_by(F.struct(*self._change_schema), F.struct(_VERSION))
+        return stored.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
+
+    def _existing(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.schema)
 
 
 def _is_in_range(column: str, rows: DataFrame) -> Column:

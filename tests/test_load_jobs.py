@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from covercount.plans import queries
-from covercount.plans.profiles import ProfileHistory, parse_messages
+from covercount.plans.profiles import ProfileHistory
 from covercount.plans.reservation_tables import merge_reservations, publish_successful
 from covercount.plans.slot_dumps import SlotDumps
 from covercount.plans.visitor_ledger import restate_monthly_visitors
 from covercount.quality.validation import NEEDED_COLUMNS, quarantine_table, validate_sources
 from covercount.sources.extract import EXTRACTED_AT, read_table, read_tables
+from covercount.sources.profile_messages import parse_messages
 from covercount.sources.schemas import SchemaError
 from covercount.storage.replica import Replica
 from tests.support import assert_matches_sql, failing, frame, tuples

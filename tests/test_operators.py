@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from covercount.operators import ordered
+from covercount.operators import joins, ordered
 from covercount.operators.asof import join_latest, join_next
 from covercount.operators.joins import lookup, with_total
 from covercount.operators.ordered import OrderedGroups
@@ -116,3 +116,12 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, as_if_lar
     totals = rows.groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(totals, "key", "left"))
     assert "skew=true" in final_plan(lookup(rows, totals, ["key"]))
+
+
+def test_ids_are_broadcast_only_up_to_the_bound(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10)
+    for count, is_broadcast in ((10, True), (11, False)):
+        ids = joins.broadcast_if_few(spark.range(count))
+        joined = lookup(spark.range(100), ids, ["id"], "left_semi")
+        assert ("Broadcast" in final_plan(joined)) == is_broadcast
+        assert joined.count() == count

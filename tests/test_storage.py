@@ -1,5 +1,6 @@
 """Stored tables under reruns, retries and failures."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from covercount.storage import tables
 from covercount.storage.replica import Replica
 from covercount.storage.scratch import materialize, shared_folder
 from covercount.storage.tables import KeyedTable, VersionedTable
@@ -46,6 +48,19 @@ def test_upserts_replace_insert_and_remove_keys_including_null(spark, tmp_path,
     assert tuples(table.read())[1:3] == [(1, "A"), (2, "back")]
 
 
+def test_any_run_of_upserts_behaves_like_a_dictionary(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "REWRITE_AT_SHARE", 6)
+    chance, expected = random.Random(2), {}
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+    for size in (6, 0, 1, 3, 0, 0, 0, 4, 2, 1, 5):
+        changes = {key: chance.choice("ab-") for key in chance.sample(range(8), size)}
+        values = "".join(f", ({key}, '{value}')" for key, value in changes.items())
+        batch = rows(f"(-1, 'filler'){values}").where("key >= 0")
+        table.upsert(batch, remove_if=F.col("value") == "-")
+        expected = {key: value for key, value in (expected | changes).items() if value != "-"}
+        assert tuples(table.read()) == sorted(expected.items())
+
+
 def test_a_retried_version_supersedes_its_first_attempt(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows("(1, 'a')"), version=0)
@@ -55,11 +70,18 @@ def test_a_retried_version_supersedes_its_first_attempt(spark, tmp_path, rows):
     assert tuples(table.read(before=1)) == [(1, "a")]
 
 
-def test_compaction_keeps_the_rows_and_frees_old_versions(spark, tmp_path, rows):
+@pytest.mark.parametrize(("share", "full_copies"), [(0, 2), (1000, 1)])
+def test_compaction_keeps_the_rows_and_frees_old_versions(
+    spark, tmp_path, rows, monkeypatch, share, full_copies
+):
+    monkeypatch.setattr(tables, "REWRITE_AT_SHARE", share)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
-    for number in range(4):
-        table.upsert(rows(f"({number}, 'own'), (9, 'v{number}')"))
+    table.replace(rows("(0, 'own'), (-1, 'doomed'), (-2, 'doomed'), (-3, 'doomed')"))
+    for number in range(1, 4):
+        changes = rows(f"({number}, 'own'), (9, 'v{number}'), ({-number}, '')")
+        table.upsert(changes, remove_if=F.col("key") < 0)
     assert tuples(table.read()) == [*((number, "own") for number in range(4)), (9, "v3")]
+    assert len(list(tmp_path.glob("*-full"))) == full_copies
     freed = {Path(path).name for path in table.superseded_paths()}
     used = {Path(file).parent.name for v in (3, 4) for file in table.read(before=v).inputFiles()}
     assert freed and not freed & used
