@@ -46,7 +46,7 @@ def venue_best_times(slots: DataFrame, count: int = 3, min_slots: int = 5) -> Da
 def with_day_kind(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``day_kind`` for the ``reservation_date``: ``holiday``, its ``eve``, or ``ordinary``.
 
-    The broadcast side has one row per date, however often the holiday list repeats it.
+    The broadcast side is a flag per date, so at most 366 rows a year however long the list is.
     """
     day_and_eve = F.explode(F.array("holiday_date", F.date_sub("holiday_date", 1)))
     special_days = (

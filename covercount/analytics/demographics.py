@@ -9,7 +9,7 @@ from covercount.functions.basics import known, sums
 from covercount.functions.calendar import hour_of, month_label, month_start
 from covercount.functions.labels import age_label
 from covercount.operators.asof import join_latest
-from covercount.operators.joins import with_total
+from covercount.operators.joins import lookup, with_total
 from covercount.report.customers import ATTRIBUTES, clean_users
 from covercount.report.visitors import successful
 from covercount.sources.profile_messages import parse_messages, saved_profiles
@@ -58,7 +58,8 @@ def segment_hour_preference(
     hour_totals = counts.groupBy("hour").agg(F.sum("bookings").alias("in_hour"))
     share = F.col("bookings") / F.col("in_segment")
     usual_share = F.col("in_hour") / F.col("overall")
-    return with_segment_total.join(with_total(hour_totals, "in_hour", "overall"), "hour").select(
+    per_hour = with_total(hour_totals, "in_hour", "overall")
+    return lookup(with_segment_total, per_hour, ["hour"]).select(
         *counts.columns, share.alias("share"), (share / usual_share).alias("lift")
     )
 

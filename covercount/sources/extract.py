@@ -31,7 +31,11 @@ class Extract:
 
     def read_as_stored(self, table: str) -> DataFrame:
         """The table with whatever columns and types its files have."""
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.parquet(self.path(table))
+
+    def path(self, table: str) -> str:
+        """The table's file, or the folder of its files."""
+        return f"{self.folder}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from covercount.sources.extract import Extract
 from covercount.sources.schemas import SCHEMAS, ddl
+from covercount.storage.files import Folder
+from covercount.storage.scratch import scratch_path
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,12 +34,18 @@ def read_feed(
     return reader.parquet(landing)
 
 
-def replay_feed(recorded: DataFrame, landing: str, feed: str, batches: int = 3) -> DataFrame:
-    """Stream a recorded feed again, in ``batches`` made of stretches of its arrival order."""
-    files_per_batch = max(recorded.rdd.getNumPartitions(), 1)
-    stretches = recorded.repartitionByRange(batches * files_per_batch, "received_at", "change_id")
-    stretches.write.parquet(landing)
-    return read_feed(recorded.sparkSession, landing, feed, files_per_batch)
+def replay_feed(extract: Extract, feed: str, batches: int = 3) -> DataFrame:
+    """Stream the feed recorded in an extract from its beginning, in about ``batches`` batches.
+
+    Its files are read where they lie. Only a feed with too few files to divide is split up first.
+    """
+    spark, recorded, folder = extract.spark, extract.read(feed), extract.path(feed)
+    files = len(recorded.inputFiles())
+    if files < batches:
+        folder = scratch_path(spark, feed)
+        recorded.write.option("maxRecordsPerFile", ceil(recorded.count() / batches)).parquet(folder)
+        files = len(Folder(spark, folder).names("part-*"))
+    return read_feed(spark, folder, feed, ceil(files / batches))
 
 
 def for_each_version(

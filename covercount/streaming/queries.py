@@ -1,6 +1,6 @@
 """Each streaming job, run to the end of the feed recorded in ``data_dir``.
 
-The feed is replayed in several batches through scratch space, and the job's table is returned.
+The feed is replayed in several batches, and the table that the job built in scratch space returned.
 """
 
 from __future__ import annotations
@@ -50,6 +50,5 @@ def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(job: StreamJob, extract: Extract) -> DataFrame:
     output = scratch_path(extract.spark, "stream")
-    changes = replay_feed(extract.read(job.feed), f"{output}/landing", job.feed)
-    job.start(changes, output, extract).awaitTermination()
+    job.start(replay_feed(extract, job.feed), output, extract).awaitTermination()
     return job.read(extract.spark, output)

@@ -40,9 +40,11 @@ def test_a_job_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path,
     assert_matches_sql(job.read(spark, output), f"stream_{name}", awkward_dir)
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, sample_dir, tmp_path):
-    recorded = Extract(spark, sample_dir).read("slot_changes")
-    changes = feeds.replay_feed(recorded, str(tmp_path / "landing"), "slot_changes", batches=4)
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_delivers_every_row_in_several_batches(spark, sample_dir, tmp_path, files):
+    recorded, copy = Extract(spark, sample_dir).read("slot_changes"), Extract(spark, str(tmp_path))
+    recorded.repartition(files).write.parquet(copy.path("slot_changes"))
+    changes = feeds.replay_feed(copy, "slot_changes", batches=4)
     writer = feeds.with_checkpoint(changes.writeStream.format("noop"), str(tmp_path))
     query = feeds.start(spark, writer)
     query.awaitTermination()
