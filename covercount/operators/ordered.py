@@ -14,21 +14,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from covercount.operators.joins import lookup
 
 # Cuts are chosen among randomly drawn rows, so that a piece averages half a shuffle partition.
-# MAX_DRAWS bounds both broadcast tables: the cuts, and the values carried across them.
+# MAX_DRAWS bounds all that is broadcast: the cuts, and the values carried across them.
 DRAWS_PER_PARTITION = 8
 DRAWS_PER_PIECE = 4
 MIN_DRAWS = 64
 MAX_DRAWS = 1 << 16
 
-_CUTS, _PIECE = "_cuts", "_piece"
+_GROUP, _PIECE = "_group", "_piece"
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -101,11 +103,10 @@ class OrderedGroups:
         ``order`` ascends with nulls first and must tell the rows of a group apart. Null is a key
         like any other. Materialize ``rows`` first if they are costly to compute.
         """
-        cuts, most_cuts = _choose_cuts(rows, keys, order)
-        if not most_cuts:
+        cuts = _choose_cuts(rows, keys, order)
+        if cuts is None:
             return cls(rows, keys, order, False)
-        with_cuts = lookup(rows, F.broadcast(cuts), keys)
-        return cls(_number_pieces(with_cuts, F.struct(*order), most_cuts), keys, order, True)
+        return cls(_with_pieces(rows, keys, F.struct(*order), cuts), keys, order, True)
 
     @property
     def rows(self) -> DataFrame:
@@ -146,10 +147,16 @@ class OrderedGroups:
         return summaries.withColumns(across)
 
 
-def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame | None, int]:
-    """The sorted cut positions of each large group, and the length of the longest such list.
+class _Cuts(NamedTuple):
+    """The large ``groups``, numbered, with each one's cut ``positions`` and the ``most`` cuts."""
+
+    groups: DataFrame
+    positions: Column
+    most: int
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Where to cut the large groups; None if there are none.
 
     The draws decide only where groups are cut, never which rows count. They are fetched once, so
     every stage and every retried task sees the same cuts.
@@ -163,23 +170,38 @@ def _choose_cuts(
     )
     positions = F.sort_array(F.collect_list(F.struct(*order)))
     spaced = F.filter(positions, lambda _, index: (index + 1) % DRAWS_PER_PIECE == 0)
-    cuts = drawn.groupBy(*keys).agg(spaced.alias(_CUTS)).where(F.size(_CUTS) > 0)
-    fetched = cuts.toArrow()
-    if not fetched.num_rows:
-        return None, 0
-    most_cuts = pc.max(pc.list_value_length(fetched[_CUTS])).as_py()
-    return spark.createDataFrame(fetched, cuts.schema), most_cuts
-
-
-def _number_pieces(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search; null in a group without cuts."""
-    piece = F.col(_PIECE)
-    rows = rows.withColumn(_PIECE, F.when(F.col(_CUTS).isNotNull(), 0))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = piece + (1 << power)
-        is_past = F.get(_CUTS, further - 1) <= position
-        rows = rows.withColumn(_PIECE, F.when(is_past, further).otherwise(piece))
-    return rows.drop(_CUTS)
+    large_groups = (
+        drawn.groupBy(*keys)
+        .agg(F.count("*").alias("_draws"), F.to_json(spaced, _EXACT_JSON).alias("_json"))
+        .where(F.col("_draws") >= DRAWS_PER_PIECE)
+        .toArrow()
+    )
+    if not large_groups.num_rows:
+        return None
+    numbered = large_groups.select(keys).append_column(_GROUP, [range(large_groups.num_rows)])
+    all_cuts = F.lit(f"[{','.join(large_groups['_json'].to_pylist())}]")
+    cuts_type = ArrayType(ArrayType(rows.select(*order).schema))
+    return _Cuts(
+        groups=spark.createDataFrame(numbered),
+        positions=F.from_json(all_cuts, cuts_type, _EXACT_JSON),
+        most=max(large_groups["_draws"].to_pylist()) // DRAWS_PER_PIECE,
+    )
+
+
+def _with_pieces(rows: DataFrame, keys: Sequence[str], position: Column, cuts: _Cuts) -> DataFrame:
+    """Count the cuts at or before each row by binary search; null in a group without cuts.
+
+    The cuts are a constant so that no row carries a copy. The search is one expression because the
+    optimizer would expand a chain of columns into exponentially many terms.
+    """
+
+    def advance(piece: Column, stride: Column) -> Column:
+        is_past = F.get(F.get(cuts.positions, _GROUP), piece + stride - 1) <= position
+        return F.when(is_past, piece + stride).otherwise(piece)
+
+    strides = F.lit([1 << power for power in reversed(range(cuts.most.bit_length()))])
+    piece = F.when(F.col(_GROUP).isNotNull(), F.aggregate(strides, F.lit(0), advance))
+    return lookup(rows, F.broadcast(cuts.groups), keys).withColumn(_PIECE, piece).drop(_GROUP)
 
 
 def _column(value: Column | str) -> Column:

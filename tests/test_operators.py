@@ -45,8 +45,12 @@ def test_scans_equal_plain_windows(spark):
     assert tuples(scanned.rows) == tuples(plain)
 
 
-def test_a_later_scan_sees_earlier_columns_and_filters(spark):
-    rows = skewed(spark, 3000)
+@pytest.mark.parametrize(
+    ("draws", "size"), [(ordered.MIN_DRAWS, 3000), (ordered.MAX_DRAWS, 90_000)]
+)
+def test_a_later_scan_sees_earlier_columns_and_filters(spark, monkeypatch, draws, size):
+    monkeypatch.setattr(ordered, "MIN_DRAWS", draws)
+    rows = skewed(spark, size)
     scanned = (
         OrderedGroups.of(rows, ["key"], ["id"])
         .scan(earlier=ordered.previous("id"))
