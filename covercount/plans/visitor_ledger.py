@@ -13,7 +13,7 @@ from covercount.operators.changes import signed_rows
 from covercount.operators.joins import stack
 from covercount.report.visitors import successful
 from covercount.storage.replica import Replica
-from covercount.storage.scratch import cached
+from covercount.storage.scratch import materialized
 from covercount.storage.tables import KeyedTable, VersionedTable
 
 _TOTALS_SCHEMA = {"month": "string", "bookings": "bigint", "total_visitors": "bigint"}
@@ -58,13 +58,13 @@ class VisitorLedger:
         version = self._reservations.table.next_version()
         dated = changes.withColumn("change_date", F.col("changed_at").cast("date"))
         day_by_day = Window.partitionBy("reservation_id").orderBy("change_date")
-        daily = self._reservations.replacements(dated, version, per=["change_date"]).withColumns(
+        steps = self._reservations.replacements(dated, version, per=["change_date"]).withColumns(
             {
                 "replaced": F.coalesce(F.lag("row").over(day_by_day), "replaced"),
                 "is_last": F.lead("change_date").over(day_by_day).isNull(),
             }
         )
-        with cached(daily):
+        with materialized(steps) as daily:
             effect = _net_effect(signed_rows(daily, "change_date"), "change_date")
             self._add(effect, version)
             self._record(effect, version)

@@ -12,7 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One account or slot can hold a third of the rows; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Iterative and streaming jobs run the same generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the column.
@@ -24,3 +23,8 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     """Start a session with ``SETTINGS``. They affect speed only; results hold in any session."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs inside this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

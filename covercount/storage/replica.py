@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from covercount.operators.changes import CHANGE_ORDER, DELETE, is_op
 from covercount.sources.schemas import SCHEMAS, id_column
-from covercount.storage.scratch import cached
+from covercount.storage.scratch import materialized
 from covercount.storage.tables import KeyedTable
 
 
@@ -51,7 +51,7 @@ class Replica:
     @contextmanager
     def merging(self, changes: DataFrame, version: int) -> Iterator[DataFrame]:
         """Like ``merge``, but first lend the ``replacements`` to tables derived from this one."""
-        with cached(self.replacements(changes, version)) as replacements:
+        with materialized(self.replacements(changes, version)) as replacements:
             yield replacements
             self.table.upsert(replacements.select("row.*"), version=version)
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from covercount.session import is_local
 from covercount.storage.files import Folder
 
 
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="covercount-"))
     return context.getCheckpointDir()
@@ -35,15 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint`` does, but the table is compressed, can be read by column
     and tells the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. Lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of the block only, for jobs that never end."""
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    with shared.staging_area() as staging:
+        yield _write_and_read(rows, f"{shared.path}/{staging}/table")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -16,7 +16,7 @@ from covercount.functions.basics import known, sums
 from covercount.functions.status import FAILED, has_status
 from covercount.operators.changes import INSERT, is_op
 from covercount.operators.joins import stack
-from covercount.storage.scratch import cached
+from covercount.storage.scratch import materialized
 from covercount.storage.tables import KeyedTable
 from covercount.streaming.feeds import for_each_version
 
@@ -39,7 +39,7 @@ def writer(changes: DataFrame, output: str) -> DataStreamWriter:
     table = _table(changes.sparkSession, output)
 
     def apply(batch: DataFrame, version: int) -> None:
-        with cached(_bursts(batch)) as bursts:
+        with materialized(_bursts(batch)) as bursts:
             stored = table.read_matching(bursts, "user_id", before=version)
             table.upsert(_stitch(stored, bursts), version, remove_if=F.col("is_absorbed"))
 

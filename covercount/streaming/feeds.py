@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from covercount.session import is_local
 from covercount.sources.extract import Extract
 from covercount.sources.schemas import SCHEMAS, ddl
 from covercount.storage.files import Folder
@@ -69,11 +70,15 @@ def start(
     ``STATE_SETTINGS`` apply to this job alone, and only where the session has not chosen otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition commits its state in every batch; one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        defaults = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        defaults = [name for name in settings if spark.conf.get(name, None) is None]
         try:
             for name in defaults:
-                spark.conf.set(name, STATE_SETTINGS[name])
+                spark.conf.set(name, settings[name])
             return writer.trigger(**trigger).start()
         finally:
             for name in defaults:

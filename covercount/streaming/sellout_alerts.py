@@ -10,7 +10,7 @@ from covercount.functions.status import AVAILABLE, SOLD_OUT
 from covercount.operators.changes import CHANGE_ORDER, leaves_status
 from covercount.operators.joins import lookup, stack
 from covercount.operators.ordered import OrderedGroups, previous
-from covercount.storage.scratch import cached
+from covercount.storage.scratch import materialized
 from covercount.storage.tables import KeyedTable
 from covercount.streaming.feeds import for_each_version
 
@@ -43,7 +43,7 @@ def writer(changes: DataFrame, output: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, version: int) -> None:
         earlier = log.read_matching(batch, "slot_id", before=version)
-        with cached(_affected_stretch(earlier, batch)) as stretch:
+        with materialized(_affected_stretch(earlier, batch)) as stretch:
             alerts.upsert(_judge(stretch), version, remove_if=F.col("alert").isNull())
         log.upsert(batch.distinct(), version)
 
