@@ -11,11 +11,21 @@ from tests.support import assert_matches_sql
 QUERIES = {name: query for name, query in named_queries().items() if has_plain_sql(name)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_sql(spark, name, sample_dir, awkward_dir, empty_dir):
-    def check(data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, running side by side: such small jobs leave most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, extract):
+        assert_matches_sql(QUERIES[name](spark, folders[extract]), name, folders[extract])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
-    # Such small jobs mostly wait for one another's stages, so the extracts run side by side.
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, (sample_dir, awkward_dir, empty_dir)))
+
+@pytest.mark.parametrize("extract", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_sql(request, comparisons, name, extract):
+    comparisons[request.node].result()
