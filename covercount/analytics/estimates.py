@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercount.functions import calendar
-from covercount.functions.basics import known, sums
+from covercount.functions.basics import known, merge_group, sums
 from covercount.report.visitors import successful
 
-# Frequent-item sketches are first merged in this many groups, so that no task merges them all.
-MERGE_GROUPS = 256
-
 
 def distinct_guests(reservations: DataFrame) -> DataFrame:
     """Estimated guests per venue and month, per venue, per month and overall.
@@ -67,7 +64,7 @@ def heavy_bookers(reservations: DataFrame, one_in: int = 2000) -> DataFrame:
     tracked, reported = F.lit(one_in * 25), F.lit(one_in * 2)
     sketches = (
         reservations.where(known("user_id"))
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+        .groupBy(merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", "user_id", tracked).alias("sketch"),
             F.count("*").alias("total_tries"),

@@ -32,6 +32,11 @@ def sums(*names: str) -> list[Column]:
     return [sum_or_zero(name).alias(name) for name in names]
 
 
+def merge_group(groups: int = 256) -> Column:
+    """A grouping key that merges the tasks' sketches in two stages, not all in one task."""
+    return F.pmod(F.spark_partition_id(), F.lit(groups))
+
+
 def constant_array(values: Iterable[float]) -> Column:
     """An array of doubles. As JSON it reaches Spark in one call; ``lit`` makes several per item."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from covercount.functions.basics import sum_or_zero
+from covercount.functions.basics import merge_group, sum_or_zero
 from covercount.functions.rounding import round_fraction
 from covercount.operators.joins import with_total
 from covercount.report.customers import spelling_shares_of, tally_spellings
@@ -54,16 +54,26 @@ def column_profile(rows: DataFrame, table: str) -> DataFrame:
     The estimates come from HyperLogLog sketches with a standard error under 1%.
     """
     names = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    profiles = rows.agg(F.array(*map(_profile, names)).alias("profiles"))
+    sketches = rows.groupBy(merge_group()).agg(F.array(*map(_sketch, names)).alias("sketches"))
+    merged = (_profile(name, F.col("sketches")[place]) for place, name in enumerate(names))
+    profiles = sketches.agg(F.array(*merged).alias("profiles"))
     return profiles.select(F.lit(table).alias("source_table"), F.inline("profiles"))
 
 
-def _profile(name: str) -> Column:
+def _sketch(name: str) -> Column:
     """Values are hashed first because the sketch takes no dates and skips empty text."""
     fingerprint = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+    return F.struct(
+        F.count("*").alias("rows"),
+        F.count_if(F.col(name).isNull()).alias("nulls"),
+        F.hll_sketch_agg(fingerprint, 14).alias("values"),
+    )
+
+
+def _profile(name: str, sketch: Column) -> Column:
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col(name).isNull()).alias("null_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, 14)).alias("distinct_values"),
+        sum_or_zero(sketch["rows"]).alias("total_rows"),
+        sum_or_zero(sketch["nulls"]).alias("null_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg(sketch["values"])).alias("distinct_values"),
     )

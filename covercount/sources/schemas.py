@@ -119,8 +119,13 @@ def require_columns(rows: DataFrame, table: str, names: Iterable[str]) -> None:
 
 
 def _convert(name: str, found_type: str, declared_type: str) -> Column:
+    """Cast a column, allowing for how databases hold times, lists and missing dates."""
     value = F.col(name)
     if name == "reservation_time" and found_type.startswith(("string", "time")):
         clock = F.substring_index(value.cast("string"), " ", -1)
         value = F.when(clock.contains(":"), clock_seconds(clock)).otherwise(clock.cast("int"))
+    elif found_type == "string" and declared_type.startswith("array"):
+        value = F.from_json(value, declared_type, {"mode": "FAILFAST"})
+    elif found_type == "string" and declared_type in ("date", "timestamp_ntz"):
+        value = F.when(~value.startswith("0000-00-00"), value)
     return value.cast(declared_type).alias(name)

@@ -102,6 +102,8 @@ class VersionedTable:
     def _write(
         self, rows: DataFrame, schema: Schema, version: int, after: int | None = None
     ) -> None:
+        if version < self.next_version() - 1:
+            raise ValueError(f"{self.path} is past version {version}; was a checkpoint lost?")
         attempts = [write.attempt for write in self._all_writes() if write.version == version]
         write = _Write(version, max(attempts, default=0) + 1, after)
         (

@@ -82,3 +82,8 @@ def test_three_attempts_two_seconds_apart(spark, monkeypatch):
 def test_times_of_any_stored_type_become_seconds(spark, stored, seconds):
     rows = spark.sql(f"SELECT {stored} AS RESERVATION_TIME, 1 AS extra")
     assert conform(rows, "reservation_slots").first().asDict() == {"reservation_time": seconds}
+
+
+def test_lists_stored_as_json_and_zero_dates(spark):
+    rows = spark.sql("""SELECT '["a", null]' AS contact_keys, '0000-00-00 00:00' AS created_at""")
+    assert conform(rows, "users").first() == (["a", None], None)

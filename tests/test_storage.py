@@ -68,6 +68,8 @@ def test_a_retried_version_supersedes_its_first_attempt(spark, tmp_path, rows):
     table.upsert(rows("(3, 'second')"), version=1)
     assert tuples(table.read()) == [(1, "a"), (3, "second")]
     assert tuples(table.read(before=1)) == [(1, "a")]
+    with pytest.raises(ValueError, match="past version 0"):
+        table.upsert(rows("(4, 'unseen')"), version=0)
 
 
 @pytest.mark.parametrize(("share", "full_copies"), [(0, 2), (1000, 1)])
