@@ -16,6 +16,9 @@ from covercount.functions.calendar import hour_of, lead_days
 from covercount.functions.status import CANCELLED, SOLD_OUT, SUCCESS, has_status
 from covercount.models.classifier import Features, fit_and_score
 
+# Channels are free text, so they are hashed; this many buckets keep the usual ones apart.
+CHANNEL_BUCKETS = 23
+
 
 def predict_sellouts(slots: DataFrame, holidays: DataFrame, cutoff: date) -> DataFrame:
     """The probability of selling out, from nothing but what is known when a slot opens."""
@@ -53,7 +56,7 @@ def predict_cancellations(reservations: DataFrame, cutoff: date) -> DataFrame:
             known("created_at").cast("int"),
             known("rebooked_from").cast("int"),
         ],
-        categories=[(F.weekday("reservation_date"), 7), (F.hash("channel"), 23)],
+        categories=[(F.weekday("reservation_date"), 7), (F.hash("channel"), CHANNEL_BUCKETS)],
         track_records=[["user_id"], ["venue_id"]],
     )
     is_accepted = F.col("status").isin(SUCCESS, CANCELLED) & known("reservation_date")

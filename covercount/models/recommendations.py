@@ -38,9 +38,9 @@ def recommend_venues(reservations: DataFrame, cutoff: date, count: int = 5) -> D
     lists = OrderedGroups.of(
         materialize(_scored_lists(acquaintances)), ["favourite"], ["weakness", "venue_id"]
     ).scan(place=running_sum(F.lit(1)))
-    wanted = _places_to_read(acquaintances, count)
+    entries = broadcast_if_few(materialize(lists.rows.drop("weakness")))
     candidates = (
-        lookup(wanted, lists.rows, ["favourite", "place"], "inner")
+        lookup(_places_to_read(acquaintances, count), entries, ["favourite", "place"], "inner")
         .groupBy("user_id", "venue_id")
         .agg(F.max("score").alias("score"))
         .join(acquaintances, ["user_id", "venue_id"], "left_anti")

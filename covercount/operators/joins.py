@@ -7,9 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-# The most ids that are ever broadcast: about 100 MB as a hash table.
-MAX_BROADCAST_IDS = 2_000_000
+# The most numbers that ``broadcast_if_few`` sends out: about 100 MB as a hash table.
+MAX_BROADCAST_VALUES = 2_000_000
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,14 +25,16 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark rows of ids for broadcast if counting shows that they are few; else leave them be.
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a table of numbers; mark it for broadcast if it is small, else for a shuffled join.
 
-    This spares a huge table its shuffle well beyond the size that Spark would broadcast unasked.
+    Spark's own guess can shuffle a huge table to meet a modest one, or broadcast the other side
+    because it overlooks an ``explode``. Text has no bounded size, so such tables are left to Spark.
     """
-    has_fixed_width = all(data_type == "bigint" for _, data_type in ids.dtypes)
-    is_few = has_fixed_width and ids.count() * len(ids.columns) <= MAX_BROADCAST_IDS
-    return F.broadcast(ids) if is_few else ids
+    if not all(isinstance(field.dataType, NumericType) for field in rows.schema):
+        return rows
+    is_small = rows.count() * len(rows.columns) <= MAX_BROADCAST_VALUES
+    return rows.hint("broadcast" if is_small else "merge")
 
 
 def with_total(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:

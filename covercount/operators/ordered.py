@@ -35,7 +35,11 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Running:
-    """A value folded along a group. Build one with the functions below."""
+    """A value folded along a group. Build one with the functions below.
+
+    ``aggregate`` folds the values; without one, the nearest value that is not null is taken.
+    ``merge`` combines the fold within a row's piece with the fold over the pieces beyond it.
+    """
 
     value: Column
     merge: Callable[[Column, Column], Column]

@@ -170,6 +170,24 @@ def test_every_guest_gets_five_new_venues_or_all_that_are_left(spark, any_dir):
         assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
 
 
+def test_recommendations_equal_scoring_every_venue_for_every_guest(spark, sample_dir):
+    reservations = read_table(spark, sample_dir, "reservations")
+    acquaintances = recommendations._acquaintances(reservations, TRAINING_CUTOFF)
+    lists = recommendations._scored_lists(acquaintances)
+    scores = {(row.favourite, row.venue_id): row.score for row in lists.collect()}
+    venues = {venue for _, venue in scores}
+    liked_first = acquaintances.orderBy(F.desc("visits"), F.desc("discovered_on"), "venue_id")
+
+    expected = []
+    for user, visited in liked_first.toPandas().groupby("user_id").venue_id.agg(list).items():
+        best = sorted(
+            (-max(scores.get((favourite, venue), 0) for favourite in [None, *visited[:3]]), venue)
+            for venue in venues.difference(visited)
+        )[:5]
+        expected += [(user, rank, venue, -score) for rank, (score, venue) in enumerate(best, 1)]
+    assert tuples(recommendations.recommend_venues(reservations, TRAINING_CUTOFF)) == expected
+
+
 def test_recommendations_beat_popularity_without_seeing_later_visits(spark, sample_dir):
     reservations = read_table(spark, sample_dir, "reservations")
     blinded = altered_from(reservations, TRAINING_CUTOFF, venue_id=-1)

@@ -123,7 +123,7 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, as_if_lar
 
 
 def test_ids_are_broadcast_only_up_to_the_bound(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 10)
     for count, is_broadcast in ((10, True), (11, False)):
         ids = joins.broadcast_if_few(spark.range(count))
         joined = lookup(spark.range(100), ids, ["id"], "left_semi")
