@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercount.operators.joins import lookup, stack, with_total
+from covercount.operators.joins import broadcast_if_few, lookup, stack, with_total
 from covercount.operators.ordered import OrderedGroups, previous, running_sum
 from covercount.operators.ranking import top_per_group
 from covercount.report.visitors import successful
