@@ -1,5 +1,7 @@
 """Streaming jobs reach the same result after disorder, repeats and a crash in mid-batch."""
 
+from datetime import datetime, timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +10,7 @@ from covercount.sources.extract import Extract
 from covercount.storage.tables import VersionedTable
 from covercount.streaming import feeds
 from covercount.streaming.jobs import JOBS
-from tests.support import assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, tuples
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -51,3 +53,39 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, sample_dir, tmp_p
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) == recorded.count()
     assert all(spark.conf.get(name, None) is None for name in feeds.STATE_SETTINGS)
+
+
+def follow(spark, name, tmp_path, batches, *columns):
+    """The job's result after each batch, delivered while the job keeps running."""
+    job, landing, output = JOBS[name], tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    query = job.start(feeds.read_feed(spark, str(landing), job.feed), output, every="0 seconds")
+    results = []
+    try:
+        for number, changes in enumerate(batches):
+            pq.write_table(arrow_table(job.feed, changes), landing / "_arriving")
+            (landing / "_arriving").rename(landing / f"{number}.parquet")
+            while not (tmp_path / f"output/checkpoint/commits/{number}").exists():
+                query.processAllAvailable()
+            results.append(tuples(job.read(spark, output), *columns))
+    finally:
+        query.stop()
+    return results
+
+
+def change(minute, **row):
+    changed_at = datetime(2025, 7, 1) + timedelta(minutes=minute)
+    return {"change_id": minute, "op": "I", "changed_at": changed_at, **row}
+
+
+def test_a_late_change_withdraws_the_alert_that_it_disproves(spark, tmp_path):
+    batches = [[change(minute, slot_id=1, status="SOLD_OUT")] for minute in (20, 10)]
+    alerts = follow(spark, "sellout_alerts", tmp_path, batches, "change_id", "alert")
+    assert alerts == [[(20, "sold_out")], [(10, "sold_out")]]
+
+
+def test_a_late_try_joins_two_sessions(spark, tmp_path):
+    first, late, last = (change(minute, user_id=1, status=f"at {minute}") for minute in (0, 30, 60))
+    batches = [[first, last], [late]]
+    sessions = follow(spark, "booking_sessions", tmp_path, batches, "tries", "last_status")
+    assert sessions == [[(1, "at 0"), (1, "at 60")], [(3, "at 60")]]
