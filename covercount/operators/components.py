@@ -7,38 +7,56 @@ chain takes logarithmically many steps and each step is cheaper than the one bef
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercount.operators.joins import lookup
-from covercount.storage.scratch import materialize
+from covercount.storage.scratch import materialize, workspace
+
+# Far more steps than a graph of 2**63 nodes is expected to take.
+MAX_STEPS = 200
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish_below: int = 0,
+) -> DataFrame:
     """Each ``node`` linked to another, with its ``component``'s smallest node and its ``size``.
 
-    ``links`` has the columns ``a`` and ``b``. Direction and repeats do not matter.
+    ``links`` has the columns ``a`` and ``b``. Direction and repeats do not matter. Once contraction
+    leaves fewer than ``finish_below`` edges, ``finish`` takes the place of all further steps: it
+    gets those edges and gives every ``node`` in them one ``leader`` per component.
     """
-    edges = _store_edges(links)
-    merges: list[DataFrame] = []
-    while not (merges and edges.isEmpty()):
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges = _store_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
-
-    members = merges.pop()
-    for earlier in reversed(merges):
-        members = _follow(earlier, "leader", members)
-    members = materialize(members)
+    with workspace(links.sparkSession) as work:
+        edges, edge_count = work.store_counted(_as_edges(links))
+        merges: list[DataFrame] = []
+        while edge_count or not merges:
+            if len(merges) == MAX_STEPS:
+                raise RuntimeError(f"{edge_count} edges remain after {MAX_STEPS} contractions")
+            if merges and edge_count < finish_below:
+                merges.append(work.store(finish(edges)))
+                break
+            leaders = work.store(_choose_leaders(edges, seed=len(merges)))
+            merges.append(leaders)
+            contracted = _as_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
+            outdated, (edges, edge_count) = edges, work.store_counted(contracted)
+            work.free(outdated)
+
+        members = merges.pop()
+        for earlier in reversed(merges):
+            members = _follow(earlier, "leader", members)
+        members = materialize(members)
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup(members, components, ["leader"]).drop("leader")
 
 
-def _store_edges(links: DataFrame) -> DataFrame:
-    edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(edges.distinct())
+def _as_edges(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

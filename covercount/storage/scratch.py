@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from covercount.session import is_local
 from covercount.storage.files import Folder
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -20,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="covercount-"))
+    this_machine = Folder(spark, tempfile.gettempdir())
+    context.setCheckpointDir(this_machine.new_temporary_folder("covercount"))
     return context.getCheckpointDir()
 
 
@@ -39,12 +43,66 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
+class Workspace:
+    """The scratch tables of one job's steps. Get one from ``workspace``."""
+
+    def __init__(self, shared: Folder) -> None:
+        self._shared = shared
+        self._tables: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` until the table is freed."""
+        with ExitStack() as cleanup:
+            staging = cleanup.enter_context(self._shared.staging_area())
+            table = _write_and_read(rows, f"{self._shared.path}/{staging}/table")
+            self._tables[table] = cleanup.pop_all()
+        return table
+
+    def store_measured(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """``store``, with aggregates over all rows that are taken during the write."""
+        observation = Observation()
+        named = (aggregate.alias(f"_{number}") for number, aggregate in enumerate(aggregates))
+        return self.store(rows.observe(observation, *named)), list(observation.get.values())
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``store``, with the number of rows."""
+        table, (row_count,) = self.store_measured(rows, F.count("*"))
+        return table, row_count
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._tables.pop(table).close()
+
+    def close(self) -> None:
+        """Remove all remaining tables."""
+        self.free(*self._tables)
+
+
+def workspace(spark: SparkSession) -> closing[Workspace]:
+    """A ``Workspace`` for the length of a ``with`` block. Materialize what is to outlast it."""
+    return closing(Workspace(Folder(spark, shared_folder(spark))))
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of the block only, for jobs that never end."""
-    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
-    with shared.staging_area() as staging:
-        yield _write_and_read(rows, f"{shared.path}/{staging}/table")
+    with workspace(rows.sparkSession) as work:
+        yield work.store(rows)
+
+
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free an action's shuffle files when it ends, not at garbage collection.
+
+    A job that stores each step then needs the disk of its largest step, not of all steps together.
+    """
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
