@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,6 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).resolve().parent
+_SHIPPING = Lock()
+
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``SETTINGS``. They affect speed only; results hold in any session."""
@@ -28,3 +35,16 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs inside this machine's one Spark process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package. Nothing is sent if it came as an archive itself."""
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}.zip")
+    with _SHIPPING:
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w") as zipped:
+            for module in _PACKAGE.rglob("*.py"):
+                zipped.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
