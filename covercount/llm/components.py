@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from covercount.llm.tasks import ship_package
 from covercount.operators.components import connected_components
+from covercount.session import ship_package
 
 # Contraction hands its remainder to one task once it has counted fewer edges than this: 16 MB.
 MAX_EDGES_IN_A_TASK = 1_000_000

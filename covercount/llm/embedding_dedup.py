@@ -28,9 +28,9 @@ from covercount.llm import vector_graph
 from covercount.llm.arrays import as_lists, list_offsets, row_numbers
 from covercount.llm.columns import attach, unused_name
 from covercount.llm.components import components, smallest_reachable
-from covercount.llm.tasks import ship_package
 from covercount.llm.vector_shards import cut_into_shards, meet_in_parts, unit_vectors
 from covercount.operators.joins import lookup, stack
+from covercount.session import ship_package
 from covercount.storage.scratch import Workspace, materialize, workspace
 
 # The range is expanded this far below the threshold, to reach matches that lie behind a near miss.

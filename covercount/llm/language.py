@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercount.llm.arrays import number_distinct, offsets_of, row_numbers, row_sums
-from covercount.llm.tasks import annotate, ship_package, slices, whole_text
+from covercount.llm.tasks import annotate, slices, whole_text
+from covercount.session import ship_package
 
 UNDETERMINED = "und"
 

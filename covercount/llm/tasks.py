@@ -3,39 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from threading import Lock
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from covercount.llm.columns import with_fields
+from covercount.session import ship_package
 
 SLICE_BYTES = 2 << 20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_SHIPPING = Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package. Nothing is sent if it came as an archive itself."""
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}.zip")
-    with _SHIPPING:
-        if archive.exists() or not _PACKAGE.is_dir():
-            return
-        archive.parent.mkdir(exist_ok=True)
-        with ZipFile(archive, "w") as zipped:
-            for module in _PACKAGE.rglob("*.py"):
-                zipped.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        spark.sparkContext.addPyFile(str(archive))
-
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text as valid UTF-8, and empty in place of null."""

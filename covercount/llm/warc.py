@@ -23,9 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from covercount.llm import warc_format
-from covercount.llm.tasks import SLICE_BYTES, annotate, ship_package
+from covercount.llm.tasks import SLICE_BYTES, annotate
 from covercount.llm.warc_format import BLANK_LINE, Record
 from covercount.operators.joins import broadcast_if_few, lookup
+from covercount.session import ship_package
 from covercount.storage.files import Folder
 from covercount.storage.scratch import dropping_shuffle_files, workspace
 
