@@ -25,15 +25,17 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Count a table of numbers; mark it for broadcast if it is small, else for a shuffled join.
 
     Spark's own guess can shuffle a huge table to meet a modest one, or broadcast the other side
     because it overlooks an ``explode``. Text has no bounded size, so such tables are left to Spark.
+    A caller who has counted ``at_most`` so many rows saves the count.
     """
     if not all(isinstance(field.dataType, NumericType) for field in rows.schema):
         return rows
-    is_small = rows.count() * len(rows.columns) <= MAX_BROADCAST_VALUES
+    row_count = rows.count() if at_most is None else at_most
+    is_small = row_count * len(rows.columns) <= MAX_BROADCAST_VALUES
     return rows.hint("broadcast" if is_small else "merge")
 
 

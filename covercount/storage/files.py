@@ -20,6 +20,7 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(self._settings)
+        self._claimed: set[str] = set()
 
     def contains(self, name: str) -> bool:
         """Whether the relative path exists."""
@@ -31,8 +32,25 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a relative glob pattern, sorted."""
-        found = self._files.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        found = self._files.globStatus(self._child(pattern))
+        if not found:
+            return []
+        # Joined inside the JVM, since every call from Python is a round trip.
+        paths = self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
+
+    def claim(self, name: str) -> None:
+        """Note that a relative path, which must not exist yet, is about to be made by this run."""
+        if self.contains(name):
+            raise FileExistsError(f"{name} is already in {self.path}; is another job writing there?")
+        self._claimed.add(name)
+
+    def release(self, name: str) -> None:
+        """Remove a path if this very object has claimed it. Anything else stays."""
+        if name in self._claimed:
+            self._files.delete(self._child(name), True)
+            self._claimed.remove(name)
 
     def move_into_place(self, staged: str, name: str) -> None:
         """Give a finished file its final name in one step, superseding any file of that name."""

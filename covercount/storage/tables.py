@@ -2,8 +2,11 @@
 
 Spark's file sources have no ``MERGE``, and overwriting empties a table before the new rows exist.
 Here every write is an ordinary Spark write into a new numbered subfolder, which counts once Spark
-has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted. One job at a time may
-write to a table.
+has put its ``_SUCCESS`` marker there. Nothing is overwritten.
+
+One object at a time may write to a table. From its first write on it keeps track of the subfolders
+instead of listing them, so a write costs the same however old the table is. It also removes those of
+its own writes that have long been superseded. What earlier runs wrote is never removed.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from covercount.storage.files import Folder
 # Upserts are folded into a new full copy once they reach this share of the old copy's size.
 REWRITE_AT_SHARE = 0.25
 
+# So many versions back, a table stays readable for queries that were started then.
+KEPT_VERSIONS = 60
+
 _VERSION, _REMOVED = "_version", "_removed"
 
 
@@ -63,6 +69,8 @@ class VersionedTable:
         self._partition_by = partition_by
         self._file_format = file_format
         self._folder = Folder(spark, path)
+        self._tracked: list[_Write] | None = None
+        self._finished: set[_Write] = set()
 
     def next_version(self) -> int:
         """The number after the last finished version; 0 for a table that was never written."""
@@ -77,22 +85,29 @@ class VersionedTable:
         """The current rows, or those from ``before`` a version; empty if there are none yet."""
         return self._scan(self._live_writes(before), self.schema)
 
-    def superseded_paths(self) -> list[str]:
-        """Subfolders that neither a reader nor a retry of the last version needs any more."""
+    def superseded_paths(self, kept: int = 1) -> list[str]:
+        """Subfolders that neither the last version nor the ``kept`` ones before it need.
+
+        A retry of the last version starts from the one before.
+        """
         last = self.next_version() - 1
-        needed = {*self._live_writes(), *self._live_writes(before=last)}
-        older = (write for write in self._all_writes() if write.version < last)
+        needed = {write for age in range(kept + 1) for write in self._live_writes(last + 1 - age)}
+        older = (write for write in self._listed_writes() if write.version < last)
         return [f"{self.path}/{write.name}" for write in older if write not in needed]
 
-    def _all_writes(self) -> list[_Write]:
+    def _listed_writes(self) -> list[_Write]:
         return sorted(map(_Write.parse, self._folder.names("v[0-9]*-*-*")), reverse=True)
 
+    def _is_finished(self, write: _Write) -> bool:
+        if write not in self._finished and self._folder.contains(f"{write.name}/_SUCCESS"):
+            self._finished.add(write)
+        return write in self._finished
+
     def _live_writes(self, before: int | None = None) -> list[_Write]:
         """The finished writes that make up the table, from the newest back to a full copy."""
         live: list[_Write] = []
-        for write in self._all_writes():
-            is_due = before is None or write.version < before
-            if is_due and self._folder.contains(f"{write.name}/_SUCCESS"):
+        for write in self._listed_writes() if self._tracked is None else self._tracked:
+            if (before is None or write.version < before) and self._is_finished(write):
                 live.append(write)
                 if write.after is None:
                     break
@@ -102,10 +117,14 @@ class VersionedTable:
     def _write(
         self, rows: DataFrame, schema: Schema, version: int, after: int | None = None
     ) -> None:
+        if self._tracked is None:
+            self._tracked = self._listed_writes()
         if version < self.next_version() - 1:
             raise ValueError(f"{self.path} is past version {version}; was a checkpoint lost?")
-        attempts = [write.attempt for write in self._all_writes() if write.version == version]
+        attempts = [write.attempt for write in self._tracked if write.version == version]
         write = _Write(version, max(attempts, default=0) + 1, after)
+        self._folder.claim(write.name)
+        self._tracked = sorted([write, *self._tracked], reverse=True)
         (
             rows.selectExpr(*(f"CAST(`{name}` AS {schema[name]}) AS `{name}`" for name in schema))
             .write.format(self._file_format)
@@ -114,6 +133,17 @@ class VersionedTable:
             .partitionBy(*self._partition_by)
             .save(f"{self.path}/{write.name}")
         )
+        self._finished.add(write)
+        self._retire(before=version - KEPT_VERSIONS)
+
+    def _retire(self, before: int) -> None:
+        """Forget the writes that no version from ``before`` on needs, and remove the own ones."""
+        needed = set(self._live_writes(before))
+        retired = {write for write in self._tracked if write.version < before} - needed
+        self._tracked = [write for write in self._tracked if write not in retired]
+        self._finished -= retired
+        for write in retired:
+            self._folder.release(write.name)
 
     def _scan(self, writes: Sequence[_Write], schema: Schema) -> DataFrame:
         if not writes:
@@ -127,7 +157,8 @@ class KeyedTable(VersionedTable):
     """A table with one row per key that takes upserts at the cost of the changed rows alone.
 
     Reading lays the upserts over the last full copy. When ``compact_after`` of them have piled up,
-    they are folded into one; the full copy is rewritten only when that is worth its cost.
+    they are folded into one; the full copy is rewritten only when that is worth its cost. Folded
+    rows are sorted by ``cluster_by``, so that a condition on that column skips most of them.
     """
 
     def __init__(
@@ -137,10 +168,12 @@ class KeyedTable(VersionedTable):
         schema: Schema,
         keys: Sequence[str],
         compact_after: int = 30,
+        cluster_by: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._compact_after = compact_after
+        self._cluster_by = cluster_by
         self._change_schema = {**schema, _VERSION: "bigint", _REMOVED: "boolean"}
 
     def upsert(
@@ -151,7 +184,7 @@ class KeyedTable(VersionedTable):
         changes = rows.withColumns({_VERSION: F.lit(version), _REMOVED: F.lit(remove_if)})
         earlier = self._live_writes(before=version)
         if not earlier:
-            self.replace(self._existing(changes), version)
+            self.replace(self._clustered(self._existing(changes)), version)
             return
         self._write(changes, self._change_schema, version, earlier[0].version)
         if len(earlier) >= self._compact_after:
@@ -174,21 +207,31 @@ class KeyedTable(VersionedTable):
         untouched = lookup(near, changed_keys, self.keys, "left_anti")
         return stack(far, untouched, self._existing(self._newest(changes)))
 
-    def read_matching(self, wanted: DataFrame, column: str, before: int | None = None) -> DataFrame:
-        """The rows whose ``column``, one of the keys, has a value that occurs in ``wanted``."""
+    def read_matching(
+        self, wanted: DataFrame, column: str, before: int | None = None, where: Column | bool = True
+    ) -> DataFrame:
+        """The rows whose ``column``, a numeric key, has a value that occurs in ``wanted``.
+
+        ``where`` narrows the scan further. Once it holds for a key, it must hold for every later
+        upsert of that key, removals included.
+        """
+        count, lowest, highest = wanted.agg(F.count(column), F.min(column), F.max(column)).first()
         stored = self._scan(self._live_writes(before), self._change_schema)
-        values = broadcast_if_few(wanted.select(column).distinct())
-        found = lookup(stored.where(_is_in_range(column, wanted)), values, [column], "left_semi")
-        return self._existing(self._newest(found))
+        near = stored.where(F.col(column).between(lowest, highest) & where)
+        values = broadcast_if_few(wanted.select(column).distinct(), count)
+        return self._existing(self._newest(lookup(near, values, [column], "left_semi")))
 
     def _compact(self, version: int) -> None:
         *upserts, base = self._live_writes(before=version + 1)
         upserted_bytes = sum(self._folder.size(write.name) for write in upserts)
         if upserted_bytes >= self._folder.size(base.name) * REWRITE_AT_SHARE:
-            self.replace(self.read(before=version + 1), version)
+            self.replace(self._clustered(self.read(before=version + 1)), version)
         else:
             folded = self._newest(self._scan(upserts, self._change_schema))
-            self._write(folded, self._change_schema, version, base.version)
+            self._write(self._clustered(folded), self._change_schema, version, base.version)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self._cluster_by) if self._cluster_by else rows
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         """Each key's last row. Rows of a full copy have a null version, which sorts first."""

@@ -1,7 +1,7 @@
 """Each user's booking tries, grouped into sessions that a late try can extend or join.
 
 Without a watermark, Spark's ``session_window`` could only write out all sessions in every batch.
-Here a batch is merged with just the stored sessions of its own users.
+Here a batch is merged with just the stored sessions of its own users that lie near it in time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from covercount.functions.basics import known, sums
+from covercount.functions.calendar import wall_clock
 from covercount.functions.status import FAILED, has_status
 from covercount.operators.changes import INSERT, is_op
 from covercount.operators.joins import stack
@@ -31,6 +32,7 @@ _SCHEMA = {
     "refused": "bigint",
     "last_status": "string",
     "last_change_id": "bigint",
+    "last_day": "date",
 }
 
 
@@ -40,7 +42,7 @@ def writer(changes: DataFrame, output: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, version: int) -> None:
         with materialized(_bursts(batch)) as bursts:
-            stored = table.read_matching(bursts, "user_id", before=version)
+            stored = table.read_matching(bursts, "user_id", version, _is_within_reach(bursts))
             table.upsert(_stitch(stored, bursts), version, remove_if=F.col("is_absorbed"))
 
     return for_each_version(_single_tries(changes), apply, output)
@@ -48,11 +50,27 @@ def writer(changes: DataFrame, output: str) -> DataStreamWriter:
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """All sessions after the last finished batch, those still open included."""
-    return _table(spark, output).read().drop("last_change_id")
+    return _table(spark, output).read().drop("last_change_id", "last_day")
 
 
 def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/sessions", _SCHEMA, ["user_id", "session_start"])
+    keys = ["user_id", "session_start"]
+    return KeyedTable(spark, f"{output}/sessions", _SCHEMA, keys, cluster_by="last_day")
+
+
+def _is_within_reach(bursts: DataFrame) -> Column:
+    """Whether a stored session lies within a gap of the time that the bursts span, however late.
+
+    A key's later rows never end earlier. Parquet skips files by dates but not by wall-clock times,
+    which is what ``last_day`` is for; sessions stored without one are never skipped.
+    """
+    earliest, latest = bursts.agg(F.min("session_start"), F.max("session_end")).first()
+    if earliest is None:
+        return F.lit(False)
+    gap = F.lit(timedelta(minutes=GAP_MINUTES))
+    since, until = wall_clock(earliest) - gap, wall_clock(latest) + gap
+    is_recent = (F.col("last_day") >= since.cast("date")) | F.col("last_day").isNull()
+    return is_recent & (F.col("session_end") >= since) & (F.col("session_start") <= until)
 
 
 def _single_tries(changes: DataFrame) -> DataFrame:
@@ -101,7 +119,7 @@ def _stitch(stored: DataFrame, bursts: DataFrame) -> DataFrame:
         sessions.where("has_news")
         .withColumn("key", F.explode(keys))
         .withColumn("is_absorbed", F.col("key") != F.col("session_start"))
-        .withColumn("session_start", F.col("key"))
+        .withColumns({"session_start": F.col("key"), "last_day": F.col("session_end").cast("date")})
     )
 
 

@@ -52,9 +52,18 @@ def replay_feed(extract: Extract, feed: str, batches: int = 3) -> DataFrame:
 def for_each_version(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str
 ) -> DataStreamWriter:
-    """Hand each batch to ``apply`` with the table version to write; 0 is the starting state."""
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
-    return with_checkpoint(writer, output)
+    """Hand each batch to ``apply`` with the table version to write; 0 is the starting state.
+
+    The batch is cached meanwhile, so it is read once however often ``apply`` uses it.
+    """
+
+    def apply_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            apply(batch.persist(), batch_id + 1)
+        finally:
+            batch.unpersist()
+
+    return with_checkpoint(stream.writeStream.foreachBatch(apply_cached), output)
 
 
 def with_checkpoint(writer: DataStreamWriter, output: str) -> DataStreamWriter:

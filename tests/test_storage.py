@@ -4,13 +4,14 @@ import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from covercount.storage import tables
 from covercount.storage.replica import Replica
-from covercount.storage.scratch import materialize, shared_folder
+from covercount.storage.scratch import materialize, shared_folder, workspace
 from covercount.storage.tables import KeyedTable, VersionedTable
 from tests.support import failing, file_contents, frame, tuples
 
@@ -89,6 +90,42 @@ def test_compaction_keeps_the_rows_and_frees_old_versions(
     assert freed and not freed & used
 
 
+def test_an_upsert_costs_the_same_after_ten_thousand_versions(spark, tmp_path, rows):
+    def file_system_calls(age):
+        for version in range(age):
+            (tmp_path / f"{age}/v{version:08d}-1-full").mkdir(parents=True)
+            (tmp_path / f"{age}/v{version:08d}-1-full/_SUCCESS").touch()
+        table = KeyedTable(spark, f"{tmp_path}/{age}", SCHEMA, ["key"])
+        table.replace(rows("(1, 'a')"), version=age)
+        table._folder._files = files = Mock(wraps=table._folder._files)
+        table.upsert(table.read_matching(rows("(1, '')"), "key").withColumn("value", F.lit("b")))
+        assert tuples(table.read()) == [(1, "b")]
+        assert len(list((tmp_path / str(age)).iterdir())) == age + 2
+        return [name for name, *_ in files.method_calls]
+
+    assert file_system_calls(10_000) == file_system_calls(100) == ["exists", "exists"]
+
+
+def test_a_writer_retires_its_own_superseded_versions_only(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 1)
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(rows("(0, 'x')"))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    for key in range(1, 7):
+        table.upsert(rows(f"({key}, 'x')"))
+    assert {int(path.name[1:9]) for path in tmp_path.iterdir()} == {0, 4, 5, 6}
+    reader = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert [reader.read(before).count() for before in (5, 6, None)] == [5, 6, 7]
+
+
+def test_a_workspace_frees_its_tables(spark):
+    with workspace(spark) as work:
+        (first, count), second = work.store_counted(spark.range(3)), work.store(spark.range(2))
+        paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (first, second)]
+        work.free(first)
+        assert count == 3 and [path.exists() for path in paths] == [False, True]
+    assert not paths[1].exists()
+
+
 def test_a_replica_ignores_stale_repeated_and_overtaken_changes(spark, tmp_path):
     def change(change_id, op, slot_id, hour, status=None):
         moment = datetime(2025, 1, 1, hour)

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from covercount.sources.extract import Extract
 from covercount.storage.tables import VersionedTable
-from covercount.streaming import feeds
+from covercount.streaming import booking_sessions, feeds
 from covercount.streaming.jobs import JOBS
-from tests.support import arrow_table, assert_matches_sql, tuples
+from tests.support import arrow_table, assert_matches_sql, final_plan, tuples
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -68,6 +68,9 @@ def follow(spark, name, tmp_path, batches, *columns):
             while not (tmp_path / f"output/checkpoint/commits/{number}").exists():
                 query.processAllAvailable()
             results.append(tuples(job.read(spark, output), *columns))
+        query.processAllAvailable()
+        rows_read = sum(progress.numInputRows for progress in query.recentProgress)
+        assert rows_read == sum(map(len, batches)), "a batch was read more than once"
     finally:
         query.stop()
     return results
@@ -89,3 +92,19 @@ def test_a_late_try_joins_two_sessions(spark, tmp_path):
     batches = [[first, last], [late]]
     sessions = follow(spark, "booking_sessions", tmp_path, batches, "tries", "last_status")
     assert sessions == [[(1, "at 0"), (1, "at 60")], [(3, "at 60")]]
+
+
+def test_a_try_three_days_late_reads_only_the_sessions_around_it(spark, tmp_path, monkeypatch):
+    stitch, reads = booking_sessions._stitch, []
+
+    def record(stored, bursts):
+        stored.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "1000")
+        reads.append((stored.count(), "GreaterThanOrEqual(last_day," in final_plan(stored)))
+        return stitch(stored, bursts)
+
+    monkeypatch.setattr(booking_sessions, "_stitch", record)
+    daily = [change(day * 1440, user_id=1) for day in range(-20, 4)]
+    batches = [[*daily, change(60, user_id=1)], [change(30, user_id=1)], [change(85, user_id=1)]]
+    sessions = follow(spark, "booking_sessions", tmp_path, batches, "tries")
+    assert sessions == [[(1,)] * 25, [(1,)] * 23 + [(3,)], [(1,)] * 23 + [(4,)]]
+    assert reads[1:] == [(2, True), (1, True)]
