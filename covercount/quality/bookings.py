@@ -74,12 +74,14 @@ def overbooked_reservations(reservations: DataFrame, slots: DataFrame) -> DataFr
 def corrected_monthly_visitors(reservations: DataFrame) -> DataFrame:
     """Each month's published visitors, what three known faults add or take, and the result.
 
-    ``double_submits`` and ``negative_sizes`` undo bookings that the report counts but should not.
-    ``misspelt_status`` adds those that it misses over the case, accents or padding of the status.
+    ``misspelt_status`` adds the bookings that the report misses over the case, accents or padding of
+    the status. ``double_submits`` takes out the repeats, under whichever spelling they were sent,
+    and ``negative_sizes`` the parties below zero.
     """
-    repeats = double_submits(reservations).select("reservation_id", "original_id")
     size, is_counted = F.col("party_size").cast("bigint"), has_status(SUCCESS)
     means_success = ignoring_case(strip_white_space(F.col("status"))) == SUCCESS
+    bookings = reservations.where(is_counted | means_success)
+    repeats = double_submits(bookings.withColumn("status", F.lit(SUCCESS)))
     parts = {
         "published": F.when(is_counted, size),
         "double_submits": F.when(known("original_id") & (size > 0), -size),
@@ -87,8 +89,7 @@ def corrected_monthly_visitors(reservations: DataFrame) -> DataFrame:
         "misspelt_status": F.when(~is_counted & (size > 0), size),
     }
     return (
-        reservations.where(is_counted | means_success)
-        .join(repeats, "reservation_id", "left")
+        bookings.join(repeats.select("reservation_id", "original_id"), "reservation_id", "left")
         .groupBy(month_start("reservation_date").alias("month"))
         .agg(*(sum_or_zero(visitors).alias(name) for name, visitors in parts.items()))
         .withColumns({"month": month_label("month"), "corrected": sum(map(F.col, parts))})

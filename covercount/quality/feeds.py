@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercount.functions.basics import names_of_true
 from covercount.functions.calendar import seconds_between, wall_clock
-from covercount.operators.changes import CHANGE_ORDER, DELETE, is_op
+from covercount.operators.changes import CHANGE_ORDER, DELETE, INSERT, is_op
 from covercount.operators.joins import stack
 from covercount.operators.ordered import OrderedGroups, min_after
 from covercount.sources.schemas import SCHEMAS, id_column
@@ -42,31 +42,54 @@ def feed_lateness(reservation_changes: DataFrame, slot_changes: DataFrame) -> Da
     )
 
 
-def feed_gaps(rows: DataFrame, changes: DataFrame, table: str, extracted_at: datetime) -> DataFrame:
-    """Rows for which the feed, replayed up to ``extracted_at``, does not arrive at the extract.
+def feed_gaps(
+    rows: DataFrame, changes: DataFrame, table: str, started_at: datetime, extracted_at: datetime
+) -> DataFrame:
+    """Rows of which the feed lost a change between ``started_at`` and ``extracted_at``.
 
-    Each points to a change that the feed lost, which no streaming job can know of. ``problem`` is
-    ``lost_delete``, ``lost_insert`` or ``lost_update``; an update lists its ``differing_columns``.
+    No streaming job can know of these; they show only against the extract. ``problem`` is
+
+    - ``lost_delete`` if the feed ends with a row that the extract lacks,
+    - ``lost_insert`` if the feed ends by deleting an extracted row, or never inserts one that was
+      created in the period,
+    - ``lost_update`` if the feed ends with other values, named in ``differing_columns``, or never
+      mentions an older row that was written in the period.
     """
+
+    def is_in_period(name: str) -> Column:
+        return (F.col(name) >= wall_clock(started_at)) & (F.col(name) < wall_clock(extracted_at))
+
     key = id_column(table)
     compared = [name for name in SCHEMAS[table] if name not in (key, "updated_at")]
     state = F.when(~is_op(DELETE), F.struct(*compared))
     replayed = (
         changes.where(F.col("changed_at") < wall_clock(extracted_at))
         .groupBy(key)
-        .agg(F.max_by(state, F.struct(*CHANGE_ORDER)).alias("fed"))
+        .agg(
+            F.max_by(state, F.struct(*CHANGE_ORDER)).alias("fed"),
+            F.bool_or(is_op(INSERT)).alias("has_insert"),
+        )
+    )
+    fed, stored, has_insert = F.col("fed"), F.col("stored"), F.col("has_insert")
+    problem = (
+        F.when(stored.isNull(), F.when(fed.isNotNull(), "lost_delete"))
+        .when(is_in_period("stored.created_at") & ~has_insert.eqNullSafe(True), "lost_insert")
+        .when(has_insert.isNull(), F.when(is_in_period("updated_at"), "lost_update"))
+        .when(fed.isNull(), "lost_insert")
+        .when(~fed.eqNullSafe(stored), "lost_update")
     )
-    fed, stored = F.col("fed"), F.col("stored")
-    problem = F.when(stored.isNull(), "lost_delete").when(fed.isNull(), "lost_insert")
     differing = names_of_true({name: ~fed[name].eqNullSafe(stored[name]) for name in compared})
+    can_compare = (F.col("problem") == "lost_update") & fed.isNotNull()
+    extracted = rows.select(key, "updated_at", F.struct(*compared).alias("stored"))
     return (
-        replayed.join(rows.select(key, F.struct(*compared).alias("stored")), key, "left")
-        .where(~fed.eqNullSafe(stored))
+        replayed.join(extracted, key, "full")
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
         .select(
             F.lit(table).alias("source_table"),
             F.col(key).alias("row_id"),
-            problem.otherwise("lost_update").alias("problem"),
-            F.when(problem.isNull(), F.array_join(differing, ", ")).alias("differing_columns"),
+            "problem",
+            F.when(can_compare, F.array_join(differing, ", ")).alias("differing_columns"),
         )
     )
 

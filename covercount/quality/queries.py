@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covercount.operators.joins import stack
 from covercount.quality import bookings, consistency, feeds, profiling, validation
-from covercount.sources.extract import EXTRACTED_AT, Extract, read_table, read_tables
+from covercount.sources.extract import EXTRACTED_AT, FEEDS_STARTED_AT, Extract, read_table, read_tables
 from covercount.storage.scratch import scratch_path
 
 _FEEDS = {"reservation_slots": "slot_changes", "reservations": "reservation_changes"}
@@ -59,11 +59,14 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_gaps(
-    spark: SparkSession, data_dir: str, extracted_at: datetime = EXTRACTED_AT
+    spark: SparkSession,
+    data_dir: str,
+    started_at: datetime = FEEDS_STARTED_AT,
+    extracted_at: datetime = EXTRACTED_AT,
 ) -> DataFrame:
     """Slots and reservations on which the extract and the change feed disagree."""
     gaps = (
-        feeds.feed_gaps(*read_tables(spark, data_dir, table, feed), table, extracted_at)
+        feeds.feed_gaps(*read_tables(spark, data_dir, table, feed), table, started_at, extracted_at)
         for table, feed in _FEEDS.items()
     )
     return stack(*gaps)

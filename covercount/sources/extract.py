@@ -13,6 +13,9 @@ from covercount.sources.schemas import conform
 EXTRACTED_AT = datetime(2025, 7, 1)
 EXTRACTED_ON = EXTRACTED_AT.date()
 
+# From when on the extract's change feeds were recorded.
+FEEDS_STARTED_AT = datetime(2025, 5, 15)
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -25,9 +28,10 @@ class Extract:
         if not self.folder:
             raise ValueError("missing setting: the folder of the extract")
 
-    def read(self, table: str) -> DataFrame:
-        """The table's declared columns, under their declared types."""
-        return conform(self.read_as_stored(table), table)
+    def read(self, table: str, status: str | None = None) -> DataFrame:
+        """The table's declared columns, under their declared types; all rows or one ``status``."""
+        rows = conform(self.read_as_stored(table), table)
+        return rows if status is None else rows.where(rows["status"] == status)
 
     def read_as_stored(self, table: str) -> DataFrame:
         """The table with whatever columns and types its files have."""

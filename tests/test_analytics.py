@@ -110,9 +110,32 @@ def test_gaps_name_the_change_that_the_feed_lost(spark):
     changes = [{"op": op, "slot_id": slot, "changed_at": at(s)} for op, slot, s in seen]
     extracted = frame(spark, "reservation_slots", [{}, {"status": "", "venue_id": 1}, {}])
     feed = frame(spark, "slot_changes", changes)
-    gaps = feeds.feed_gaps(extracted, feed, "reservation_slots", extracted_at=at(60))
+    gaps = feeds.feed_gaps(extracted, feed, "reservation_slots", at(0), extracted_at=at(60))
     assert tuples(gaps.drop("source_table")) == [
         (2, "lost_update", "venue_id, status"),
         (3, "lost_insert", None),
         (4, "lost_delete", None),
     ]
+
+
+def test_gaps_include_rows_that_the_feed_never_mentions(spark):
+    written = [(0, 0), (-1, 5), (-1, -1), (None, None), (60, 60), (10, 20)]
+    rows = [
+        {"created_at": None if c is None else at(c), "updated_at": None if u is None else at(u)}
+        for c, u in written
+    ]
+    update = {"op": "U", "slot_id": 6, "created_at": at(10), "changed_at": at(20)}
+    extracted, feed = frame(spark, "reservation_slots", rows), frame(spark, "slot_changes", [update])
+    gaps = feeds.feed_gaps(extracted, feed, "reservation_slots", at(0), at(60))
+    assert tuples(gaps.drop("source_table")) == [
+        (1, "lost_insert", None),
+        (2, "lost_update", None),
+        (6, "lost_insert", None),
+    ]
+
+
+def test_a_form_sent_again_under_another_spelling_counts_once(spark):
+    for first, second in (("SUCCESS", "success"), (" Success", "SUCCESS")):
+        again = {"party_size": 4, "status": second, "created_at": at(5)}
+        made = reservations(spark, {"party_size": 4, "status": first}, again)
+        assert tuples(bookings.corrected_monthly_visitors(made)) == [("2025-03", 4, -4, 0, 4, 4)]
