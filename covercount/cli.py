@@ -87,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--source", required=True, help="folder of an extract")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
 
+    for reading in (report, backfill, stream):
+        reading.add_argument("--connections", type=int, default=8, help="per database table")
+        reading.add_argument("--split-by", action="append", default=[], metavar="TABLE=COLUMN")
     for listing in (history, stream, query):
         listing.add_argument("--save", help="new folder for the whole result; else show a preview")
     return parser
@@ -94,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the daily report; print its file name and summary."""
-    source, run_date = _source(spark, args.source), args.run_time.date()
+    source, run_date = _source(spark, args), args.run_time.date()
     name = run_daily_report(source, args.output, args.run_time, args.ignore_case)
     published = ReportArchive(spark, args.output).read(run_date, run_date)
     print(name, published.select("report.insight").first()[0], sep="\n")
@@ -102,7 +105,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the missing reports of a range of dates; print their file names."""
-    for name in backfill_reports(_source(spark, args.source), args.output, args.first, args.last):
+    for name in backfill_reports(_source(spark, args), args.output, args.first, args.last):
         print(name)
 
 
@@ -115,7 +118,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a job that follows a change feed."""
     job = JOBS[args.job]
     changes = read_feed(spark, args.landing, job.feed, args.files_per_batch)
-    source = _source(spark, args.source) if args.source else None
+    source = _source(spark, args) if args.source else None
     job.start(changes, args.output, source, args.every).awaitTermination()
     _deliver(job.read(spark, args.output), args.save)
 
@@ -140,10 +143,12 @@ def _setting(query: Callable[..., DataFrame], assignment: str) -> tuple[str, str
     return name, defaults[name].fromisoformat(text) if isinstance(defaults[name], date) else text
 
 
-def _source(spark: SparkSession, location: str) -> Source:
-    if location.startswith("jdbc:"):
-        return Database(spark, location, os.getenv("DB_USER", ""), os.getenv("DB_PASSWORD", ""))
-    return Extract(spark, location)
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    if not args.source.startswith("jdbc:"):
+        return Extract(spark, args.source)
+    login = os.getenv("DB_USER", ""), os.getenv("DB_PASSWORD", "")
+    split_by = dict(assignment.partition("=")[::2] for assignment in args.split_by)
+    return Database(spark, args.source, *login, partitions=args.connections, split_by=split_by)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

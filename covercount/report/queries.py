@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covercount.report import customers, demand, document, visitors
 from covercount.report.document import ReportTables
-from covercount.report.layout import document_rows
 from covercount.sources.extract import EXTRACTED_AT, Extract, read_table, read_tables
 
 
@@ -23,8 +22,8 @@ def case_insensitive_report(
     spark: SparkSession, data_dir: str, run_time: datetime = EXTRACTED_AT
 ) -> DataFrame:
     """The report's figures as a database that ignores case and accents would give them."""
-    tables = ReportTables.read(Extract(spark, data_dir))
-    return document_rows(document.analysis_document(tables, run_time, ignore_case=True))
+    tables = ReportTables.read(Extract(spark, data_dir), ignore_case=True)
+    return document.report_rows(tables, run_time, ignore_case=True)
 
 
 def time_slot_preference(spark: SparkSession, data_dir: str) -> DataFrame:

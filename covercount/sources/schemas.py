@@ -73,8 +73,8 @@ class Source(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: str) -> DataFrame:
-        """The table under its declared types."""
+    def read(self, table: str, status: str | None = None) -> DataFrame:
+        """The table under its declared types. Rows with another ``status`` may be left out."""
 
 
 class SchemaError(ValueError):

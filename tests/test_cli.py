@@ -37,3 +37,14 @@ def test_a_database_source_needs_its_login(tmp_path, monkeypatch):
     monkeypatch.delenv("DB_PASSWORD", raising=False)
     with pytest.raises(ValueError, match="password"):
         cli.main(["report", "--source", "jdbc:derby:memory:absent", "--output", str(tmp_path)])
+
+
+def test_a_database_read_is_split_as_told(tmp_path, monkeypatch):
+    sources = []
+    monkeypatch.setattr(cli, "backfill_reports", lambda source, *_: sources.append(source) or [])
+    for name in ("DB_USER", "DB_PASSWORD"):
+        monkeypatch.setenv(name, "made up for the test")
+    days = ["--first", "2025-01-01", "--last", "2025-01-01"]
+    split = ["--connections", "3", "--split-by", "users=gender"]
+    cli.main(["backfill", "--source", "jdbc:derby:memory:a", "--output", str(tmp_path), *days, *split])
+    assert (sources[0].partitions, sources[0].split_by) == (3, {"users": "gender"})

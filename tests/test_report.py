@@ -167,3 +167,12 @@ def test_endless_fractions_that_add_up_to_a_tie_round_up(spark):
     taken = {3: 1, 6: 2, 9: 3, 100: 1}
     slots = [slot(1, 18, seats, seats - taken[seats], "AVAILABLE", 0) for seats in taken]
     assert demand.demand_by(frame(spark, "reservation_slots", slots)).first().avg_occupancy == 25.3
+
+
+def test_report_rows_spread_very_many_labels_over_tasks(spark, as_if_large):
+    users = spark.range(200_000).selectExpr("'20s' AS age_group", "lpad(id, 6, '0') AS gender")
+    tables = ReportTables(frame(spark, "reservation_slots"), frame(spark, "reservations"), users)
+    rows = document.report_rows(tables, RUN_TIME, ignore_case=True)
+    labels = rows.withColumn("task", F.spark_partition_id()).toPandas().query("section == 'gender'")
+    assert len(labels) == 200_000 and (labels.position == labels.label.astype(int) + 1).all()
+    assert labels.task.value_counts().max() < 100_000

@@ -6,11 +6,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from covercount.report.document import ReportTables
 from covercount.report.visitors import monthly_visitors
 from covercount.sources import database
 from covercount.sources.database import Database
 from covercount.sources.schemas import conform
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 # A made-up login; the embedded database accepts any.
 LOGIN = {"user": "app", "password": "not-checked"}
@@ -25,7 +26,8 @@ STATEMENTS = [
         (7, NULL, NULL, NULL, '', NULL, NULL),
         (9000000000000000000, NULL, NULL, NULL, NULL, NULL, NULL)""",
     "CREATE TABLE reservations (reservation_date DATE, party_size INT, status VARCHAR(20))",
-    "INSERT INTO reservations VALUES ('2024-01-01', 2, 'SUCCESS'), ('2024-01-01', 5, 'SUCCESS ')",
+    """INSERT INTO reservations VALUES ('2024-01-01', 2, 'SUCCESS'), ('2024-01-01', 5, 'SUCCESS '),
+        ('2024-03-01', 9, 'NO'), ('2024-03-01', 9, 'NO'), (NULL, NULL, NULL)""",
     "CREATE TABLE users (user_id BIGINT, gender VARCHAR(20))",
 ]
 
@@ -57,6 +59,27 @@ def test_text_is_compared_exactly_whatever_the_database_does(spark, url):
     assert tuples(monthly_visitors(reservations)) == [("2024-01", 2)]
 
 
+def test_the_database_drops_other_statuses_and_spark_the_other_spellings(spark, url):
+    reservations = ReportTables.read(Database(spark, url, **LOGIN)).reservations
+    assert "Filter " not in final_plan(reservations)
+    assert tuples(reservations, "status") == [("SUCCESS",), ("SUCCESS ",)]
+    assert tuples(monthly_visitors(reservations)) == [("2024-01", 2)]
+    assert Database(spark, url, **LOGIN).read("reservations", "' OR ''='").collect() == []
+
+
+@pytest.mark.parametrize("column", [None, "party_size", "Reservation_Date", "status"])
+def test_a_table_without_an_id_is_split_by_any_column(spark, url, column):
+    split = Database(spark, url, **LOGIN, partitions=3, split_by={"reservations": column})
+    reservations = split.read("reservations")
+    assert reservations.rdd.getNumPartitions() == 3
+    assert tuples(reservations, "party_size") == [(None,), (2,), (5,), (9,), (9,)]
+
+
+def test_a_split_column_must_exist(spark, url):
+    with pytest.raises(ValueError, match="cannot split users by age"):
+        Database(spark, url, **LOGIN, split_by={"users": "age"}).read("users")
+
+
 def test_an_empty_table(spark, url):
     assert Database(spark, url, **LOGIN).read("users").collect() == []
 
