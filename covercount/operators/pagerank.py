@@ -2,55 +2,107 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercount.functions.basics import sum_or_zero, sums
-from covercount.storage.scratch import materialize
+from covercount.operators.joins import lookup
+from covercount.storage.scratch import materialize, workspace
+
+# A node's outgoing edges are split into parts of about this many, so that no hub fills a task.
+EDGES_PER_PART = 100_000
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 9e-4,
+    max_steps: int = 500,
 ) -> DataFrame:
     """Each ``node`` with its ``weight_in``, ``weight_out`` and ``score``. Scores add up to 1.
 
-    ``edges`` has a ``source``, a ``target`` and a ``weight``. It is read in every step and should
-    be materialized. A node without outgoing edges shares its score among all nodes.
+    ``edges`` has a ``source``, a ``target`` and a ``weight``, and should be materialized. They are
+    shuffled once; a step moves only scores. A node without outgoing edges shares its score among
+    all nodes.
 
     Every node gets the same base score in a step. Once no score moves by more than a fraction of
     that base, each is within twice that fraction of its limit, which is what ``tolerance`` bounds.
+    Not getting there in ``max_steps`` is an error.
     """
-    scores = materialize(_with_weights(nodes, edges).withColumn("score", F.lit(1.0)))
     stranded_score = sum_or_zero(F.when(F.col("weight_out") == 0, F.col("score")))
     largest_move = F.max(F.abs(F.col("score") - F.col("earlier")))
-    node_count, stranded = scores.agg(F.count("*"), stranded_score).first()
-    while node_count:
-        base = 1 - damping + damping * stranded / node_count
-        scores = materialize(_step(scores, edges, base, damping))
-        moved, stranded = scores.agg(largest_move, stranded_score).first()
-        if moved <= base * tolerance / 2:
-            break
-    return scores.drop("earlier").withColumn("score", F.try_divide("score", F.lit(node_count)))
+    with workspace(nodes.sparkSession) as work:
+        start = _with_weights(nodes, edges).withColumn("score", F.lit(1.0))
+        start, (node_count, edge_count, stranded) = work.store_measured(
+            start, F.count("*"), sum_or_zero("edges_out"), stranded_score
+        )
+        scores = start
+        with _partitioned_shares(edges, start, edge_count) as shares:
+            for _ in range(max_steps):
+                base = 1 - damping + damping * stranded / max(node_count, 1)
+                earlier = scores
+                scores, (moved, stranded) = work.store_measured(
+                    _step(earlier, shares, base, damping), largest_move, stranded_score
+                )
+                if earlier is not start:
+                    work.free(earlier)
+                if not node_count or moved <= base * tolerance / 2:
+                    score = F.try_divide("score", F.lit(node_count)).alias("score")
+                    return materialize(scores.select("node", "weight_in", "weight_out", score))
+    raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
 
 
 def _with_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr(
-        "stack(2, target, weight, 0L, source, 0L, weight) AS (node, weight_in, weight_out)"
+        "stack(2, target, weight, 0L, 0L, source, 0L, weight, 1L)"
+        " AS (node, weight_in, weight_out, edges_out)"
+    )
+    every_node = ends.union(nodes.selectExpr("node", "0L", "0L", "0L"))
+    totals = every_node.groupBy("node").agg(*sums("weight_in", "weight_out", "edges_out"))
+    return totals.withColumn("parts", F.ceil(F.col("edges_out") / EDGES_PER_PART))
+
+
+@contextmanager
+def _partitioned_shares(edges: DataFrame, nodes: DataFrame, edge_count: int) -> Iterator[DataFrame]:
+    """Each edge's ``share`` of its source's score, cached in the layout that every step joins by.
+
+    The cache keeps its lineage, so the part on a lost executor is made again from stored tables.
+    """
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(2, min(most, edge_count // EDGES_PER_PART))
+    shares = (
+        lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"], "inner")
+        .selectExpr(
+            "source", "pmod(xxhash64(target), parts) AS part", "target", "weight / weight_out AS share"
+        )
+        .repartition(partitions, "source", "part")
+        .sortWithinPartitions("source", "part")
     )
-    every_node = ends.union(nodes.selectExpr("node", "0L", "0L"))
-    return every_node.groupBy("node").agg(*sums("weight_in", "weight_out"))
+    try:
+        # Only a filled cache tells the planner how it is partitioned.
+        shares.persist().count()
+        yield shares
+    finally:
+        shares.unpersist()
 
 
-def _step(scores: DataFrame, edges: DataFrame, base: float, damping: float) -> DataFrame:
+def _step(scores: DataFrame, shares: DataFrame, base: float, damping: float) -> DataFrame:
     """Pass the scores, here scaled to a mean of 1, along the edges once."""
-    passed = edges.join(scores, F.expr("source = node")).selectExpr(
-        "target AS node", "score * weight / weight_out AS received"
+    senders = scores.where("parts > 0").selectExpr(
+        "node AS source", "explode(sequence(0, parts - 1)) AS part", "score"
+    )
+    passed = shares.join(senders, ["source", "part"]).selectExpr(
+        "target AS node", "score * share AS received"
     )
     return (
         scores.unionByName(passed, allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            *sums("weight_in", "weight_out"),
+            *sums("weight_in", "weight_out", "parts"),
             F.sum("score").alias("earlier"),
             (sum_or_zero("received") * damping + base).alias("score"),
         )

@@ -9,10 +9,12 @@ import pytest
 
 from covercount.analytics.queries import venue_flow_rank
 from covercount.operators import overlap
+from covercount.operators import pagerank as ranks
 from covercount.operators.chains import find_roots
 from covercount.operators.components import connected_components
 from covercount.operators.pagerank import pagerank
-from tests.support import run_sql, tuples
+from covercount.storage.scratch import materialize
+from tests.support import final_plan, run_sql, tuples
 
 
 def table(spark, rows, *columns):
@@ -57,6 +59,21 @@ def test_pagerank_with_dead_ends_and_a_lone_node(spark):
     np.testing.assert_allclose(tuples(ranked), expected, rtol=1e-3)
 
 
+def test_pagerank_splits_a_hub_and_moves_only_scores_in_a_step(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(ranks, "EDGES_PER_PART", 10)
+    spokes = [(0, node, 1) for node in range(1, 61)]
+    nodes, edges = spark.range(61).toDF("node"), table(spark, spokes, "source", "target", "weight")
+    scores = materialize(ranks._with_weights(nodes, edges).selectExpr("*", "1D AS score"))
+    with ranks._partitioned_shares(edges, scores, 60) as shares:
+        assert shares.select("part").distinct().count() == 6
+        step = ranks._step(scores, shares, 0.15, 0.85)
+        between_join_and_edges = final_plan(step).split("Join")[1].split("InMemoryTableScan")[0]
+        assert "Exchange" not in between_join_and_edges
+        assert [row.score for row in step.where("node > 0").collect()] == [0.15 + 0.85 / 60] * 60
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pagerank(nodes, edges, max_steps=1)
+
+
 def test_venue_flow_rank_equals_the_direct_solution(spark, any_dir):
     visits = """
         SELECT lag(venue_id) OVER (PARTITION BY user_id ORDER BY reservation_date, reservation_id),
