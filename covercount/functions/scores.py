@@ -44,14 +44,16 @@ def speed_score(minutes: Column) -> Column:
 
 
 def preference_score(occupancy_rate: Column, sold_out_rate: Column, speed: Column) -> Column:
-    """Blend three rounded percents into a score, usually 0 to 10. Null or negative ones count 0.
+    """Blend three rounded percents into a score, usually 0 to 10. Null or negative ones count 0."""
+    return round_binary(unrounded_score(occupancy_rate, sold_out_rate, speed))
 
-    The order of the additions decides the last bit, and with it how ties round.
-    """
+
+def unrounded_score(occupancy_rate: Column, sold_out_rate: Column, speed: Column) -> Column:
+    """The blend itself. The order of the additions decides the last bit, and so how ties round."""
     floor = F.lit(0.0)
     blend = (
         F.greatest(occupancy_rate, floor) * OCCUPANCY_WEIGHT
         + F.greatest(sold_out_rate, floor) * SOLD_OUT_WEIGHT
         + F.greatest(speed, floor) * SPEED_WEIGHT
     )
-    return round_binary(blend / 10)
+    return blend / 10

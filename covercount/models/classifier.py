@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -42,27 +43,30 @@ def fit_and_score(
     ``kept`` are the columns to return beside those two, the row's id first. Rows that are scored
     have no influence on the model. Without both labels to learn from, all get the overall rate.
     """
-    total, positives = rows.where(is_training).agg(F.count("*"), F.count_if(label)).first()
+    fold = F.when(is_training, F.pmod(F.hash(kept[0]), F.lit(FOLDS))).otherwise(FOLDS)
+    codes = (F.pmod(code, F.lit(size)) for code, size in features.categories)
+    folded = materialize(
+        rows.select(
+            *dict.fromkeys(chain(kept, [label], *features.track_records)),
+            fold.alias("_fold"),
+            F.array(*features.numbers).cast("array<double>").alias("_numbers"),
+            F.array(*codes).alias("_codes"),
+        )
+    )
+    training = folded.where(F.col("_fold") < FOLDS)
+    total, positives = training.agg(F.count("*"), F.count_if(label)).first()
     base_rate = (positives + 1) / (total + 2)
     if positives in (0, total):
-        return rows.where(~is_training).select(*kept, label, F.lit(base_rate).alias("probability"))
+        scored = folded.where(F.col("_fold") == FOLDS)
+        return scored.select(*kept, label, F.lit(base_rate).alias("probability"))
 
-    fold = F.when(is_training, F.pmod(F.hash(kept[0]), F.lit(FOLDS))).otherwise(FOLDS)
-    folded = rows.withColumn("_fold", fold)
-    described, numbers = folded, list(features.numbers)
+    described = folded
     for keys in features.track_records:
-        name = "_".join(["_record", *keys])
-        records = _track_records(folded.where(is_training), keys, label, base_rate)
+        records = _track_records(training, keys, label, base_rate)
         rate = F.coalesce(F.get("_rates", F.col("_fold")), F.lit(base_rate))
-        described = lookup(described, records, keys).withColumn(name, rate).drop("_rates")
-        numbers.append(F.log(F.col(name) / (1 - F.col(name))))
-    compact = described.select(
-        *kept,
-        label,
-        "_fold",
-        F.array(*numbers).cast("array<double>").alias("_numbers"),
-        F.array(*(F.pmod(code, F.lit(size)) for code, size in features.categories)).alias("_codes"),
-    )
+        numbers = F.array_append("_numbers", F.log(rate / (1 - rate)))
+        described = lookup(described, records, keys).withColumn("_numbers", numbers).drop("_rates")
+    compact = described.select(*kept, label, "_fold", "_numbers", "_codes")
     sizes = [size for _, size in features.categories]
     indicators = [_one_hot(F.get("_codes", place), size) for place, size in enumerate(sizes)]
     examples = materialize(compact).withColumn("_values", F.concat("_numbers", *indicators))

@@ -1,7 +1,8 @@
 """Each venue's daily visitors over the coming weeks.
 
-A day's forecast is the median of the venue's recent same weekdays, scaled by how holidays and their
-eves move demand across all venues. The median minimises absolute error and shrugs off banquets.
+A day's forecast is a weighted median of all the venue's same weekdays, in which recent ones weigh
+more, scaled by how holidays and their eves move demand across all venues. The median minimises
+absolute error and shrugs off banquets.
 """
 
 from __future__ import annotations
@@ -12,11 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covercount.analytics.demand_patterns import with_day_kind
-from covercount.functions.basics import median_of_sorted
 from covercount.report.visitors import successful
 
-HISTORY_WEEKS = 13
-
 
 def daily_visitors(reservations: DataFrame) -> DataFrame:
     """``visitors`` per venue and ``reservation_date``, for the days that have any."""
@@ -26,37 +24,38 @@ def daily_visitors(reservations: DataFrame) -> DataFrame:
 
 
 def forecast_visitors(
-    reservations: DataFrame, holidays: DataFrame, first_day: date, days: int = 28
+    reservations: DataFrame,
+    holidays: DataFrame,
+    first_day: date,
+    days: int = 28,
+    half_life_weeks: float = 8,
 ) -> DataFrame:
-    """A ``forecast`` per venue and ``reservation_date``, from visits before ``first_day`` alone."""
+    """A ``forecast`` per venue and ``reservation_date``, from all visits before ``first_day``.
+
+    A past day's weight halves every ``half_life_weeks``. Days without visitors count as 0, unless
+    they came before the venue's first visit. They need no rows, as all weights sum geometrically.
+    """
     past = daily_visitors(reservations).where(F.col("reservation_date") < first_day)
     day_factor = _day_kind_factor(past, holidays)
-    offset = F.datediff("reservation_date", F.lit(first_day))
-    as_if_ordinary = F.try_divide("visitors", day_factor)
-    if_recent = F.when(offset >= -7 * HISTORY_WEEKS, F.struct(offset, as_if_ordinary))
+    offset, decay = F.datediff("reservation_date", F.lit(first_day)), 0.5 ** (1 / half_life_weeks)
+    weekday = F.pmod(offset, F.lit(7))
+    weeks_open = F.floor((weekday - F.min(offset).over(Window.partitionBy("venue_id"))) / 7)
+    weight = (1 - decay) * F.pow(decay, (weekday - offset) / 7 - 1)
+    busiest_first = Window.partitionBy("venue_id", weekday).orderBy(F.desc("level"))
+    medians = (
+        F.max(F.when((weekday == day) & (F.col("share_at_least") > 0.5), F.col("level")))
+        for day in range(7)
+    )
     venues = (
         with_day_kind(past, holidays)
+        .withColumn("level", F.try_divide("visitors", day_factor))
+        .withColumn("share_at_least", F.sum(weight).over(busiest_first) / (1 - decay**weeks_open))
         .groupBy("venue_id")
-        .agg(
-            F.min(offset).alias("opened"),
-            F.map_from_entries(F.collect_list(if_recent)).alias("recent"),
-        )
+        .agg(F.array(*medians).alias("medians"))
     )
-
-    def history(weekday: Column) -> Column:
-        """Days without visitors count 0, unless they came before the venue's first visit."""
-        same_weekdays = F.sequence(weekday - 7 * HISTORY_WEEKS, weekday - 7, F.lit(7))
-        since_opening = F.filter(same_weekdays, lambda day: day >= F.col("opened"))
-        visitors = F.transform(
-            since_opening, lambda day: F.coalesce(F.try_element_at("recent", day), F.lit(0.0))
-        )
-        return F.sort_array(visitors)
-
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
-    usual = F.coalesce(median_of_sorted(F.get("histories", offset % 7)), F.lit(0.0))
-    coming = venues.withColumn("histories", F.transform(F.lit(list(range(7))), history)).select(
-        "venue_id", "histories", F.explode(horizon).alias("reservation_date")
-    )
+    usual = F.coalesce(F.get("medians", weekday), F.lit(0.0))
+    coming = venues.withColumn("reservation_date", F.explode(horizon))
     return with_day_kind(coming, holidays).select(
         "venue_id", "reservation_date", (usual * day_factor).alias("forecast")
     )

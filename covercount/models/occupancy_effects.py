@@ -21,6 +21,10 @@ from covercount.report.demand import with_weekday
 from covercount.storage.scratch import materialize
 
 TOLERANCE = 1e-9
+MAX_STEPS = 1000
+
+# The longest vector that is fetched and sent out again: a seating at every second of a 28-hour day.
+MAX_SEATINGS = 7 * 28 * 3600
 
 _SEATING = ["weekday", "reservation_time"]
 
@@ -28,7 +32,8 @@ _SEATING = ["weekday", "reservation_time"]
 def occupancy_effects(slots: DataFrame, penalty: float = 1.0) -> DataFrame:
     """For each ``factor`` and ``level``: its ``slots`` and the overall mean plus its effect.
 
-    The effects minimise the squared errors plus ``penalty`` times their own squares.
+    The effects minimise the squared errors plus ``penalty`` times their own squares. It is an error
+    if there are more than ``MAX_SEATINGS`` pairs of weekday and time, or if the solver stalls.
     """
     cells = materialize(
         with_weekday(slots)
@@ -64,7 +69,10 @@ class _Week:
     """
 
     def __init__(self, cells: DataFrame) -> None:
-        totals = cells.groupBy(*_SEATING).agg(*sums("slots", "occupancy")).toArrow()
+        totals = cells.groupBy(*_SEATING).agg(*sums("slots", "occupancy"))
+        if (seatings := totals.count()) > MAX_SEATINGS:
+            raise ValueError(f"{seatings} distinct seatings; is reservation_time a time of day?")
+        totals = totals.toArrow()
         weekdays, times, self.slots, occupancy_sums = (part.to_numpy() for part in totals.columns)
         self.mean = float(occupancy_sums.sum() / max(self.slots.sum(), 1))
         self.excess = occupancy_sums - self.mean * self.slots
@@ -133,10 +141,12 @@ def _conjugate_gradients(
     direction = residual / diagonal
     error = residual @ direction
     small_enough = error * TOLERANCE**2
-    while error > small_enough:
+    for _ in range(MAX_STEPS):
+        if error <= small_enough:
+            return solution
         image = apply_system(direction)
         step = error / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         error, earlier_error = residual @ (residual / diagonal), error
         direction = residual / diagonal + direction * error / earlier_error
-    return solution
+    raise RuntimeError(f"the occupancy effects did not converge in {MAX_STEPS} steps")

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from covercount.models import forecast, predictions, recommendations, segments, unconstrained
+from covercount.models.confidence import score_confidence
 from covercount.models.occupancy_effects import occupancy_effects
 from covercount.sources.extract import EXTRACTED_ON, read_table, read_tables
 
@@ -22,6 +23,11 @@ def adjusted_occupancy_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy_effects(read_table(spark, data_dir, "reservation_slots"))
 
 
+def preference_score_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each venue's time-of-day scores with a 95% interval and the chance of being its best."""
+    return score_confidence(read_table(spark, data_dir, "reservation_slots"))
+
+
 def sellout_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """Venues for each guest to try next.
 
 Two venues are linked whenever a guest discovered one right after the other. A venue's score for a
-guest is its strongest link from one of the guest's favourite venues, or its overall popularity if
-that is more. Each of those lists is sorted once. A guest who knows ``n`` venues finds the best
-``count`` new ones within the first ``n + count`` places of every list, so the exact top is found
-without ever pairing all guests with all venues.
+guest is its strongest link from any venue that the guest knows, or its overall popularity if that is
+more. Each of those lists is sorted once. A guest who knows ``n`` venues finds the best ``count`` new
+ones within the first ``n + count`` places of every list, so the exact top is found without pairing
+all guests with all venues. The lists are sparse: even a guest of every venue reads each link once.
 """
 
 from __future__ import annotations
@@ -20,15 +20,13 @@ from covercount.operators.ranking import top_per_group
 from covercount.report.visitors import successful
 from covercount.storage.scratch import materialize
 
-FAVOURITES = 3
-
 # A discovery counts half after this many days, so that closed venues fade out.
 HALF_LIFE_DAYS = 180
 
 # Added to a venue's total link weight, so that a handful of links cannot look decisive.
 PRIOR_WEIGHT = 3.0
 
-# What a share of all guests is worth beside the same share of a favourite's links.
+# What a share of all guests is worth beside the same share of a known venue's links.
 POPULARITY_WEIGHT = 0.3
 
 
@@ -36,11 +34,12 @@ def recommend_venues(reservations: DataFrame, cutoff: date, count: int = 5) -> D
     """For each guest before ``cutoff``, the ``count`` best venues that they had not yet visited."""
     acquaintances = materialize(_acquaintances(reservations, cutoff))
     lists = OrderedGroups.of(
-        materialize(_scored_lists(acquaintances)), ["favourite"], ["weakness", "venue_id"]
+        materialize(_scored_lists(acquaintances)), ["origin"], ["weakness", "venue_id"]
     ).scan(place=running_sum(F.lit(1)))
-    entries = broadcast_if_few(materialize(lists.rows.drop("weakness")))
+    entries = materialize(lists.rows.drop("weakness"))
+    places = _places_to_read(acquaintances, entries, count)
     candidates = (
-        lookup(_places_to_read(acquaintances, count), entries, ["favourite", "place"], "inner")
+        lookup(places, broadcast_if_few(entries), ["origin", "place"], "inner")
         .groupBy("user_id", "venue_id")
         .agg(F.max("score").alias("score"))
         .join(acquaintances, ["user_id", "venue_id"], "left_anti")
@@ -56,42 +55,40 @@ def _acquaintances(reservations: DataFrame, cutoff: date) -> DataFrame:
         successful(reservations, "user_id", "venue_id")
         .where(F.col("reservation_date") < cutoff)
         .groupBy("user_id", "venue_id")
-        .agg(F.count("*").alias("visits"), F.min("reservation_date").alias("discovered_on"))
+        .agg(F.min("reservation_date").alias("discovered_on"))
         .withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS).cast("decimal(7,6)"))
     )
 
 
 def _scored_lists(acquaintances: DataFrame) -> DataFrame:
-    """The venues linked to each ``favourite``, and under a null favourite all venues."""
+    """The venues linked to each ``origin``, and under a null origin all venues."""
     steps = (
         OrderedGroups.of(acquaintances, ["user_id"], ["discovered_on", "venue_id"])
         .scan(earlier=previous("venue_id"))
         .rows.where(F.col("earlier").isNotNull())
     )
     both_ways = steps.selectExpr(
-        "stack(2, earlier, venue_id, venue_id, earlier) AS (favourite, venue_id)", "weight"
+        "stack(2, earlier, venue_id, venue_id, earlier) AS (origin, venue_id)", "weight"
     )
     links = (
         stack(both_ways, acquaintances.select("venue_id", "weight"))
-        .groupBy("favourite", "venue_id")
+        .groupBy("origin", "venue_id")
         .agg(F.sum("weight").alias("weight"))
     )
     share = F.col("weight") / (F.col("total") + PRIOR_WEIGHT)
-    score = F.nvl2("favourite", share, share * POPULARITY_WEIGHT)
-    return with_total(links, "weight", "total", ["favourite"]).select(
-        "favourite", "venue_id", score.alias("score"), (-score).alias("weakness")
+    score = F.nvl2("origin", share, share * POPULARITY_WEIGHT)
+    return with_total(links, "weight", "total", ["origin"]).select(
+        "origin", "venue_id", score.alias("score"), (-score).alias("weakness")
     )
 
 
-def _places_to_read(acquaintances: DataFrame, count: int) -> DataFrame:
+def _places_to_read(acquaintances: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     """For each guest, every list and ``place`` in it that can hold one of their best venues."""
-    liked_first = [F.desc("visits"), F.desc("discovered_on"), "venue_id"]
-    favourites = top_per_group(acquaintances, ["user_id"], liked_first, FAVOURITES)
-    guests = (
-        stack(acquaintances, favourites.select("user_id", F.col("venue_id").alias("favourite")))
-        .groupBy("user_id")
-        .agg(F.count("venue_id").alias("known"), F.collect_list("favourite").alias("favourites"))
+    guests = acquaintances.groupBy("user_id").agg(F.count("*").alias("known"))
+    lengths = lists.groupBy("origin").agg(F.count("*").alias("length"))
+    own_lists = acquaintances.select("user_id", F.col("venue_id").alias("origin"))
+    readers = stack(lookup(own_lists, guests, ["user_id"]), guests)
+    places = F.sequence(F.lit(1), F.least(F.col("known") + count, "length"))
+    return lookup(readers, lengths, ["origin"], "inner").select(
+        "user_id", "origin", F.explode(places).alias("place")
     )
-    lists = guests.withColumn("favourite", F.explode(F.array_append("favourites", None)))
-    places = F.sequence(F.lit(1), F.col("known") + count)
-    return lists.select("user_id", "favourite", F.explode(places).alias("place"))

@@ -5,8 +5,10 @@ WITH parties AS (
     GROUP BY slot_id, coalesce('user ' || user_id, 'try ' || reservation_id)
 ), demands AS (
     SELECT slot_id, venue_id, isodow(reservation_date)::INTEGER AS weekday, reservation_time,
-        status,
-        max_capacity, coalesce(sum(booked), 0) AS seats, coalesce(sum(asked), 0)::BIGINT AS demand
+        status, max_capacity, coalesce(sum(booked), 0) AS seats,
+        (greatest(coalesce(sum(booked), 0), max(if(status = 'SOLD_OUT',
+            max_capacity::BIGINT - least(remaining_capacity, 0), 0)))
+            + coalesce(sum(asked - booked), 0))::BIGINT AS demand
     FROM reservation_slots LEFT JOIN parties USING (slot_id)
     WHERE reservation_date < '2025-07-01' AND max_capacity > 0 AND status IS DISTINCT FROM 'CLOSED'
         AND venue_id IS NOT NULL AND reservation_time IS NOT NULL

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercount.functions.basics import known, sum_or_zero, sums
+from covercount.functions.scores import seats_taken
 from covercount.functions.status import CLOSED, FAILED, SOLD_OUT, SUCCESS, has_status
 from covercount.operators.ranking import histogram, percentile
 from covercount.report.demand import with_weekday
@@ -39,9 +40,14 @@ def suggest_capacities(
 ) -> DataFrame:
     """Demand per weekly seating, and the capacity that meets it on ``service_percent`` of days.
 
-    A slot's demand is its seats booked plus those turned away. ``sold_out_demand`` is the mean over
-    the sold-out slots. Closed slots are left out, as are those still filling, from ``before`` on.
+    A slot's demand is its seats filled plus those turned away. A sold-out slot filled at least its
+    capacity and the seats taken by its own counter, even if their reservations are not on record.
+    ``sold_out_demand`` is the mean over the sold-out slots. A suggested capacity of 0 means that
+    nobody asked for the seating on that share of its days, so it may not be worth offering. Closed
+    slots are left out, as are those still filling, from ``before`` on.
     """
+    if_sold_out = F.when(has_status(SOLD_OUT), F.greatest("max_capacity", seats_taken()))
+    filled = F.greatest("booked", if_sold_out, F.lit(0))
     seating = ["venue_id", "weekday", "reservation_time"]
     is_over = F.col("reservation_date") < before
     offered = slots.where(is_over & (F.col("max_capacity") > 0) & ~has_status(CLOSED))
@@ -49,7 +55,7 @@ def suggest_capacities(
         with_weekday(offered)
         .where(known(*seating))
         .join(seats_asked(reservations), "slot_id", "left")
-        .withColumn("demand", F.coalesce(F.col("booked") + F.col("turned_away"), F.lit(0)))
+        .withColumn("demand", filled + F.coalesce("turned_away", F.lit(0)))
     )
     extras = [F.count_if(has_status(SOLD_OUT)).alias("sold_out"), *sums("max_capacity", "booked")]
     slot_count, sold_out, demand = F.sum("rows_at"), F.sum("sold_out"), F.col("demand")

@@ -1,15 +1,25 @@
 """The models, judged on held-out data or against a direct solution."""
 
 from datetime import date, timedelta
+from math import comb
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from covercount.models import forecast, predictions, queries, recommendations, segments
+from covercount.models import (
+    forecast,
+    occupancy_effects,
+    predictions,
+    queries,
+    recommendations,
+    segments,
+)
+from covercount.models.confidence import score_confidence
 from covercount.models.queries import FORECAST_START, TRAINING_CUTOFF
-from covercount.models.unconstrained import seats_asked
+from covercount.models.unconstrained import seats_asked, suggest_capacities
+from covercount.report import demand
 from covercount.sources.extract import read_table, read_tables
 from tests.support import frame, run_sql, tuples
 
@@ -83,13 +93,15 @@ def test_prediction_falls_back_to_the_overall_rate(spark, earlier, expected):
     assert tuples(scored, "cancelled", "probability") == [(False, expected)]
 
 
-def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
-    rows = queries.visitor_forecast(spark, sample_dir).collect()
+@pytest.mark.parametrize("extract", ["sample_dir", "large_dir"])
+def test_forecast_beats_repeating_the_last_week(spark, request, extract):
+    data_dir = request.getfixturevalue(extract)
+    rows = queries.visitor_forecast(spark, data_dir).collect()
     daily = """
         SELECT venue_id, reservation_date, sum(party_size)::BIGINT FROM reservations
         WHERE status = 'SUCCESS' AND party_size > 0 GROUP BY ALL
     """
-    venues, days, totals = run_sql(daily, sample_dir).to_pydict().values()
+    venues, days, totals = run_sql(daily, data_dir).to_pydict().values()
     visitors = dict(zip(zip(venues, days), totals))
     error = naive_error = 0
     for venue_id, day, actual, predicted in rows:
@@ -124,6 +136,22 @@ def test_forecast_follows_weekdays_holidays_and_a_late_opening(spark):
     assert tuples(coming.where("forecast > 0")) == [(1, mondays[4], 10.0), (1, mondays[5], 20.0)]
 
 
+@pytest.mark.parametrize(("oldest", "expected"), [(2, 2), (10, 10)])
+def test_a_week_long_past_can_tip_the_forecast(spark, oldest, expected):
+    # Twenty weeks are dealt to two party sizes so that their weights nearly balance.
+    sizes, lead = [], 0
+    for age in range(20):
+        sizes.append(10 if lead <= 0 else 2)
+        lead += 0.5 ** (age / 8) * (1 if lead <= 0 else -1)
+    visits = [
+        {"venue_id": 1, "reservation_date": FORECAST_START - timedelta(weeks=age), "party_size": size}
+        for age, size in enumerate([*sizes, oldest], 1)
+    ]
+    reservations = frame(spark, "reservations", [{**row, "status": "SUCCESS"} for row in visits])
+    coming = forecast.forecast_visitors(reservations, frame(spark, "holidays"), FORECAST_START, 1)
+    assert tuples(coming, "forecast") == [(expected,)]
+
+
 def test_segments_are_tight_and_ordered_by_bookings(spark, sample_dir):
     guests = queries.customer_segments(spark, sample_dir).toPandas().sort_values("user_id")
     habits = """
@@ -170,29 +198,50 @@ def test_every_guest_gets_five_new_venues_or_all_that_are_left(spark, any_dir):
         assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
 
 
+def test_even_a_guest_s_least_visited_venue_leads_to_a_recommendation(spark):
+    tours = {1: [4, 1, 1, 2, 2, 3, 3], 2: [4, 9], 3: [8], 4: [8]}
+    rows = [
+        {"user_id": user, "venue_id": venue, "reservation_date": date(2025, 4, day)}
+        for user, tour in tours.items()
+        for day, venue in enumerate(tour, 1)
+    ]
+    reservations = frame(spark, "reservations", [{**row, "status": "SUCCESS"} for row in rows])
+    picks = recommendations.recommend_venues(reservations, TRAINING_CUTOFF).where("user_id = 1")
+    assert tuples(picks, "rank", "venue_id") == [(1, 9), (2, 8)]
+
+
+def test_a_guest_of_every_venue_reads_each_link_once(spark):
+    visit = {"user_id": 1, "reservation_date": date(2025, 4, 1), "status": "SUCCESS"}
+    reservations = frame(spark, "reservations", [{**visit, "venue_id": v} for v in range(2000)])
+    acquaintances = recommendations._acquaintances(reservations, TRAINING_CUTOFF)
+    lists = recommendations._scored_lists(acquaintances)
+    assert recommendations._places_to_read(acquaintances, lists, 5).count() == 2 * 1999 + 2000
+
+
 def test_recommendations_equal_scoring_every_venue_for_every_guest(spark, sample_dir):
     reservations = read_table(spark, sample_dir, "reservations")
     acquaintances = recommendations._acquaintances(reservations, TRAINING_CUTOFF)
     lists = recommendations._scored_lists(acquaintances)
-    scores = {(row.favourite, row.venue_id): row.score for row in lists.collect()}
+    scores = {(row.origin, row.venue_id): row.score for row in lists.collect()}
     venues = {venue for _, venue in scores}
-    liked_first = acquaintances.orderBy(F.desc("visits"), F.desc("discovered_on"), "venue_id")
 
     expected = []
-    for user, visited in liked_first.toPandas().groupby("user_id").venue_id.agg(list).items():
+    for user, visited in acquaintances.toPandas().groupby("user_id").venue_id.agg(list).items():
         best = sorted(
-            (-max(scores.get((favourite, venue), 0) for favourite in [None, *visited[:3]]), venue)
+            (-max(scores.get((origin, venue), 0) for origin in [None, *visited]), venue)
             for venue in venues.difference(visited)
         )[:5]
         expected += [(user, rank, venue, -score) for rank, (score, venue) in enumerate(best, 1)]
     assert tuples(recommendations.recommend_venues(reservations, TRAINING_CUTOFF)) == expected
 
 
-def test_recommendations_beat_popularity_without_seeing_later_visits(spark, sample_dir):
-    reservations = read_table(spark, sample_dir, "reservations")
+@pytest.mark.parametrize("extract", ["sample_dir", "large_dir"])
+def test_recommendations_beat_popularity_without_seeing_later_visits(spark, request, extract):
+    data_dir = request.getfixturevalue(extract)
+    reservations = read_table(spark, data_dir, "reservations")
     blinded = altered_from(reservations, TRAINING_CUTOFF, venue_id=-1)
     picks = recommendations.recommend_venues(blinded, TRAINING_CUTOFF).toPandas()
-    visits = run_sql(VISITS, sample_dir).to_pandas().drop_duplicates()
+    visits = run_sql(VISITS, data_dir).to_pandas().drop_duplicates()
     training, later = visits[visits.is_training], visits[~visits.is_training]
     picked, visited, tried = (
         rows.groupby("user_id").venue_id.agg(set) for rows in (picks, training, later)
@@ -227,6 +276,63 @@ def test_occupancy_effects_equal_the_direct_ridge_solution(spark, request, extra
     np.testing.assert_allclose(found.adjusted_occupancy[design.columns], mean + effects, rtol=1e-5)
 
 
+@pytest.mark.parametrize(("limit", "message"), [("MAX_SEATINGS", "seatings"), ("MAX_STEPS", "converge")])
+def test_occupancy_effects_fail_instead_of_cutting(spark, awkward_dir, monkeypatch, limit, message):
+    monkeypatch.setattr(occupancy_effects, limit, 1)
+    with pytest.raises((ValueError, RuntimeError), match=message):
+        queries.adjusted_occupancy_effects(spark, awkward_dir)
+
+
+@pytest.mark.parametrize("block_slots", [7, 2000])
+def test_resampled_scores_follow_the_exact_binomial_law(spark, block_slots):
+    # A slot scores 5 if it is full and 0 if it is empty, so a resample's score is binomial.
+    seatings = {(1, 10): (100, 60), (1, None): (100, 55), (None, 10): (1, 1), (None, 20): (3, 3)}
+    rows = [
+        dict(venue_id=venue, reservation_time=time, max_capacity=1, remaining_capacity=int(n >= full))
+        for (venue, time), (count, full) in seatings.items()
+        for n in range(count)
+    ]
+    found = score_confidence(frame(spark, "reservation_slots", rows), block_slots=block_slots)
+    single, tied, weaker, stronger = tuples(found)
+    assert (single, tied) == ((None, 10, 1, 5, 5, 5, 1), (None, 20, 3, 5, 5, 5, 1))
+
+    laws = [np.array([comb(100, k) * p**k * (1 - p) ** (100 - k) for k in range(101)]) for p in (0.55, 0.6)]
+    for (*_, score, low, high, top_chance), law, rival in zip((weaker, stronger), laws, laws[::-1]):
+        bounds = np.searchsorted(law.cumsum(), [0.01, 0.05, 0.95, 0.99])
+        assert score == pytest.approx(law @ np.arange(101) / 20)
+        assert bounds[0] <= round(low * 20) <= bounds[1] and bounds[2] <= round(high * 20) <= bounds[3]
+        assert top_chance == pytest.approx(law @ rival.cumsum(), abs=0.05)
+
+
+def test_unrounded_scores_lie_close_to_the_published_ones(spark, awkward_dir):
+    seating = ["venue_id", "reservation_time"]
+    published = demand.demand_by(read_table(spark, awkward_dir, "reservation_slots"), *seating)
+    expected = tuples(published, *seating, "slots", "preference_score")
+    found = tuples(queries.preference_score_confidence(spark, awkward_dir))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=0.06)
+    assert all(low <= high and 0 <= chance <= 1 for *_, low, high, chance in found)
+
+
+def test_a_sold_out_slot_was_wanted_for_at_least_its_seats(spark):
+    monday = date(2025, 3, 3)
+    states = [("SOLD_OUT", 0), ("SOLD_OUT", -2), ("SOLD_OUT", None), ("AVAILABLE", 7), ("CLOSED", 0)]
+    seating = {"venue_id": 1, "reservation_time": 100, "max_capacity": 10}
+    rows = [
+        dict(seating, reservation_date=monday + timedelta(7 * week), status=s, remaining_capacity=left)
+        for week, (s, left) in enumerate(states)
+    ]
+    slots = frame(spark, "reservation_slots", [*rows, {**rows[3], "reservation_time": 200}])
+    tries = [(2, "SUCCESS", 4), (2, "FAILED", 5), (3, "SUCCESS", 15), (4, "SUCCESS", 3)]
+    rows = [{"slot_id": slot, "status": status, "party_size": size} for slot, status, size in tries]
+    found = suggest_capacities(slots, frame(spark, "reservations", rows), date(2025, 7, 1))
+    # The four open slots were wanted for 10, 12 + 5, 15 and 3 seats.
+    assert tuples(found) == [
+        (1, 1, 100, 4, 3, 10.0, 5.5, 11.25, 14.0, 17),
+        (1, 1, 200, 1, 0, 10.0, 0.0, 0.0, None, 0),
+    ]
+
+
 def test_a_refused_party_counts_once_unless_it_got_in(spark):
     tries = [
         (1, "FAILED", 4),
@@ -253,6 +359,7 @@ def test_a_refused_party_counts_once_unless_it_got_in(spark):
         queries.cancellation_prediction,
         queries.visitor_forecast,
         queries.customer_segments,
+        queries.preference_score_confidence,
     ],
 )
 def test_models_give_no_rows_for_empty_tables(spark, empty_dir, query):
