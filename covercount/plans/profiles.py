@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covercount.operators.joins import stack
 from covercount.operators.ordered import OrderedGroups, following, previous, running_sum
 from covercount.sources.profile_messages import PROFILE, parse_messages, saved_profiles
-from covercount.sources.schemas import SCHEMAS
-from covercount.storage.tables import KeyedTable, VersionedTable
+from covercount.sources.schemas import SCHEMAS, Schema
+from covercount.storage.scratch import workspace
+from covercount.storage.tables import KeyedTable
 
 _PARSED_SCHEMA = {**SCHEMAS["profile_updates"], "is_valid": "boolean", **PROFILE}
 _HISTORY_SCHEMA = {
@@ -38,19 +40,31 @@ class ProfileHistory:
     """The ``history`` table and the ``quarantine`` of invalid messages, under ``output``."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._parsed = KeyedTable(
-            spark, f"{output}/parsed_messages", _PARSED_SCHEMA, ["message_id"]
-        )
-        self.history = VersionedTable(spark, f"{output}/profile_history", _HISTORY_SCHEMA)
-        self.quarantine = VersionedTable(
-            spark, f"{output}/invalid_messages", SCHEMAS["profile_updates"]
-        )
+        def table(name: str, schema: Schema, *keys: str) -> KeyedTable:
+            return KeyedTable(spark, f"{output}/{name}", schema, keys)
+
+        self._parsed = table("parsed_messages", _PARSED_SCHEMA, "user_id", "message_id")
+        self.history = table("profile_history", _HISTORY_SCHEMA, "user_id", "version")
+        self.quarantine = table("invalid_messages", SCHEMAS["profile_updates"], "message_id")
 
     def load(self, messages: DataFrame) -> None:
-        """Add the messages not seen before. Late ones are fitted in among the earlier loads."""
+        """Add the messages not seen before, and redo the history of their users alone.
+
+        Late messages are fitted in among the earlier loads. The messages are marked as seen last,
+        so a load that stopped halfway is simply done again.
+        """
+        version = self._parsed.next_version()
+        seen = self._parsed.read_matching(messages, "message_id")
         payload_if_invalid = F.when(~F.col("is_valid"), F.col("payload"))
-        parsed = parse_messages(messages).withColumn("payload", payload_if_invalid)
-        self._parsed.insert_missing(parsed.distinct())
-        stored = self._parsed.read()
-        self.quarantine.replace(stored.where(~F.col("is_valid")))
-        self.history.replace(profile_versions(saved_profiles(stored)))
+        parsed = parse_messages(messages).withColumn("payload", payload_if_invalid).distinct()
+        with workspace(messages.sparkSession) as work:
+            new = work.store(parsed.join(seen, "message_id", "left_anti"))
+            self.quarantine.upsert(new.where(~F.col("is_valid")), version)
+
+            news = new.where("is_valid")
+            earlier = self._parsed.read_matching(news, "user_id")
+            saves = work.store(saved_profiles(stack(earlier, news)))
+            outdated = self.history.read_matching(news, "user_id", version).select(self.history.keys)
+            versions = profile_versions(saves).join(outdated, self.history.keys, "full")
+            self.history.upsert(versions, version, remove_if=F.col("valid_from").isNull())
+            self._parsed.upsert(new, version)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covercount.plans.backfill import backfill_reports
 from covercount.plans.daily_report import run_daily_report
+from covercount.plans.erasure import store_erased, stored_rows
+from covercount.plans.mart import publish_mart
 from covercount.plans.profiles import ProfileHistory
 from covercount.plans.reservation_tables import merge_reservations, publish_successful
 from covercount.plans.slot_dumps import SlotDumps
@@ -59,6 +61,22 @@ def successful_reservations(
     return publish_successful(reservations, output or scratch_path(spark, "tables")).read()
 
 
+def booking_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every booking linked to its slot, venue, guest and calendar, for dashboards."""
+    return publish_mart(Extract(spark, data_dir), output or scratch_path(spark, "tables")).read()
+
+
+def deleted_account_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    extracted_at: datetime = EXTRACTED_AT,
+) -> DataFrame:
+    """Store the bookings and feeds without the ids, notes and profiles of deleted accounts."""
+    output = output or scratch_path(spark, "tables")
+    return stored_rows(store_erased(Extract(spark, data_dir), output, extracted_at))
+
+
 def reservations_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the change feed into a stored copy of the reservations."""
     reservations, changes = read_tables(spark, data_dir, "reservations", "reservation_changes")

@@ -2,37 +2,76 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covercount.session import ship_package
+from covercount.sources.json_text import object_members
 from covercount.sources.schemas import ddl
 
 PROFILE = {"age_group": "string", "gender": "string"}
 
-_ENVELOPE_SCHEMA = f"items array<struct<{ddl(PROFILE)}, _seal string>>, malformed string"
+_ENVELOPE = f"items array<struct<{ddl(PROFILE)}, _seal string>>, malformed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Spark's parser limits nesting, digits and names. No shorter payload can reach any of its limits.
+_SHORTEST_OVERSIZED = 1000
+# How the values begin that Spark may have respelt: fractions, infinities, minus zero, containers.
+_MAYBE_RESPELT = r'^(-?[0-9]+\.[0-9]|"-?Infinity"|0$|[\[{])'
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``is_valid``, whether the payload is exactly one JSON object, and the profile in it.
 
+    A member that is no string stands as its own JSON text, without white space between the tokens.
+
     Spark's parser ignores whatever follows the first value. So the payload is parsed inside a list,
-    ahead of a seal that it cannot imitate: it is one whole value only if the seal comes second.
+    between two seals that it cannot imitate: it is one whole value only if both stay in place. The
+    few payloads on which that parser may err get a second reading in Python.
     """
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    profile, second = F.get("envelope.items", 0), F.get("envelope.items", 1)
-    is_sealed = F.col("envelope.malformed").isNull() & second["_seal"].eqNullSafe(seal)
-    is_valid = is_sealed & profile.isNotNull()
+    sealing = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    parts = F.lit('{"items":['), sealing, F.lit(","), "payload", F.lit(","), sealing, F.lit("]}")
+    first, profile, last = (F.get("envelope.items", place) for place in range(3))
+    is_valid = (
+        F.col("envelope.malformed").isNull()
+        & F.array_size("envelope.items").eqNullSafe(3)
+        & first["_seal"].eqNullSafe(seal)
+        & last["_seal"].eqNullSafe(seal)
+        & profile.isNotNull()
+    )
+    members = [profile[name].alias(name) for name in PROFILE]
+    is_doubtful = F.when(is_valid, F.exists(F.array(*members), lambda m: m.rlike(_MAYBE_RESPELT)))
+    is_doubtful = is_doubtful.otherwise(F.length("payload") >= _SHORTEST_OVERSIZED)
+
+    ship_package(messages.sparkSession)
+    read_exactly = F.arrow_udf(_read_exactly, f"is_valid boolean, {ddl(PROFILE)}")
+    reading = F.when(F.col("doubtful").isNull(), F.struct(is_valid.alias("is_valid"), *members))
     return (
-        messages.withColumn("envelope", F.from_json(sealed, _ENVELOPE_SCHEMA, _STRICT_JSON))
-        .withColumns({"is_valid": is_valid, **{name: profile[name] for name in PROFILE}})
-        .drop("envelope")
+        messages.withColumn("envelope", F.from_json(F.concat(*parts), _ENVELOPE, _STRICT_JSON))
+        .withColumn("doubtful", F.when(is_doubtful, F.make_valid_utf8("payload")))
+        .withColumn("reading", reading)
+        .withColumn("reading", F.coalesce("reading", read_exactly("doubtful")))
+        .select(*messages.columns, "reading.*")
+    )
+
+
+def _read_exactly(payloads: pa.Array) -> pa.Array:
+    """The reading of each payload that is not null."""
+    is_given = payloads.is_valid()
+    found = [object_members(payload, PROFILE) for payload in payloads.filter(is_given).to_pylist()]
+    readings = pa.array(
+        [{"is_valid": members is not None, **(members or {})} for members in found],
+        pa.struct({"is_valid": pa.bool_(), **dict.fromkeys(PROFILE, pa.string())}),
     )
+    places = pc.subtract(pc.cumulative_sum(is_given.cast(pa.int64())), 1)
+    return readings.take(pc.if_else(is_given, places, None))
 
 
 def saved_profiles(parsed: DataFrame) -> DataFrame:

@@ -3,21 +3,28 @@
 import json
 import random
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from covercount.analytics.queries import visitors_by_age_at_booking
 from covercount.plans import queries
+from covercount.plans.erasure import UnerasedVersions, store_erased
+from covercount.plans.mart import publish_mart
 from covercount.plans.profiles import ProfileHistory
 from covercount.plans.reservation_tables import merge_reservations, publish_successful
 from covercount.plans.slot_dumps import SlotDumps
 from covercount.plans.visitor_ledger import restate_monthly_visitors
 from covercount.quality.validation import NEEDED_COLUMNS, quarantine_table, validate_sources
-from covercount.sources.extract import EXTRACTED_AT, read_table, read_tables
+from covercount.report.visitors import monthly_visitors
+from covercount.sources.extract import EXTRACTED_AT, Extract, read_table, read_tables
+from covercount.sources.json_text import object_members
 from covercount.sources.profile_messages import parse_messages
 from covercount.sources.schemas import SchemaError
 from covercount.storage.replica import Replica
-from tests.support import assert_matches_sql, failing, frame, tuples
+from covercount.storage.tables import VersionedTable
+from tests.support import assert_matches_sql, failing, frame, tuples, write_extract
 
 
 def test_dump_lines_are_typed_or_quarantined_once(spark, tmp_path):
@@ -60,6 +67,44 @@ def test_payloads_are_valid_exactly_when_they_are_one_json_object(spark):
     parsed = parse_messages(frame(spark, "profile_updates", [{"payload": p} for p in payloads]))
     verdicts = parsed.select("payload", "is_valid").collect()
     assert [payload for payload, is_valid in verdicts if is_valid != is_object(payload)] == []
+    assert [p for p in payloads if (object_members(p, []) is not None) != is_object(p)] == []
+
+
+def test_unusual_payloads_reach_both_profile_queries_unchanged(spark, tmp_path):
+    # Made-up payloads that a parser with size limits, or one that respells numbers, gets wrong.
+    numbers = ["1e999", "12345678901234567890.5", "2e1", "20.50", "-0", "[1e2,{}]"]
+    oversized = [f'"x":{"[" * 50_000}{"]" * 50_000}', f'"x":{"9" * 1200}', f'"{"n" * 60_000}":1']
+    ages = {f'{{"age_group": {number}}}': number for number in numbers}
+    ages |= {f'{{{member},"age_group":"40\\ub300"}}': "40대" for member in oversized}
+    invalid = ['{}],"items":[{"age_group":"30대"}', f'{{{oversized[0]},"age_group":"30대",}}']
+    users = list(enumerate([*ages, *invalid]))
+    booking = {"status": "SUCCESS", "party_size": 1, "created_at": EXTRACTED_AT}
+    folder = write_extract(
+        tmp_path,
+        profile_updates=[{"user_id": u, "saved_at": EXTRACTED_AT, "payload": p} for u, p in users],
+        reservations=[{"user_id": user, **booking} for user, _ in users],
+    )
+    history = queries.profile_history(spark, folder)
+    assert tuples(history, "user_id", "age_group") == list(enumerate(ages.values()))
+    by_age = dict(tuples(visitors_by_age_at_booking(spark, folder), "age_group", "visitors"))
+    assert by_age == {**dict.fromkeys({*numbers, "20대"} - {"20.50"}, 1), "40대": 3, "None": 2}
+
+
+def test_a_load_rewrites_only_the_users_with_new_messages(spark, tmp_path):
+    def messages(*rows):
+        names = "message_id", "user_id", "saved_at", "payload"
+        rows = [(n, user, datetime(2025, 1, day), f'{{"gender":"{g}"}}') for n, user, day, g in rows]
+        return frame(spark, "profile_updates", [dict(zip(names, row)) for row in rows])
+
+    profiles = ProfileHistory(spark, str(tmp_path))
+    profiles.load(messages((1, 1, 1, "F"), (2, 1, 2, "M"), (3, 2, 1, "M")))
+    profiles.load(messages((3, 2, 1, "M"), (4, 1, 2, "F")))
+    assert tuples(profiles.history.read(), "user_id", "gender", "valid_to") == [
+        (1, "F", None),
+        (2, "M", None),
+    ]
+    (second_load,) = tmp_path.glob("profile_history/*-after0")
+    assert {user for (user,) in tuples(spark.read.parquet(str(second_load)), "user_id")} == {1}
 
 
 def test_profile_history_is_the_same_however_the_messages_are_split(spark, awkward_dir, tmp_path):
@@ -103,6 +148,49 @@ def test_successful_reservations_are_split_by_month_and_replaced(spark, tmp_path
     assert any("/month=2024-02/" in file for file in table.read().inputFiles())
 
 
+def test_a_failed_run_leaves_the_mart_and_a_rerun_replaces_it(spark, awkward_dir, empty_dir, tmp_path):
+    def read(table):
+        rows = read_table(spark, awkward_dir, table)
+        return failing(rows, "region") if table == "venues" else rows
+
+    mart = publish_mart(Extract(spark, awkward_dir), str(tmp_path))
+    with pytest.raises(Exception, match="simulated outage"):
+        publish_mart(SimpleNamespace(spark=spark, read=read), str(tmp_path))
+    stored = VersionedTable(spark, mart.path, mart.schema)
+    assert_matches_sql(stored.read(), "booking_mart", awkward_dir)
+    assert queries.booking_mart(spark, empty_dir, str(tmp_path)).count() == stored.read().count() == 0
+
+
+def test_a_stopped_erasure_is_repeated_and_leaves_no_trace(spark, awkward_dir, tmp_path, monkeypatch):
+    source, write = Extract(spark, awkward_dir), VersionedTable._write
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        raise OSError("simulated outage")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(VersionedTable, "_write", write_and_crash)
+        store_erased(source, str(tmp_path), EXTRACTED_AT)
+    stored = store_erased(source, str(tmp_path), EXTRACTED_AT)["reservations"].read()
+    original, in_any_file = source.read("reservations"), spark.read.parquet(f"{tmp_path}/reservations/*")
+    assert tuples(monthly_visitors(stored)) == tuples(monthly_visitors(original))
+    unlisted = (
+        rows.where("user_id IS NOT NULL").join(source.read("users"), "user_id", "left_anti").count()
+        for rows in (original, in_any_file)
+    )
+    assert next(unlisted) > 0 == next(unlisted)
+
+
+def test_erasure_names_the_earlier_versions_that_it_cannot_remove(spark, tmp_path):
+    booked = [{"user_id": 1, "request_note": "made-up note"}]
+    before = write_extract(tmp_path / "before", users=[{}], reservations=booked)
+    after = write_extract(tmp_path / "after", reservations=booked)
+    store_erased(Extract(spark, before), f"{tmp_path}/out", EXTRACTED_AT)
+    with pytest.raises(UnerasedVersions) as raised:
+        store_erased(Extract(spark, after), f"{tmp_path}/out", EXTRACTED_AT)
+    assert raised.value.paths == [f"{tmp_path}/out/reservations/v00000000-1-full"]
+
+
 def test_validation_quarantines_each_broken_rule(spark, tmp_path):
     tables = {name: frame(spark, name) for name in NEEDED_COLUMNS}
     tables["users"] = frame(spark, "users", [{"age_group": "20s", "gender": "f"}, {"gender": "x"}])
