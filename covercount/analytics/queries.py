@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from covercount.analytics import (
+    alternatives,
     cancellations,
     demand_patterns,
     demographics,
@@ -89,6 +90,12 @@ def refusal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.refusal_recovery(read_table(spark, data_dir, "reservations"))
 
 
+def refused_booking_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every refused booking, the nearest seating that had room at that moment."""
+    feeds = read_tables(spark, data_dir, "reservation_changes", "slot_changes")
+    return alternatives.refusal_alternatives(*feeds)
+
+
 def rebooking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moved booking traced back to its original."""
     return cancellations.rebooking_chains(read_table(spark, data_dir, "reservations"))
