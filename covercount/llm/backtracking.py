@@ -2,8 +2,8 @@
 
 A token sequence is the BPE encoding of its text exactly if each two neighbours are *compatible*:
 encoding their two texts together gives them back. So the encoder takes the longest token at each
-position, tries shorter ones if it is not compatible with the last, and steps back if none is. A dead
-end is never entered twice, which makes the time linear in the text.
+position, tries shorter ones if it is not compatible with the last, and steps back if none is. A
+dead end is never entered twice, which makes the time linear in the text.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from covercount.llm.arrays import as_binary, flat_bytes, number_distinct
 
-_CACHED_CHUNKS = 1 << 19
+_CACHED_CHUNKS = 1 << 18
+_CACHED_PAIRS = 1 << 17
 _LONGEST_CACHED_CHUNK = 64
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 
 
 class Codec:
@@ -38,6 +40,7 @@ class Codec:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._pre_tokenizer = ByteLevel(add_prefix_space=False)
+        self._space = _byte_symbols()[ord(" ")]
         self._is_boundary = _certain_boundaries(longest_first)
         self._encode_cached = lru_cache(_CACHED_CHUNKS)(self._encode_chunk)
 
@@ -47,6 +50,8 @@ class Codec:
         self._halves: list[tuple[int, int] | None] = [None] * id_count
         self._matcher = ahocorasick.Automaton()
         self._learn_merges(ids, spec["model"]["merges"])
+        # The compatibility table is filled on demand, as few of all possible pairs ever meet.
+        self._compatible = lru_cache(_CACHED_PAIRS)(self._are_compatible)
 
         # The offset table: the bytes of all tokens in one buffer, and where each begins.
         spellings = [b""] * id_count
@@ -74,7 +79,7 @@ class Codec:
             self._encode_cached(chunk)
             if len(chunk) <= _LONGEST_CACHED_CHUNK
             else self._encode_chunk(chunk)
-            for chunk in np.asarray(chunks)
+            for chunk in np.asarray(chunks.cast(pa.large_string()))
         ]
         packed, starts = flat_bytes(pa.array(encoded, pa.large_binary()).take(numbers))
         return packed.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4
@@ -105,7 +110,7 @@ class Codec:
         self._matcher.make_automaton()
 
     def _are_compatible(self, left: int, right: int) -> bool:
-        """Undo the merges of two neighbours, latest first; none across them may have come sooner."""
+        """Undo the merges of two neighbours, latest first; none across them may be due sooner."""
         deadline = math.inf
         while self._merge_rank.get((left, right), math.inf) >= deadline:
             left_made, right_made = self._made_at[left], self._made_at[right]
@@ -118,11 +123,13 @@ class Codec:
                 return True
         return False
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
+    def _encode_chunk(self, chunk: str) -> bytes:
         ids = array("i")
-        for part in self._special_pattern.split(chunk.decode()):
+        for part in self._special_pattern.split(chunk):
             if part in self._special:
                 ids.append(self._special[part])
+            elif _PLAIN_WORD.fullmatch(part):
+                ids.extend(self._encode_piece(part.replace(" ", self._space)))
             else:
                 for piece, _ in self._pre_tokenizer.pre_tokenize_str(part):
                     ids.extend(self._encode_piece(piece))
@@ -140,7 +147,7 @@ class Codec:
                 position = starts.pop()
                 continue
             token, length = untried[position].pop()
-            if not tokens or self._are_compatible(tokens[-1], token):
+            if not tokens or self._compatible(tokens[-1], token):
                 tokens.append(token)
                 starts.append(position)
                 position += length

@@ -33,22 +33,25 @@ def annotate(
     """Add the columns in ``schema``, which ``compute`` makes from Arrow arrays of ``inputs``.
 
     ``compute`` returns one array per column, by name. It gets about ``slice_bytes`` of the first
-    input at a time, but always whole rows. The other columns never leave the JVM.
+    input at a time, but always whole rows, and each result is sent back at once. The other columns
+    never leave the JVM.
     """
     ship_package(rows.sparkSession)
     fields = list(to_arrow_type(DataType.fromDDL(schema)))
 
-    def compute_batch(*batch: pa.Array) -> pa.Array:
-        parts = []
-        for rows_slice in slices(batch[0], slice_bytes):
-            columns = compute(*(array[rows_slice] for array in batch))
-            arrays = [_as_array(columns[field.name], field.type) for field in fields]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts or [pa.array([], pa.struct(fields))])
+    def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arguments = batch.flatten()
+            for rows_slice in slices(arguments[0], slice_bytes):
+                columns = compute(*(argument[rows_slice] for argument in arguments))
+                arrays = [_as_array(columns[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
+    packed = F.struct(*(_as_column(value).alias(f"_{n}") for n, value in enumerate(inputs)))
     # The mark only stops the optimizer from repeating the call inside every filter on its result.
-    function = F.arrow_udf(compute_batch, schema).asNondeterministic()
-    return with_fields(rows, function(*inputs))
+    function = F.arrow_udf(compute_slices, schema).asNondeterministic()
+    return with_fields(rows, function(packed))
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -60,5 +63,9 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
+def _as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def _as_array(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
