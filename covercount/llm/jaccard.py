@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from covercount.llm.arrays import as_lists, offsets_of
+from covercount.llm.columns import unused_name
 from covercount.llm.components import components
 from covercount.llm.divide_skip import InvertedIndex
 from covercount.llm.shingles import shingle_sets
 from covercount.llm.tasks import annotate, whole_text
-from covercount.operators.joins import broadcast_if_few, lookup
+from covercount.operators.joins import broadcast_if_few, lookup, stack
 from covercount.storage.scratch import Workspace, dropping_shuffle_files, materialize, workspace
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
@@ -65,12 +66,13 @@ def jaccard_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link ``a`` < ``b`` between originals with its ``similarity``, and the membership.
 
-    The membership gives each ``doc_id`` its ``n_shingles`` and ``original_id``. Odd rows are treated
-    as by ``jaccard_components``, which is the better choice if the groups are all that is needed.
+    The membership gives each ``doc_id`` its ``n_shingles`` and ``original_id``. Odd rows are
+    treated as by ``jaccard_components``, which is the better choice if the groups are all that is
+    needed.
     """
     with _prepared_join(docs, threshold, width, cell_size) as (join, members, blocks):
         everyone = blocks.withColumns({"group": F.col("doc_id"), "is_stray": F.lit(True)})
-        links = join.search(join.cells_for_strays(everyone), skip_connected=False)
+        links = join.search(join.grid(everyone), skip_connected=False)
         return materialize(links.distinct()), members
 
 
@@ -82,9 +84,14 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
         F.count("*").alias("rows"),
     )
     ids = materialize(ids.where("NOT is_first OR rows > 1"))
-    single = docs.join(broadcast_if_few(ids.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_few(ids.where("is_first").select("doc_id")), "doc_id", "semi")
-    return docs.limit(0).unionByName(single).unionByName(repeated.dropDuplicates(["doc_id"]))
+    name = unused_name(docs)
+
+    def matched(listed: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_few(listed.select(F.col("doc_id").alias(name)))
+        return docs.join(keys, F.col("doc_id") == F.col(name), how)
+
+    repeated = matched(ids.where("is_first"), "left_semi").dropDuplicates(["doc_id"])
+    return matched(ids, "left_anti").union(repeated)
 
 
 @contextmanager
@@ -214,7 +221,12 @@ class _Join:
         return members, broadcast_if_few(suspects)
 
     def deal_into_blocks(self, texts: DataFrame) -> DataFrame:
-        """One row per ``block`` and document, with the document's weighted terms."""
+        """One row per ``block`` and document, with the document's weighted terms.
+
+        A document ``is_core`` if it shares enough to be the smaller of a similar pair, so every
+        link has a core at one end. A block's ``hub`` is the document that shares the most of
+        itself.
+        """
         one_per_id = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
         schema = "size long, shingles array<long>"
         sets = annotate(one_per_id, self.similarity.whole_sets, schema, whole_text())
@@ -222,11 +234,15 @@ class _Join:
         profiles = self.work.store(self._profiles(sets))
         self.work.free(sets)
 
+        reach, size = F.col("reach"), F.col("size")
         entries = profiles.select("doc_id", "size", "terms", "weights", F.inline("blocks"))
+        entries = entries.withColumn("is_core", self.similarity.is_reached(reach, 2 * size))
         blocks = entries.groupBy("block").agg(
-            F.count("*").alias("block_size"), F.min("size").alias("smallest")
+            F.count("*").alias("block_size"),
+            F.min(F.when(F.col("is_core"), size)).alias("smallest"),
+            F.max_by("doc_id", F.struct(reach / size, -size, "doc_id")).alias("hub"),
         )
-        can_reach = self.similarity.is_reached(F.col("reach"), F.col("size") + F.col("smallest"))
+        can_reach = self.similarity.is_reached(reach, size + F.col("smallest"))
         entries = lookup(entries, blocks.where("block_size > 1"), ["block"], "inner")
         return self.work.store(entries.where(can_reach).drop("reach", "smallest"))
 
@@ -262,16 +278,17 @@ class _Join:
     def connect(self, blocks: DataFrame) -> DataFrame:
         """The ``component`` of each linked ``node``.
 
-        A large block is dealt into cells twice, independently, which connects the bulk of a group
-        of near copies. Only the strays outside its largest group then meet all of the block.
+        A large block is dealt into cells twice, independently, and its hub joins each of them. That
+        connects the bulk of a group of near copies. The strays that remain outside its largest
+        group are then searched exhaustively.
         """
-        cell_count = self._parts("block_size")
+        cell_count = self._parts(F.col("block_size"))
         deal = F.explode(F.sequence(F.lit(1), F.least(cell_count, F.lit(2))))
-        cells = blocks.withColumn("row", deal).withColumns(
-            {
-                "column": F.pmod(F.xxhash64("block", "row", "doc_id"), cell_count),
-                "group": F.col("doc_id"),
-            }
+        dealt = blocks.withColumn("row", deal).withColumn("group", F.col("doc_id"))
+        own_cell = F.pmod(F.xxhash64("block", "row", "doc_id"), cell_count)
+        cells = stack(
+            dealt.where("doc_id != hub").withColumn("column", own_cell),
+            _numbered_copies(dealt.where("doc_id = hub"), "column", cell_count),
         )
         groups = materialize(components(self.search(cells, skip_connected=True)))
 
@@ -287,25 +304,31 @@ class _Join:
         if not mixed_count:
             return groups
         cut = lookup(cut, mixed, ["block"], "inner")
-        cells = self.cells_for_strays(cut.withColumn("is_stray", F.expr("group != bulk.group")))
+        cells = self.grid(cut.withColumn("is_stray", F.expr("group != bulk.group")))
         links, link_count = self.work.store_counted(self.search(cells, skip_connected=True))
         if not link_count:
             return groups
         return components(links.select("a", "b").union(groups))
 
-    def cells_for_strays(self, blocks: DataFrame) -> DataFrame:
-        """A grid of cells per block, in which each stray fills a row and each member a column."""
-        strays = blocks.groupBy("block").agg(F.count_if("is_stray").alias("strays"))
-        rows, columns = self._parts("strays"), self._parts("block_size")
-        ticket = F.xxhash64("block", "doc_id")
-
-        def cell(row: Column, column: Column) -> Column:
-            return F.struct(F.pmod(row, rows).alias("row"), F.pmod(column, columns).alias("column"))
+    def grid(self, blocks: DataFrame) -> DataFrame:
+        """Cells in which every link with a stray at one end turns up.
 
-        down = F.transform(F.sequence(F.lit(1), rows), lambda row: cell(row, ticket))
-        across = F.transform(F.sequence(F.lit(1), columns), lambda column: cell(ticket, column))
-        cells = F.when(F.col("is_stray"), F.array_union(down, across)).otherwise(down)
-        return lookup(blocks, strays, ["block"], "inner").select("*", F.inline(cells))
+        Each member of a block fills a column of its grid. The rows are filled by the strays or by
+        the cores, whichever are fewer, as each such link has one of either.
+        """
+        counts = blocks.groupBy("block").agg(
+            F.count_if("is_stray").alias("strays"), F.count_if("is_core").alias("cores")
+        )
+        members = lookup(blocks, counts, ["block"], "inner")
+        fills_row = F.expr("if(strays <= cores, is_stray, is_core)")
+        rows, columns = self._parts(F.least("strays", "cores")), self._parts(F.col("block_size"))
+        ticket = F.xxhash64("block", "doc_id")
+        own_row, own_column = F.pmod(ticket, rows), F.pmod(ticket, columns)
+        across = _numbered_copies(members.where(fills_row), "column", columns)
+        return stack(
+            _numbered_copies(members, "row", rows).withColumn("column", own_column),
+            across.where(F.col("column") != own_column).withColumn("row", own_row),
+        )
 
     def search(self, cells: DataFrame, skip_connected: bool) -> DataFrame:
         """The links within each cell between documents of different ``group``."""
@@ -320,5 +343,12 @@ class _Join:
             .applyInArrow(links_in_cell, "a long, b long, similarity double")
         )
 
-    def _parts(self, size: str) -> Column:
-        return F.ceil(F.col(size) / self.cell_size)
+    def _parts(self, size: Column) -> Column:
+        return F.ceil(size / self.cell_size)
+
+
+def _numbered_copies(rows: DataFrame, name: str, count: Column) -> DataFrame:
+    """Each row ``count`` times, numbered from 0. Two steps keep the lists of numbers short."""
+    stride, start = 1 << 16, F.col(name)
+    starts = rows.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1, F.lit(stride))))
+    return starts.withColumn(name, F.explode(F.sequence(start, F.least(start + stride, count) - 1)))

@@ -75,7 +75,9 @@ def test_divide_skip_finds_exactly_the_documents_with_enough_weight(held, query,
     assert list(index.search(query.items(), required, lambda _: True)) == expected
 
 
-@pytest.mark.parametrize(("threshold", "width", "cell_size"), [(0.8, 5, 64), (0.8, 5, 3), (0.6, 2, 5)])
+@pytest.mark.parametrize(
+    ("threshold", "width", "cell_size"), [(0.8, 5, 64), (0.8, 5, 3), (0.6, 2, 5)]
+)
 def test_components_equal_brute_force(spark, threshold, width, cell_size):
     texts = drifting_corpus(cell_size)
     sets = [shingles(text, width) for text in texts]
@@ -94,19 +96,25 @@ def test_pairs_lose_no_link_between_different_sets(spark):
     assert tuples(pairs) == [link for link in all_links(sets, 0.8) if {*link[:2]} <= {*originals}]
 
 
-def test_a_huge_group_of_near_copies_yields_few_links(spark, monkeypatch, as_if_large):
-    chance, link_counts = random.Random(4), []
+@pytest.mark.parametrize("shape", ["clique", "star", "template"])
+def test_a_huge_group_costs_linear_work(spark, monkeypatch, as_if_large, shape):
+    chance, searched, search = random.Random(4), [], jaccard._Join.search
     original = words(chance, 200)
-    texts = [" ".join(edited(chance, original, 1)) for _ in range(1500)]
+    if shape == "clique":
+        copies = [edited(chance, original, 1) for _ in range(1500)]
+    else:
+        # Each is similar to the original, which only the star has, and to no other.
+        copies = [original + words(chance, 40) for _ in range(1500)]
+        copies += [original] * (shape == "star")
 
-    def counted(links):
-        link_counts.append(links.count())
-        return components.components(links)
+    def counted(join, cells, skip_connected):
+        searched.append(cells.count())
+        return search(join, cells, skip_connected)
 
-    monkeypatch.setattr(jaccard, "components", counted)
-    found = jaccard.jaccard_components(documents(spark, texts))
-    assert tuples(found, "component_id") == [(0,)] * len(texts)
-    assert sum(link_counts) < 10 * len(texts)
+    monkeypatch.setattr(jaccard._Join, "search", counted)
+    found = jaccard.jaccard_components(documents(spark, [" ".join(copy) for copy in copies]))
+    expected = [(doc_id * (shape == "template"),) for doc_id in range(len(copies))]
+    assert tuples(found, "component_id") == expected and sum(searched) < 8 * len(copies)
 
 
 def test_ties_long_texts_and_odd_ids(spark):
@@ -134,7 +142,7 @@ def test_an_empty_table(spark):
 
 
 @pytest.mark.parametrize("edges_in_a_task", [20, 10**6])
-def test_a_long_chain_is_one_component_wherever_contraction_ends(spark, monkeypatch, edges_in_a_task):
+def test_a_long_chain_is_one_component(spark, monkeypatch, edges_in_a_task):
     monkeypatch.setattr(components, "MAX_EDGES_IN_A_TASK", edges_in_a_task)
     chain = random.Random(1).sample(range(200), 200)
     links = table(spark, "a long, b long", [*zip(chain, chain[1:]), (500, 501)])
