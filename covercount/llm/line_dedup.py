@@ -40,9 +40,9 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 40, rare_holders: int =
 
     Adds ``n_lines`` (before), ``n_lines_removed`` and ``removed_blocks``: first and last line,
     counted from 0, and the document they were aligned with. Null and empty texts and rows with a
-    null id stay as they are, as do repeats within one text. Long texts count whole. Rows that repeat
-    an id and a text get the same result; of different texts under one id, only the one with the
-    lowest hash takes part. An empty table gives an empty result.
+    null id stay as they are, as do repeats within one text. Long texts count whole. Rows that
+    repeat an id and a text get the same result; of different texts under one id, only the one with
+    the lowest hash takes part. An empty table gives an empty result.
     """
     with workspace(docs.sparkSession) as work, dropping_shuffle_files(docs.sparkSession):
         outlines = work.store(_outlines(docs))

@@ -40,7 +40,7 @@ class Mix:
     schedule: DataFrame
 
     def report(self) -> DataFrame:
-        """Each document's ``size``, its source's size and target, and the words and copies taken."""
+        """Each document's ``size``, its source's size and target, and what the mix takes."""
         copies = self.schedule.groupBy("key").agg(
             F.count("*").alias("n_copies"), F.min("position").alias("first_position")
         )
@@ -74,10 +74,11 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``budget_share`` times the words of all ``docs``, by ``source``.
 
-    ``weight`` is an expression of ``source`` and of its ``rank`` from 1. Sources share the budget by
-    weight, but none gives more than ``max_epochs`` times its words; what they cannot give is shared
-    among the others. A source falls short of its target by less than one document. The same input
-    and ``seed`` give the same mix under any partitioning; ties in time go to the earlier source.
+    ``weight`` is an expression of ``source`` and of its ``rank`` from 1. Sources share the budget
+    by weight, but none gives more than ``max_epochs`` times its words; what they cannot give is
+    shared among the others. A source falls short of its target by less than one document. The same
+    input and ``seed`` give the same mix under any partitioning; ties in time go to the earlier
+    source.
 
     A null source is a source like any other, and a null id an id like any other. Null and wordless
     texts have size 0 and are never taken, nor is a source without a positive weight. Long texts are

@@ -100,9 +100,9 @@ def apply_quality_rules(
     The measures in ``report`` are taken of every text and added under their function's name. The
     order of the rules is estimated on about ``sample_size`` texts.
 
-    A null text counts as empty, which the default rules reject as too short. Long texts count whole.
-    A share exactly at its limit passes. Only ``text`` is read, so ids may be null or repeated. An
-    empty table gives an empty result.
+    A null text counts as empty, which the default rules reject as too short. Long texts count
+    whole. A share exactly at its limit passes. Only ``text`` is read, so ids may be null or
+    repeated. An empty table gives an empty result.
     """
     order = estimate(docs, rules, sample_size).best_order(rules, free=report)
     return run_cascade(docs, order, report)
@@ -136,7 +136,9 @@ def estimate(docs: DataFrame, rules: Sequence[Rule], sample_size: int) -> Estima
     return Estimates(dict(zip(needed, seconds)), failures)
 
 
-def run_cascade(docs: DataFrame, order: Sequence[Rule], report: Sequence[Measure] = ()) -> DataFrame:
+def run_cascade(
+    docs: DataFrame, order: Sequence[Rule], report: Sequence[Measure] = ()
+) -> DataFrame:
     """``apply_quality_rules`` in a given order, which makes ``rejected_by`` repeatable too."""
     reported = (f"{measure.__name__} long" for measure in report)
     schema = ", ".join([*reported, "kept boolean", "rejected_by string"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercount.llm import (
@@ -11,15 +11,14 @@ from covercount.llm import (
     jaccard,
     language,
     line_dedup,
-    mixing,
     quality,
     text_measures,
     token_counts,
     url_filter,
     warc,
 )
+from covercount.llm.corpus import read_corpus, training_mix
 from covercount.llm.url_filter import ALLOW, BLOCK, Rule
-from covercount.sources.extract import Extract
 from covercount.storage.scratch import materialize, scratch_path
 
 URL_RULES = (
@@ -38,16 +37,6 @@ REPORTED_MEASURES = (
 )
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """The table ``documents``, ``pages`` or ``embeddings`` of a folder."""
-    return Extract(spark, data_dir).read_as_stored(table)
-
-
-def training_mix(docs: DataFrame) -> mixing.Mix:
-    """One and a half times the corpus, with weights 5, 2 and 1 in turn and at most two epochs."""
-    return mixing.mix_sources(docs, mixing.weights_in_turn(5, 2, 1), budget_share=1.5, max_epochs=2)
-
-
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, a Jaccard similarity of 0.8."""
     return jaccard.jaccard_components(read_corpus(spark, data_dir), threshold=0.8, width=5)
@@ -84,8 +73,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode(read_corpus(spark, data_dir), decode_again=True).select(
         "doc_id",
         "n_tokens",
-        _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
-        _sha256(F.col("decoded")).alias("decoded_sha256"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -128,7 +117,3 @@ def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     counted = token_counts.count_by_section(docs, token_counts.SENTENCE_END, rule="middle")
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
-
-
-def _sha256(text: Column) -> Column:
-    return F.sha2(text, 256)

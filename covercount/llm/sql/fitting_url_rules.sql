@@ -1,6 +1,6 @@
 WITH rules(verdict, rule_host, rule_path) AS (
-    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
-        ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+        ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ), parts AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -9,5 +9,6 @@ WITH rules(verdict, rule_host, rule_path) AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
-FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM parts LEFT JOIN rules
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1

@@ -81,10 +81,11 @@ def count_by_span(
 ) -> DataFrame:
     """Add ``n_tokens`` and, as ``sections``, each of the ``spans`` with its own ``n_tokens``.
 
-    ``spans`` is an array of ``start`` and ``end``, in code points from 0 with the end left out. They
-    may overlap or leave gaps. A token counts in every span that holds its ``first``, ``middle`` or
-    ``last`` character, as ``rule`` says; of two middle characters the later decides. ``n_crossing``
-    counts the tokens that a span's edge cuts, and ``n_unassigned`` those that count in no span.
+    ``spans`` is an array of ``start`` and ``end``, in code points from 0 with the end left out.
+    They may overlap or leave gaps. A token counts in every span that holds its ``first``,
+    ``middle`` or ``last`` character, as ``rule`` says; of two middle characters the later decides.
+    ``n_crossing`` counts the tokens that a span's edge cuts, and ``n_unassigned`` those that count
+    in no span.
 
     A null text counts as empty, and long texts count whole. Spans are clipped to the text; a null
     bound is 0, and a null array has no spans. No id is read, so rows may repeat. An empty table

@@ -1,8 +1,8 @@
 """Judging URLs by explicit rules and, where none fits, by their host's place in the link graph.
 
 Trust flows along links from trusted hosts, as in TrustRank (Gyöngyi et al., 2004). Distrust flows
-against them from blocked hosts, as in Anti-TrustRank (Krishnan and Raj, 2006): linking to a bad host
-is suspect, being linked from one is not. Everything here is built-in Spark expressions.
+against them from blocked hosts, as in Anti-TrustRank (Krishnan and Raj, 2006): linking to a bad
+host is suspect, being linked from one is not. Everything here is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        """Such as ``example.org/es/``."""
+        return self.host + self.path
+
 
 def filter_urls(
     pages: DataFrame,
@@ -77,9 +82,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     host, path = F.col("host"), F.col("path")
     fitting = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        name, verdict = F.lit(rule.name), F.lit(rule.verdict)
         fitting = fitting.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict")))
     parts = pages.withColumns({"host": _host(), "path": _url_part(2)})
     return parts.withColumns({"rule": fitting.rule, "verdict": fitting.verdict})
@@ -110,10 +115,10 @@ def propagate(
 ) -> DataFrame:
     """Personalised PageRank of ``trust`` along the links and of ``distrust`` against them.
 
-    Returns both for each ``node``, the ``xxhash64`` of a host. Several links between two hosts count
-    as one. Scores keep the scale of the seeds, so a threshold means the same in a graph of any size.
-    Each step shrinks what is yet to be passed on by ``damping``; the steps end when that is below
-    ``tolerance`` of the seeds.
+    Returns both for each ``node``, the ``xxhash64`` of a host. Several links between two hosts
+    count as one. Scores keep the scale of the seeds, so a threshold means the same in a graph of
+    any size. Each step shrinks what is yet to be passed on by ``damping``; the steps end when that
+    is below ``tolerance`` of the seeds.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")

@@ -49,7 +49,7 @@ def write_archives(
     segment_bytes: int = 16 << 10,
     chunk_bytes: int = 4 << 10,
 ) -> None:
-    """Add ``*.warc.gz`` files to ``folder``, with a record for each ``page_id``, ``url`` and ``html``.
+    """Add ``*.warc.gz`` files to ``folder``: a record per ``page_id``, ``url`` and ``html``.
 
     The html, in UTF-8, is the payload of a chunked HTTP response. A response longer than
     ``segment_bytes`` goes on in continuation records. Of equal payloads of ``min_revisit_bytes`` or
@@ -58,7 +58,8 @@ def write_archives(
 
     Null html is an empty payload, and long html is stored whole. A null URL is ``about:blank``;
     spaces and control characters in a URL are percent-encoded. A page with a null id is always a
-    response. A repeated row is written again under the same record id. An empty table adds no record.
+    response. A repeated row is written again under the same record id. An empty table adds no
+    record.
     """
     if not (0 < segment_bytes <= _MAX_RECORD_BYTES // 2 and chunk_bytes > 0):
         raise ValueError("segment_bytes must be 1 to 8 MiB, and chunk_bytes must be positive")
@@ -96,8 +97,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Beside the chief headers, a row has the ``payload`` without HTTP head and chunked framing, its
     ``payload_bytes`` and its SHA-256 ``payload_digest``. These are null for a revisit, and wherever
     ``problem`` says ``damaged_record``, ``missing_segment``, ``conflicting_segments``,
-    ``wrong_total_length``, ``broken_framing`` or ``wrong_digest``. Segments may lie in any files and
-    any order, and repeated ones count once. A folder without archives gives an empty result.
+    ``wrong_total_length``, ``broken_framing`` or ``wrong_digest``. Segments may lie in any files
+    and any order, and repeated ones count once. A folder without archives gives an empty result.
 
     The files are scanned twice, so that only segments are shuffled. Compressed files are streamed;
     an uncompressed one is loaded whole.

@@ -44,7 +44,7 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 
 
 def parse_records(pieces: Iterable[bytes]) -> Iterator[Record]:
-    """The records in the consecutive pieces of one file. After damage, the next record is sought."""
+    """The records in the consecutive pieces of one file. Reading goes on after damage."""
     stream = io.BufferedReader(_Pieces(pieces), 1 << 16)
     for line in stream:
         if not line.startswith(b"WARC/1."):
@@ -84,7 +84,7 @@ def http_payload(message: bytes) -> bytes | None:
 
 
 def contradicts(digest: str | None, payload: bytes) -> bool:
-    """Whether a digest such as ``sha1:...``, in hex or base 32, is known not to be the payload's."""
+    """Whether a digest such as ``sha1:...``, in hex or base 32, belongs to another payload."""
     algorithm, _, value = (digest or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False

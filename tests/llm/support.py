@@ -34,7 +34,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = ["_added_0", "key", "row", "size", "node", "rank", "version", "block", "a.b", "found"]
+WORKING_NAMES = "_added_0 key row rest size node rank version block a.b found".split()
 
 
 def table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:

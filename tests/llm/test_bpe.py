@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from covercount.llm import bpe, queries
 from covercount.llm.backtracking import Codec
+from covercount.llm.corpus import read_corpus
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -71,7 +72,8 @@ def test_odd_rows_and_very_long_words(spark):
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "token_ids", "decoded")
     round_trip = bpe.decode(bpe.encode(docs))
     found = round_trip.collect()
-    assert [row.token_ids for row in found] == [library_tokenizer().encode(t or "").ids for t in texts]
+    expected = [library_tokenizer().encode(text or "").ids for text in texts]
+    assert [row.token_ids for row in found] == expected
     assert [row.decoded for row in found] == [text or "" for text in texts]
     assert keeps_clashes(found) and "Exchange" not in final_plan(round_trip.select("decoded"))
     assert bpe.decode(bpe.encode(documents(spark, []))).collect() == []
@@ -93,7 +95,7 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 
 def test_the_query_gives_the_library_s_digests(spark, sample_dir):
     expected = []
-    for doc_id, text in tuples(queries.read_corpus(spark, sample_dir), "doc_id", "text"):
+    for doc_id, text in tuples(read_corpus(spark, sample_dir), "doc_id", "text"):
         ids = library_tokenizer().encode(text, add_special_tokens=False).ids
         expected.append((doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)))
     assert tuples(queries.token_round_trip(spark, sample_dir)) == expected

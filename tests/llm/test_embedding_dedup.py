@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from covercount.llm import embedding_dedup, queries, vector_graph
+from covercount.llm.corpus import read_corpus
 from covercount.llm.embedding_dedup import IndexSettings, find_near_duplicates
 from covercount.llm.vector_shards import cut_into_shards
 from covercount.session import ship_package
@@ -132,7 +133,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):
-    vectors = queries.read_corpus(spark, sample_dir, "embeddings").orderBy("vec_id").toPandas()
+    vectors = read_corpus(spark, sample_dir, "embeddings").orderBy("vec_id").toPandas()
     points, labels = unit(np.stack(vectors.embedding).astype(float)), vectors.label.to_numpy()
     links = ((points @ points.T >= 0.93) & (labels[:, None] == labels)).sum(axis=1) - 1
     found = queries.near_duplicate_embeddings(spark, sample_dir)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covercount.llm import language, queries
+from covercount.llm.corpus import read_corpus
 from tests.llm.support import documents, keeps_clashes, prose, table, with_clashes
 from tests.support import tuples
 
@@ -42,7 +43,7 @@ def test_bundles_equal_adding_up_each_bound_ngram(ngram):
 
 def test_held_out_documents_are_identified(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir)
-    judged = found.join(queries.read_corpus(spark, sample_dir), "doc_id").where("held_out")
+    judged = found.join(read_corpus(spark, sample_dir), "doc_id").where("held_out")
     accuracy, count = judged.agg(F.expr("avg(int(lang = lang_pred))"), F.count("*")).first()
     assert accuracy > 0.97 and 200 < count < 300
     assert found.where("NOT score BETWEEN 0 AND 1").count() == 0
@@ -62,7 +63,8 @@ def test_odd_rows_get_defined_results_and_whole_texts_count(spark, profiles):
 
 def test_unknown_languages_are_not_recognised(spark, profiles):
     chance = random.Random(3)
-    docs = with_clashes(documents(spark, [prose(chance, 80, "abcde"), prose(chance, 80, "wxyz"), "1"]))
+    texts = [prose(chance, 80, "abcde"), prose(chance, 80, "wxyz"), "1"]
+    docs = with_clashes(documents(spark, texts))
     assert language.keep_recognised(docs, profiles).collect() == docs.collect()[:1]
 
 
@@ -77,6 +79,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_without_anything_to_learn_from(spark):
     nothing = language.learn_profiles(table(spark, "lang string, text string", []))
     docs = documents(spark, ["words", "1"])
-    assert tuples(language.identify_language(docs, nothing), "lang_pred", "score") == [("und", 0)] * 2
+    found = language.identify_language(docs, nothing)
+    assert tuples(found, "lang_pred", "score") == [("und", 0)] * 2
     assert tuples(language.keep_recognised(docs, nothing)) == [(0, "words")]
     assert language.identify_language(documents(spark, []), nothing).collect() == []

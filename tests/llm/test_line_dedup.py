@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from covercount.llm import queries
+from covercount.llm.corpus import read_corpus
 from covercount.llm.line_dedup import dedup_lines
 from covercount.llm.patience import align, align_with_moves
 from tests.llm.support import ODD_TEXTS, documents, keeps_clashes, prose, with_clashes
@@ -42,7 +43,8 @@ def test_short_lines_go_only_as_part_of_a_long_enough_block(spark):
     a, b, c, d = long_lines(4)
     menu = ["Home page", "Our opening hours", "Book a table", "Contact"]
     first = [a, "Yes.", b, "No.", c, *menu]
-    later = [["No.", d, f" {a}\r", "", "Yes.", b, "", "End."], [*menu, "Own"], menu[::-1], [c, a, c]]
+    spaced_out = ["No.", d, f" {a}\r", "", "Yes.", b, "", "End."]
+    later = [spaced_out, [*menu, "Own"], menu[::-1], [c, a, c]]
     assert cleaned(spark, [first, *later]) == [first, ["No.", d, "End."], ["Own"], menu[::-1], []]
 
 
@@ -65,7 +67,7 @@ def test_a_line_in_every_document_stays_in_the_first_only(spark, as_if_large):
 
 def test_the_sample_loses_each_long_repeated_line_and_no_new_one(spark, sample_dir):
     found = {row.doc_id: row for row in queries.deduplicated_lines(spark, sample_dir).collect()}
-    texts = dict(tuples(queries.read_corpus(spark, sample_dir), "doc_id", "text"))
+    texts = dict(tuples(read_corpus(spark, sample_dir), "doc_id", "text"))
     seen = {""}
     for doc_id, text in texts.items():
         lines, removed = text.split("\n"), set()

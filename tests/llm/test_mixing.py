@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from covercount.llm import mixing, queries
+from covercount.llm.corpus import training_mix
 from tests.llm.support import keeps_clashes, table, with_clashes
 from tests.support import final_plan, tuples
 
@@ -54,9 +55,9 @@ def test_the_query_meets_its_targets(spark, sample_dir):
 
 
 def test_a_skewed_mix_meets_its_targets_under_any_partitioning(spark, request):
-    usual = queries.training_mix(skewed(spark)).report().orderBy("doc_id").collect()
+    usual = training_mix(skewed(spark)).report().orderBy("doc_id").collect()
     request.getfixturevalue("as_if_large")
-    other = queries.training_mix(skewed(spark).repartition(7)).report().orderBy("doc_id").collect()
+    other = training_mix(skewed(spark).repartition(7)).report().orderBy("doc_id").collect()
     assert usual == other
     assert_meets_targets(usual)
 
@@ -76,7 +77,8 @@ def test_every_stretch_has_the_target_proportions_and_epochs_follow_each_other(s
 
 def test_odd_rows_ties_and_a_very_long_text(spark):
     rows = [(1, "b", "x y"), (1, "b", "x y"), (None, "a", "x y z"), (3, "a", ""), (4, "b", None)]
-    docs = with_clashes(table(spark, DOCS, [*rows, (5, None, "w " * 500_000)]), "target", "position")
+    rows.append((5, None, "w " * 500_000))
+    docs = with_clashes(table(spark, DOCS, rows), "target", "position")
     mix = mixing.mix_sources(docs, mixing.weights_in_turn(1), budget_share=9)
     assert tuples(mix.report(), "doc_id", "size", "taken", "first_position") == [
         (None, 2, 2, 1),
@@ -92,6 +94,7 @@ def test_odd_rows_ties_and_a_very_long_text(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
-    mix = queries.training_mix(table(spark, DOCS, rows))
-    assert tuples(mix.report(), "size", "source_size", "target", "taken") == [(0, 0, 0, 0)] * len(rows)
+    mix = training_mix(table(spark, DOCS, rows))
+    found = tuples(mix.report(), "size", "source_size", "target", "taken")
+    assert found == [(0, 0, 0, 0)] * len(rows)
     assert mix.rows().collect() == []

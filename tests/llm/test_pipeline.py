@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from covercount.llm import __main__ as command_line
 from covercount.storage.scratch import materialize
 from tests.llm.support import ODD_TEXTS, keeps_clashes, prose, table, with_clashes
 from tests.support import tuples
@@ -22,7 +23,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark):
     chance = random.Random(1)
     clean = [prose(chance, 120, "abcdef") for _ in range(20)]
     own = prose(chance, 60, "abcdef")
-    planted = ["123 456", prose(chance, 40, "яюэ"), clean[0], f"{clean[1]}\n{own}", f"{clean[2]} end"]
+    foreign = prose(chance, 40, "яюэ")
+    planted = ["123 456", foreign, clean[0], f"{clean[1]}\n{own}", f"{clean[2]} end"]
     docs, outputs = corpus(spark, [*clean, *planted]), []
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(materialize(stage(spark, outputs[-1] if outputs else docs, "")))
@@ -62,3 +64,10 @@ def test_an_empty_corpus(spark, tmp_path):
 def test_the_sample_goes_through(spark, sample_dir):
     found = tuples(corpus_pipeline.run(spark, sample_dir), "doc_id", "round_trips")
     assert 700 < len(set(found)) < 1000 < len(found) and all(intact for _, intact in found)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    corpus(spark, ["two words"]).write.parquet(f"{tmp_path}/documents.parquet")
+    command_line.main(["document_quality", "--source", str(tmp_path), "--save", f"{tmp_path}/out"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "n_words", "kept") == [(2, False)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from covercount.llm import quality, queries
 from covercount.llm import text_measures as measures
+from covercount.llm.corpus import read_corpus
 from covercount.llm.quality import DEFAULT_RULES, Estimates, Rule
 from tests.llm.support import (
     ODD_TEXTS,
@@ -73,7 +74,10 @@ def test_a_rule_sees_only_the_survivors_of_earlier_rules():
         seen.extend(texts.text.to_pylist())
         return measures.text_chars(texts)
 
-    order = [Rule("one", (measures.n_words,), lambda n: n < 2), Rule("long", (spy,), lambda n: n > 3)]
+    order = [
+        Rule("one", (measures.n_words,), lambda count: count < 2),
+        Rule("long", (spy,), lambda length: length > 3),
+    ]
     found = quality._cascade(order, [], pa.array(["a", "b c", "", "d e f"]))
     assert seen == ["b c", "d e f"] and list(found["rejected_by"]) == ["one", None, "one", "long"]
 
@@ -81,7 +85,8 @@ def test_a_rule_sees_only_the_survivors_of_earlier_rules():
 def test_each_rule_catches_its_junk_in_any_order(spark):
     junk = junk_by_rule()
     docs = documents(spark, [*junk.values(), prose(random.Random(2), 50)])
-    for judged in (quality.apply_quality_rules(docs), quality.run_cascade(docs, DEFAULT_RULES[::-1])):
+    backwards = quality.run_cascade(docs, DEFAULT_RULES[::-1])
+    for judged in (quality.apply_quality_rules(docs), backwards):
         assert [row.rejected_by for row in judged.collect()] == [*junk, None]
     estimates = quality.estimate(docs, DEFAULT_RULES, sample_size=100)
     assert estimates.failures == {frozenset(): 1, **{frozenset({name}): 1 for name in junk}}
@@ -104,6 +109,6 @@ def test_the_query_matches_its_sql_and_keeps_good_documents(spark, sample_dir):
     found = queries.document_quality(spark, sample_dir)
     assert_matches_corpus_sql(found.drop("kept"), "basic_text_counts", sample_dir)
     assert tuples(found.where("base_failed AND kept")) == []
-    good = queries.read_corpus(spark, sample_dir, "labels").where("quality = 1")
+    good = read_corpus(spark, sample_dir, "labels").where("quality = 1")
     passed_basics = found.join(good, "doc_id").where("NOT base_failed")
     assert passed_basics.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.95

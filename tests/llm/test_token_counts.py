@@ -5,6 +5,7 @@ import random
 import pytest
 
 from covercount.llm import queries, token_counts
+from covercount.llm.corpus import read_corpus
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -71,7 +72,7 @@ def test_sections_cover_odd_and_very_long_texts(spark):
 
 def test_the_query_equals_brute_force(spark, sample_dir):
     counted = queries.sentence_token_counts(spark, sample_dir)
-    found = counted.join(queries.read_corpus(spark, sample_dir), "doc_id").collect()
+    found = counted.join(read_corpus(spark, sample_dir), "doc_id").collect()
     for row in found:
         assert row.n_tokens == len(library_tokenizer().encode(row.text))
     for row in (row for row in found if row.n_tokens < 500):

@@ -11,6 +11,7 @@ from tests.llm.support import assert_matches_corpus_sql, keeps_clashes, table, w
 from tests.support import final_plan, tuples
 
 PAGES = "url string, html string"
+SEEDS = "host string, trust double, distrust double"
 
 
 def page(host, *targets):
@@ -22,7 +23,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         None: ("", "", None, None),
         "example.org/es/": ("", "", None, None),
         "http://Example.ORG": ("example.org", "", None, None),
-        "http://É.example.org/es/1?u=http://a.com/": ("É.example.org", "/es/1", "example.org/es/", BLOCK),
+        "http://É.example.org/es/?u=a://com/": ("É.example.org", "/es/", "example.org/es/", BLOCK),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", ALLOW),
         "http://example.org/ES/#/es/": ("example.org", "/ES/", "org/", ALLOW),
         "http://example.org/en/12\n": ("example.org", "/en/12\n", "example.org/en/1", BLOCK),
@@ -36,15 +37,17 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 def test_of_equally_long_rules_block_wins(spark):
     rules = [Rule(ALLOW, "a.test"), Rule(BLOCK, "a.test")]
-    assert url_filter.apply_rules(table(spark, PAGES, [page("a.test")]), rules).first().verdict == BLOCK
+    pages = table(spark, PAGES, [page("a.test")])
+    assert url_filter.apply_rules(pages, rules).first().verdict == BLOCK
 
 
 def test_only_anchors_to_other_hosts_are_links(spark):
-    html = """<A class=x HREF = 'HTTP://B.test/1'><a href=//c.test><a href="/own"><img src="//d.test">
-        <a data-href="//e.test"><abbr href="//f.test"><a href="http://www.a.test/">"""
-    pages = table(spark, PAGES, [("http://www.a.test/", "<a " * 50_000 + html), page("10.0.0.1")])
-    assert tuples(url_filter.hyperlinks(pages)) == [("www.a.test", "b.test"), ("www.a.test", "c.test")]
-    assert tuples(url_filter.domain_links(pages)) == [("a.test", "www.a.test"), ("www.a.test", "a.test")]
+    html = """<A class=x HREF = 'HTTP://B.test/1'><a href=//c.test><a href="/own">
+        <img src="//d.test"><a data-href="//e.test"><abbr href="//f.test"><a href="//m.a.test/">"""
+    pages = table(spark, PAGES, [("http://m.a.test/", "<a " * 50_000 + html), page("10.0.0.1")])
+    assert tuples(url_filter.hyperlinks(pages)) == [("m.a.test", "b.test"), ("m.a.test", "c.test")]
+    both_ways = [("a.test", "m.a.test"), ("m.a.test", "a.test")]
+    assert tuples(url_filter.domain_links(pages)) == both_ways
 
 
 def test_scores_solve_the_pagerank_equations(spark, as_if_large):
@@ -58,11 +61,12 @@ def test_scores_solve_the_pagerank_equations(spark, as_if_large):
 
     found = url_filter.propagate(
         table(spark, "source string, target string", [(str(a), str(b)) for a, b in edges]),
-        table(spark, "host string, trust double, distrust double", [*zip(map(str, range(40)), *seeds)]),
+        table(spark, SEEDS, [*zip(map(str, range(40)), *seeds)]),
         tolerance=1e-3,
     )
     hosts = spark.range(40).withColumn("node", F.xxhash64(F.col("id").cast("string")))
-    scores = np.array(tuples(hosts.join(found, "node", "left").fillna(0), "id", "trust", "distrust"))
+    scored = hosts.join(found, "node", "left").fillna(0)
+    scores = np.array(tuples(scored, "id", "trust", "distrust"))
     for graph, seed, score in zip((linked, linked.T), seeds, scores.T[1:]):
         shares = graph / graph.sum(axis=1, keepdims=True).clip(min=1)
         exact = np.linalg.solve(np.eye(40) - 0.85 * shares.T, 0.15 * seed)
@@ -84,7 +88,7 @@ def test_linking_to_a_blocked_host_is_suspect_but_being_linked_from_it_is_not(sp
         (None, page("", "bad.test")[1]),
     ]
     rules = [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test"), Rule(ALLOW, "ruled.test")]
-    listed = table(spark, "host string, trust double, distrust double", [("listed.test", None, 1)])
+    listed = table(spark, SEEDS, [("listed.test", None, 1)])
     pages = with_clashes(table(spark, PAGES, rows), "host", "verdict", "trust")
     judged = url_filter.filter_urls(pages, rules, seeds=listed)
     found = judged.collect()
@@ -100,5 +104,6 @@ def test_an_empty_table(spark):
 
 def test_the_query_applies_the_rules_as_its_sql_does(spark, sample_dir):
     by_rule = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("verdict")
-    found = queries.url_verdicts(spark, sample_dir).select("page_id", "host", "path", "rule", by_rule)
+    found = queries.url_verdicts(spark, sample_dir)
+    found = found.select("page_id", "host", "path", "rule", by_rule)
     assert_matches_corpus_sql(found, "fitting_url_rules", sample_dir)

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -64,7 +65,7 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
 
     found = warc.resolve_revisits(materialize(warc.read_archives(spark, str(tmp_path))))
     payloads = [(page_id, (html or "").encode(), None) for page_id, _, html in rows]
-    assert sorted(tuples(found, "page_id", "payload", "problem"), key=str) == sorted(payloads, key=str)
+    assert Counter(tuples(found, "page_id", "payload", "problem")) == Counter(payloads)
     revisits = found.where("record_type != 'response' OR refers_to IS NOT NULL")
     assert tuples(revisits, "page_id", "refers_to") == [(5, 4), (5, 4), (8, 7)]
     assert tuples(found, "page_id", "target_uri")[:2] == [
@@ -74,7 +75,8 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
 
 
 def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
-    warc.write_archives(table(spark, PAGES, [(1, "u", "x" * 250)]), str(tmp_path), segment_bytes=200)
+    pages = table(spark, PAGES, [(1, "u", "x" * 250)])
+    warc.write_archives(pages, str(tmp_path), segment_bytes=200)
     content, kinds = b"".join(path.read_bytes() for path in tmp_path.glob("*.warc.gz")), []
     while content:
         member = zlib.decompressobj(31)
@@ -138,4 +140,5 @@ def test_an_empty_table_and_a_failed_write_add_no_record(spark, tmp_path):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_matches_corpus_sql(queries.archived_pages(spark, sample_dir), "archived_pages", sample_dir)
+    found = queries.archived_pages(spark, sample_dir)
+    assert_matches_corpus_sql(found, "archived_pages", sample_dir)
