@@ -1,25 +1,29 @@
 """From raw documents to a tokenized training mix, in five stages.
 
-A stage takes the session, the documents that the stage before it kept and the corpus folder. All but
-the last return the columns that they were given, whatever else is among them. Texts count whole, and
-an empty table passes through as an empty table.
+A stage takes the session, the documents that the stage before it kept and the corpus folder. All
+but the last return the columns that they were given, whatever else is among them. Texts count
+whole, and an empty table passes through as an empty table.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercount.llm import bpe, jaccard, language, line_dedup
 from covercount.llm.columns import WORD
-from covercount.llm.queries import read_corpus, training_mix
+from covercount.llm.corpus import read_corpus, training_mix
+from covercount.session import build_session
 from covercount.storage.scratch import materialize, workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that resemble none of the corpus's languages, null and letterless ones too.
 
-    The languages are learned from the rows that have a ``lang``; the others are judged all the same.
+    The languages are learned from the rows that have a ``lang``; the others are judged all the
+    same.
     """
     return language.keep_recognised(docs, language.learn_profiles(docs))
 
@@ -29,14 +33,15 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if that leaves it no word. Rows that lose no line stay exactly as they are.
     """
-    cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    is_untouched, row = F.col("n_lines_removed") == 0, F.col("row")
-    shortened = row.withField("text", F.col("text"))
+    rest = F.struct("*").withField("text", F.lit("")).alias("rest")
+    cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", rest))
+    is_untouched = F.col("n_lines_removed") == 0
+    row = F.col("rest").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", n_chars)
+        n_chars = F.when(is_untouched, F.col("rest.n_chars")).otherwise(F.length("text"))
+        row = row.withField("n_chars", n_chars)
     kept = cleaned.where(is_untouched | F.col("text").rlike(WORD))
-    return kept.select(F.when(is_untouched, row).otherwise(shortened).alias("row")).select("row.*")
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             work.free(*stored)
             stored = [docs]
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write the tokenized mix as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--save", required=True, help="new folder for the result")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.source).write.parquet(args.save)
+
+
+if __name__ == "__main__":
+    main()
