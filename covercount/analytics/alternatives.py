@@ -1,10 +1,10 @@
 """For every refused booking, the seatings that had room at that moment.
 
 An *offer* is a stretch of time in which a slot was open. Comparing each refusal with each offer of
-its venue would be quadratic at a busy venue. So the refusals of one venue and party size are numbered
-in time, and each offer's range of those numbers is cut into aligned *spans* of 1, 2, 4, ... refusals.
-A refusal lies in one span per length, and every offer in such a span was open to it. Within a span,
-the nearest seating is then a neighbour in sorted order.
+its venue would be quadratic at a busy venue. So the refusals of one venue and party size are
+numbered in time, and each offer's range of those numbers is cut into aligned *spans* of 1, 2, 4,
+... refusals. A refusal lies in one span per length, and every offer in such a span was open to it.
+Within a span, the nearest seating is then a neighbour in sorted order.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ _SPAN = [*_QUEUE, "level", "span"]
 def refusal_alternatives(reservation_changes: DataFrame, slot_changes: DataFrame) -> DataFrame:
     """Each reservation's first refusal with its ``alternatives`` and the nearest of them.
 
-    An alternative is another slot of the wanted slot's venue that, at the moment of the refusal, was
-    available, had room for the party and had not begun. Of two equally near, the smaller id wins.
-    The count is null unless the party size is positive and the wanted slot was known then.
+    An alternative is another slot of the wanted slot's venue that, at the moment of the refusal,
+    was available, had room for the party and had not begun. Of two equally near, the smaller id
+    wins. The count is null unless the party size is positive and the wanted slot was known then.
     """
     states = materialize(_slot_states(slot_changes))
     refusals = join_latest(_refusals(reservation_changes), states, "slot_id", *CHANGE_ORDER)
@@ -70,8 +70,9 @@ def _slot_states(changes: DataFrame) -> DataFrame:
         F.when(leaves_status(AVAILABLE), F.col("remaining_capacity")).alias("seats"),
     )
     histories = OrderedGroups.of(states.distinct(), ["slot_id"], CHANGE_ORDER)
-    open_until = F.when(known("seats", "start"), F.least("open_until", "start"))
-    return histories.scan(open_until=following("changed_at")).rows.withColumn("open_until", open_until)
+    states = histories.scan(replaced_at=following("changed_at")).rows
+    open_until = F.when(known("seats", "start"), F.least("replaced_at", "start"))
+    return states.withColumn("open_until", open_until).drop("replaced_at")
 
 
 def _timeline(asks: DataFrame, states: DataFrame) -> DataFrame:
@@ -107,7 +108,9 @@ def _nearest(timeline: DataFrame) -> DataFrame:
     candidates = F.array(F.get("earlier", 0), F.get("earlier", 1), "runner_up", "later")
     shift = seconds_between(F.col("start"), F.col("other.start"))
     choice = F.struct(
-        F.abs(shift), F.col("other.slot_id").alias("alternative_slot_id"), shift.alias("shift_seconds")
+        F.abs(shift),
+        F.col("other.slot_id").alias("alternative_slot_id"),
+        shift.alias("shift_seconds"),
     )
     return (
         neighbours.withColumn("other", F.explode(candidates))
@@ -125,13 +128,14 @@ def _offer_spans(timeline: DataFrame) -> DataFrame:
         .groupBy(*_QUEUE, "change_id", "slot_id", "start")
         .agg(F.min("asks").alias("low"), F.max("asks").alias("high"))
         .where("low < high")
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.expr("high - low"))) - 1)))
+        .withColumn("level", F.expr("explode(sequence(0, length(bin(high - low)) - 1))"))
     )
     low, high = -_in_spans(-F.col("low")), _in_spans(F.col("high"))
     # Spans that pair up into an aligned longer one are left to the next level.
     unpaired = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
     spans = ranges.where(low < high).withColumn("span", F.explode(unpaired)).where(known("span"))
-    return top_per_group(spans.select(*_SPAN, "start", "slot_id"), [*_SPAN, "start"], ["slot_id"], 2)
+    seating = [*_SPAN, "start"]
+    return top_per_group(spans.select(*seating, "slot_id"), seating, ["slot_id"], 2)
 
 
 def _in_spans(number: Column) -> Column:

@@ -8,7 +8,8 @@ WITH refusals AS (
             OVER (PARTITION BY slot_id ORDER BY changed_at, change_id) AS replaced_at
     FROM slot_changes QUALIFY op <> 'D'
 ), asks AS (
-    SELECT r.*, venue_id, start, party_size > 0 AND venue_id IS NOT NULL AND start IS NOT NULL AS is_known
+    SELECT r.*, venue_id, start,
+        party_size > 0 AND venue_id IS NOT NULL AND start IS NOT NULL AS is_known
     FROM refusals r LEFT JOIN states s
         ON s.slot_id = r.slot_id AND changed_at <= refused_at AND refused_at < replaced_at
 )

@@ -105,6 +105,8 @@ def _draw_from_block(resamples: int, block_slots: int, block: pa.Table) -> pa.Ta
 
     picks = np.random.default_rng([seed, low, high]).integers(len(block), size=draws.sum())
     resample = np.repeat(np.arange(resamples), draws)
-    totals = {name: np.bincount(resample, block[name].to_numpy()[picks], resamples) for name in _TERMS}
+    totals = {
+        name: np.bincount(resample, block[name].to_numpy()[picks], resamples) for name in _TERMS
+    }
     keys = {name: pa.repeat(block[name][0], resamples) for name in (*_SEATING, "slots")}
     return pa.table({**keys, "resample": np.arange(resamples), **totals})

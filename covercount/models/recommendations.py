@@ -1,10 +1,11 @@
 """Venues for each guest to try next.
 
 Two venues are linked whenever a guest discovered one right after the other. A venue's score for a
-guest is its strongest link from any venue that the guest knows, or its overall popularity if that is
-more. Each of those lists is sorted once. A guest who knows ``n`` venues finds the best ``count`` new
-ones within the first ``n + count`` places of every list, so the exact top is found without pairing
-all guests with all venues. The lists are sparse: even a guest of every venue reads each link once.
+guest is its strongest link from any venue that the guest knows, or its overall popularity if that
+is more. Each of those lists is sorted once. A guest who knows ``n`` venues finds the best ``count``
+new ones within the first ``n + count`` places of every list, so the exact top is found without
+pairing all guests with all venues. The lists are sparse: even a guest of every venue reads each
+link once.
 """
 
 from __future__ import annotations

@@ -76,9 +76,8 @@ def _partitioned_shares(edges: DataFrame, nodes: DataFrame, edge_count: int) ->
     partitions = max(2, min(most, edge_count // EDGES_PER_PART))
     shares = (
         lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"], "inner")
-        .selectExpr(
-            "source", "pmod(xxhash64(target), parts) AS part", "target", "weight / weight_out AS share"
-        )
+        .withColumn("part", F.pmod(F.xxhash64("target"), "parts"))
+        .selectExpr("source", "part", "target", "weight / weight_out AS share")
         .repartition(partitions, "source", "part")
         .sortWithinPartitions("source", "part")
     )

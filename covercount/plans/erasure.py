@@ -57,8 +57,9 @@ def erase(rows: DataFrame, table: str, deleted: DataFrame) -> DataFrame:
 def store_erased(source: Source, output: str, extracted_at: datetime) -> dict[str, VersionedTable]:
     """Store the source's bookings and feeds under ``output``, without the deleted accounts.
 
-    The tables are first copied to scratch space, which is freed however the run ends, and only their
-    erased form is published. So a stopped run leaves nothing to erase and can simply be repeated.
+    The tables are first copied to scratch space, which is freed however the run ends, and only
+    their erased form is published. So a stopped run leaves nothing to erase and can simply be
+    repeated.
 
     A version that an earlier run published may mention accounts that were deleted since. No job
     removes another run's files, so the run then publishes and raises ``UnerasedVersions``.

@@ -13,6 +13,7 @@ from covercount.storage.scratch import workspace
 from covercount.storage.tables import KeyedTable
 
 _PARSED_SCHEMA = {**SCHEMAS["profile_updates"], "is_valid": "boolean", **PROFILE}
+_VERSION_KEY = ["user_id", "version"]
 _HISTORY_SCHEMA = {
     "user_id": "bigint",
     "version": "int",
@@ -44,7 +45,7 @@ class ProfileHistory:
             return KeyedTable(spark, f"{output}/{name}", schema, keys)
 
         self._parsed = table("parsed_messages", _PARSED_SCHEMA, "user_id", "message_id")
-        self.history = table("profile_history", _HISTORY_SCHEMA, "user_id", "version")
+        self.history = table("profile_history", _HISTORY_SCHEMA, *_VERSION_KEY)
         self.quarantine = table("invalid_messages", SCHEMAS["profile_updates"], "message_id")
 
     def load(self, messages: DataFrame) -> None:
@@ -64,7 +65,7 @@ class ProfileHistory:
             news = new.where("is_valid")
             earlier = self._parsed.read_matching(news, "user_id")
             saves = work.store(saved_profiles(stack(earlier, news)))
-            outdated = self.history.read_matching(news, "user_id", version).select(self.history.keys)
-            versions = profile_versions(saves).join(outdated, self.history.keys, "full")
+            outdated = self.history.read_matching(news, "user_id", version).select(_VERSION_KEY)
+            versions = profile_versions(saves).join(outdated, _VERSION_KEY, "full")
             self.history.upsert(versions, version, remove_if=F.col("valid_from").isNull())
             self._parsed.upsert(new, version)

@@ -1,5 +1,5 @@
-SELECT reservation_id, user_id, slot_id, r.venue_id, r.reservation_date, party_size, r.status, channel,
-    strftime(r.reservation_date, '%Y-%m') AS month,
+SELECT reservation_id, user_id, slot_id, r.venue_id, r.reservation_date, party_size, r.status,
+    channel, strftime(r.reservation_date, '%Y-%m') AS month,
     if(r.reservation_date IS NULL, NULL,
         EXISTS (FROM holidays WHERE holiday_date = r.reservation_date)) AS is_holiday,
     reservation_time, region, category, age_group, gender,

@@ -1,5 +1,6 @@
-WITH mentions(source_table, row_id, user_id, reservation_date, party_size, status, free_text, counts)
-AS (
+WITH mentions(
+    source_table, row_id, user_id, reservation_date, party_size, status, free_text, counts
+) AS (
     SELECT 'reservations', reservation_id, user_id, reservation_date, party_size, status,
         request_note, true
     FROM reservations
@@ -8,7 +9,8 @@ AS (
         request_note, changed_at < '2025-07-01'
     FROM reservation_changes
     UNION ALL
-    SELECT 'profile_updates', message_id, user_id, NULL, NULL, NULL, payload, saved_at < '2025-07-01'
+    SELECT 'profile_updates', message_id, user_id, NULL, NULL, NULL, payload,
+        saved_at < '2025-07-01'
     FROM profile_updates
 ), deleted(account) AS (
     SELECT user_id FROM mentions WHERE counts EXCEPT SELECT user_id FROM users

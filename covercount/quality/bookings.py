@@ -74,9 +74,9 @@ def overbooked_reservations(reservations: DataFrame, slots: DataFrame) -> DataFr
 def corrected_monthly_visitors(reservations: DataFrame) -> DataFrame:
     """Each month's published visitors, what three known faults add or take, and the result.
 
-    ``misspelt_status`` adds the bookings that the report misses over the case, accents or padding of
-    the status. ``double_submits`` takes out the repeats, under whichever spelling they were sent,
-    and ``negative_sizes`` the parties below zero.
+    ``misspelt_status`` adds the bookings that the report misses over the case, accents or padding
+    of the status. ``double_submits`` takes out the repeats, under whichever spelling they were
+    sent, and ``negative_sizes`` the parties below zero.
     """
     size, is_counted = F.col("party_size").cast("bigint"), has_status(SUCCESS)
     means_success = ignoring_case(strip_white_space(F.col("status"))) == SUCCESS

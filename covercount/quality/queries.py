@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covercount.operators.joins import stack
 from covercount.quality import bookings, consistency, feeds, profiling, validation
-from covercount.sources.extract import EXTRACTED_AT, FEEDS_STARTED_AT, Extract, read_table, read_tables
+from covercount.sources.extract import (
+    EXTRACTED_AT,
+    FEEDS_STARTED_AT,
+    Extract,
+    read_table,
+    read_tables,
+)
 from covercount.storage.scratch import scratch_path
 
 _FEEDS = {"reservation_slots": "slot_changes", "reservations": "reservation_changes"}

@@ -43,7 +43,7 @@ class Folder:
     def claim(self, name: str) -> None:
         """Note that a relative path, which must not exist yet, is about to be made by this run."""
         if self.contains(name):
-            raise FileExistsError(f"{name} is already in {self.path}; is another job writing there?")
+            raise FileExistsError(f"another job has written {name} to {self.path}")
         self._claimed.add(name)
 
     def release(self, name: str) -> None:

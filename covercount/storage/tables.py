@@ -5,8 +5,8 @@ Here every write is an ordinary Spark write into a new numbered subfolder, which
 has put its ``_SUCCESS`` marker there. Nothing is overwritten.
 
 One object at a time may write to a table. From its first write on it keeps track of the subfolders
-instead of listing them, so a write costs the same however old the table is. It also removes those of
-its own writes that have long been superseded. What earlier runs wrote is never removed.
+instead of listing them, so a write costs the same however old the table is. It also removes those
+of its own writes that have long been superseded. What earlier runs wrote is never removed.
 """
 
 from __future__ import annotations

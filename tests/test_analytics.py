@@ -125,7 +125,8 @@ def test_gaps_include_rows_that_the_feed_never_mentions(spark):
         for c, u in written
     ]
     update = {"op": "U", "slot_id": 6, "created_at": at(10), "changed_at": at(20)}
-    extracted, feed = frame(spark, "reservation_slots", rows), frame(spark, "slot_changes", [update])
+    extracted = frame(spark, "reservation_slots", rows)
+    feed = frame(spark, "slot_changes", [update])
     gaps = feeds.feed_gaps(extracted, feed, "reservation_slots", at(0), at(60))
     assert tuples(gaps.drop("source_table")) == [
         (1, "lost_insert", None),

@@ -46,5 +46,6 @@ def test_a_database_read_is_split_as_told(tmp_path, monkeypatch):
         monkeypatch.setenv(name, "made up for the test")
     days = ["--first", "2025-01-01", "--last", "2025-01-01"]
     split = ["--connections", "3", "--split-by", "users=gender"]
-    cli.main(["backfill", "--source", "jdbc:derby:memory:a", "--output", str(tmp_path), *days, *split])
+    folders = ["--source", "jdbc:derby:memory:absent", "--output", str(tmp_path)]
+    cli.main(["backfill", *folders, *days, *split])
     assert (sources[0].partitions, sources[0].split_by) == (3, {"users": "gender"})

@@ -93,7 +93,7 @@ def test_unusual_payloads_reach_both_profile_queries_unchanged(spark, tmp_path):
 def test_a_load_rewrites_only_the_users_with_new_messages(spark, tmp_path):
     def messages(*rows):
         names = "message_id", "user_id", "saved_at", "payload"
-        rows = [(n, user, datetime(2025, 1, day), f'{{"gender":"{g}"}}') for n, user, day, g in rows]
+        rows = [(*ids, datetime(2025, 1, day), f'{{"gender":"{g}"}}') for *ids, day, g in rows]
         return frame(spark, "profile_updates", [dict(zip(names, row)) for row in rows])
 
     profiles = ProfileHistory(spark, str(tmp_path))
@@ -148,7 +148,7 @@ def test_successful_reservations_are_split_by_month_and_replaced(spark, tmp_path
     assert any("/month=2024-02/" in file for file in table.read().inputFiles())
 
 
-def test_a_failed_run_leaves_the_mart_and_a_rerun_replaces_it(spark, awkward_dir, empty_dir, tmp_path):
+def test_only_a_finished_run_replaces_the_mart(spark, awkward_dir, empty_dir, tmp_path):
     def read(table):
         rows = read_table(spark, awkward_dir, table)
         return failing(rows, "region") if table == "venues" else rows
@@ -158,10 +158,11 @@ def test_a_failed_run_leaves_the_mart_and_a_rerun_replaces_it(spark, awkward_dir
         publish_mart(SimpleNamespace(spark=spark, read=read), str(tmp_path))
     stored = VersionedTable(spark, mart.path, mart.schema)
     assert_matches_sql(stored.read(), "booking_mart", awkward_dir)
-    assert queries.booking_mart(spark, empty_dir, str(tmp_path)).count() == stored.read().count() == 0
+    publish_mart(Extract(spark, empty_dir), str(tmp_path))
+    assert stored.read().count() == 0
 
 
-def test_a_stopped_erasure_is_repeated_and_leaves_no_trace(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_erasure_leaves_no_trace(spark, awkward_dir, tmp_path, monkeypatch):
     source, write = Extract(spark, awkward_dir), VersionedTable._write
 
     def write_and_crash(*arguments):
@@ -172,7 +173,8 @@ def test_a_stopped_erasure_is_repeated_and_leaves_no_trace(spark, awkward_dir, t
         patch.setattr(VersionedTable, "_write", write_and_crash)
         store_erased(source, str(tmp_path), EXTRACTED_AT)
     stored = store_erased(source, str(tmp_path), EXTRACTED_AT)["reservations"].read()
-    original, in_any_file = source.read("reservations"), spark.read.parquet(f"{tmp_path}/reservations/*")
+    original = source.read("reservations")
+    in_any_file = spark.read.parquet(f"{tmp_path}/reservations/*")
     assert tuples(monthly_visitors(stored)) == tuples(monthly_visitors(original))
     unlisted = (
         rows.where("user_id IS NOT NULL").join(source.read("users"), "user_id", "left_anti").count()

@@ -144,7 +144,7 @@ def test_a_week_long_past_can_tip_the_forecast(spark, oldest, expected):
         sizes.append(10 if lead <= 0 else 2)
         lead += 0.5 ** (age / 8) * (1 if lead <= 0 else -1)
     visits = [
-        {"venue_id": 1, "reservation_date": FORECAST_START - timedelta(weeks=age), "party_size": size}
+        dict(venue_id=1, reservation_date=FORECAST_START - timedelta(weeks=age), party_size=size)
         for age, size in enumerate([*sizes, oldest], 1)
     ]
     reservations = frame(spark, "reservations", [{**row, "status": "SUCCESS"} for row in visits])
@@ -276,7 +276,9 @@ def test_occupancy_effects_equal_the_direct_ridge_solution(spark, request, extra
     np.testing.assert_allclose(found.adjusted_occupancy[design.columns], mean + effects, rtol=1e-5)
 
 
-@pytest.mark.parametrize(("limit", "message"), [("MAX_SEATINGS", "seatings"), ("MAX_STEPS", "converge")])
+@pytest.mark.parametrize(
+    ("limit", "message"), [("MAX_SEATINGS", "seatings"), ("MAX_STEPS", "converge")]
+)
 def test_occupancy_effects_fail_instead_of_cutting(spark, awkward_dir, monkeypatch, limit, message):
     monkeypatch.setattr(occupancy_effects, limit, 1)
     with pytest.raises((ValueError, RuntimeError), match=message):
@@ -288,19 +290,23 @@ def test_resampled_scores_follow_the_exact_binomial_law(spark, block_slots):
     # A slot scores 5 if it is full and 0 if it is empty, so a resample's score is binomial.
     seatings = {(1, 10): (100, 60), (1, None): (100, 55), (None, 10): (1, 1), (None, 20): (3, 3)}
     rows = [
-        dict(venue_id=venue, reservation_time=time, max_capacity=1, remaining_capacity=int(n >= full))
+        dict(venue_id=venue, reservation_time=time, max_capacity=1, remaining_capacity=left)
         for (venue, time), (count, full) in seatings.items()
-        for n in range(count)
+        for left in [0] * full + [1] * (count - full)
     ]
     found = score_confidence(frame(spark, "reservation_slots", rows), block_slots=block_slots)
     single, tied, weaker, stronger = tuples(found)
     assert (single, tied) == ((None, 10, 1, 5, 5, 5, 1), (None, 20, 3, 5, 5, 5, 1))
 
-    laws = [np.array([comb(100, k) * p**k * (1 - p) ** (100 - k) for k in range(101)]) for p in (0.55, 0.6)]
+    laws = [
+        np.array([comb(100, k) * p**k * (1 - p) ** (100 - k) for k in range(101)])
+        for p in (0.55, 0.6)
+    ]
     for (*_, score, low, high, top_chance), law, rival in zip((weaker, stronger), laws, laws[::-1]):
         bounds = np.searchsorted(law.cumsum(), [0.01, 0.05, 0.95, 0.99])
         assert score == pytest.approx(law @ np.arange(101) / 20)
-        assert bounds[0] <= round(low * 20) <= bounds[1] and bounds[2] <= round(high * 20) <= bounds[3]
+        assert bounds[0] <= round(low * 20) <= bounds[1]
+        assert bounds[2] <= round(high * 20) <= bounds[3]
         assert top_chance == pytest.approx(law @ rival.cumsum(), abs=0.05)
 
 
@@ -315,12 +321,12 @@ def test_unrounded_scores_lie_close_to_the_published_ones(spark, awkward_dir):
 
 
 def test_a_sold_out_slot_was_wanted_for_at_least_its_seats(spark):
-    monday = date(2025, 3, 3)
-    states = [("SOLD_OUT", 0), ("SOLD_OUT", -2), ("SOLD_OUT", None), ("AVAILABLE", 7), ("CLOSED", 0)]
+    mondays = [date(2025, 3, 3) + timedelta(weeks=week) for week in range(5)]
+    states = [*(("SOLD_OUT", left) for left in (0, -2, None)), ("AVAILABLE", 7), ("CLOSED", 0)]
     seating = {"venue_id": 1, "reservation_time": 100, "max_capacity": 10}
     rows = [
-        dict(seating, reservation_date=monday + timedelta(7 * week), status=s, remaining_capacity=left)
-        for week, (s, left) in enumerate(states)
+        dict(seating, reservation_date=day, status=status, remaining_capacity=left)
+        for day, (status, left) in zip(mondays, states)
     ]
     slots = frame(spark, "reservation_slots", [*rows, {**rows[3], "reservation_time": 200}])
     tries = [(2, "SUCCESS", 4), (2, "FAILED", 5), (3, "SUCCESS", 15), (4, "SUCCESS", 3)]
