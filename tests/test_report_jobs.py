@@ -22,8 +22,9 @@ def with_users(extract, change):
     """The extract with its users table changed."""
 
     class Changed(Extract):
-        def read(self, table):
-            return change(extract.read(table)) if table == "users" else extract.read(table)
+        def read(self, table, status=None):
+            rows = extract.read(table, status)
+            return change(rows) if table == "users" else rows
 
     return Changed(extract.spark, extract.folder)
 
