@@ -35,42 +35,30 @@ def score_confidence(
     ``top_chance`` is the share of resamples in which no other time of the venue scores higher. Null
     is a venue or a time like any other. The same slots and ``seed`` give the same draws.
     """
-
-    def draw(block: pa.Table) -> pa.Table:
-        return _draw_from_block(resamples, block_slots, block)
-
     in_order = OrderedGroups.of(_terms(slots), _SEATING, ["slot_id"])
     numbered = materialize(in_order.scan(number=running_sum(F.lit(1))).rows)
     seatings = numbered.groupBy(*_SEATING).agg(F.count("*").alias("slots"), *sums(*_TERMS))
-    seatings = materialize(seatings.select(*_SEATING, "slots", _score().alias("score")))
-
-    ship_package(slots.sparkSession)
-    columns = ["venue_id long", "reservation_time int", "slots long", "resample long"]
-    drawn = materialize(
-        lookup(numbered, seatings.drop("score"), _SEATING, "inner")
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_SEATING), 1))
-        .withColumn("block", F.floor((F.col("number") - 1) / block_slots))
-        .groupBy(*_SEATING, "block")
-        .applyInArrow(draw, ", ".join([*columns, *(f"{name} double" for name in _TERMS)]))
-        .groupBy(*_SEATING, "slots", "resample")
-        .agg(*sums(*_TERMS))
-        .select(*_SEATING, "resample", _score().alias("drawn"))
+    sized = lookup(numbered, seatings.select(*_SEATING, "slots"), _SEATING, "inner")
+    resampled = _resampled_sums(sized, resamples, seed, block_slots)
+    drawn = materialize(resampled.select(*_SEATING, F.transform("sums", _score).alias("drawn")))
+
+    best = (
+        drawn.select("venue_id", F.posexplode("drawn").alias("resample", "best"))
+        .groupBy("venue_id", "resample")
+        .agg(F.max("best").alias("best"))
+        .groupBy("venue_id")
+        .agg(_by_resample(F.col("best")).alias("best"))
     )
-    best = drawn.groupBy("venue_id", "resample").agg(F.max("drawn").alias("best"))
-    spread = (
-        lookup(drawn, best, ["venue_id", "resample"], "inner")
-        .groupBy(*_SEATING)
-        .agg(
-            F.sort_array(F.collect_list("drawn")).alias("drawn"),
-            (F.count_if(F.col("drawn") >= F.col("best") - TIE) / resamples).alias("top_chance"),
-        )
-    )
-    tail = resamples // 40
-    return lookup(seatings, spread, _SEATING, "inner").select(
-        *seatings.columns,
-        F.get("drawn", tail).alias("score_low"),
-        F.get("drawn", resamples - 1 - tail).alias("score_high"),
-        "top_chance",
+    leads = F.zip_with("drawn", "best", lambda own, best: own >= best - TIE)
+    rising, tail = F.sort_array("drawn"), resamples // 40
+    compared = lookup(drawn, best, ["venue_id"], "inner")
+    return lookup(compared, seatings, _SEATING, "inner").select(
+        *_SEATING,
+        "slots",
+        _score(F.struct(*_TERMS)).alias("score"),
+        F.get(rising, tail).alias("score_low"),
+        F.get(rising, resamples - 1 - tail).alias("score_high"),
+        (F.size(F.array_remove(leads, False)) / resamples).alias("top_chance"),
     )
 
 
@@ -87,9 +75,43 @@ def _terms(slots: DataFrame) -> DataFrame:
     return slots.select(*_SEATING, "slot_id", *named)
 
 
-def _score() -> Column:
-    rates = (F.col(name) / F.col("slots") for name in ("sold_out", "speed"))
-    return scores.unrounded_score(F.try_divide("occupancy", "rated"), *rates)
+def _score(totals: Column) -> Column:
+    rates = (totals[name] / F.col("slots") for name in ("sold_out", "speed"))
+    return scores.unrounded_score(F.try_divide(totals["occupancy"], totals["rated"]), *rates)
+
+
+def _by_resample(value: Column) -> Column:
+    """Aggregate one value per ``resample`` into an array."""
+    return F.sort_array(F.collect_list(F.struct("resample", value.alias("value"))))["value"]
+
+
+def _resampled_sums(numbered: DataFrame, resamples: int, seed: int, block_slots: int) -> DataFrame:
+    """One row per seating, with the ``sums`` of the terms in each resample."""
+
+    def draw(block: pa.Table) -> pa.Table:
+        return _draw_from_block(resamples, block_slots, block)
+
+    def drawn_blocks(rows: DataFrame) -> DataFrame:
+        totals = ", ".join(f"{name}: double" for name in _TERMS)
+        schema = f"venue_id long, reservation_time int, slots long, sums array<struct<{totals}>>"
+        return (
+            rows.withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_SEATING), 1))
+            .withColumn("block", F.floor((F.col("number") - 1) / block_slots))
+            .groupBy(*_SEATING, "block")
+            .applyInArrow(draw, schema)
+        )
+
+    ship_package(numbered.sparkSession)
+    is_one_block = F.col("slots") <= block_slots
+    added_up = (
+        drawn_blocks(numbered.where(~is_one_block))
+        .select(*_SEATING, "slots", F.posexplode("sums").alias("resample", "part"))
+        .groupBy(*_SEATING, "slots", "resample")
+        .agg(*(F.sum(f"part.{name}").alias(name) for name in _TERMS))
+        .groupBy(*_SEATING, "slots")
+        .agg(_by_resample(F.struct(*_TERMS)).alias("sums"))
+    )
+    return drawn_blocks(numbered.where(is_one_block)).union(added_up)
 
 
 def _draw_from_block(resamples: int, block_slots: int, block: pa.Table) -> pa.Table:
@@ -105,8 +127,7 @@ def _draw_from_block(resamples: int, block_slots: int, block: pa.Table) -> pa.Ta
 
     picks = np.random.default_rng([seed, low, high]).integers(len(block), size=draws.sum())
     resample = np.repeat(np.arange(resamples), draws)
-    totals = {
-        name: np.bincount(resample, block[name].to_numpy()[picks], resamples) for name in _TERMS
-    }
-    keys = {name: pa.repeat(block[name][0], resamples) for name in (*_SEATING, "slots")}
-    return pa.table({**keys, "resample": np.arange(resamples), **totals})
+    totals = [np.bincount(resample, block[name].to_numpy()[picks], resamples) for name in _TERMS]
+    per_resample = pa.StructArray.from_arrays(totals, _TERMS)
+    seating = block.select([*_SEATING, "slots"])[:1]
+    return seating.append_column("sums", pa.ListArray.from_arrays([0, resamples], per_resample))
