@@ -201,23 +201,24 @@ class KeyedTable(VersionedTable):
         if len(live) < 2:
             return base
         changes = self._scan(live[:-1], self._change_schema)
-        is_near = _is_in_range(self.keys[0], changes) | F.col(self.keys[0]).isNull()
+        count, is_in_range = _extent(changes, self.keys[0])
+        is_near = is_in_range | F.col(self.keys[0]).isNull()
         near, far = base.where(is_near), base.where(~is_near.eqNullSafe(True))
-        changed_keys = broadcast_if_few(changes.select(*self.keys))
+        changed_keys = broadcast_if_few(changes.select(*self.keys), count)
         untouched = lookup(near, changed_keys, self.keys, "left_anti")
         return stack(far, untouched, self._existing(self._newest(changes)))
 
     def read_matching(
         self, wanted: DataFrame, column: str, before: int | None = None, where: Column | bool = True
     ) -> DataFrame:
-        """The rows whose ``column``, a numeric key, has a value that occurs in ``wanted``.
+        """The rows whose ``column``, one of the keys, has a value that occurs in ``wanted``.
 
         ``where`` narrows the scan further. Once it holds for a key, it must hold for every later
         upsert of that key, removals included.
         """
-        count, lowest, highest = wanted.agg(F.count(column), F.min(column), F.max(column)).first()
+        count, is_in_range = _extent(wanted, column)
         stored = self._scan(self._live_writes(before), self._change_schema)
-        near = stored.where(F.col(column).between(lowest, highest) & where)
+        near = stored.where(is_in_range & where)
         values = broadcast_if_few(wanted.select(column).distinct(), count)
         return self._existing(self._newest(lookup(near, values, [column], "left_semi")))
 
@@ -242,11 +243,14 @@ class KeyedTable(VersionedTable):
         return stored.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.schema)
 
 
-def _is_in_range(column: str, rows: DataFrame) -> Column:
-    """Whether ``column`` lies within the range that it has in ``rows``.
+def _extent(rows: DataFrame, column: str) -> tuple[int, Column]:
+    """The number of ``rows``, and whether ``column`` lies within the range that it has in them.
 
     Changes cluster on recent ids, so this keeps most of a large table out of the joins. The
-    condition reaches the Parquet scan, which then skips whole row groups.
+    condition reaches the Parquet scan, which then skips whole row groups. The bounds travel as
+    text, which no time zone shifts.
     """
-    lowest, highest = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return F.col(column).between(lowest, highest)
+    bounds = (bound(column).cast("string") for bound in (F.min, F.max))
+    count, *ends = rows.agg(F.count("*"), *bounds).first()
+    lowest, highest = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
+    return count, F.col(column).between(lowest, highest)
