@@ -12,6 +12,7 @@ import json
 import math
 import re
 from array import array
+from copy import copy
 from functools import lru_cache
 from itertools import pairwise
 from string import ascii_letters
@@ -42,7 +43,6 @@ class Codec:
         self._pre_tokenizer = ByteLevel(add_prefix_space=False)
         self._space = _byte_symbols()[ord(" ")]
         self._is_boundary = _certain_boundaries(longest_first)
-        self._encode_cached = lru_cache(_CACHED_CHUNKS)(self._encode_chunk)
 
         id_count = max([*ids.values(), *self._special.values()]) + 1
         self._merge_rank: dict[tuple[int, int], int] = {}
@@ -50,8 +50,7 @@ class Codec:
         self._halves: list[tuple[int, int] | None] = [None] * id_count
         self._matcher = ahocorasick.Automaton()
         self._learn_merges(ids, spec["model"]["merges"])
-        # The compatibility table is filled on demand, as few of all possible pairs ever meet.
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._are_compatible)
+        self._start_caches()
 
         # The offset table: the bytes of all tokens in one buffer, and where each begins.
         spellings = [b""] * id_count
@@ -64,6 +63,12 @@ class Codec:
         self._spellings = pa.array(spellings, pa.large_binary())
         self.token_lengths = np.diff(flat_bytes(self._spellings)[1])
 
+    def fresh(self) -> Codec:
+        """A codec on the same tables whose caches start empty and go when it does."""
+        codec = copy(self)
+        codec._start_caches()
+        return codec
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them.
 
@@ -94,6 +99,11 @@ class Codec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
+    def _start_caches(self) -> None:
+        """The compatibility table is filled on demand, as few of all possible pairs ever meet."""
+        self._compatible = lru_cache(_CACHED_PAIRS)(self._are_compatible)
+        self._encode_cached = lru_cache(_CACHED_CHUNKS)(self._encode_chunk)
+
     def _learn_merges(self, ids: dict[str, int], merges: list) -> None:
         """Fill the pair table, and the matcher with every token that merging can arrive at."""
         for symbol in _byte_symbols():

@@ -55,12 +55,23 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 
 def shared_codec(spark: SparkSession, tokenizer: str | None) -> Callable[[], Codec]:
-    """Broadcast a tokenizer's file. Tasks call the result; each worker builds the codec once."""
+    """Broadcast a tokenizer's file, and return the function by which a task gets its codec.
+
+    A worker builds the tables once. The much larger caches last only as long as the task, because
+    the worker goes on to serve other jobs.
+    """
     path = Path(tokenizer) if tokenizer else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     description = path.read_text(encoding="utf-8")
+    # An unsupported file should fail here and not in every task.
     _build_codec(description)
-    shared = spark.sparkContext.broadcast(description)
-    return lambda: _build_codec(shared.value)
+    shared, of_this_task = spark.sparkContext.broadcast(description), []
+
+    def codec() -> Codec:
+        if not of_this_task:
+            of_this_task.append(_build_codec(shared.value).fresh())
+        return of_this_task[0]
+
+    return codec
 
 
 @lru_cache(maxsize=2)

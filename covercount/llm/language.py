@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercount.llm.arrays import number_distinct, offsets_of, row_numbers, row_sums
-from covercount.llm.tasks import annotate, slices, whole_text
-from covercount.session import ship_package
+from covercount.llm.tasks import annotate, prepare_for_texts, slices, whole_text
 
 UNDETERMINED = "und"
 
@@ -121,7 +120,7 @@ def learn_profiles(
         if len(present):
             yield pa.record_batch({"language": present, "bundle": list(sums[present])})
 
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     totals = (
         labelled.mapInArrow(bundle_languages, "language long, bundle array<long>")
         .select("language", F.posexplode("bundle").alias("dimension", "value"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,19 @@ from covercount.session import ship_package
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Send the package to the executors, and have Spark pass them one slice of text at a time.
+
+    Spark's default batch holds up to 64 MB, and several copies of it lie outside the executor's
+    heap. The limit changes no result, and is left alone if the session has set one.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text as valid UTF-8, and empty in place of null."""
@@ -36,7 +49,7 @@ def annotate(
     input at a time, but always whole rows, and each result is sent back at once. The other columns
     never leave the JVM.
     """
-    ship_package(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
     fields = list(to_arrow_type(DataType.fromDDL(schema)))
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
