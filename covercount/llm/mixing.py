@@ -111,8 +111,9 @@ def mix_sources(
 
 
 def _key() -> Column:
+    """What identifies a document, typed as it is stored: a later cast would shuffle."""
     content = F.xxhash64(F.col("source").isNull(), "source", "text")
-    return F.struct("doc_id", content.alias("content"))
+    return F.struct("doc_id", content.alias("content")).cast("struct<doc_id: long, content: long>")
 
 
 def _targets(
