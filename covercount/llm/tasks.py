@@ -17,6 +17,8 @@ from covercount.session import ship_package
 
 SLICE_BYTES = 2 << 20
 
+# Even an empty text has working memory of its own, so it counts as this much.
+_SMALLEST_ROW_BYTES = 256
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -72,6 +74,7 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     is_list = isinstance(values, pa.ListArray | pa.LargeListArray)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     sizes = lengths.fill_null(0).to_numpy().astype(np.int64) * (4 if is_list else 1)
+    sizes = sizes.clip(min=_SMALLEST_ROW_BYTES)
     starts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1].tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
