@@ -34,9 +34,11 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 40, rare_holders: int =
 
     Lines are compared without surrounding white space. Blank lines are passed over, and go with the
     line above them. An aligned block is deleted if it has ``min_block_chars`` characters, so chance
-    matches such as "Yes." stay. A line on at most ``rare_holders`` pages pairs a document with each
-    earlier holder; a commoner line pairs it with the first holder alone. Either way, every repeated
-    line of that length goes, however common, and the first document to hold a line keeps it.
+    matches such as "Yes." stay. The first document to hold a line always keeps it.
+
+    A line that occurs at most ``rare_holders`` times pairs a document with each earlier holder.
+    Commoner lines would make too many pairs, yet they are not lost: each shortest run of lines that
+    is long enough to delete pairs a document with the first holder of that very run.
 
     Adds ``n_lines`` (before), ``n_lines_removed`` and ``removed_blocks``: first and last line,
     counted from 0, and the document they were aligned with. Null and empty texts and rows with a
@@ -46,10 +48,10 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 40, rare_holders: int =
     """
     with workspace(docs.sparkSession) as work, dropping_shuffle_files(docs.sparkSession):
         outlines = work.store(_outlines(docs))
-        pages = _pages(outlines)
-        sources = pages.toDF("source_doc_id", "page", "hashes")
+        sources = _pages(outlines).toDF("source_doc_id", "page", "hashes")
+        wanted = _partner_pages(work.store(_postings(outlines, min_block_chars)), rare_holders)
         partners = (
-            lookup(_partner_pages(pages, rare_holders), sources, ["source_doc_id", "page"], "inner")
+            lookup(wanted, sources, ["source_doc_id", "page"], "inner")
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct(*sources.columns))).alias("pages"))
         )
@@ -90,28 +92,68 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _pages(outlines: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.size("hashes"), F.lit(PAGE_LINES))
-    pages = F.transform(starts, lambda start: F.slice("hashes", start, PAGE_LINES))
-    return outlines.select("doc_id", F.posexplode(pages).alias("page", "hashes"))
+    """The ``hashes`` of each ``page`` of lines that are not blank."""
+    starts = F.sequence(F.lit(1), F.size("filled") + 1, F.lit(PAGE_LINES))
+    pages = F.transform(starts, lambda start: F.slice("filled", start, PAGE_LINES))
+    filled = outlines.withColumn("filled", F.array_compact("hashes"))
+    return filled.select("doc_id", F.posexplode(pages).alias("page", "hashes"))
 
 
-def _partner_pages(pages: DataFrame, rare_holders: int) -> DataFrame:
-    """The ``page`` and ``source_doc_id`` of all that each ``doc_id`` is to be aligned with."""
-    postings = pages.select(
-        F.struct("doc_id", "page").alias("holder"),
-        F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"),
+def _postings(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """A ``hash`` and its ``holder`` for each line, and for the shortest runs around short lines.
+
+    Every long enough block is covered by the shortest such runs that start or end at its lines.
+    """
+
+    def run(value: Column, length: Column, start: Column, end: Column) -> Column:
+        fields = {"hash": value, "length": length, "start": start, "end": end}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    def single(line: Column, rank: Column) -> Column:
+        page = F.floor(rank / PAGE_LINES).cast("int")
+        return run(line.hashes, line.lengths, page, page)
+
+    def shortest_runs(direction: str) -> Column:
+        def grow(so_far: Column, line: Column) -> Column:
+            value = F.xxhash64(F.lit(direction), so_far.hash, line.hash)
+            longer = run(value, so_far.length + line.length, so_far.start, line.end)
+            return F.when(so_far.length < min_block_chars, longer).otherwise(so_far)
+
+        def run_from(line: Column, rank: Column) -> Column:
+            onward = F.slice(direction, rank + 2, min_block_chars)
+            return F.when(line.length < min_block_chars, F.aggregate(onward, line, grow))
+
+        return F.filter(F.transform(direction, run_from), lambda r: r.length >= min_block_chars)
+
+    filled = F.filter(F.arrays_zip("hashes", "lengths"), lambda line: line.lengths > 0)
+    runs = F.concat("forward", shortest_runs("forward"), shortest_runs("backward"))
+    return (
+        outlines.withColumn("forward", F.transform(filled, single))
+        .withColumn("backward", F.reverse("forward"))
+        .select("doc_id", F.inline(runs))
+        .select("hash", F.struct("doc_id", "start", "end").alias("holder"))
     )
-    lines = postings.groupBy("line").agg(
+
+
+def _partner_pages(postings: DataFrame, rare_holders: int) -> DataFrame:
+    """The ``page`` and ``source_doc_id`` of all that each ``doc_id`` is to be aligned with."""
+    counts = postings.groupBy("hash").agg(
         F.count("*").alias("holders"), F.min("holder").alias("first")
     )
-    # Each holder of a common line is a window of its own, so no window outgrows ``rare_holders``.
-    alone = F.when(F.col("holders") > rare_holders, F.col("holder"))
-    fellows = F.collect_list("holder").over(Window.partitionBy("line", alone))
+    # A common hash is spread over one window per holder, in which nothing is gathered.
+    is_rare, holder = F.col("holders") <= rare_holders, F.col("holder")
+    same_hash = Window.partitionBy("hash", F.when(~is_rare, holder))
+    fellows = F.collect_list(F.when(is_rare, holder)).over(same_hash)
     return (
-        lookup(postings, lines.where("holders > 1"), ["line"], "inner")
-        .withColumn("partners", F.array_append(fellows, F.col("first")))
-        .select("holder.doc_id", F.inline("partners").alias("source_doc_id", "page"))
-        .where("source_doc_id < doc_id")
+        lookup(postings, counts.where("holders > 1"), ["hash"], "inner")
+        .withColumn("fellows", fellows)
+        .withColumn("partner", F.explode(F.array_append("fellows", F.col("first"))))
+        .where("partner.doc_id < holder.doc_id")
+        .selectExpr(
+            "holder.doc_id",
+            "partner.doc_id AS source_doc_id",
+            "explode(sequence(partner.start, partner.end)) AS page",
+        )
         .distinct()
     )
 
@@ -136,21 +178,17 @@ def _line_sources(
 ) -> list[int | None]:
     """For each line, the earliest partner with which it lies in a long enough common block."""
     filled = [line for line, value in enumerate(hashes) if value is not None]
-    ranks = defaultdict(list)
-    for rank, line in enumerate(filled):
-        ranks[hashes[line]].append(rank)
+    own, ranks = [hashes[line] for line in filled], defaultdict(list)
+    for rank, value in enumerate(own):
+        ranks[value].append(rank)
 
     sources: list[int | None] = [None] * len(hashes)
     for source, source_pages in groupby(pages, itemgetter("source_doc_id")):
         theirs = _stitch(source_pages)
         common = sorted(rank for value in set(theirs) for rank in ranks.get(value, ()))
-        places = align_with_moves([hashes[filled[rank]] for rank in common], theirs)
-        # Along a block, both documents advance one line per step.
-        drift = [(rank - n, place - n) for n, (rank, place) in enumerate(zip(common, places))]
-        for first, last in _runs(drift):
-            block = filled[common[first] : common[last] + 1]
-            if sum(lengths[line] for line in block) >= min_block_chars:
-                for line in block:
+        for start, end in _common_blocks(own, common, theirs, margin=min_block_chars):
+            if sum(lengths[line] for line in filled[start:end]) >= min_block_chars:
+                for line in filled[start:end]:
                     sources[line] = source if sources[line] is None else sources[line]
     for line in range(1, len(hashes)):
         if hashes[line] is None:
@@ -158,14 +196,39 @@ def _line_sources(
     return sources
 
 
+def _common_blocks(
+    own: list[int], common: list[int], theirs: list[int | None], margin: int
+) -> Iterator[tuple[int, int]]:
+    """Align the lines of ``own`` at the ranks in ``common``; yield each block's range of ranks.
+
+    An alignment gives a repeated line to one block only, so each block also takes in up to
+    ``margin`` equal lines on either side.
+    """
+    places = align_with_moves([own[rank] for rank in common], theirs)
+
+    def equal_neighbours(index: int, step: int) -> int:
+        for count in range(margin):
+            rank, place = (at[index] + (count + 1) * step for at in (common, places))
+            is_inside = 0 <= rank < len(own) and 0 <= place < len(theirs)
+            if not is_inside or own[rank] != theirs[place]:
+                return count
+        return margin
+
+    # Along a block, both documents advance one line per step.
+    drift = [(rank - n, place - n) for n, (rank, place) in enumerate(zip(common, places))]
+    for first, last in _runs(drift):
+        start = common[first] - equal_neighbours(first, -1)
+        yield start, common[last] + 1 + equal_neighbours(last, 1)
+
+
 def _stitch(pages: Iterable[dict]) -> list[int | None]:
-    """The hashes of the pages' filled lines, with None wherever pages were left out."""
+    """The pages' hashes, with None wherever pages were left out."""
     hashes: list[int | None] = []
     expected = 0
     for page in pages:
         if page["page"] != expected:
             hashes.append(None)
-        hashes.extend(value for value in page["hashes"] if value is not None)
+        hashes.extend(page["hashes"])
         expected = page["page"] + 1
     return hashes
 

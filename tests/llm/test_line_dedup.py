@@ -1,6 +1,7 @@
 """Patience alignment, and which lines it deletes."""
 
 import random
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -53,6 +54,30 @@ def test_rare_lines_pair_a_document_with_every_earlier_holder(spark):
     assert cleaned(spark, [block[:1], block[1:], block, block]) == [block[:1], block[1:], block, []]
 
 
+def test_a_block_of_common_lines_goes_wherever_each_line_was_first_seen(spark):
+    menu = ["Home page", "Our opening hours", "Book a table", "Contact", "Jobs"]
+    singles, first = [[line] for line in menu], [menu[0], "Own", *menu]
+    assert cleaned(spark, [*singles, first, *[menu] * 30]) == [*singles, first, *[[]] * 30]
+
+
+@pytest.mark.parametrize("rare_holders", [0, 8])
+def test_deletions_equal_comparing_every_block_with_all_earlier_ones(spark, rare_holders):
+    chance, pool = random.Random(5), [letter * size for size, letter in enumerate("abcdefghi", 8)]
+    texts = [chance.sample(pool, chance.randint(1, 9)) for _ in range(600)]
+    seen, expected = set(), []
+    for lines in texts:
+        spans = combinations(range(len(lines) + 1), 2)
+        blocks = {tuple(lines[a:b]) for a, b in spans if len("".join(lines[a:b])) >= 40}
+        expected.append([line for line in lines if not any(line in b for b in blocks & seen)])
+        seen |= blocks
+    assert cleaned(spark, texts, rare_holders=rare_holders) == expected != texts
+
+
+def test_very_many_short_lines(spark):
+    lines = [*map(str, range(10_000)), *["same"] * 5000]
+    assert cleaned(spark, [lines, ["Own", *lines]]) == [lines, ["Own"]]
+
+
 def test_blocks_run_across_pages_but_not_across_left_out_ones(spark):
     lines = [f"line {number:03}" for number in range(200)]
     across, apart = lines[29:35], [*lines[29:32], *lines[96:99]]
