@@ -77,7 +77,10 @@ def filter_urls(
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``host`` and ``path``, and the ``rule`` that fits with its ``verdict``, or nulls."""
+    """Add ``host`` and ``path``, and the ``rule`` that fits with its ``verdict``, or nulls.
+
+    The rules become one expression, which suits hundreds of them. Longer lists of hosts are seeds.
+    """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     host, path = F.col("host"), F.col("path")

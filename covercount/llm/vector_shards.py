@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -49,7 +49,7 @@ def meet_in_parts(
     own_part = F.pmod(F.xxhash64("node"), F.col("parts"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
 
-    def grouped(rows: DataFrame, part: Column):
+    def grouped(rows: DataFrame, part: Column) -> GroupedData:
         dealt = lookup(rows, parts, ["shard"], "inner").withColumn("part", part).drop("parts")
         # Fresh column references, as both sides may stem from one table.
         return dealt.toDF(*dealt.columns).groupBy("shard", "part")
