@@ -18,6 +18,9 @@ from covercount.storage.scratch import materialize, workspace
 # Far more steps than a graph of 2**63 nodes is expected to take.
 MAX_STEPS = 200
 
+# As the graph shrinks, so does the number of tasks and files in a step.
+EDGES_PER_TASK = 100_000
+
 
 def connected_components(
     links: DataFrame,
@@ -39,10 +42,11 @@ def connected_components(
             if merges and edge_count < finish_below:
                 merges.append(work.store(finish(edges)))
                 break
-            leaders = work.store(_choose_leaders(edges, seed=len(merges)))
+            tasks = edge_count // EDGES_PER_TASK + 2
+            leaders = work.store(_choose_leaders(edges, seed=len(merges)).coalesce(tasks))
             merges.append(leaders)
             contracted = _as_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
-            outdated, (edges, edge_count) = edges, work.store_counted(contracted)
+            outdated, (edges, edge_count) = edges, work.store_counted(contracted.coalesce(tasks))
             work.free(outdated)
 
         members = merges.pop()
