@@ -3,11 +3,11 @@
 1. Equal vectors collapse into one *node*, and each label's nodes are cut into overlapping shards.
 2. Each shard builds a robust-pruned graph; a node's lists from all its shards are united.
 3. Every node searches its shards from their medoids and expands the range around what it finds.
-   Where a match also lies in other shards, the search goes on there, until nothing new is reached.
+   Where a match is at home in another shard, the search goes on there, and so on.
 4. Matches are verified in double precision, and recall is audited against brute force.
 
-A pair is counted by one search only: that of its smaller node in the home shard of the larger. Tasks
-return counts and a spanning forest, so no pairs are listed even for a huge group.
+A pair is counted by one search only: that of its smaller node in the home shard of the larger.
+Tasks return counts and a spanning forest, so no pairs are listed even for a huge group.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercount.functions.basics import sum_or_zero, sums
+from covercount.functions.basics import known, sum_or_zero, sums
 from covercount.llm import vector_graph
 from covercount.llm.arrays import as_lists, list_offsets, row_numbers
 from covercount.llm.columns import attach, unused_name
@@ -31,7 +31,7 @@ from covercount.llm.components import components, smallest_reachable
 from covercount.llm.vector_shards import cut_into_shards, meet_in_parts, unit_vectors
 from covercount.operators.joins import lookup, stack
 from covercount.session import ship_package
-from covercount.storage.scratch import Workspace, materialize, workspace
+from covercount.storage.scratch import Workspace, dropping_shuffle_files, materialize, workspace
 
 # The range is expanded this far below the threshold, to reach matches that lie behind a near miss.
 RANGE_SLACK = 0.03
@@ -55,6 +55,10 @@ class IndexSettings:
     beam: int = 24
     alpha: float = 1.2
 
+    def __post_init__(self) -> None:
+        if self.shard_size < 64 or min(self.overlap, self.degree, self.beam, self.alpha) < 1:
+            raise ValueError("shard_size must be at least 64, and the other settings at least 1")
+
     def widened(self) -> IndexSettings:
         """Settings that find more and cost more."""
         return replace(self, overlap=self.overlap + 1, degree=self.degree * 2, beam=self.beam * 2)
@@ -77,20 +81,20 @@ def find_near_duplicates(
     """Link the ``embedding`` vectors of equal ``label`` whose cosine is ``threshold`` or more.
 
     Adds ``n_links``, ``component_id`` (the smallest ``vec_id`` reachable by links) and ``kept``. No
-    link is false. The audit compares the nodes whose id is divisible by ``AUDIT_EVERY``, or a random
-    ``max_audit_queries`` of them, with all nodes. Below ``min_recall`` the index is rebuilt wider,
-    and after ``MAX_ATTEMPTS`` that is an error.
+    link is false. The audit compares the nodes whose id is divisible by ``AUDIT_EVERY``, or a
+    random ``max_audit_queries`` of them, with all nodes. Below ``min_recall`` the index is rebuilt
+    wider, and after ``MAX_ATTEMPTS`` that is an error.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
     or non-finite value. Vectors of different lengths never link. Equal vectors always do. Rows that
-    repeat an id are one vector and get the same result. A row with a null id links with nothing, has
-    a null component and is kept. An empty table gives an empty result.
+    repeat an id are one vector and get the same result. A row with a null id links with nothing,
+    has a null component and is kept. An empty table gives an empty result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
     ship_package(vectors.sparkSession)
     vec_id = F.col("vec_id").cast("long")
-    with workspace(vectors.sparkSession) as work:
+    with workspace(vectors.sparkSession) as work, dropping_shuffle_files(vectors.sparkSession):
         usable = work.store(_usable(vectors.withColumn("vec_id", vec_id)))
         nodes = work.store(
             usable.groupBy("shard", "content").agg(
@@ -128,13 +132,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     """One row per id that can link, with a 128-bit hash of its ``content``."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
+    can_link = known("vec_id", "label") & is_finite & has_direction
     row = F.struct(
         F.xxhash64("label", F.size("embedding")).alias("shard"),
         F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2))).alias("content"),
         F.col("embedding").alias("vector"),
     )
     return (
-        vectors.where(F.expr("vec_id IS NOT NULL AND label IS NOT NULL") & is_finite & has_direction)
+        vectors.where(can_link)
         .groupBy("vec_id")
         .agg(F.min(row).alias("row"))
         .select("vec_id", "row.*")
@@ -153,18 +158,19 @@ def _build_index(work: Workspace, nodes: DataFrame, settings: IndexSettings) ->
         return shard.select(["node", "shard", "is_home"]).append_column("neighbours", neighbours)
 
     all_neighbours = F.array_distinct(F.flatten(F.collect_list("neighbours")))
-    united = (
-        cut_into_shards(work, nodes, settings.shard_size, settings.overlap)
-        .groupBy("shard")
-        .applyInArrow(build, "node long, shard long, is_home boolean, neighbours array<long>")
-        .groupBy("node")
-        .agg(
-            F.sort_array(all_neighbours).alias("neighbours"),
-            F.sort_array(F.collect_list("shard")).alias("shards"),
-            F.max(F.when(F.col("is_home"), F.col("shard"))).alias("home"),
+    with workspace(nodes.sparkSession) as steps:
+        united = (
+            cut_into_shards(steps, nodes, settings.shard_size, settings.overlap)
+            .groupBy("shard")
+            .applyInArrow(build, "node long, shard long, is_home boolean, neighbours array<long>")
+            .groupBy("node")
+            .agg(
+                F.sort_array(all_neighbours).alias("neighbours"),
+                F.collect_list("shard").alias("shards"),
+                F.max(F.when(F.col("is_home"), F.col("shard"))).alias("home"),
+            )
         )
-    )
-    return work.store(nodes.drop("shard").join(united, "node"))
+        return work.store(nodes.drop("shard").join(united, "node"))
 
 
 def _search_index(
@@ -175,7 +181,7 @@ def _search_index(
     def search(visitors: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(visitors.sort_by("node"), shard.sort_by("node"), threshold, settings)
 
-    members = graph.withColumn("shard", F.explode("shards"))
+    members = graph.withColumn("shard", F.explode("shards")).drop("shards")
     visits = members.select("node", "shard", F.col("node").alias("entry"))
     all_visits, all_findings, visit_count = [], [], None
     while visit_count != 0:
@@ -245,17 +251,15 @@ def _range_search(
     points = unit_vectors(shard["vector"])
     rough_points, rough_queries = points.astype(np.float32), queries.astype(np.float32)
     medoids = np.tile(vector_graph.medoids(rough_points), (len(queries), 1))
-    starts = np.column_stack([medoids, entries])
-    found = vector_graph.greedy_search(rough_points, adjacency, rough_queries, starts, settings.beam)
+    starts, beam = np.column_stack([medoids, entries]), settings.beam
+    found = vector_graph.greedy_search(rough_points, adjacency, rough_queries, starts, beam)
     return vector_graph.expand_range(points, adjacency, queries, found, threshold - RANGE_SLACK)
 
 
 def _onward(finder: np.ndarray, member: np.ndarray, shard: pa.Table, node_count: int) -> pa.Array:
-    """For each finder, every shard that holds one of its matches, with a match to enter it by."""
-    shards = shard["shards"].combine_chunks().take(member)
-    match = row_numbers(list_offsets(shards))
-    entry = shard["node"].to_numpy()[member[match]]
-    hops = pa.table({"finder": finder[match], "shard": shards.flatten(), "entry": entry})
+    """For each finder, the home shards of its matches, each with a match to enter it by."""
+    home, entry = (shard[name].to_numpy()[member] for name in ("home", "node"))
+    hops = pa.table({"finder": finder, "shard": home, "entry": entry})
     hops = hops.group_by(["finder", "shard"], use_threads=False).aggregate([("entry", "min")])
     finders, *fields = (column.to_numpy() for column in hops.sort_by("finder").columns)
     offsets = np.searchsorted(finders, np.arange(node_count + 1))
