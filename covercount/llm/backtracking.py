@@ -11,23 +11,26 @@ from __future__ import annotations
 import json
 import math
 import re
-from array import array
+from collections.abc import Iterator
 from copy import copy
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 from string import ascii_letters
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from covercount.llm.arrays import as_binary, flat_bytes, number_distinct
+from covercount.llm.arrays import as_binary, flat_bytes, number_distinct, row_numbers
 
-_CACHED_CHUNKS = 1 << 18
-_CACHED_PAIRS = 1 << 17
-_LONGEST_CACHED_CHUNK = 64
-_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_CACHED_CHUNKS = 1 << 19
+_CACHED_PAIRS = 1 << 18
+_LONGEST_CACHED_CHUNK = 32
+_MATCHES_AT_ONCE = 1 << 16
+# A word in Latin letters or a number, which the pre-tokenizer would leave in one piece.
+_PLAIN_CHUNK = "^ ?([A-Za-zÀ-ÖØ-öø-ſ]+|[0-9]+)$"
 
 
 class Codec:
@@ -41,18 +44,10 @@ class Codec:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._pre_tokenizer = ByteLevel(add_prefix_space=False)
-        self._space = _byte_symbols()[ord(" ")]
         self._is_boundary = _certain_boundaries(longest_first)
 
-        id_count = max([*ids.values(), *self._special.values()]) + 1
-        self._merge_rank: dict[tuple[int, int], int] = {}
-        self._made_at = [-1] * id_count
-        self._halves: list[tuple[int, int] | None] = [None] * id_count
-        self._matcher = ahocorasick.Automaton()
-        self._learn_merges(ids, spec["model"]["merges"])
-        self._start_caches()
-
         # The offset table: the bytes of all tokens in one buffer, and where each begins.
+        id_count = max([*ids.values(), *self._special.values()]) + 1
         spellings = [b""] * id_count
         to_bytes = {ord(symbol): byte for byte, symbol in enumerate(_byte_symbols())}
         for token, number in ids.items():
@@ -63,6 +58,15 @@ class Codec:
         self._spellings = pa.array(spellings, pa.large_binary())
         self.token_lengths = np.diff(flat_bytes(self._spellings)[1])
 
+        self._merge_rank: dict[tuple[int, int], int] = {}
+        self._made_at = [-1] * id_count
+        self._halves: list[tuple[int, int] | None] = [None] * id_count
+        reachable = self._learn_merges(ids, spec["model"]["merges"])
+        self._matcher = ahocorasick.Automaton()
+        self._shorter = [-1] * id_count
+        self._index_tokens({spellings[token].decode("latin-1"): token for token in reachable})
+        self._start_caches()
+
     def fresh(self) -> Codec:
         """A codec on the same tables whose caches start empty and go when it does."""
         codec = copy(self)
@@ -80,13 +84,7 @@ class Codec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         numbers, chunks = number_distinct(as_binary(data, cuts))
-        encoded = [
-            self._encode_cached(chunk)
-            if len(chunk) <= _LONGEST_CACHED_CHUNK
-            else self._encode_chunk(chunk)
-            for chunk in np.asarray(chunks.cast(pa.large_string()))
-        ]
-        packed, starts = flat_bytes(pa.array(encoded, pa.large_binary()).take(numbers))
+        packed, starts = flat_bytes(self._encode_cached(chunks).take(numbers))
         return packed.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -102,21 +100,27 @@ class Codec:
     def _start_caches(self) -> None:
         """The compatibility table is filled on demand, as few of all possible pairs ever meet."""
         self._compatible = lru_cache(_CACHED_PAIRS)(self._are_compatible)
-        self._encode_cached = lru_cache(_CACHED_CHUNKS)(self._encode_chunk)
+        nothing = pa.array([], pa.large_binary())
+        self._recent = pa.table({"chunk": nothing, "ids": nothing})
 
-    def _learn_merges(self, ids: dict[str, int], merges: list) -> None:
-        """Fill the pair table, and the matcher with every token that merging can arrive at."""
-        for symbol in _byte_symbols():
-            self._matcher.add_word(symbol, (ids[symbol], 1))
+    def _learn_merges(self, ids: dict[str, int], merges: list) -> list[int]:
+        """Fill the pair table, and list every token that merging can arrive at."""
+        reachable = {symbol: ids[symbol] for symbol in _byte_symbols()}
         for rank, merge in enumerate(merges):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair, token = (ids[left], ids[right]), left + right
-            if left not in self._matcher or right not in self._matcher:
-                continue
-            if self._are_compatible(*pair):
-                self._made_at[ids[token]], self._halves[ids[token]] = rank, pair
+            pair, token = (ids[left], ids[right]), ids[left + right]
+            if left in reachable and right in reachable and self._are_compatible(*pair):
+                self._made_at[token], self._halves[token] = rank, pair
                 self._merge_rank[pair] = rank
-                self._matcher.add_word(token, (ids[token], len(token)))
+                reachable[left + right] = token
+        return list(reachable.values())
+
+    def _index_tokens(self, tokens: dict[str, int]) -> None:
+        """Fill the matcher, and link each token to the longest one that it begins with."""
+        for spelling, token in tokens.items():
+            self._matcher.add_word(spelling, token)
+            prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
+            self._shorter[token] = next((tokens[p] for p in prefixes if p in tokens), -1)
         self._matcher.make_automaton()
 
     def _are_compatible(self, left: int, right: int) -> bool:
@@ -133,35 +137,78 @@ class Codec:
                 return True
         return False
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = array("i")
+    def _encode_cached(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks. Those used most recently are not encoded again."""
+        places = pc.index_in(self._recent["chunk"], chunks).fill_null(-1).to_numpy()
+        known = places[places >= 0]
+        new = np.delete(np.arange(len(chunks)), known)
+        parts = [*self._recent["ids"].filter(places >= 0).chunks, self._encode(chunks.take(new))]
+        ids = pa.concat_arrays(parts).take(np.concatenate([known, new]).argsort())
+
+        is_short = pc.less_equal(pc.binary_length(chunks), _LONGEST_CACHED_CHUNK)
+        used = pa.table({"chunk": chunks, "ids": ids}).filter(is_short)
+        latest_first = pa.concat_tables([used, self._recent.filter(places < 0)])
+        self._recent = latest_first[:_CACHED_CHUNKS].combine_chunks()
+        return ids
+
+    def _encode(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids, packed four bytes to an id."""
+        data, offsets = flat_bytes(chunks)
+        is_cut, special = np.zeros(len(data) + 1, bool), {}
+        is_cut[offsets] = True
+        texts = chunks.cast(pa.large_string())
+        is_mixed = ~np.asarray(pc.match_substring_regex(texts, _PLAIN_CHUNK))
+        for place, text in zip(offsets[:-1][is_mixed].tolist(), np.asarray(texts.filter(is_mixed))):
+            for length, special_id in self._pieces(text):
+                is_cut[place] = True
+                if special_id is not None:
+                    special[place] = special_id
+                place += length
+
+        cuts = np.flatnonzero(is_cut)
+        longest = self._longest_matches(data, cuts)
+        longest[list(special)] = list(special.values())
+        ids, starts = self._backtrack(longest, cuts)
+        return as_binary(ids.view(np.uint8), 4 * starts[np.searchsorted(cuts, offsets)])
+
+    def _pieces(self, chunk: str) -> Iterator[tuple[int, int | None]]:
+        """The bytes in each piece that is encoded on its own, and its id if it is special."""
         for part in self._special_pattern.split(chunk):
             if part in self._special:
-                ids.append(self._special[part])
-            elif _PLAIN_WORD.fullmatch(part):
-                ids.extend(self._encode_piece(part.replace(" ", self._space)))
+                yield len(part.encode()), self._special[part]
             else:
                 for piece, _ in self._pre_tokenizer.pre_tokenize_str(part):
-                    ids.extend(self._encode_piece(piece))
-        return ids.tobytes()
-
-    def _encode_piece(self, piece: str) -> list[int]:
-        untried: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for last, match in self._matcher.iter(piece):
-            untried[last + 1 - match[1]].append(match)
-
-        tokens, starts, position = [], [], 0
-        while position < len(piece):
-            if not untried[position]:
-                tokens.pop()
-                position = starts.pop()
-                continue
-            token, length = untried[position].pop()
-            if not tokens or self._compatible(tokens[-1], token):
-                tokens.append(token)
-                starts.append(position)
-                position += length
-        return tokens
+                    yield len(piece), None
+
+    def _longest_matches(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """For each byte, the longest token that starts there and ends before the next cut."""
+        longest, piece = np.empty(len(data), np.int32), row_numbers(cuts)
+        matches = chain.from_iterable(self._matcher.iter(data.tobytes().decode("latin-1")))
+        while len(block := np.fromiter(islice(matches, 2 * _MATCHES_AT_ONCE), np.int64)):
+            last, token = block.reshape(-1, 2).T
+            first = last + 1 - self.token_lengths[token]
+            is_inside = piece[first] == piece[last]
+            # Matches come in the order of their ends, so the longest is written last.
+            longest[first[is_inside]] = token[is_inside]
+        return longest
+
+    def _backtrack(self, longest: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and each piece's offset among them. Uses up ``longest``."""
+        untried, lengths = memoryview(longest), self.token_lengths.tolist()
+        shorter, compatible = self._shorter, self._compatible
+        tokens, offsets = [], [0]
+        for start, end in pairwise(cuts.tolist()):
+            position = start
+            while position < end:
+                if (token := untried[position]) < 0:
+                    position -= lengths[tokens.pop()]
+                    continue
+                untried[position] = shorter[token]
+                if position == start or compatible(tokens[-1], token):
+                    tokens.append(token)
+                    position += lengths[token]
+            offsets.append(len(tokens))
+        return np.array(tokens, np.int32), np.array(offsets)
 
 
 def _check_supported(spec: dict) -> None:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from covercount.llm import bpe, queries
+from covercount.llm import backtracking, bpe, queries
 from covercount.llm.backtracking import Codec
 from covercount.llm.corpus import read_corpus
 from tests.llm.support import (
@@ -45,6 +45,24 @@ def test_any_texts_encode_as_in_the_library_and_decode_again(texts):
     assert codec().decode(ids, offsets).to_pylist() == texts
 
 
+def test_words_around_the_latin_letters_encode_as_in_the_library():
+    texts = [f" a{chr(point)}{end}" for point in range(0x250) for end in ("", "b", "1", "\n")]
+    ids, offsets = codec().encode(pa.array(texts))
+    expected = library_tokenizer().encode_batch(texts, add_special_tokens=False)
+    assert [list(ids[a:b]) for a, b in zip(offsets, offsets[1:])] == [e.ids for e in expected]
+
+
+def test_a_full_cache_and_short_blocks_of_matches_change_nothing(monkeypatch):
+    monkeypatch.setattr(backtracking, "_CACHED_CHUNKS", 7)
+    monkeypatch.setattr(backtracking, "_MATCHES_AT_ONCE", 3)
+    chance, cramped = random.Random(1), codec().fresh()
+    for _ in range(200):
+        text = "".join(chance.choices(FRAGMENTS, k=chance.randrange(12)))
+        ids, _ = cramped.encode(pa.array([text]))
+        assert list(ids) == library_tokenizer().encode(text, add_special_tokens=False).ids
+        assert len(cramped._recent) <= 7
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_backtracking_equals_merging_step_by_step(seed):
     # Made-up merges over two letters, which overlap far more than real ones and cause dead ends.
