@@ -204,9 +204,8 @@ def _common_blocks(
     An alignment gives a repeated line to one block only, so each block also takes in up to
     ``margin`` equal lines on either side.
     """
-    places = align_with_moves([own[rank] for rank in common], theirs)
 
-    def equal_neighbours(index: int, step: int) -> int:
+    def equal_neighbours(places: list[int], index: int, step: int) -> int:
         for count in range(margin):
             rank, place = (at[index] + (count + 1) * step for at in (common, places))
             is_inside = 0 <= rank < len(own) and 0 <= place < len(theirs)
@@ -214,11 +213,24 @@ def _common_blocks(
                 return count
         return margin
 
-    # Along a block, both documents advance one line per step.
-    drift = [(rank - n, place - n) for n, (rank, place) in enumerate(zip(common, places))]
-    for first, last in _runs(drift):
-        start = common[first] - equal_neighbours(first, -1)
-        yield start, common[last] + 1 + equal_neighbours(last, 1)
+    for places in _alignments([own[rank] for rank in common], theirs):
+        # Along a block, both documents advance one line per step.
+        drift = [(rank - n, place - n) for n, (rank, place) in enumerate(zip(common, places))]
+        for first, last in _runs(drift):
+            start = common[first] - equal_neighbours(places, first, -1)
+            yield start, common[last] + 1 + equal_neighbours(places, last, 1)
+
+
+def _alignments(lines: list[int], theirs: list[int | None]) -> Iterator[list[int]]:
+    """The places of ``lines`` in ``theirs``; if lines repeat, also as aligned from the end.
+
+    A run that outlasts its counterpart is aligned in pieces, and the last of them may be too short
+    to delete. Seen from the other end, those lines lie in a whole piece.
+    """
+    yield align_with_moves(lines, theirs)
+    if len(set(lines)) < len(lines):
+        backward = align_with_moves(lines[::-1], theirs[::-1])
+        yield [len(theirs) - 1 - place for place in reversed(backward)]
 
 
 def _stitch(pages: Iterable[dict]) -> list[int | None]:

@@ -78,6 +78,11 @@ def test_very_many_short_lines(spark):
     assert cleaned(spark, [lines, ["Own", *lines]]) == [lines, ["Own"]]
 
 
+def test_a_run_that_outlasts_its_counterpart_leaves_no_remainder(spark):
+    texts = [["same"] * 12, *([f"Own {count}", *["same"] * count] for count in range(10, 40))]
+    assert cleaned(spark, texts) == [texts[0], *(lines[:1] for lines in texts[1:])]
+
+
 def test_blocks_run_across_pages_but_not_across_left_out_ones(spark):
     lines = [f"line {number:03}" for number in range(200)]
     across, apart = lines[29:35], [*lines[29:32], *lines[96:99]]
