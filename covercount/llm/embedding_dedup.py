@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercount.functions.basics import known, sum_or_zero, sums
+from covercount.functions.basics import known, sums
 from covercount.llm import vector_graph
 from covercount.llm.arrays import as_lists, list_offsets, row_numbers
 from covercount.llm.columns import attach, unused_name
@@ -65,7 +65,7 @@ class IndexSettings:
 
 
 class NearDuplicates(NamedTuple):
-    """The judged ``rows``, and the audited ``recall``, which is None if the audit met no link."""
+    """The judged ``rows``, and the lowest audited ``recall``, or None if the audit met no link."""
 
     rows: DataFrame
     recall: float | None
@@ -82,8 +82,9 @@ def find_near_duplicates(
 
     Adds ``n_links``, ``component_id`` (the smallest ``vec_id`` reachable by links) and ``kept``. No
     link is false. The audit compares the nodes whose id is divisible by ``AUDIT_EVERY``, or a
-    random ``max_audit_queries`` of them, with all nodes. Below ``min_recall`` the index is rebuilt
-    wider, and after ``MAX_ATTEMPTS`` that is an error.
+    random ``max_audit_queries`` of them, with all nodes. Nodes with few partners and nodes with
+    many are judged apart: if any fall below ``min_recall`` on average, the index is rebuilt wider,
+    and after ``MAX_ATTEMPTS`` that is an error.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
     or non-finite value. Vectors of different lengths never link. Equal vectors always do. Rows that
@@ -103,12 +104,12 @@ def find_near_duplicates(
                 F.first("vector").alias("vector"),
             )
         )
-        audit = _Audit.of(nodes, threshold, max_audit_queries)
+        audited = work.store(_true_partners(nodes, threshold, max_audit_queries))
         for _ in range(MAX_ATTEMPTS):
             graph = _build_index(work, nodes.drop("content"), settings)
             findings = _search_index(work, graph, threshold, settings)
-            recall = audit.recall(findings)
-            _LOG.info("recall %s of %d audited links with %s", recall, audit.true_links, settings)
+            recall = _recall(audited, findings)
+            _LOG.info("audited recall %s with %s", recall, settings)
             if recall is None or recall >= min_recall:
                 break
             settings = settings.widened()
@@ -283,43 +284,45 @@ def _results(usable: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFr
     return lookup(usable, linked, ["shard", "content"], "inner").select("vec_id", "result")
 
 
-class _Audit(NamedTuple):
-    """The audited ``queries`` and the number of links that brute force finds for them."""
-
-    queries: DataFrame
-    true_links: int
-
-    @classmethod
-    def of(cls, nodes: DataFrame, threshold: float, max_queries: int) -> _Audit:
-        """Broadcast at most ``max_queries`` nodes and compare them with every node, in blocks."""
-        spark = nodes.sparkSession
-        nodes = nodes.select("shard", "node", "vector")
-        chosen = nodes.where(F.col("node") % AUDIT_EVERY == 0)
-        chosen = chosen.orderBy(F.xxhash64("node"), "node").limit(max_queries).toArrow()
-        shared = spark.sparkContext.broadcast(chosen)
-
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(_count_links(shared.value, batch, threshold) for batch in batches)
-            yield pa.record_batch({"links": pa.array([total], pa.int64())})
-
-        true_links = nodes.mapInArrow(count, "links long").agg(sum_or_zero("links")).first()[0]
-        shared.unpersist()
-        return cls(spark.createDataFrame(chosen.select(["node"])), true_links)
-
-    def recall(self, findings: DataFrame) -> float | None:
-        """The share of the true links that was found. Every link found is a true one."""
-        if not self.true_links:
-            return None
-        audited = findings.join(F.broadcast(self.queries), "node")
-        return audited.agg(sum_or_zero("partners")).first()[0] / self.true_links
-
-
-def _count_links(queries: pa.Table, nodes: pa.RecordBatch, threshold: float) -> int:
-    total, query_shards, shards = 0, queries["shard"].to_numpy(), nodes["shard"].to_numpy()
-    for shard in np.intersect1d(query_shards, shards):
-        rows = nodes.filter(shards == shard)
-        points, ids = unit_vectors(rows["vector"]), rows["node"].to_numpy()
-        for block in queries.filter(query_shards == shard).combine_chunks().to_batches(256):
-            is_other = block["node"].to_numpy()[:, None] != ids
-            total += np.sum((unit_vectors(block["vector"]) @ points.T >= threshold) & is_other)
-    return int(total)
+def _true_partners(nodes: DataFrame, threshold: float, max_queries: int) -> DataFrame:
+    """Each audited ``node`` that has a link, with the ``true_partners`` found by brute force."""
+    nodes = nodes.select("shard", "node", "vector")
+    chosen = nodes.where(F.col("node") % AUDIT_EVERY == 0)
+    chosen = chosen.orderBy(F.xxhash64("node"), "node").limit(max_queries).toArrow()
+    shared = nodes.sparkSession.sparkContext.broadcast(chosen)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            query_shards, shards = shared.value["shard"].to_numpy(), batch["shard"].to_numpy()
+            for shard in np.intersect1d(query_shards, shards):
+                block = shared.value.filter(query_shards == shard), batch.filter(shards == shard)
+                yield from _count_partners(*block, threshold).to_batches()
+
+    counts = nodes.mapInArrow(count, "node long, true_partners long")
+    return counts.groupBy("node").agg(*sums("true_partners"))
+
+
+def _count_partners(queries: pa.Table, nodes: pa.Table, threshold: float) -> pa.Table:
+    points, ids, counts = unit_vectors(nodes["vector"]), nodes["node"].to_numpy(), []
+    for block in queries.combine_chunks().to_batches(256):
+        is_other = block["node"].to_numpy()[:, None] != ids
+        is_link = (unit_vectors(block["vector"]) @ points.T >= threshold) & is_other
+        counts.append(is_link.sum(axis=1))
+    counted = pa.table({"node": queries["node"], "true_partners": np.concatenate(counts)})
+    return counted.filter(pc.greater(counted["true_partners"], 0))
+
+
+def _recall(audited: DataFrame, findings: DataFrame) -> float | None:
+    """The lowest share of true partners found: of all, or per node among nodes with about as many.
+
+    Nodes with 1, 2-3, 4-7, ... partners are averaged apart, so that the many easy links of a large
+    group cannot hide the loss of isolated pairs. Every link found is a true one.
+    """
+    found = findings.join(audited, "node", "left_semi").groupBy("node").agg(*sums("partners"))
+    bands = (
+        audited.join(found, "node", "left")
+        .fillna(0, "partners")
+        .groupBy(F.length(F.bin("true_partners")))
+        .agg(F.expr("avg(partners / true_partners) AS recall"), *sums("partners", "true_partners"))
+    )
+    return bands.selectExpr("least(min(recall), sum(partners) / sum(true_partners))").first()[0]

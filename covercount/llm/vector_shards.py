@@ -16,14 +16,18 @@ MAX_CENTRES = 256
 # Centres are fitted on a sample of about this many vectors each; every vector is then assigned.
 SAMPLE_PER_CENTRE = 32
 MAX_LEVELS = 30
+# More clusters part more close pairs, so a node joins one more of them for each of these multiples
+# of the shard size that is exceeded. No step is needed beyond ``MAX_CENTRES`` clusters.
+OVERLAP_STEPS = (2, 8, 24)
 
 
 def cut_into_shards(work: Workspace, nodes: DataFrame, shard_size: int, overlap: int) -> DataFrame:
     """One row per ``shard`` and ``node``, given nodes whose ``shard`` says which may meet at all.
 
     Any shard above ``shard_size`` is clustered, and each of its nodes joins the ``overlap`` nearest
-    clusters, until all are small enough. The shard reached by always taking the nearest cluster
-    ``is_home``. Centres stay in the cluster, so their number is not limited by one machine.
+    clusters, or more the larger the shard is, until all are small enough. The shard reached by
+    always taking the nearest cluster ``is_home``. Centres stay in the cluster, so their number is
+    not limited by one machine.
     """
     level, finished = work.store(nodes.withColumn("is_home", F.lit(True))), []
     for _ in range(MAX_LEVELS):
@@ -74,18 +78,22 @@ def _split(members: DataFrame, sizes: DataFrame, shard_size: int, overlap: int)
         return pa.table({"shard": sample["shard"][:1], "centres": [centres.ravel()]})
 
     def assign(part: pa.Table, fitted: pa.Table) -> pa.Table:
-        part = part.drop_columns("part").sort_by("node")
+        joined = part["overlap"][0].as_py()
+        part = part.drop_columns(["part", "overlap"]).sort_by("node")
         points = unit_vectors(part["vector"])
         cosines = points @ fitted["centres"][0].values.to_numpy().reshape(-1, points.shape[1]).T
         # Vectors of one direction tie everywhere. A trace of noise spreads them over the clusters.
         seed = [abs(part[name][0].as_py()) for name in ("shard", "node")]
         cosines += np.random.default_rng(seed).random(cosines.shape) * 1e-9
-        nearest = np.argsort(-cosines, axis=1)[:, :overlap]
-        copies = part.take(np.repeat(np.arange(len(part)), overlap))
-        copies = copies.append_column("choice", pa.array(np.tile(np.arange(overlap), len(part))))
+        nearest = np.argsort(-cosines, axis=1)[:, :joined]
+        copies = part.take(np.repeat(np.arange(len(part)), joined))
+        copies = copies.append_column("choice", pa.array(np.tile(np.arange(joined), len(part))))
         return copies.append_column("cluster", pa.array(nearest.ravel()))
 
-    centres = F.least(F.ceil(F.col("size") * 2 * overlap / shard_size), F.lit(MAX_CENTRES))
+    size = F.col("size")
+    extra = sum((size > step * shard_size).cast("int") for step in OVERLAP_STEPS)
+    members = members.withColumn("overlap", overlap + extra)
+    centres = F.least(F.ceil(size * 2 * F.col("overlap") / shard_size), F.lit(MAX_CENTRES))
     fitted = (
         members.withColumns({"centres": centres, "ticket": F.xxhash64("shard", "node")})
         .where(F.pmod("ticket", "size") < F.col("centres") * SAMPLE_PER_CENTRE)
@@ -93,7 +101,8 @@ def _split(members: DataFrame, sizes: DataFrame, shard_size: int, overlap: int)
         .applyInArrow(fit, "shard long, centres array<double>")
     )
     members = members.drop("size")
-    schema = members.selectExpr("*", "0L AS choice", "0L AS cluster").schema.simpleString()
+    columns = members.drop("overlap").selectExpr("*", "0L AS choice", "0L AS cluster")
+    schema = columns.schema.simpleString()
     assigned = meet_in_parts(members, fitted, sizes, shard_size).applyInArrow(assign, schema)
     return assigned.withColumns(
         {"shard": F.xxhash64("shard", "cluster"), "is_home": F.expr("is_home AND choice = 0")}

@@ -37,6 +37,14 @@ def compare(spark, points, labels, **settings):
     return links, components, is_link.sum(axis=1), np.array([*groups.values()]), found.recall
 
 
+def lose_findings(monkeypatch, condition):
+    """Let the search miss the links of the nodes that meet the condition."""
+    search = embedding_dedup._search_index
+    monkeypatch.setattr(
+        embedding_dedup, "_search_index", lambda *given: search(*given).where(f"NOT ({condition})")
+    )
+
+
 def test_pruning_drops_a_candidate_that_lies_behind_a_nearer_one():
     angles = np.radians([0, 10, 20, -15])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
@@ -81,6 +89,28 @@ def test_a_group_far_larger_than_a_shard_and_a_chain(spark, as_if_large):
     assert (components == true_components).all()
 
 
+def test_isolated_pairs_just_above_the_threshold_beside_a_big_group(spark):
+    random = np.random.default_rng(5)
+    centres = unit(random.normal(size=(4001, 64)))
+    crowd = near(random, np.tile(centres[0], (200, 1)), np.full(200, 0.99))
+    points = np.vstack([crowd, centres[1:], near(random, centres[1:], np.full(4000, 0.935))])
+    links, _, true_links, _, _ = compare(spark, points, np.zeros(len(points), int))
+    assert (links <= true_links).all() and (true_links[200:] == 1).all()
+    assert links[:200].sum() >= 0.99 * true_links[:200].sum()
+    assert links[200:].mean() >= 0.99
+
+
+def test_a_big_group_does_not_hide_a_lost_pair_from_the_audit(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    centres = np.repeat(unit(random.normal(size=(2, 64))), [2, 100], axis=0)
+    points = near(random, centres, np.full(102, 0.99)).tolist()
+    rows = [(n * embedding_dedup.AUDIT_EVERY, point, 0) for n, point in enumerate(points)]
+    lose_findings(monkeypatch, f"node < {rows[2][0]}")
+    monkeypatch.setattr(embedding_dedup, "MAX_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="recall is only 0.000"):
+        find_near_duplicates(table(spark, VECTORS, rows))
+
+
 def test_shards_are_bounded_and_overlap_and_each_node_has_one_home(spark):
     points = np.random.default_rng(4).normal(size=(600, 8)).tolist()
     rows = [(0, node, point) for node, point in enumerate(points)]
