@@ -13,14 +13,13 @@ Tasks return counts and a spanning forest, so no pairs are listed even for a hug
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercount.functions.basics import known, sums
@@ -36,6 +35,8 @@ from covercount.storage.scratch import Workspace, dropping_shuffle_files, materi
 # The range is expanded this far below the threshold, to reach matches that lie behind a near miss.
 RANGE_SLACK = 0.03
 AUDIT_EVERY = 50
+# The audit compares about this many queries with about this many nodes at a time.
+AUDIT_BLOCK = 8192
 MAX_ATTEMPTS = 3
 
 _LOG = logging.getLogger(__name__)
@@ -76,15 +77,13 @@ def find_near_duplicates(
     threshold: float = 0.93,
     settings: IndexSettings = IndexSettings(),
     min_recall: float = 0.95,
-    max_audit_queries: int = 4096,
 ) -> NearDuplicates:
     """Link the ``embedding`` vectors of equal ``label`` whose cosine is ``threshold`` or more.
 
     Adds ``n_links``, ``component_id`` (the smallest ``vec_id`` reachable by links) and ``kept``. No
-    link is false. The audit compares the nodes whose id is divisible by ``AUDIT_EVERY``, or a
-    random ``max_audit_queries`` of them, with all nodes. Nodes with few partners and nodes with
-    many are judged apart: if any fall below ``min_recall`` on average, the index is rebuilt wider,
-    and after ``MAX_ATTEMPTS`` that is an error.
+    link is false. The audit compares every node whose id is divisible by ``AUDIT_EVERY`` with all
+    nodes. Nodes with few partners and nodes with many are judged apart: if either kind falls below
+    ``min_recall``, the index is rebuilt wider, and after ``MAX_ATTEMPTS`` that is an error.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
     or non-finite value. Vectors of different lengths never link. Equal vectors always do. Rows that
@@ -104,7 +103,7 @@ def find_near_duplicates(
                 F.first("vector").alias("vector"),
             )
         )
-        audited = work.store(_true_partners(nodes, threshold, max_audit_queries))
+        audited = work.store(_true_partners(nodes, threshold))
         for _ in range(MAX_ATTEMPTS):
             graph = _build_index(work, nodes.drop("content"), settings)
             findings = _search_index(work, graph, threshold, settings)
@@ -284,21 +283,28 @@ def _results(usable: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFr
     return lookup(usable, linked, ["shard", "content"], "inner").select("vec_id", "result")
 
 
-def _true_partners(nodes: DataFrame, threshold: float, max_queries: int) -> DataFrame:
-    """Each audited ``node`` that has a link, with the ``true_partners`` found by brute force."""
-    nodes = nodes.select("shard", "node", "vector")
-    chosen = nodes.where(F.col("node") % AUDIT_EVERY == 0)
-    chosen = chosen.orderBy(F.xxhash64("node"), "node").limit(max_queries).toArrow()
-    shared = nodes.sparkSession.sparkContext.broadcast(chosen)
+def _true_partners(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each audited ``node`` that has a link, with the ``true_partners`` found by brute force.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            query_shards, shards = shared.value["shard"].to_numpy(), batch["shard"].to_numpy()
-            for shard in np.intersect1d(query_shards, shards):
-                block = shared.value.filter(query_shards == shard), batch.filter(shards == shard)
-                yield from _count_partners(*block, threshold).to_batches()
+    A label's queries are dealt into blocks, and every block meets every part of the label's nodes.
+    """
+
+    def count(part: pa.Table, block: pa.Table) -> pa.Table:
+        return _count_partners(block, part, threshold)
 
-    counts = nodes.mapInArrow(count, "node long, true_partners long")
+    def in_block(rows: DataFrame, block: Column) -> DataFrame:
+        return rows.withColumn("block", block).withColumn("shard", F.xxhash64("shard", "block"))
+
+    is_query = F.col("node") % AUDIT_EVERY == 0
+    block_count = F.ceil(F.count_if(is_query) / AUDIT_BLOCK).alias("blocks")
+    sizes = nodes.groupBy("shard").agg(F.count("*").alias("size"), block_count).where("blocks > 0")
+    nodes = lookup(nodes.select("shard", "node", "vector"), sizes.drop("size"), ["shard"], "inner")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    queries = in_block(nodes.where(is_query), F.pmod(F.xxhash64("node"), F.col("blocks")))
+    meetings = meet_in_parts(
+        in_block(nodes, every_block), queries, in_block(sizes, every_block), AUDIT_BLOCK
+    )
+    counts = meetings.applyInArrow(count, "node long, true_partners long")
     return counts.groupBy("node").agg(*sums("true_partners"))
 
 

@@ -111,6 +111,17 @@ def test_a_big_group_does_not_hide_a_lost_pair_from_the_audit(spark, monkeypatch
         find_near_duplicates(table(spark, VECTORS, rows))
 
 
+def test_every_query_is_audited_however_many_there_are(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    centres = unit(random.normal(size=(4200, 32)))
+    points = np.vstack([centres, near(random, centres, np.full(4200, 0.99))]).tolist()
+    rows = [(n * embedding_dedup.AUDIT_EVERY, point, 0) for n, point in enumerate(points)]
+    lose_findings(monkeypatch, f"node < {rows[101][0]}")
+    found = find_near_duplicates(table(spark, VECTORS, rows))
+    assert found.recall == pytest.approx(np.mean(tuples(found.rows, "n_links")), abs=1e-12)
+    assert found.recall < 1
+
+
 def test_shards_are_bounded_and_overlap_and_each_node_has_one_home(spark):
     points = np.random.default_rng(4).normal(size=(600, 8)).tolist()
     rows = [(0, node, point) for node, point in enumerate(points)]
