@@ -29,12 +29,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that earlier documents have, and bring ``n_chars`` up to date.
+    """Delete the blocks and boilerplate that earlier documents have; bring ``n_chars`` up to date.
 
     A document goes if that leaves it no word. Rows that lose no line stay exactly as they are.
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("rest")
-    cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", rest))
+    cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", rest), drop_boilerplate=True)
     is_untouched = F.col("n_lines_removed") == 0
     row = F.col("rest").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

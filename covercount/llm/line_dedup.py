@@ -27,9 +27,15 @@ from covercount.storage.scratch import dropping_shuffle_files, materialize, work
 PAGE_LINES = 32
 
 _BLOCKS = "array<struct<first_line: int, last_line: int, source_doc_id: long>>"
+_BOILERPLATE = "array<struct<hash: long, source_doc_id: long>>"
 
 
-def dedup_lines(docs: DataFrame, min_block_chars: int = 40, rare_holders: int = 8) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    min_block_chars: int = 40,
+    rare_holders: int = 8,
+    drop_boilerplate: bool = False,
+) -> DataFrame:
     """Delete from each ``text`` the blocks that it shares with a document of smaller ``doc_id``.
 
     Lines are compared without surrounding white space. Blank lines are passed over, and go with the
@@ -40,6 +46,9 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 40, rare_holders: int =
     Commoner lines would make too many pairs, yet they are not lost: each shortest run of lines that
     is long enough to delete pairs a document with the first holder of that very run.
 
+    With ``drop_boilerplate``, a line that more than ``rare_holders`` documents hold counts as no
+    chance match: all but its first holder lose it, however short it is and whatever is around it.
+
     Adds ``n_lines`` (before), ``n_lines_removed`` and ``removed_blocks``: first and last line,
     counted from 0, and the document they were aligned with. Null and empty texts and rows with a
     null id stay as they are, as do repeats within one text. Long texts count whole. Rows that
@@ -55,6 +64,11 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 40, rare_holders: int =
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct(*sources.columns))).alias("pages"))
         )
+        if drop_boilerplate:
+            boilerplate = _boilerplate(outlines, min_block_chars, rare_holders)
+            partners = partners.join(boilerplate, "doc_id", "left")
+        else:
+            partners = partners.withColumn("boilerplate", F.lit(None).cast(_BOILERPLATE))
         aligned = annotate(
             outlines.join(partners, "doc_id"),
             partial(_find_deletions, min_block_chars),
@@ -62,6 +76,7 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 40, rare_holders: int =
             "hashes",
             "lengths",
             "pages",
+            "boilerplate",
             slice_bytes=32 << 10,
         )
         found = F.struct("is_removed", "blocks").alias("found")
@@ -158,10 +173,33 @@ def _partner_pages(postings: DataFrame, rare_holders: int) -> DataFrame:
     )
 
 
+def _boilerplate(outlines: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
+    """Each later holder's short lines that many documents hold, each with its first holder.
+
+    Documents are counted, not occurrences, so repeats within one text make no boilerplate.
+    """
+
+    def is_short(value: Column, line: Column) -> Column:
+        return value.isNotNull() & (F.get("lengths", line) < min_block_chars)
+
+    short_lines = F.array_distinct(F.filter("hashes", is_short))
+    held = outlines.select("doc_id", F.explode(short_lines).alias("hash"))
+    counts = held.groupBy("hash").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("source_doc_id")
+    )
+    return (
+        lookup(held, counts.where(F.col("holders") > rare_holders), ["hash"], "inner")
+        .where("source_doc_id < doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("hash", "source_doc_id")).alias("boilerplate"))
+    )
+
+
 def _find_deletions(min_block_chars: int, *columns: pa.Array) -> dict:
     masks, blocks = [], []
-    for hashes, lengths, pages in zip(*(column.to_pylist() for column in columns)):
-        sources = _line_sources(hashes, lengths, pages, min_block_chars)
+    for hashes, lengths, pages, boilerplate in zip(*(column.to_pylist() for column in columns)):
+        first_holders = {line["hash"]: line["source_doc_id"] for line in boilerplate or ()}
+        sources = _line_sources(hashes, lengths, pages, first_holders, min_block_chars)
         masks.append([source is not None for source in sources])
         blocks.append(
             [
@@ -174,9 +212,16 @@ def _find_deletions(min_block_chars: int, *columns: pa.Array) -> dict:
 
 
 def _line_sources(
-    hashes: list[int | None], lengths: list[int], pages: list[dict], min_block_chars: int
+    hashes: list[int | None],
+    lengths: list[int],
+    pages: list[dict],
+    first_holders: dict[int, int],
+    min_block_chars: int,
 ) -> list[int | None]:
-    """For each line, the earliest partner with which it lies in a long enough common block."""
+    """For each line, the earliest partner with which it lies in a long enough common block.
+
+    Outside such blocks, a line of boilerplate has the source that ``first_holders`` gives it.
+    """
     filled = [line for line, value in enumerate(hashes) if value is not None]
     own, ranks = [hashes[line] for line in filled], defaultdict(list)
     for rank, value in enumerate(own):
@@ -190,6 +235,9 @@ def _line_sources(
             if sum(lengths[line] for line in filled[start:end]) >= min_block_chars:
                 for line in filled[start:end]:
                     sources[line] = source if sources[line] is None else sources[line]
+    for line in filled:
+        if sources[line] is None:
+            sources[line] = first_holders.get(hashes[line])
     for line in range(1, len(hashes)):
         if hashes[line] is None:
             sources[line] = sources[line - 1]

@@ -53,8 +53,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the blocks of lines that an earlier document has."""
-    return line_dedup.dedup_lines(read_corpus(spark, data_dir)).select(
+    """Each document's text without the blocks and boilerplate that an earlier document has."""
+    return line_dedup.dedup_lines(read_corpus(spark, data_dir), drop_boilerplate=True).select(
         "doc_id", "text", "n_lines", "n_lines_removed", "removed_blocks"
     )
 

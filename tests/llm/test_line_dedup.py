@@ -95,6 +95,17 @@ def test_a_line_in_every_document_stays_in_the_first_only(spark, as_if_large):
     assert found == [[own[0], common], *([line] for line in own[1:])]
 
 
+def test_a_lone_short_line_goes_once_many_documents_hold_it(spark, tmp_path):
+    footer = "All rights reserved."
+    own = [f"Own {n}\nYes." if n < 8 else f"Own {n}" for n in range(9)]
+    repeats = ["\n".join(f"No.\nReply {n}" for n in range(9)), "No."]
+    texts = [*(f"{footer}\n\n{text}\n {footer}" for text in own), *repeats]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.deduplicated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [texts[0], *own[1:], *repeats]
+    assert found[1].removed_blocks == [(0, 1, 0), (4, 4, 0)]
+
+
 def test_the_sample_loses_each_long_repeated_line_and_no_new_one(spark, sample_dir):
     found = {row.doc_id: row for row in queries.deduplicated_lines(spark, sample_dir).collect()}
     texts = dict(tuples(read_corpus(spark, sample_dir), "doc_id", "text"))

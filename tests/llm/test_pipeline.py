@@ -37,6 +37,12 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark):
     assert tuples(outputs[4].where("NOT round_trips")) == []
 
 
+def test_a_short_footer_stays_in_the_first_document_only(spark):
+    texts = [f"Own {n}\nAll rights reserved." for n in range(9)]
+    found = corpus_pipeline.delete_repeated_lines(spark, corpus(spark, texts), "")
+    assert tuples(found) == tuples(corpus(spark, [texts[0], *(f"Own {n}" for n in range(1, 9))]))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows(spark, name, stage):
     long = prose(random.Random(1), 100_000)
