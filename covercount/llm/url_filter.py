@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercount.functions.basics import sums
-from covercount.llm.columns import attach
+from covercount.llm.columns import attach, unused_name
 from covercount.operators.joins import broadcast_if_few, lookup
 from covercount.storage.scratch import materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
+DAMPING = 0.85
+TOLERANCE = 0.01
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -56,6 +58,9 @@ def filter_urls(
     block; ``seeds`` may add rows of ``host``, ``trust`` and ``distrust``, such as a block list.
     ``links`` default to the ``hyperlinks`` in the pages' ``html``.
 
+    A host's distrust is divided among all that link to it, so a large link farm would thin it out.
+    A host therefore also reaches ``min_distrust`` if it would as the only one to link to a suspect.
+
     A URL that is null or lacks ``://`` has an empty host and path, no rule and no score, and is
     allowed. Of equally long rules, block wins. Null html has no links, and long html counts whole.
     Repeated rows count again; no id is read. An empty table gives an empty result.
@@ -67,13 +72,18 @@ def filter_urls(
     )
     if seeds is not None:
         shares = shares.unionByName(seeds.select(*shares.columns))
-    scores = propagate(hyperlinks(pages) if links is None else links, shares)
+    with workspace(pages.sparkSession) as work:
+        edges = work.store(_edges(hyperlinks(pages) if links is None else links))
+        restart = work.store(_restart(shares, DAMPING))
+        scores = _propagate(edges, restart, DAMPING, TOLERANCE)
+        suspects = _suspects(edges, restart, scores, max_distrust_share, min_distrust)
 
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    is_suspect = (distrust >= min_distrust) & (distrust > (trust + distrust) * max_distrust_share)
-    verdict = F.coalesce("verdict", F.when(is_suspect, BLOCK).otherwise(ALLOW))
-    scored = attach(judged, F.xxhash64("host"), broadcast_if_few(scores))
-    return scored.withColumns({"verdict": verdict, "trust": trust, "distrust": distrust})
+    mark = unused_name(judged)
+    verdict = F.coalesce("verdict", F.when(F.col(mark).isNotNull(), BLOCK).otherwise(ALLOW))
+    marked = materialize(scores.join(suspects.toDF("node", mark), "node", "left"))
+    scored = attach(judged, F.xxhash64("host"), broadcast_if_few(marked))
+    return scored.withColumns({"verdict": verdict, "trust": trust, "distrust": distrust}).drop(mark)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -114,7 +124,7 @@ def domain_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Personalised PageRank of ``trust`` along the links and of ``distrust`` against them.
 
@@ -125,17 +135,29 @@ def propagate(
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
-    step_count = math.ceil(math.log(tolerance) / math.log(damping))
     with workspace(links.sparkSession) as work:
-        edges = links.where("source != target AND source != '' AND target != ''")
-        edges = edges.select(F.xxhash64("source").alias("a"), F.xxhash64("target").alias("b"))
-        arcs = broadcast_if_few(work.store(_arcs(work.store(edges.distinct()), damping)))
-        restart = work.store(
-            seeds.where("host != '' AND (trust > 0 OR distrust > 0)").select(
-                F.xxhash64("host").alias("node"),
-                *((F.col(name) * (1 - damping)).alias(name) for name in ("trust", "distrust")),
-            )
-        )
+        edges, restart = work.store(_edges(links)), work.store(_restart(seeds, damping))
+        return _propagate(edges, restart, damping, tolerance)
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    """Each link between two hosts once, from node ``a`` to node ``b``."""
+    edges = links.where("source != target AND source != '' AND target != ''")
+    return edges.select(F.xxhash64("source").alias("a"), F.xxhash64("target").alias("b")).distinct()
+
+
+def _restart(seeds: DataFrame, damping: float) -> DataFrame:
+    """The ``trust`` and ``distrust`` that each seeded ``node`` gets anew at every step."""
+    return seeds.where("host != '' AND (trust > 0 OR distrust > 0)").select(
+        F.xxhash64("host").alias("node"),
+        *((F.col(name) * (1 - damping)).alias(name) for name in ("trust", "distrust")),
+    )
+
+
+def _propagate(edges: DataFrame, restart: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    step_count = math.ceil(math.log(tolerance) / math.log(damping))
+    with workspace(edges.sparkSession) as work:
+        arcs = broadcast_if_few(work.store(_arcs(edges, damping)))
         scores, stored = restart, []
         for step in range(1, step_count + 1):
             passed = lookup(arcs, scores, ["node"], "inner").selectExpr(
@@ -151,6 +173,39 @@ def propagate(
         return materialize(scores.withColumns(rounded))
 
 
+def _suspects(
+    edges: DataFrame, restart: DataFrame, scores: DataFrame, max_share: float, floor: float
+) -> DataFrame:
+    """Each mostly distrusted ``node`` whose ``distrust`` reaches ``floor`` if passed on undivided.
+
+    Only hosts whose scores or seeds are mostly distrust pass it on that way, so one bad link on a
+    trusted host does not condemn all that link to it. Every step damps it, which ends the steps.
+    """
+    distrust = F.col("distrust")
+    is_distrusted = distrust > (F.col("trust") + distrust) * max_share
+    seeded = restart.groupBy("node").agg(*sums("trust", "distrust")).where(is_distrusted)
+    levels = scores.where(is_distrusted).select("node", "distrust")
+    sources = levels.union(scores.join(seeded, "node", "left_semi").select("node", "distrust"))
+    has_risen = F.col("passed") > distrust
+    with workspace(edges.sparkSession) as work:
+        risen_count, stored = None, []
+        while risen_count != 0:
+            passing = sources.select(F.col("node").alias("b"), (distrust * DAMPING).alias("passed"))
+            passed = (
+                lookup(edges, passing.where(F.col("passed") >= floor), ["b"], "inner")
+                .groupBy(F.col("a").alias("node"))
+                .agg(F.max("passed").alias("passed"))
+            )
+            step, (risen_count,) = work.store_measured(
+                levels.join(passed, "node", "left"), F.count_if(has_risen)
+            )
+            work.free(*stored)
+            stored = [step]
+            levels = step.select("node", F.greatest("distrust", "passed").alias("distrust"))
+            sources = step.where(has_risen).select("node", F.col("passed").alias("distrust"))
+        return materialize(levels.where(distrust >= floor))
+
+
 def _arcs(edges: DataFrame, damping: float) -> DataFrame:
     """Each edge in both directions, with the share of a ``node``'s scores that goes ``onward``."""
     arcs = edges.selectExpr("stack(2, a, b, true, b, a, false) AS (node, onward, is_forward)")

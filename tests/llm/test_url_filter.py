@@ -98,6 +98,22 @@ def test_linking_to_a_blocked_host_is_suspect_but_being_linked_from_it_is_not(sp
     assert "Python" not in final_plan(judged)
 
 
+def test_a_link_farm_is_blocked_whatever_its_size(spark):
+    farm, feeders, readers = ([f"{kind}{n}.test" for n in range(300)] for kind in "abc")
+    rows = [
+        page("bad.test"),
+        page("good.test", "portal.test"),
+        page("portal.test", "bad.test"),
+        *(page(host, "bad.test", *farm) for host in farm),
+        *(page(host, farm[0]) for host in feeders),
+        *(page(host, "portal.test") for host in readers),
+    ]
+    rules = [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")]
+    found = url_filter.filter_urls(table(spark, PAGES, rows), rules).collect()
+    blocked = {row.host for row in found if row.verdict == BLOCK}
+    assert len(blocked) == 601 and blocked == {"bad.test", *farm, *feeders}
+
+
 def test_an_empty_table(spark):
     assert url_filter.filter_urls(table(spark, PAGES, []), []).collect() == []
 
