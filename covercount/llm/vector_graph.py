@@ -1,23 +1,51 @@
-"""A robust-pruned flat graph over one shard of unit vectors (Vamana; Subramanya et al., 2019).
+"""A robust-pruned flat graph over one region of unit vectors (Vamana; Subramanya et al., 2019).
 
-An adjacency matrix has one row of neighbours per point, padded with -1. All functions work on many
-points at a time.
+An adjacency matrix has one row of neighbours per point, padded with -1. A shard is an array of
+point numbers. All functions work on many points at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
 
+from covercount.llm.arrays import offsets_of, row_numbers
+
 MEDOIDS = 8
-_BATCHES_PER_PASS = 4
+# Points are pruned and searched for this many at a time, which bounds the working memory.
+BATCH = 256
+# The side of a matrix of cosines that stays in the processor's cache.
+TILE = 512
+
+
+class Edges(NamedTuple):
+    """Lists of any length: point ``i`` leads to ``targets[offsets[i]:offsets[i + 1]]``."""
+
+    offsets: np.ndarray
+    targets: np.ndarray
+
+    def leaving(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For all these points' edges, the source's place in ``points`` and the target."""
+        bounds = offsets_of(self.offsets[points + 1] - self.offsets[points])
+        places = row_numbers(bounds)
+        shifts = self.offsets[points] - bounds[:-1]
+        return places, self.targets.take(shifts.take(places) + np.arange(len(places)))
+
+
+def batches(rows: np.ndarray, size: int = BATCH) -> Iterator[np.ndarray]:
+    """Consecutive runs of at most ``size`` rows."""
+    return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
 def cluster_centres(points: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
     """Spherical k-means, started from points evenly spaced in the given order."""
-    centres = points[np.arange(count) * len(points) // count]
+    centres, width = points[np.arange(count) * len(points) // count], points.shape[1]
     for _ in range(rounds):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        nearest = np.concatenate([(batch @ centres.T).argmax(axis=1) for batch in batches(points)])
+        cells = nearest[:, None] * width + np.arange(width)
+        sums = np.bincount(cells.ravel(), points.ravel(), centres.size).reshape(centres.shape)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centres, where=lengths > 0)
     return centres
@@ -28,23 +56,34 @@ def medoids(points: np.ndarray) -> np.ndarray:
     return np.unique((cluster_centres(points, MEDOIDS) @ points.T).argmax(axis=1))
 
 
-def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
-    """Refine a random graph in two passes: search for each point, prune, and link back."""
-    count, random = len(points), np.random.default_rng(0)
-    steps = 1 + random.permutation(count - 1)[:degree]
-    adjacency = np.full((count, degree), -1)
-    adjacency[:, : len(steps)] = (np.arange(count)[:, None] + steps) % count
-    starts = medoids(points)
-    for slack in (1.0, alpha):
-        for nodes in np.array_split(random.permutation(count), min(count, _BATCHES_PER_PASS)):
-            entries = np.tile(starts, (len(nodes), 1))
-            found = greedy_search(points, adjacency, points[nodes], entries, beam)
-            candidates = np.hstack([found, adjacency[nodes]])
-            adjacency[nodes] = robust_prune(points, nodes, candidates, slack, degree)
-            targets, incoming = _incoming(nodes, adjacency[nodes], degree)
-            candidates = np.hstack([adjacency[targets], incoming])
-            adjacency[targets] = robust_prune(points, targets, candidates, slack, degree)
-    return adjacency
+def build_graph(
+    points: np.ndarray, degree: int, beam: int, alpha: float, shards: Sequence[np.ndarray] = ()
+) -> np.ndarray:
+    """Unite each point's nearest ones from all its shards, link back, and prune.
+
+    A point takes about ``beam`` candidates in all. Without ``shards``, the points are one shard.
+    """
+    everyone = np.arange(len(points))
+    shards = shards or [everyone]
+    overlap = np.bincount(np.concatenate(shards)).max()
+    nearest = np.full((len(points), -(-beam // overlap), overlap), -1)
+    joined = np.zeros(len(points), int)
+    for shard in shards:
+        cosines, rows = points[shard] @ points[shard].T, np.arange(len(shard))
+        cosines[rows, rows] = -np.inf
+        for rank in range(min(nearest.shape[1], len(shard) - 1)):
+            best = cosines.argmax(axis=1)
+            nearest[shard, rank, joined[shard]] = shard[best]
+            cosines[rows, best] = -np.inf
+        joined[shard] += 1
+
+    nearest = nearest.reshape(len(points), -1)
+    targets, incoming = _incoming(everyone, nearest, degree)
+    candidates = np.hstack([nearest, np.full((len(points), degree), -1)])
+    candidates[targets, -degree:] = incoming
+    return np.vstack(
+        [robust_prune(points, some, candidates[some], alpha, degree) for some in batches(everyone)]
+    )
 
 
 def robust_prune(
@@ -69,18 +108,20 @@ def greedy_search(
 ) -> np.ndarray:
     """The ``beam`` nearest points that each query finds, always going on from the best open one."""
     rows = np.arange(len(queries))
-    is_seen = np.zeros((len(queries), len(points) + 1), bool)
-    is_seen[:, -1] = True
+    # One row of marks per query, laid end to end. Each starts with that of the padding, -1.
+    marks = rows[:, None] * (len(points) + 1) + 1
+    is_seen = np.zeros(len(queries) * (len(points) + 1), bool)
+    is_seen[marks - 1] = True
     found, distance, is_open = (np.zeros((len(queries), 0), kind) for kind in (int, "f4", bool))
     reached = entries
     while True:
-        is_new = ~is_seen[rows[:, None], reached]
-        is_seen[rows[:, None], reached] = True
-        new_distance = np.where(is_new, _distance(points[reached], queries), np.inf)
+        is_new = ~is_seen.take(marks + reached)
+        is_seen.put(marks + reached, True)
+        new_distance = np.where(is_new, _distance(points.take(reached, axis=0), queries), np.inf)
         distance = np.hstack([distance, new_distance])
-        best = rows[:, None], distance.argsort(axis=1, kind="stable")[:, :beam]
-        found, is_open = np.hstack([found, reached])[best], np.hstack([is_open, is_new])[best]
-        distance = distance[best]
+        best = distance.argsort(axis=1, kind="stable")[:, :beam] + rows[:, None] * distance.shape[1]
+        found = np.hstack([found, reached]).take(best)
+        distance, is_open = distance.take(best), np.hstack([is_open, is_new]).take(best)
         if not is_open.any():
             return np.where(np.isfinite(distance), found, -1)
         step = rows, is_open.argmax(axis=1)
@@ -88,31 +129,70 @@ def greedy_search(
         is_open[step] = False
 
 
-def expand_range(
-    points: np.ndarray, adjacency: np.ndarray, queries: np.ndarray, found: np.ndarray, floor: float
-) -> np.ndarray:
-    """Go on from every point found with a cosine of ``floor`` or more, however many there are.
+def range_edges(
+    points: np.ndarray, adjacency: np.ndarray, shards: Sequence[np.ndarray], floor: float
+) -> Edges:
+    """The edges, both ways, that can join two points with a cosine of ``floor`` to one query.
 
-    Edges are followed both ways. Returns each query's cosine with the points that it reached, in
-    the precision of the vectors given, and -2 for the others.
+    Near copies fill each other's lists, which would cut them off from other points in range. So
+    they also get edges through hubs, whose degree has no limit: two points of a shard that are in
+    range of each other are always joined by a path that stays in range.
+    """
+    everyone, radius = np.arange(len(points)), np.sqrt(2 - 2 * floor)
+    lengths = np.vstack(
+        [_distance(points[adjacency[some]], points[some]) for some in batches(everyone)]
+    )
+    lengths[adjacency < 0] = np.inf
+    sources, slots = np.nonzero(lengths <= 2 * radius)
+    pairs, has_near = [np.stack([sources, adjacency[sources, slots]])], lengths[:, 0] <= radius
+    for shard in shards:
+        if len(near := shard[has_near[shard]]):
+            pairs.append(near[_hub_edges(points[near], floor)])
+    a, b = np.hstack(pairs)
+    keys = np.sort(np.concatenate([a * len(points) + b, b * len(points) + a]))
+    sources, targets = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(points))
+    return Edges(offsets_of(np.bincount(sources, minlength=len(points))), targets)
+
+
+def expand_range(
+    points: np.ndarray,
+    edges: Edges,
+    queries: np.ndarray,
+    starts: np.ndarray,
+    floor: float,
+    is_wanted: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Go on from every point with a cosine of ``floor`` or more to a query, however many there are.
+
+    The queries walk together. Yields each point reached once, some at a time, with one row of
+    cosines per point in the precision of the vectors given. A point that leads nowhere new is left
+    out unless it ``is_wanted``, which the caller may update between steps.
     """
-    is_linked = np.zeros((len(points), len(points) + 1), np.float32)
-    np.put_along_axis(is_linked, adjacency, 1, axis=1)
-    is_linked = np.maximum(is_linked[:, :-1], is_linked[:, :-1].T)
-    is_new = np.zeros((len(queries), len(points) + 1), bool)
-    np.put_along_axis(is_new, found, True, axis=1)
-    is_new, rows = is_new[:, :-1], np.arange(len(queries))
-
-    cosines = np.full(is_new.shape, -2.0)
-    while is_new.any():
-        columns = np.flatnonzero(is_new.any(axis=0))
-        block, is_new = np.ix_(rows, columns), is_new[:, columns]
-        cosines[block] = np.where(is_new, queries[rows] @ points[columns].T, cosines[block])
-        frontier = is_new & (cosines[block] >= floor)
-        goes_on = frontier.any(axis=1)
-        rows = rows[goes_on]
-        is_new = (frontier[goes_on] @ is_linked[columns] > 0) & (cosines[rows] == -2)
-    return cosines
+    is_seen, is_reached = np.zeros((2, len(points)), bool)
+    is_reached[starts] = True
+    while len(new := np.flatnonzero(is_reached & ~is_seen)[:TILE]):
+        is_seen[new] = True
+        places, targets = edges.leaving(new)
+        is_onward = ~is_reached[targets]
+        places, targets = places[is_onward], targets[is_onward]
+        is_compared, in_range = is_wanted[new], np.zeros(len(new), bool)
+        is_compared[places] = True
+        cosines = points[new[is_compared]] @ queries.T
+        if len(places):
+            in_range[is_compared] = cosines.max(axis=1) >= floor
+            is_reached[targets[in_range[places]]] = True
+        yield new[is_compared], cosines
+
+
+def _hub_edges(points: np.ndarray, floor: float) -> np.ndarray:
+    """Sources over targets: the first point in each one's range leads to all in that range."""
+    in_range = points @ points.T >= floor
+    first = in_range.argmax(axis=1)
+    order = first.argsort()
+    hubs, starts = np.unique(first[order], return_index=True)
+    united = np.bitwise_or.reduceat(np.packbits(in_range, axis=1)[order], starts)
+    rows, targets = np.nonzero(np.unpackbits(united, axis=1).view(bool))
+    return np.stack([hubs[rows], targets])[:, hubs[rows] != targets]
 
 
 def _distance(vectors: np.ndarray, origins: np.ndarray) -> np.ndarray:

@@ -8,40 +8,58 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from covercount.llm.vector_graph import cluster_centres
-from covercount.operators.joins import lookup
+from covercount.llm.arrays import as_lists
+from covercount.llm.vector_graph import batches, cluster_centres
+from covercount.operators.joins import lookup, stack
 from covercount.storage.scratch import Workspace
 
-MAX_CENTRES = 256
+MAX_CENTRES = 1024
 # Centres are fitted on a sample of about this many vectors each; every vector is then assigned.
 SAMPLE_PER_CENTRE = 32
 MAX_LEVELS = 30
 # More clusters part more close pairs, so a node joins one more of them for each of these multiples
-# of the shard size that is exceeded. No step is needed beyond ``MAX_CENTRES`` clusters.
+# of the shard size that is exceeded.
 OVERLAP_STEPS = (2, 8, 24)
+# A shard holds this many average clusters. No cluster gets more than twice the average.
+_HEADROOM = 2.1
+_ASSIGNED_AT_ONCE = 8192
 
 
 def cut_into_shards(work: Workspace, nodes: DataFrame, shard_size: int, overlap: int) -> DataFrame:
     """One row per ``shard`` and ``node``, given nodes whose ``shard`` says which may meet at all.
 
     Any shard above ``shard_size`` is clustered, and each of its nodes joins the ``overlap`` nearest
-    clusters, or more the larger the shard is, until all are small enough. The shard reached by
-    always taking the nearest cluster ``is_home``. Centres stay in the cluster, so their number is
-    not limited by one machine.
+    clusters that have room, or more the larger the shard is, until all are small enough. The shard
+    reached by always taking the first of them ``is_home``. The rows hold no vectors. Centres stay
+    in the cluster, so their number is not limited by one machine.
     """
-    level, finished = work.store(nodes.withColumn("is_home", F.lit(True))), []
-    for _ in range(MAX_LEVELS):
+    level, finished = nodes.select("shard", "node", "vector", F.lit(True).alias("is_home")), []
+    for depth in range(MAX_LEVELS):
         sizes = level.groupBy("shard").agg(F.count("*").alias("size"))
         large, large_count = work.store_counted(sizes.where(F.col("size") > shard_size))
         if not large_count:
-            for small in finished:
-                level = level.unionByName(small)
-            return level
+            return stack(*finished, level).drop("vector")
         finished.append(level.join(large, "shard", "left_anti"))
-        level = work.store(_split(level.join(large, "shard"), large, shard_size, overlap))
+        members = level.join(large, "shard")
+        if depth:
+            members = members.join(nodes.select("node", "vector"), "node")
+        level = work.store(_split(members, large, shard_size, overlap))
     raise RuntimeError(f"some shards are still too large after {MAX_LEVELS} splits")
 
 
+def shards_within(points: np.ndarray, shard_size: int, overlap: int) -> list[np.ndarray]:
+    """The same cut for the points that one task holds: the point numbers in each shard."""
+    if len(points) <= shard_size:
+        return [np.arange(len(points))]
+    overlap += sum(len(points) > step * shard_size for step in OVERLAP_STEPS)
+    count = int(np.ceil(len(points) * _HEADROOM * overlap / shard_size))
+    random = np.random.default_rng(len(points))
+    sample = points[random.permutation(len(points))[: count * SAMPLE_PER_CENTRE]]
+    clusters = _join_clusters(points, cluster_centres(sample, count), overlap, random).ravel()
+    order = clusters.argsort(kind="stable")
+    return np.split(order // overlap, np.flatnonzero(np.diff(clusters[order])) + 1)
+
+
 def meet_in_parts(
     many: DataFrame, few: DataFrame, sizes: DataFrame, part_size: int
 ) -> PandasCogroupedOps:
@@ -70,40 +88,64 @@ def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _split(members: DataFrame, sizes: DataFrame, shard_size: int, overlap: int) -> DataFrame:
-    """Replace each shard by clusters that are half full on average."""
+    """Replace each shard by clusters that are about half full on average."""
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("ticket", "ascending"), ("node", "ascending")])
-        centres = cluster_centres(unit_vectors(sample["vector"]), sample["centres"][0].as_py())
+        points = unit_vectors(sample["vector"]).astype(np.float32)
+        centres = cluster_centres(points, sample["centres"][0].as_py())
         return pa.table({"shard": sample["shard"][:1], "centres": [centres.ravel()]})
 
     def assign(part: pa.Table, fitted: pa.Table) -> pa.Table:
-        joined = part["overlap"][0].as_py()
-        part = part.drop_columns(["part", "overlap"]).sort_by("node")
-        points = unit_vectors(part["vector"])
-        cosines = points @ fitted["centres"][0].values.to_numpy().reshape(-1, points.shape[1]).T
-        # Vectors of one direction tie everywhere. A trace of noise spreads them over the clusters.
-        seed = [abs(part[name][0].as_py()) for name in ("shard", "node")]
-        cosines += np.random.default_rng(seed).random(cosines.shape) * 1e-9
-        nearest = np.argsort(-cosines, axis=1)[:, :joined]
-        copies = part.take(np.repeat(np.arange(len(part)), joined))
-        copies = copies.append_column("choice", pa.array(np.tile(np.arange(joined), len(part))))
-        return copies.append_column("cluster", pa.array(nearest.ravel()))
+        part, joined = part.sort_by("node"), part["overlap"][0].as_py()
+        points = unit_vectors(part["vector"]).astype(np.float32)
+        centres = fitted["centres"][0].values.to_numpy().reshape(-1, points.shape[1])
+        random = np.random.default_rng([abs(part[name][0].as_py()) for name in ("shard", "node")])
+        clusters = _join_clusters(points, centres, joined, random)
+        lists = as_lists(clusters.ravel(), np.arange(len(part) + 1) * joined)
+        return part.select(["shard", "node", "is_home"]).append_column("clusters", lists)
 
     size = F.col("size")
     extra = sum((size > step * shard_size).cast("int") for step in OVERLAP_STEPS)
     members = members.withColumn("overlap", overlap + extra)
-    centres = F.least(F.ceil(size * 2 * F.col("overlap") / shard_size), F.lit(MAX_CENTRES))
+    centres = F.least(F.ceil(size * _HEADROOM * F.col("overlap") / shard_size), F.lit(MAX_CENTRES))
     fitted = (
         members.withColumns({"centres": centres, "ticket": F.xxhash64("shard", "node")})
         .where(F.pmod("ticket", "size") < F.col("centres") * SAMPLE_PER_CENTRE)
         .groupBy("shard")
-        .applyInArrow(fit, "shard long, centres array<double>")
+        .applyInArrow(fit, "shard long, centres array<float>")
     )
-    members = members.drop("size")
-    columns = members.drop("overlap").selectExpr("*", "0L AS choice", "0L AS cluster")
-    schema = columns.schema.simpleString()
-    assigned = meet_in_parts(members, fitted, sizes, shard_size).applyInArrow(assign, schema)
-    return assigned.withColumns(
-        {"shard": F.xxhash64("shard", "cluster"), "is_home": F.expr("is_home AND choice = 0")}
-    ).drop("choice", "cluster")
+    return (
+        meet_in_parts(members.drop("size"), fitted, sizes, _ASSIGNED_AT_ONCE)
+        .applyInArrow(assign, "shard long, node long, is_home boolean, clusters array<long>")
+        .select("*", F.posexplode("clusters").alias("choice", "cluster"))
+        .withColumn("shard", F.xxhash64("shard", "cluster"))
+        .selectExpr("shard", "node", "is_home AND choice = 0 AS is_home")
+    )
+
+
+def _join_clusters(
+    points: np.ndarray, centres: np.ndarray, overlap: int, random: np.random.Generator
+) -> np.ndarray:
+    """Each point's ``overlap`` nearest clusters that have room, which is twice the average size.
+
+    Near copies all prefer the centre in their midst, so without the limit no split would part them.
+    A full cluster sends the rest on to their next nearest: first choices by lot, which leaves every
+    piece a fair sample of the group, and later ones by distance, which keeps close pairs together.
+    """
+    cosines, joined = points @ centres.T, np.empty((len(points), overlap), np.int64)
+    room = np.full(len(centres), -(-2 * joined.size // len(centres)))
+    for choice in range(overlap):
+        waiting = random.permutation(len(points))
+        while len(waiting):
+            wanted = np.concatenate([cosines[some].argmax(axis=1) for some in batches(waiting)])
+            order = np.lexsort([-cosines[waiting, wanted], wanted] if choice else [wanted])
+            waiting, wanted = waiting[order], wanted[order]
+            fits = np.arange(len(wanted)) - np.searchsorted(wanted, wanted) < room[wanted]
+            joined[waiting[fits], choice] = wanted[fits]
+            cosines[waiting[fits], wanted[fits]] = -np.inf
+            taken = np.bincount(wanted[fits], minlength=len(centres))
+            room -= taken
+            cosines[:, (room == 0) & (taken > 0)] = -np.inf
+            waiting = waiting[~fits]
+    return joined

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from covercount.llm import embedding_dedup, queries, vector_graph
+from covercount.llm import embedding_dedup, queries, vector_graph, vector_shards
 from covercount.llm.corpus import read_corpus
 from covercount.llm.embedding_dedup import IndexSettings, find_near_duplicates
 from covercount.llm.vector_shards import cut_into_shards
@@ -133,6 +133,59 @@ def test_shards_are_bounded_and_overlap_and_each_node_has_one_home(spark):
     assert sorted(members.node[members.is_home]) == list(range(600))
 
 
+def test_one_split_parts_near_copies_that_all_prefer_the_same_centre(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    original = np.tile(unit(random.normal(size=(1, 64))), (600, 1))
+    points = near(random, original, random.uniform(0.98, 1, 600)).tolist()
+    rows = [(0, node, point) for node, point in enumerate(points)]
+    monkeypatch.setattr(vector_shards, "MAX_LEVELS", 2)
+    ship_package(spark)
+    with workspace(spark) as work:
+        nodes = table(spark, "shard long, node long, vector array<double>", rows)
+        members = cut_into_shards(work, nodes, shard_size=100, overlap=2).toPandas()
+    assert members.shard.value_counts().max() <= 100
+    assert members.groupby("node").shard.nunique().tolist() == [3] * 600
+
+
+def test_tight_groups_in_range_of_each_other_are_linked_in_full(spark):
+    random = np.random.default_rng(9)
+    centres = near(random, np.tile(unit(random.normal(size=(1, 64))), (4, 1)), np.full(4, 0.975))
+    tight = near(random, np.repeat(centres[:2], 200, axis=0), np.full(400, 0.9999))
+    scaled = np.kron(2.0 ** np.arange(100)[:, None], centres[2:])
+    links, components, true_links, _, _ = compare(
+        spark, np.vstack([tight, scaled]), np.zeros(600, int)
+    )
+    assert links.tolist() == true_links.tolist() == [599] * 600 and not components.any()
+
+
+def test_links_across_regions_and_waves_are_counted_once(spark, monkeypatch, as_if_large):
+    random = np.random.default_rng(10)
+    centres = unit(random.normal(size=(401, 32)))
+    crowd = near(random, np.tile(centres[0], (900, 1)), random.uniform(0.96, 1, 900))
+    pairs = np.vstack([centres[1:], near(random, centres[1:], np.full(400, 0.935))])
+    points = random.permutation(np.vstack([crowd, crowd[:30], pairs]))
+    monkeypatch.setattr(embedding_dedup, "WAVE_ROWS", 1)
+    monkeypatch.setattr(embedding_dedup, "MAX_ATTEMPTS", 1)
+    settings = IndexSettings(shard_size=128, region_size=400)
+    links, components, true_links, true_components, _ = compare(
+        spark, points, np.zeros(len(points), int), settings=settings
+    )
+    assert (links <= true_links).all() and links.sum() >= 0.99 * true_links.sum()
+    assert links[true_links == 1].mean() >= 0.99
+    assert (components == true_components)[true_links > 1].all()
+
+
+def test_the_audit_counts_every_partner_when_it_takes_several_blocks(spark):
+    points = unit(np.random.default_rng(11).normal(size=(300, 3)))
+    rows = [(0, n * embedding_dedup.AUDIT_EVERY, point) for n, point in enumerate(points.tolist())]
+    ship_package(spark)
+    with workspace(spark) as work:
+        nodes = table(spark, "shard long, node long, vector array<double>", rows)
+        audited = embedding_dedup._true_partners(work, nodes, 0.93, block_size=128)
+        found = [count for _, count in tuples(audited, "node", "true_partners")]
+    assert found == ((points @ points.T >= 0.93).sum(axis=1) - 1).tolist()
+
+
 def test_a_failed_audit_widens_the_index_and_then_raises(spark, monkeypatch):
     degrees, build = [], embedding_dedup._build_index
 
