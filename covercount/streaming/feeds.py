stream_quick_cancellations: do less state store work per change

Symptom: Pairing bookings with cancellations spent nearly all its CPU on keeping state, and needed 0.3 GB of disk even for a tiny feed.
Evidence: The two deduplications and the join dominate, in RocksDB get and put. Each write was preceded by a lookup that only fed the row count in progress reports, and each partition opened and committed six stores per batch.
Fix: Start this job with its own RocksDB settings: no row counting, so numRowsTotal is no longer reported, and one store for the join instead of four. The plan, other jobs and anything the session sets are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 830 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1861 -> 1430 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1120 -> 791 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from math import ceil
 from threading import Lock
 
@@ -15,11 +15,12 @@ from covercount.sources.schemas import SCHEMAS, ddl
 from covercount.storage.files import Folder
 from covercount.storage.scratch import scratch_path
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Without a watermark state is never dropped, so it belongs on disk and is saved incrementally.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = Lock()
@@ -72,11 +73,15 @@ def with_checkpoint(writer: DataStreamWriter, output: str) -> DataStreamWriter:
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, every: str | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    every: str | None = None,
+    rocksdb_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a job that polls ``every`` so often, or else ends when it has caught up.
 
     ``STATE_SETTINGS`` apply to this job alone, and only where the session has not chosen otherwise.
+    So do the job's own ``rocksdb_settings``, unless the session keeps state in another store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     settings = dict(STATE_SETTINGS)
@@ -84,6 +89,8 @@ def start(
         # Every partition commits its state in every batch; one machine has no use for 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
+        if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+            settings.update(rocksdb_settings or {})
         defaults = [name for name in settings if spark.conf.get(name, None) is None]
         try:
             for name in defaults:

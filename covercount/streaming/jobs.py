@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from types import ModuleType
 
@@ -28,6 +29,7 @@ class StreamJob:
     module: ModuleType
     feed: str
     starts_from: str | None = None
+    rocksdb_settings: Mapping[str, str] | None = None
 
     def start(
         self,
@@ -41,7 +43,7 @@ class StreamJob:
             raise ValueError(f"missing setting: a source to read {self.starts_from} from")
         tables = [source.read(self.starts_from)] if self.starts_from else []
         writer = self.module.writer(changes, output, *tables)
-        return feeds.start(changes.sparkSession, writer, every)
+        return feeds.start(changes.sparkSession, writer, every, self.rocksdb_settings)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The job's result after its last finished batch."""
@@ -55,5 +57,9 @@ JOBS = {
     "booking_activity": StreamJob(booking_activity, "reservation_changes"),
     "sellout_alerts": StreamJob(sellout_alerts, "slot_changes"),
     "booking_sessions": StreamJob(booking_sessions, "reservation_changes"),
-    "quick_cancellations": StreamJob(quick_cancellations, "reservation_changes"),
+    "quick_cancellations": StreamJob(
+        quick_cancellations,
+        "reservation_changes",
+        rocksdb_settings=quick_cancellations.ROCKSDB_SETTINGS,
+    ),
 }

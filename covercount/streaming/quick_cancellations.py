@@ -17,6 +17,13 @@ from covercount.streaming.feeds import with_checkpoint
 
 LONGEST_HOLD = timedelta(minutes=60)
 
+ROCKSDB_SETTINGS = {
+    # The join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the state's rows for progress reports costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _SCHEMA = {
     "booking_change_id": "bigint",
     "cancel_change_id": "bigint",

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from covercount.sources.extract import Extract
 from covercount.storage.tables import VersionedTable
-from covercount.streaming import booking_sessions, feeds
+from covercount.streaming import booking_sessions, feeds, quick_cancellations
 from covercount.streaming.jobs import JOBS
 from tests.support import arrow_table, assert_matches_sql, final_plan, tuples
 
@@ -108,3 +108,60 @@ def test_a_try_three_days_late_reads_only_the_sessions_around_it(spark, tmp_path
     sessions = follow(spark, "booking_sessions", tmp_path, batches, "tries")
     assert sessions == [[(1,)] * 25, [(1,)] * 23 + [(3,)], [(1,)] * 23 + [(4,)]]
     assert reads[1:] == [(2, True), (1, True)]
+
+
+def cancellation(minute, **row):
+    return change(minute, op="U", status="CANCELLED", **row)
+
+
+def pair_up(spark, tmp_path, batches):
+    """The pairs and the last batch's state operators, after a restart for every batch."""
+    job, landing, output = JOBS["quick_cancellations"], tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for number, changes in enumerate(batches):
+        pq.write_table(arrow_table(job.feed, changes), landing / f"{number}.parquet")
+        query = job.start(feeds.read_feed(spark, str(landing), job.feed), output)
+        query.awaitTermination()
+    columns = ("booking_change_id", "cancel_change_id", "user_id", "seconds_held")
+    return tuples(job.read(spark, output), *columns), query.lastProgress.stateOperators
+
+
+def test_pairing_keeps_one_store_per_step_and_does_not_count_its_rows(spark, tmp_path):
+    bookings = [change(minute, reservation_id=minute) for minute in range(50)]
+    pairs, operators = pair_up(spark, tmp_path, [[*bookings, cancellation(55, reservation_id=5)]])
+    assert pairs == [(5, 55, None, 3000)]
+    deduplications = [state for state in operators if state.operatorName == "dedupe"]
+    assert sorted(state.customMetrics["rocksdbGetCount"] for state in deduplications) == [1, 50]
+    assert all(state.numStateStoreInstances == state.numShufflePartitions for state in operators)
+    assert all(spark.conf.get(name, None) is None for name in quick_cancellations.ROCKSDB_SETTINGS)
+
+
+def test_repeats_and_nulls_leave_each_quick_pair_once(spark, tmp_path):
+    booked, cancelled = change(0, reservation_id=1, user_id=7), cancellation(60, reservation_id=1)
+    unmatched = [
+        change(1),
+        cancellation(2),
+        change(3, reservation_id=1, changed_at=None),
+        cancellation(4, reservation_id=1, changed_at=None),
+        change(5, reservation_id=1, op="U"),
+        cancellation(61, reservation_id=1),
+    ]
+    batches = [
+        [booked, booked, cancellation(30, reservation_id=2), *unmatched],
+        [],
+        [cancelled, cancelled, *[change(20, reservation_id=2)] * 3],
+        [booked, cancelled, {**booked, "reservation_id": 2}, change(25, reservation_id=2)],
+    ]
+    pairs, _ = pair_up(spark, tmp_path, batches)
+    assert pairs == [(0, 60, 7, 3600), (20, 30, None, 600), (25, 30, None, 300)]
+
+
+def test_quick_pairs_are_found_with_the_sessions_own_state_store(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    )
+    changes = [change(0, reservation_id=1), cancellation(1, reservation_id=1)]
+    pairs, _ = pair_up(session, tmp_path, [changes])
+    assert pairs == [(0, 1, None, 60)]
