booking_mart: link bookings in fewer and narrower shuffles

Symptom: Publishing the mart shuffled 395 MB for 69 MB of input.
Evidence: Bookings were shuffled by user to number their visits and by user again to meet their guest. The venue's texts and the kind of day were added first, so the guest and slot joins shuffled them too.
Fix: Reorder the joins: guests in the shuffle that numbers the visits, then slots, venues and holidays. The new OrderedGroups.rows_with copies a busy guest's row to each piece of their bookings, so they stay spread over tasks. No growing table gets a broadcast hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 550 s, shuffle 3.92 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 437 -> 369 MB; at 6 GB of input CPU 2279 -> 2054 s, shuffle 23.72 -> 16.01 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.36 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 427 -> 411 MB; with hot keys, at 1 GB of input CPU 599 -> 581 s, shuffle 3.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 841 -> 678 MB.

@@ -30,6 +30,8 @@ MIN_DRAWS = 64
 MAX_DRAWS = 1 << 16
 
 _GROUP, _PIECE = "_group", "_piece"
+# The one piece of a group without cuts. It is not null, so that it can be part of a join key.
+_WHOLE = -1
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -98,7 +100,7 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_cut: bool
+    _cuts: _Cuts | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -109,21 +111,31 @@ class OrderedGroups:
         """
         cuts = _choose_cuts(rows, keys, order)
         if cuts is None:
-            return cls(rows, keys, order, False)
-        return cls(_with_pieces(rows, keys, F.struct(*order), cuts), keys, order, True)
+            return cls(rows, keys, order, None)
+        return cls(_with_pieces(rows, keys, F.struct(*order), cuts), keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
         return self._rows.drop(_PIECE)
 
+    def rows_with(self, facts: DataFrame) -> DataFrame:
+        """``rows`` left-joined with ``facts`` by the keys, without shuffling the rows again.
+
+        A cut group's facts are copied to each of its pieces. A null key matches nothing.
+        """
+        if self._cuts is None:
+            return self._rows.join(facts, list(self._keys), "left")
+        copies = _for_each_piece(facts, self._keys, self._cuts)
+        return self._rows.join(copies, [*self._keys, _PIECE], "left").drop(_PIECE)
+
     def where(self, condition: Column) -> OrderedGroups:
         """Leave rows out of the result and of later scans."""
         return replace(self, _rows=self._rows.where(condition))
 
     def scan(self, **folds: Running) -> OrderedGroups:
         """Add one column per named fold."""
-        if not self._is_cut:
+        if self._cuts is None:
             columns = {name: fold.along(self._keys, self._order) for name, fold in folds.items()}
             return replace(self, _rows=self._rows.withColumns(columns))
 
@@ -140,7 +152,7 @@ class OrderedGroups:
         """For each piece of a cut group, every fold over the pieces that come before it."""
         position = F.struct(*self._order)
         summaries = (
-            self._rows.where(F.col(_PIECE).isNotNull())
+            self._rows.where(F.col(_PIECE) != _WHOLE)
             .groupBy(*self._keys, _PIECE)
             .agg(*(fold.summary(position).alias(name) for name, fold in folds.items()))
         )
@@ -193,7 +205,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _with_pieces(rows: DataFrame, keys: Sequence[str], position: Column, cuts: _Cuts) -> DataFrame:
-    """Count the cuts at or before each row by binary search; null in a group without cuts.
+    """Count the cuts at or before each row by binary search; ``_WHOLE`` in a group without any.
 
     The cuts are a constant so that no row carries a copy. The search is one expression because the
     optimizer would expand a chain of columns into exponentially many terms.
@@ -204,9 +216,17 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], position: Column, cuts: _
         return F.when(is_past, piece + stride).otherwise(piece)
 
     strides = F.lit([1 << power for power in reversed(range(cuts.most.bit_length()))])
-    piece = F.when(F.col(_GROUP).isNotNull(), F.aggregate(strides, F.lit(0), advance))
+    cuts_passed = F.aggregate(strides, F.lit(0), advance)
+    piece = F.when(F.col(_GROUP).isNull(), _WHOLE).otherwise(cuts_passed)
     return lookup(rows, F.broadcast(cuts.groups), keys).withColumn(_PIECE, piece).drop(_GROUP)
 
 
+def _for_each_piece(facts: DataFrame, keys: Sequence[str], cuts: _Cuts) -> DataFrame:
+    """Each row once for every piece of its group."""
+    numbers = F.sequence(F.lit(0), F.size(F.get(cuts.positions, _GROUP)))
+    piece = F.explode(F.when(F.col(_GROUP).isNull(), F.lit([_WHOLE])).otherwise(numbers))
+    return lookup(facts, F.broadcast(cuts.groups), keys).withColumn(_PIECE, piece).drop(_GROUP)
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

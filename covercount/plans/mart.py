@@ -43,6 +43,9 @@ def linked_bookings(source: Source) -> DataFrame:
 
     A broken link gives nulls and loses no row. ``visitors`` adds up to the report's monthly totals,
     and ``visit_number`` counts each user's dated, successful reservations from 1.
+
+    Guests are joined in the shuffle that numbers their visits. The venue's texts and the calendar
+    come last, so that no other join has to shuffle them.
     """
     is_visit = has_status(SUCCESS) & known("user_id", "reservation_date")
     in_order = OrderedGroups.of(
@@ -50,23 +53,22 @@ def linked_bookings(source: Source) -> DataFrame:
         ["user_id"],
         ["reservation_date", "reservation_id"],
     )
-    bookings = in_order.scan(visits=running_sum(is_visit.cast("int"))).rows
+    numbered = in_order.scan(visits=running_sum(is_visit.cast("int")))
     visitors = F.coalesce(F.when(has_status(SUCCESS), F.col("party_size")), F.lit(0))
     derived = {
         "month": month_label("reservation_date"),
         "is_holiday": F.when(known("reservation_date"), F.col("day_kind") == "holiday"),
         "visitors": visitors,
-        "visit_number": F.when(is_visit, F.col("visits")),
     }
     slots = source.read("reservation_slots").select("slot_id", "reservation_time")
-    return (
-        with_day_kind(bookings, source.read("holidays"))
-        .join(source.read("venues").select("venue_id", "region", "category"), "venue_id", "left")
-        .join(clean_users(source.read("users")), "user_id", "left")
+    bookings = (
+        numbered.rows_with(clean_users(source.read("users")))
+        .withColumn("visit_number", F.when(is_visit, F.col("visits")))
         .join(slots, "slot_id", "left")
-        .withColumns(derived)
-        .select(*MART_SCHEMA)
+        .join(source.read("venues").select("venue_id", "region", "category"), "venue_id", "left")
     )
+    dated = with_day_kind(bookings, source.read("holidays"))
+    return dated.withColumns(derived).select(*MART_SCHEMA)
 
 
 def publish_mart(source: Source, output: str) -> VersionedTable:

@@ -72,6 +72,15 @@ def test_a_hot_key_is_cut_even_if_all_its_rows_share_one_time(spark):
     assert pieces.agg(F.max("count")).first()[0] < 30_000 / 6
 
 
+@pytest.mark.parametrize("key", ["key", "nullif(id % 1000, 1)"], ids=["hot", "even"])
+def test_facts_reach_every_piece_as_in_a_plain_join(spark, as_if_large, key):
+    rows = skewed(spark, 3000).withColumn("key", F.expr(key).cast("int"))
+    listed = [(0, "hot"), (0, "again"), (7, None), (7, "again"), (None, "no key"), (-5, "unused")]
+    facts = spark.createDataFrame(listed, "key int, fact string")
+    scanned = OrderedGroups.of(rows, ["key"], ["time", "id"]).scan(total=ordered.running_sum("id"))
+    assert tuples(scanned.rows_with(facts)) == tuples(scanned.rows.join(facts, "key", "left"))
+
+
 def test_without_hot_keys_the_plan_is_a_plain_window(spark):
     rows = spark.range(20_000).selectExpr("id", "id % 5000 AS key")
     plan = final_plan(OrderedGroups.of(rows, ["key"], ["id"]).scan(x=ordered.previous("id")).rows)

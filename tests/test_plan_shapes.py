@@ -1,16 +1,18 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from covercount.analytics import seating
 from covercount.cli import named_queries
+from covercount.plans.mart import linked_bookings
 from covercount.quality.consistency import broken_links
-from covercount.sources.extract import read_tables
+from covercount.sources.extract import Extract, read_tables
 from covercount.storage.tables import KeyedTable
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan, write_extract
 
 QUERIES = named_queries()
 
@@ -72,6 +74,34 @@ def test_joins_split_a_slot_that_holds_a_third_of_the_bookings(spark, sample_dir
     assert "skew=true" in final_plan(broken_links(skewed, slots, users, venues))
 
 
+@pytest.mark.parametrize("guests", [3, 600], ids=["hot", "even"])
+def test_the_mart_shuffles_bookings_once_per_link(spark, tmp_path, as_if_large, guests):
+    bookings = [
+        {
+            "user_id": number % guests or None,
+            "slot_id": number % 4 or None,
+            "venue_id": number % 5 or None,
+            "reservation_date": date(2025, 1, number % 7) if number % 7 else None,
+            "status": "SUCCESS" if number % 11 else None,
+        }
+        for number in range(600)
+    ]
+    folder = write_extract(
+        tmp_path,
+        reservations=bookings,
+        users=[{"age_group": "20s"}],
+        reservation_slots=[{"reservation_time": 64800}, {}],
+        venues=[{"region": "north"}, {}],
+        holidays=[{"holiday_date": date(2025, 1, 2)}] * 2,
+    )
+    linked = linked_bookings(Extract(spark, folder))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+).*\n(.*)", final_plan(linked))
+    of_bookings = [(key, rows) for key, rows in shuffles if "party_size" in rows]
+    assert [key for key, _ in of_bookings] == ["venue_id", "slot_id", "user_id"]
+    assert not any("region" in rows for _, rows in of_bookings)
+    assert_matches_sql(linked, "booking_mart", folder)
+
+
 def test_rows_far_from_any_upsert_bypass_the_join(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
     table.replace(spark.range(1000))
