op2: count and add n-grams with less work in language identification

Symptom: Learning and identifying languages took 556 CPU seconds per GB, 517 of them in Python.
Evidence: Most of the time went into multiplying a mostly empty table of n-gram counts with float vectors, and into hashing, sorting and copying 64-bit values for every character.
Fix: Bundle from a sparse tally made with one sort of narrow integers. Only common n-grams go through the matrix product; the vectors of rare ones are added directly. Bundles, and so languages and scores, are exactly as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 596 -> 356 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5019 -> 2692 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 90 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 317 -> 249 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,10 @@ UNDETERMINED = "und"
 _BLANK = ord(" ")
 # Texts are bundled together while their distinct n-grams still mostly coincide.
 _SLICE_BYTES = 256 << 10
-_NGRAMS_AT_ONCE = 512
+# Common n-grams' vectors are multiplied as floats; rare ones' stay a quarter as wide.
+_COMMON_AT_ONCE, _RARE_AT_ONCE = 512, 1024
+# So many vectors of +1 and -1 can be added up without a wider type.
+_VECTORS_PER_SUM = np.iinfo(np.int8).max
 
 
 @dataclass(frozen=True)
@@ -38,38 +42,74 @@ class Encoder:
     seed: int = 0
 
     def bundle(self, texts: pa.Array, owners: np.ndarray, owner_count: int) -> np.ndarray:
-        """For each owner, the sum of the n-gram vectors of its texts."""
-        letters, text_of_letter = _letters(texts, margin=self.ngram - 1)
-        span = max(len(letters) - self.ngram + 1, 0)
-        keys, has_letter = np.zeros(span, np.uint64), np.zeros(span, bool)
-        for place in range(self.ngram):
-            keys = keys * np.uint64(0x110001) + letters[place : place + span]
-            has_letter |= letters[place : place + span] != _BLANK
-        starts = np.flatnonzero(has_letter)
-        numbers, distinct = number_distinct(keys[starts])
-        example = np.empty(len(distinct), np.int64)
-        example[numbers] = starts
-
-        cells = numbers * owner_count + owners[text_of_letter[starts]]
-        cells, counts = np.unique(cells, return_counts=True)
+        """For each owner, the sum of the n-gram vectors of its texts.
+
+        Common n-grams go through a table of counts by owner. Most n-grams are rare and would fill
+        that table with zeros, so their vectors are added directly.
+        """
+        tally = _count_ngrams(texts, owners, owner_count, self.ngram)
+        # A row of the table costs about as much as adding a vector so many times.
+        is_common = row_sums(tally.counts, tally.offsets) > 8 + owner_count // 4
         bundles = np.zeros((owner_count, self.dimensions))
-        for first in range(0, len(distinct), _NGRAMS_AT_ONCE):
-            vectors = self._bind(letters, example[first : first + _NGRAMS_AT_ONCE])
-            table = np.zeros(len(vectors) * owner_count, np.float32)
-            low, high = np.searchsorted(cells, first * owner_count + np.array([0, len(table)]))
-            table[cells[low:high] - first * owner_count] = counts[low:high]
-            bundles += table.reshape(-1, owner_count).T @ vectors
+        for block in tally.where(is_common).blocks(_COMMON_AT_ONCE):
+            self._add_common(bundles, block)
+        for block in tally.where(~is_common).blocks(_RARE_AT_ONCE):
+            self._add_rare(bundles, block)
         return bundles
 
-    def _bind(self, letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The vectors of the n-grams that begin at ``starts``."""
-        ngrams = letters[starts[:, None] + np.arange(self.ngram)]
+    def _add_common(self, bundles: np.ndarray, tally: _Tally) -> None:
+        """Add the product of the table of counts with the n-grams' vectors."""
+        table = np.zeros((len(bundles), len(tally.ngrams)), np.float32)
+        table[tally.owners, row_numbers(tally.offsets)] = tally.counts
+        bundles += table @ self._bind(tally.ngrams).astype(np.float32)
+
+    def _add_rare(self, bundles: np.ndarray, tally: _Tally) -> None:
+        """Add one vector for each occurrence, owner by owner."""
+        vectors = self._bind(tally.ngrams)
+        by_owner = np.argsort(tally.owners)
+        occurrences = np.repeat(by_owner, tally.counts[by_owner])
+        numbers, owners = row_numbers(tally.offsets)[occurrences], tally.owners[occurrences]
+        starts_sum = np.diff(owners, prepend=-1) != 0
+        starts_sum[::_VECTORS_PER_SUM] = True
+        for start, end in pairwise([*np.flatnonzero(starts_sum).tolist(), len(owners)]):
+            bundles[owners[start]] += vectors[numbers[start:end]].sum(axis=0, dtype=np.int8)
+
+    def _bind(self, ngrams: np.ndarray) -> np.ndarray:
+        """The vector of each row of code points."""
         alphabet, places = np.unique(ngrams, return_inverse=True)
         table = np.stack([_letter_vector(self, letter) for letter in alphabet.tolist()])
-        bound = np.ones((len(starts), self.dimensions), np.int8)
-        for rotation, place in enumerate(places.reshape(ngrams.shape).T[::-1]):
+        last, *earlier = places.reshape(ngrams.shape).T[::-1]
+        bound = table[last]
+        for rotation, place in enumerate(earlier, 1):
             bound *= np.roll(table, rotation, axis=1)[place]
-        return bound.astype(np.float32)
+        return bound
+
+
+@dataclass(frozen=True, eq=False)
+class _Tally:
+    """How often each owner has each n-gram.
+
+    ``ngrams`` has a row of code points per n-gram. Its ``owners`` and their ``counts`` are flat
+    lists with ``offsets``.
+    """
+
+    ngrams: np.ndarray
+    offsets: np.ndarray
+    owners: np.ndarray
+    counts: np.ndarray
+
+    def where(self, is_kept: np.ndarray) -> _Tally:
+        """Only the marked n-grams."""
+        lengths = np.diff(self.offsets)
+        items, offsets = np.repeat(is_kept, lengths), offsets_of(lengths[is_kept])
+        return _Tally(self.ngrams[is_kept], offsets, self.owners[items], self.counts[items])
+
+    def blocks(self, size: int) -> Iterator[_Tally]:
+        """All n-grams, at most ``size`` at a time."""
+        for first in range(0, len(self.ngrams), size):
+            ngrams, offsets = self.ngrams[first:][:size], self.offsets[first:][: size + 1]
+            items = slice(offsets[0], offsets[-1])
+            yield _Tally(ngrams, offsets - offsets[0], self.owners[items], self.counts[items])
 
 
 @dataclass(frozen=True, eq=False)
@@ -162,28 +202,53 @@ def keep_recognised(
     return judged.where(is_recognised).select("row.*")
 
 
-def _letters(texts: pa.Array, margin: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' lower-case letters and marks as code points, and the text that each belongs to.
+def _count_ngrams(texts: pa.Array, owners: np.ndarray, owner_count: int, ngram: int) -> _Tally:
+    """Count the n-grams that are not all blank, by the owner of their text."""
+    alphabet, letters, lengths = _letters(texts, margin=ngram - 1)
+    span, base = max(len(letters) - ngram + 1, 0), len(alphabet)
+    # Each occurrence's cell in a table of all possible n-grams by owner. Narrow types sort faster.
+    cells = np.zeros(span, np.result_type(np.uint32, np.min_scalar_type(base**ngram * owner_count)))
+    for place in range(ngram):
+        cells *= base
+        cells += letters[place : place + span]
+    cells *= owner_count
+    cells += np.repeat(owners.astype(cells.dtype), lengths)[:span]
+    cells, counts = np.unique(cells, return_counts=True)
+
+    rows, holders = np.unique(cells // owner_count, return_counts=True)
+    places = [rows // base**power % base for power in reversed(range(ngram))]
+    ngrams = alphabet[np.stack(places, axis=1).astype(np.int32)]
+    tally = _Tally(ngrams, offsets_of(holders), (cells % owner_count).astype(np.int32), counts)
+    return tally.where((ngrams != _BLANK).any(axis=1))
+
+
+def _letters(texts: pa.Array, margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An alphabet of lower-case letters and marks, the texts as places in it, and their lengths.
 
-    Any other run of characters becomes one blank, and ``margin`` blanks surround each text. A text
-    without a letter is all blank.
+    Any other run of characters becomes one blank, at place 0, and ``margin`` blanks surround each
+    text. A text without a letter is all blank.
     """
     padded = [f"{' ' * margin}{text}{' ' * margin}" for text in texts.to_pylist()]
     offsets = offsets_of([len(text) for text in padded])
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     tally = np.bincount(points)
-    folded, is_letter = np.full(len(tally), _BLANK, np.uint32), np.zeros(len(tally), bool)
-    for point in np.flatnonzero(tally).tolist():
-        if (kind := unicodedata.category(chr(point))[0]) in "LM":
-            folded[point], is_letter[point] = ord(chr(point).lower()[0]), kind == "L"
-
-    letters = folded[points]
-    letters[np.repeat(row_sums(is_letter[points], offsets) == 0, np.diff(offsets))] = _BLANK
-    keep = letters != _BLANK
-    keep[1:] |= letters[:-1] != _BLANK
+    kinds = {point: unicodedata.category(chr(point))[0] for point in np.flatnonzero(tally).tolist()}
+    folded = {point: ord(chr(point).lower()[0]) for point, kind in kinds.items() if kind in "LM"}
+    numbers, alphabet = number_distinct(np.array([_BLANK, *folded.values()], np.uint32))
+    places = np.zeros(len(tally), np.min_scalar_type(len(alphabet)))
+    places[list(folded)] = numbers[1:]
+
+    letters = places.take(points)
+    if "M" in kinds.values():
+        is_letter = np.zeros(len(tally), bool)
+        is_letter[[point for point, kind in kinds.items() if kind == "L"]] = True
+        letters[np.repeat(row_sums(is_letter[points], offsets) == 0, np.diff(offsets))] = 0
+    keep = letters != 0
+    keep[1:] |= letters[:-1] != 0
     for place in range(margin):
         keep[offsets[:-1] + place] = keep[offsets[1:] - 1 - place] = True
-    return letters[keep], row_numbers(offsets)[keep]
+    dropped_before = np.searchsorted(np.flatnonzero(~keep), offsets)
+    return alphabet.to_numpy(), letters[keep], np.diff(offsets - dropped_before)
 
 
 @lru_cache(maxsize=1 << 14)

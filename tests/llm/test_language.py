@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,58 @@ def profiles(spark):
     return language.learn_profiles(table(spark, "lang string, text string", rows))
 
 
-@pytest.mark.parametrize("ngram", [1, 3, 4])
+def added_up(encoder, words):
+    """The bundle of lower-case words, one n-gram after the other."""
+    margin = " " * (encoder.ngram - 1)
+    letters, bundle = margin + " ".join(words) + margin, np.zeros(encoder.dimensions)
+    for start in range(len(letters) - encoder.ngram + 1):
+        if (window := letters[start : start + encoder.ngram]).strip():
+            vectors = [language._letter_vector(encoder, ord(c)) for c in reversed(window)]
+            bundle += np.prod([np.roll(v, turn) for turn, v in enumerate(vectors)], 0)
+    return bundle
+
+
+@pytest.mark.parametrize("ngram", [1, 3, 4, 8, 16])
 def test_bundles_equal_adding_up_each_bound_ngram(ngram):
     encoder = language.Encoder(dimensions=64, ngram=ngram)
     texts = ["The cat, the CAT!", "", "7", "é", prose(random.Random(1), 400), "예약 -- ok"]
-    expected = np.zeros((len(texts), 64))
-    for row, text in enumerate(texts):
-        margin = " " * (ngram - 1)
-        letters = margin + " ".join(re.findall(r"[^\W\d]+", text.lower())) + margin
-        for start in range(len(letters) - ngram + 1):
-            if (window := letters[start : start + ngram]).strip():
-                vectors = [language._letter_vector(encoder, ord(c)) for c in reversed(window)]
-                expected[row] += np.prod([np.roll(v, turn) for turn, v in enumerate(vectors)], 0)
+    expected = [added_up(encoder, re.findall(r"[^\W\d]+", text.lower())) for text in texts]
     found = encoder.bundle(pa.array(texts), np.arange(len(texts)), len(texts))
     np.testing.assert_array_equal(found, expected)
 
 
+@pytest.mark.parametrize("owner_count", [3, 1000])
+def test_repeats_marks_and_blank_texts_add_up_by_owner(owner_count):
+    encoder = language.Encoder(dimensions=64)
+    texts = ["a" * 200, "e\u0301", "", "\u0301 1", "b" * 900, "e\u0301"]
+    expected = np.zeros((owner_count, 64))
+    expected[0] = 2 * added_up(encoder, ["e\u0301"])
+    expected[2] = added_up(encoder, ["a" * 200]) + added_up(encoder, ["b" * 900])
+    found = encoder.bundle(pa.array(texts), np.array([2, 0, 1, 1, 2, 0]), owner_count)
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_rare_ngrams_stay_out_of_the_table_of_counts(monkeypatch):
+    tabled = []
+    monkeypatch.setattr(
+        language.Encoder, "_add_common", lambda _, bundles, tally: tabled.extend(tally.ngrams)
+    )
+    texts = ["a"] * 99 + [prose(random.Random(4), 20, "klmnopqrstuvwxyz")]
+    language.Encoder(dimensions=64).bundle(pa.array(texts), np.arange(100), 100)
+    assert sorted("".join(map(chr, ngram)) for ngram in tabled) == ["  a", " a ", "a  "]
+
+
+def test_a_long_text_is_counted_without_wide_copies():
+    texts = pa.array(["table for two " * 100_000])
+    tracemalloc.start()
+    try:
+        language.Encoder().bundle(texts, np.arange(1), 1)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 32 * texts.nbytes
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir)
     judged = found.join(read_corpus(spark, sample_dir), "doc_id").where("held_out")
